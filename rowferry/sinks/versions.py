@@ -1,0 +1,56 @@
+"""An export whose folders can be replaced one by one.
+
+A folder's content lives in a version subfolder, `<folder>/v000001/`. Replacing the folder
+publishes the next version in one commit, and the highest version is the folder's content. A
+reader in mid-scan keeps a whole version, and a stop at any point loses nothing. Older versions
+are listed by `superseded` for the site's retention job.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rowferry.columns import FILE, FOLDER
+from rowferry.sinks.export import Commit, Export
+
+
+class VersionedExport:
+    def __init__(self, export: Export):
+        self.export = export
+
+    def replace(self, rows: DataFrame, facts: Mapping[str, Any] = {}) -> Commit:
+        """Make `rows` the whole content of each folder they name. Other folders are untouched."""
+        latest = self.export.latest()
+        number = latest.number + 1 if latest else 1
+        versioned = rows.withColumn(FOLDER, F.concat(FOLDER, F.lit(f"/v{number:06d}")))
+        with self.export.stage(versioned) as staged:
+            written = {posixpath.dirname(file.folder): file.folder for file in staged.files}
+            current = {**_current(latest), **written}
+            return self.export.commit(number, staged.files, {**facts, "current": current})
+
+    def current(self) -> dict[str, str]:
+        """The version subfolder that holds each folder's content."""
+        return _current(self.export.latest())
+
+    def superseded(self) -> list[str]:
+        """The version subfolders that newer ones have replaced."""
+        ever = {path for commit in self.export.commits() for path in _current(commit).values()}
+        return sorted(ever - set(self.current().values()))
+
+    def read(self, schema: StructType | str, folders: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of all folders, or of those among `folders` that exist."""
+        current = self.current()
+        chosen = current.keys() if folders is None else current.keys() & set(folders)
+        rows = self.export.read(schema, [current[folder] for folder in sorted(chosen)])
+        folder = F.regexp_replace(F.col(FILE).folder, "/[^/]*$", "")
+        return rows.withColumn(FILE, F.col(FILE).withField("folder", folder))
+
+
+def _current(commit: Commit | None) -> dict[str, str]:
+    return commit.facts["current"] if commit else {}
