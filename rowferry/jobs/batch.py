@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 from urllib.parse import quote
 
@@ -17,16 +17,23 @@ from rowferry.jobs.configured import run_export
 from rowferry.jobs.ranged import export_by_ranges
 from rowferry.plans.ranges import DEFAULT_SPLITS
 from rowferry.session import side_by_side, small_frame
-from rowferry.settings import DEFAULT_KEY, ExportSettings, SettingError
+from rowferry.settings import DEFAULT_KEY, ExportOptions, Output, SettingError, Settings
 from rowferry.sinks.export import Export
 from rowferry.sources.tables import Table
 
-_JOB_SETTINGS = ("table", "key", "path", "splits", "writers", "key_min", "key_max", "prefix", "suffix")
+_JOB_SETTINGS = "table key path splits writers key_min key_max prefix suffix".split()
 _REPORT_SCHEMA = (
     "job_name string, bad_setting string, records_processed bigint, min_key bigint, max_key bigint"
 )
 
 
+@dataclass(frozen=True)
+class _Job:
+    table: Table
+    output: Output
+    options: ExportOptions
+
+
 def run_batch(lines: DataFrame, tables: Mapping[str, Table], root: str) -> DataFrame:
     """Validate the jobs in (line_no, job_name, setting, setting_value), and run the valid ones.
 
@@ -41,11 +48,11 @@ def run_batch(lines: DataFrame, tables: Mapping[str, Table], root: str) -> DataF
             jobs[job.job_name] = _validate(values, catalog)
         except SettingError as error:
             rejected.append((job.job_name, error.setting, None, None, None))
-    paths = _own_paths({name: settings.path for name, settings in jobs.items()})
+    paths = _own_paths({name: job.output.path for name, job in jobs.items()})
 
     def run(name: str) -> tuple:
-        settings = replace(jobs[name], path=f"{root}/{paths[name]}")
-        report = run_export(catalog[settings.table], settings)
+        export = replace(jobs[name].output, path=f"{root}/{paths[name]}").open(spark)
+        report = run_export(jobs[name].table, export, jobs[name].options)
         return name, None, report.records_processed, report.min_key, report.max_key
 
     return small_frame(spark, side_by_side(spark, run, jobs) + rejected, _REPORT_SCHEMA)
@@ -84,19 +91,20 @@ def _final_settings(lines: DataFrame) -> DataFrame:
     )
 
 
-def _validate(values: dict[str, str], catalog: Mapping[str, Table]) -> ExportSettings:
+def _validate(values: dict[str, str], catalog: Mapping[str, Table]) -> _Job:
     table = _ascii_lower(values.get("table", ""))
     if table not in catalog:
         raise SettingError("table", "must name one of the tables that may be exported")
     key = _ascii_lower(values.get("key", DEFAULT_KEY))
     if key not in {_ascii_lower(f.name) for f in catalog[table].schema if f.dataType == LongType()}:
         raise SettingError("key", "must be a bigint column of the table")
-    cleaned = {**values, "table": table, "key": key}
+    cleaned = dict(values)
     if "prefix" in values:
         cleaned["prefix"] = _visible_name(values["prefix"])
     if "suffix" in values:
         cleaned["suffix"] = quote(values["suffix"], safe="")
-    return ExportSettings.parse(cleaned)
+    settings = Settings(cleaned)
+    return _Job(catalog[table], Output.parse(settings), ExportOptions.parse(settings))
 
 
 def _own_paths(wanted: Mapping[str, str]) -> dict[str, str]:

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.columns import CLOCK, FOLDER, KEY
@@ -17,7 +17,7 @@ from rowferry.operators.counters import RECORDS_PROCESSED, record_counter, stric
 from rowferry.operators.encoding import LineMapping, encode_csv
 from rowferry.operators.layout import deal_to_writers
 from rowferry.operators.policy import roll_within_tasks
-from rowferry.settings import DEFAULT_SETTINGS_FILE, ExportSettings, open_table, read_properties
+from rowferry.settings import DEFAULT_SETTINGS_FILE, ExportOptions, Output, Settings
 from rowferry.sinks.export import Commit, Export
 from rowferry.sources.tables import Table
 
@@ -45,70 +45,67 @@ class ExportReport:
 
 def run_settings_file(spark: SparkSession, path: str = DEFAULT_SETTINGS_FILE) -> ExportReport:
     """Run or resume the export that a properties file describes."""
-    values = read_properties(spark, path)
-    settings = ExportSettings.parse(values)
-    return run_export(open_table(spark, values, settings.table), settings)
+    settings = Settings.from_file(spark, path)
+    table, output = settings.table(spark), Output.parse(settings)
+    return run_export(table, output.open(spark), ExportOptions.parse(settings))
 
 
 def run_export(
     table: Table,
-    settings: ExportSettings,
+    export: Export,
+    options: ExportOptions = ExportOptions(),
     *,
-    export: Export | None = None,
     mapping: LineMapping = encode_csv,
     run_time: datetime | None = None,
 ) -> ExportReport:
     """Read a table by key ranges, deal it to the writers and roll their files.
 
-    The table is read once and shuffled once. Each wave of ranges is one commit, and a restart
+    Each row is read once and shuffled once. Each wave of ranges is one commit, and a restart
     does only the waves that are not committed.
     """
-    export = export or settings.open_export(table.spark)
     plan = pin_plan(
         table,
         export,
-        settings.key,
-        settings.splits,
-        settings.bounds,
-        run_time,
-        settings.ranges_per_commit,
-    )
-    commits = [
-        export.find(number) or _export_wave(table, settings, plan, wave, mapping, export, number)
-        for number, wave in enumerate(plan.waves())
-    ]
-    filled = [commit.facts for commit in commits if commit.facts[RECORDS_PROCESSED]]
-    return ExportReport(
-        records_processed=sum(facts[RECORDS_PROCESSED] for facts in filled),
-        errors=0,
-        n_files=sum(len(commit.files) for commit in commits),
-        min_key=min((facts["min_key"] for facts in filled), default=None),
-        max_key=max((facts["max_key"] for facts in filled), default=None),
+        options.key,
+        splits=options.splits,
+        bounds=options.bounds,
+        run_time=run_time,
+        wave_size=options.ranges_per_commit,
     )
+    counters = record_counter() | {"min_key": F.min(KEY), "max_key": F.max(KEY)}
 
+    def export_wave(number: int, wave: range) -> Commit:
+        routed = _route(table, options, plan, wave)
+        with strictly_bound(routed, options.schema, plan.key) as bound:
+            dealt = deal_to_writers(mapping(bound), min(options.writers, MAX_BUSY_WRITERS))
+            rolled = roll_within_tasks(dealt, options.rolling)
+            commit = export.write(rolled, number, metrics=counters)
+        log.info("%s: %d of %d ranges are finished", table.identity, wave.stop, options.splits)
+        return commit
 
-def _export_wave(
-    table: Table,
-    settings: ExportSettings,
-    plan: RangePlan,
-    wave: range,
-    mapping: LineMapping,
-    export: Export,
-    number: int,
-) -> Commit:
+    return _report([export.find(n) or export_wave(n, wave) for n, wave in enumerate(plan.waves())])
+
+
+def _route(table: Table, options: ExportOptions, plan: RangePlan, wave: range) -> DataFrame:
+    """A wave's rows with their folder and time. Without a clock column, the run time serves."""
     rows = table.scan_ranges(plan.key, plan.ranges, wave)
     started = time_literal(plan.run_time)
-    clock = time_column(rows, table.field(settings.clock).name) if settings.clock else started
-    routed = rows.withColumns(
+    clock = time_column(rows, table.field(options.clock).name) if options.clock else started
+    return rows.withColumns(
         {
-            FOLDER: hour_folder(clock, settings.layout),
+            FOLDER: hour_folder(clock, options.layout),
             CLOCK: epoch_micros(F.coalesce(clock, started)),
             KEY: column(plan.key).cast("bigint"),
         }
     )
-    counters = record_counter() | {"min_key": F.min(KEY), "max_key": F.max(KEY)}
-    with strictly_bound(routed, settings.schema, plan.key) as bound:
-        dealt = deal_to_writers(mapping(bound), min(settings.writers, MAX_BUSY_WRITERS))
-        commit = export.write(roll_within_tasks(dealt, settings.rolling), number, metrics=counters)
-    log.info("%s: %d of %d ranges are finished", table.identity, wave.stop, settings.splits)
-    return commit
+
+
+def _report(commits: list[Commit]) -> ExportReport:
+    filled = [commit.facts for commit in commits if commit.facts[RECORDS_PROCESSED]]
+    return ExportReport(
+        records_processed=sum(facts[RECORDS_PROCESSED] for facts in filled),
+        errors=0,
+        n_files=sum(len(commit.files) for commit in commits),
+        min_key=min((facts["min_key"] for facts in filled), default=None),
+        max_key=max((facts["max_key"] for facts in filled), default=None),
+    )

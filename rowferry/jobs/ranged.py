@@ -63,6 +63,7 @@ def pin_plan(
     table: Table,
     export: Export,
     key: str,
+    *,
     splits: int,
     bounds: tuple[int, int] | None,
     run_time: datetime | None = None,
@@ -121,7 +122,9 @@ def export_by_ranges(
     leaves finished ranges untouched and does only the others. Rows whose key is null or outside
     the bounds belong to no range; `export_with_remainders` keeps those too.
     """
-    plan = pin_plan(table, export, key, splits, bounds, run_time, wave_size)
+    plan = pin_plan(
+        table, export, key, splits=splits, bounds=bounds, run_time=run_time, wave_size=wave_size
+    )
     export.pin("record", {"columns": list(columns), "schema": schema and schema.simpleString()})
     run_no = export.begin_run()
     latest = export.latest()

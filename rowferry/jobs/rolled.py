@@ -77,7 +77,8 @@ def export_by_policy(
         file["name"].alias("file_name"),
         F.col("length").alias("n_bytes"),
     )
-    return index.read().drop(FILE).join(published, ["bucket", "series"]).drop("series")
+    described = ["bucket", "file_no", "first_at", "last_at", "n_rows", "file_name", "n_bytes"]
+    return index.read().join(published, ["bucket", "series"]).select(column(sender), *described)
 
 
 def _name_part(value: Column) -> Column:

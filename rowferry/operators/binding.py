@@ -13,8 +13,6 @@ from rowferry.functions.text import as_text, column
 # The record of an export that declares no other.
 RECORD = T.StructType().add("id", "long").add("name", "string").add("value", "string")
 
-_EXACT_NUMBERS = (T.IntegralType, T.DecimalType)
-
 
 class Binding:
     """The expressions that turn some columns into the fields of `schema`, whatever their names.
@@ -44,11 +42,30 @@ def _convert(source: T.StructField, target: T.DataType) -> tuple[Column, Column]
         return value, always_fits
     if isinstance(target, T.StringType):
         return as_text(source), always_fits
-    converted = value.try_cast(target)
-    if isinstance(source.dataType, T.NumericType) and isinstance(target, _EXACT_NUMBERS):
-        has_fraction = value % 1 != 0 if isinstance(target, T.IntegralType) else converted.isNotNull()
-        changed = ~converted.try_cast(source.dataType).eqNullSafe(value)
-        reason = F.when(changed, F.when(has_fraction, "fraction").otherwise("overflow"))
+    if isinstance(source.dataType, T.StringType):
+        reason = _text_misfit(value, target)
     else:
-        reason = F.when(value.isNotNull() & converted.isNull(), "unreadable")
-    return F.when(reason.isNull(), converted), reason
+        reason = _value_misfit(value, source.dataType, target)
+    return F.when(reason.isNull(), value.try_cast(target)), reason
+
+
+def _text_misfit(text: Column, target: T.DataType) -> Column:
+    reason = F.when(text.isNotNull() & text.try_cast(target).isNull(), "unreadable")
+    if not isinstance(target, T.DecimalType):
+        return reason
+    # A cast would round surplus places away, and an exponent would hide them.
+    surplus_places = text.rlike(rf"\.[0-9]{{{target.scale},}}[1-9]")
+    return reason.when(text.rlike("[eE]"), "unreadable").when(surplus_places, "fraction")
+
+
+def _value_misfit(value: Column, kind: T.DataType, target: T.DataType) -> Column:
+    """A value fits if it comes back unchanged from the target type."""
+    converted = value.try_cast(target)
+    changed = ~converted.try_cast(kind).eqNullSafe(value)
+    has_fraction = converted.isNotNull()
+    if isinstance(kind, T.NumericType) and isinstance(target, T.IntegralType):
+        has_fraction = value % 1 != 0
+    if isinstance(kind, (T.FloatType, T.DoubleType)) and isinstance(target, T.LongType):
+        # 2^63 is cast to the largest integer, which is cast back to 2^63.
+        changed |= value >= float(2**63)
+    return F.when(changed, F.when(has_fraction, "fraction").otherwise("overflow"))

@@ -24,7 +24,7 @@ from rowferry.sources.tables import read_table
 
 _STAGED_COLUMNS = ("row_no", "ref_no", "caption", "quantity")
 _MISFIT = """CASE
-    WHEN ref_no <> floor(ref_no) THEN 'fraction'
+    WHEN ref_no <> trunc(ref_no) THEN 'fraction'
     WHEN ref_no NOT BETWEEN -9223372036854775808 AND 9223372036854775807 THEN 'overflow' END"""
 
 
@@ -48,8 +48,8 @@ def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 READINGS_AS_TEXT_SQL = f"""
 SELECT reading_id, {sql.plain("sample_count")} AS sample_count, {sql.plain("channel")} AS channel,
-    {sql.plain("pulse_count")} AS pulse_count, {sql.floating("measured")} AS measured,
-    {sql.floating("gain")} AS gain, {sql.plain("factor")} AS factor,
+    {sql.plain("pulse_count")} AS pulse_count, {sql.floating("measured", "DOUBLE")} AS measured,
+    {sql.floating("gain", "FLOAT")} AS gain, {sql.plain("factor")} AS factor,
     {sql.plain("is_valid")} AS is_valid, {sql.plain("calibrated_on")} AS calibrated_on,
     {sql.timestamp("taken_at")} AS taken_at, coalesce(remark, '') AS remark
 FROM meter_readings

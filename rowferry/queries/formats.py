@@ -47,7 +47,7 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_table(spark, data_dir, "ledger_entries")
     export = new_export(spark, "ledger", PARQUET)
     export_by_hour(ledger, export, "stored_at", Layout.NESTED)
-    return export.read().select(bucket(), *ledger.columns)
+    return export.read(ledger.schema).select(bucket(), *ledger.columns)
 
 
 LEDGER_BY_HOUR_SQL = f"SELECT {sql.nested_hour('stored_at')} AS bucket, * FROM ledger_entries"

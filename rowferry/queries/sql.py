@@ -22,23 +22,17 @@ def timestamp(value: str) -> str:
     return rf"coalesce(regexp_replace({full}, '(\.\d+?)0*$', '\1'), '')"
 
 
-def floating(value: str) -> str:
-    """The CSV field of a float or double: its shortest digits, plain or scientific."""
-    mantissa = f"split_part(abs({value})::VARCHAR, 'e', 1)"
-    digits = f"replace({mantissa}, '.', '')"
-    significant = f"trim({digits}, '0')"
-    exponent = (
-        f"coalesce(try_cast(split_part({value}::VARCHAR, 'e', 2) AS INTEGER), 0)"
-        f" + length(split_part({mantissa}, '.', 1)) - 1"
-        f" - (length({digits}) - length(ltrim({digits}, '0')))"
-    )
+def floating(value: str, kind: str) -> str:
+    """The CSV field of a FLOAT or DOUBLE: the fewest digits that read back, plain or scientific."""
+    forms = f"[printf('%.' || places || 'e', {value}::DOUBLE) FOR places IN range(1, 17)]"
+    shortest = f"[form FOR form IN {forms} IF try_cast(form AS {kind}) = {value}][1]"
+    exponent = f"split_part({shortest}, 'e', 2)::INTEGER"
     return f"""CASE
         WHEN {value} IS NULL THEN ''
         WHEN isnan({value}) THEN 'NaN'
         WHEN isinf({value}) THEN if({value} > 0, 'Infinity', '-Infinity')
-        WHEN {value} = 0 OR ({exponent}) BETWEEN -3 AND 6 THEN {value}::VARCHAR
-        ELSE if({value} < 0, '-', '') || left({significant}, 1) || '.'
-            || coalesce(nullif(substr({significant}, 2), ''), '0') || 'E' || ({exponent})
+        WHEN {exponent} BETWEEN -3 AND 6 THEN {shortest}::DOUBLE::VARCHAR
+        ELSE split_part({shortest}, 'e', 1) || 'E' || {exponent}
     END"""
 
 

@@ -1,9 +1,13 @@
-"""The settings of a configured export: flat text, checked before any row is read."""
+"""The settings of an export: flat text that is checked before any row is read.
+
+Names must match exactly, unknown ones are ignored and nothing is trimmed. The README describes
+each setting.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
@@ -18,15 +22,9 @@ from rowferry.functions.numbers import INT_MAX, LONG_MAX, LONG_MIN
 from rowferry.operators.layout import DEFAULT_WRITERS
 from rowferry.operators.policy import RollingPolicy
 from rowferry.plans.ranges import DEFAULT_KEY_MAX, DEFAULT_KEY_MIN, DEFAULT_SPLITS
-from rowferry.sinks.export import DEFAULT_PREFIX, Export, check_name_parts
+from rowferry.sinks.export import DEFAULT_PREFIX, Export, check_prefix, check_suffix
 from rowferry.sinks.formats import CSV, FileFormat
-from rowferry.sources.jdbc import (
-    DEFAULT_FETCH_SIZE,
-    Database,
-    DatabaseTable,
-    check_column_name,
-    check_table_name,
-)
+from rowferry.sources import jdbc
 from rowferry.sources.tables import FileTable, Table
 from rowferry.storage import Folder
 
@@ -48,130 +46,59 @@ class SettingError(ValueError):
         self.setting = setting
 
 
-@dataclass(frozen=True)
-class ExportSettings:
-    """One configured export, without its connection. The README describes each setting."""
+class Settings:
+    """Settings as text, with typed access that raises a `SettingError` for a bad value."""
 
-    table: str
-    key: str
-    path: str
-    splits: int = DEFAULT_SPLITS
-    writers: int = DEFAULT_WRITERS
-    # None stands for the extremes of the table's key.
-    bounds: tuple[int, int] | None = (DEFAULT_KEY_MIN, DEFAULT_KEY_MAX)
-    prefix: str = DEFAULT_PREFIX
-    suffix: str = CSV.suffix
-    file_format: FileFormat = CSV
-    layout: Layout = Layout.NESTED
-    clock: str | None = None
-    schema: StructType | None = None
-    rolling: RollingPolicy = RollingPolicy()
-    ranges_per_commit: int | None = None
+    def __init__(self, values: Mapping[str, str]):
+        self._values = dict(values)
 
     @classmethod
-    def parse(cls, values: Mapping[str, str]) -> ExportSettings:
-        """Check the settings in the order of the fields above and apply the defaults.
-
-        Names must match exactly, unknown ones are ignored and nothing is trimmed.
-        """
-        text = _Text(values)
-        return cls(
-            table=text.checked("table", check_table_name, "an identifier"),
-            key=text.checked("key", check_column_name, "an identifier", DEFAULT_KEY),
-            path=text.required("path"),
-            splits=text.integer("splits", DEFAULT_SPLITS),
-            writers=text.integer("writers", DEFAULT_WRITERS),
-            bounds=_bounds(text),
-            prefix=text.checked("prefix", check_name_parts, "a visible name", DEFAULT_PREFIX),
-            suffix=text.checked("suffix", _check_suffix, "the end of a file name", CSV.suffix),
-            file_format=text.converted("compression", CSV.compressed, "gzip or bzip2", CSV),
-            layout=Layout[text.choice("layout", ("nested", "flat")).upper()],
-            clock=values.get("clock"),
-            schema=text.converted("schema", _columns, "a list of names and types", None),
-            rolling=RollingPolicy(
-                text.integer("roll_bytes", RollingPolicy.max_bytes, highest=LONG_MAX // 2),
-                text.duration("roll_age", RollingPolicy.max_age),
-                text.duration("roll_idle", RollingPolicy.max_idle),
-            ),
-            ranges_per_commit=text.integer("ranges_per_commit", None),
-        )
-
-    def open_export(self, spark: SparkSession) -> Export:
-        return Export(spark, self.path, self.file_format, prefix=self.prefix, suffix=self.suffix)
-
-
-def read_properties(spark: SparkSession, path: str = DEFAULT_SETTINGS_FILE) -> dict[str, str]:
-    """A UTF-8 file in Java's properties format. A path without a scheme is on this machine."""
-    if re.match(r"[A-Za-z][\w+.-]*:/", str(path)):
-        folder, _, name = str(path).rpartition("/")
-        content = Folder(spark, folder + "/").read_text(name)
-    else:
-        content = Path(path).read_text(encoding="utf-8")
-    properties = spark._jvm.java.util.Properties()
-    properties.load(spark._jvm.java.io.StringReader(content))
-    return {name: properties.getProperty(name) for name in properties.stringPropertyNames()}
-
-
-def parse_database(values: Mapping[str, str]) -> Database:
-    """The connection that `url`, `driver`, `user`, `password` and `fetch_size` describe."""
-    text = _Text(values)
-    return Database(
-        url=text.checked("url", _check_url, "a JDBC URL"),
-        driver=values.get("driver"),
-        user=values.get("user"),
-        password=values.get("password"),
-        fetch_size=text.integer("fetch_size", DEFAULT_FETCH_SIZE),
-    )
-
-
-def open_table(spark: SparkSession, values: Mapping[str, str], name: str) -> Table:
-    """A table in the database at `url`, or in the Parquet `table_folder`. Nothing is read yet."""
-    if "table_folder" not in values:
-        return DatabaseTable(spark, parse_database(values), name)
-    if "url" in values:
-        raise SettingError("table_folder", "cannot be given together with url")
-    return FileTable(spark, _Text(values).required("table_folder"), name)
-
-
-class _Text:
-    """Typed access to settings that are still text."""
-
-    def __init__(self, values: Mapping[str, str]):
-        self.values = values
+    def from_file(cls, spark: SparkSession, path: str = DEFAULT_SETTINGS_FILE) -> Settings:
+        """Read a UTF-8 properties file. A path without a scheme is on this machine."""
+        if re.match(r"[A-Za-z][\w+.-]*:/", str(path)):
+            folder, _, name = str(path).rpartition("/")
+            content = Folder(spark, folder + "/").read_text(name)
+        else:
+            content = Path(path).read_text(encoding="utf-8")
+        properties = spark._jvm.java.util.Properties()
+        properties.load(spark._jvm.java.io.StringReader(content))
+        return cls(properties)
+
+    def get(self, name: str) -> str | None:
+        return self._values.get(name)
 
     def required(self, name: str) -> str:
-        if not self.values.get(name):
+        if not self.get(name):
             raise SettingError(name, "is missing or empty")
-        return self.values[name]
+        return self._values[name]
 
-    def converted(self, name: str, convert: Callable[[str], Value], kind: str, default: Value) -> Value:
-        if name not in self.values:
-            return default
+    def converted(self, name: str, convert: Callable[[str], Value], kind: str) -> Value | None:
+        """The converted value, or None if the setting is not given."""
         try:
-            return convert(self.values[name])
+            return convert(self._values[name]) if name in self._values else None
         except (ValueError, PySparkException):
             raise SettingError(name, f"must be {kind}") from None
 
     def checked(
         self, name: str, check: Callable[[str], None], kind: str, default: str | None = None
     ) -> str:
-        value = self.required(name) if default is None else self.values.get(name, default)
-        self.converted(name, check, kind, None)
+        """A text that passes `check`. Without a default it is required."""
+        value = self.required(name) if default is None else self._values.get(name, default)
+        self.converted(name, check, kind)
         return value
 
-    def choice(self, name: str, choices: Collection[str]) -> str:
-        """One of `choices`, of which the first is the default."""
-        value = self.values.get(name, next(iter(choices)))
-        if value not in choices:
-            raise SettingError(name, f"must be {' or '.join(choices)}")
+    def choice(self, name: str, default: str, *others: str) -> str:
+        value = self._values.get(name, default)
+        if value not in (default, *others):
+            raise SettingError(name, f"must be {' or '.join((default, *others))}")
         return value
 
     def integer(
         self, name: str, default: int | None, lowest: int = 1, highest: int = INT_MAX
     ) -> int | None:
-        if name not in self.values:
+        if name not in self._values:
             return default
-        digits = _INTEGER.fullmatch(self.values[name])
+        digits = _INTEGER.fullmatch(self._values[name])
         number = int(digits[1] + digits[2]) if digits else None
         if number is None or not lowest <= number <= highest:
             raise SettingError(name, f"must be an integer from {lowest} to {highest}")
@@ -182,30 +109,99 @@ class _Text:
         longest = _LONGEST_DURATION // _MILLISECOND
         return self.integer(name, default // _MILLISECOND, highest=longest) * _MILLISECOND
 
+    def schema(self) -> StructType | None:
+        return self.converted("schema", _columns, "a list of column names and types")
+
+    def database(self) -> jdbc.Database:
+        return jdbc.Database(
+            url=self.checked("url", jdbc.check_url, "a JDBC URL"),
+            driver=self.get("driver"),
+            user=self.get("user"),
+            password=self.get("password"),
+            fetch_size=self.integer("fetch_size", jdbc.DEFAULT_FETCH_SIZE),
+        )
+
+    def table(self, spark: SparkSession) -> Table:
+        """`table` in the database at `url` or in the Parquet `table_folder`, not yet read."""
+        name = self.checked("table", jdbc.check_table_name, "an identifier")
+        if self.get("table_folder") is None:
+            return jdbc.DatabaseTable(spark, self.database(), name)
+        if self.get("url") is not None:
+            raise SettingError("table_folder", "cannot be given together with url")
+        return FileTable(spark, self.required("table_folder"), name)
+
 
-def _bounds(text: _Text) -> tuple[int, int] | None:
-    if text.choice("bounds", ("declared", "measured")) == "measured":
-        if text.values.keys() & {"key_min", "key_max"}:
+@dataclass(frozen=True)
+class Output:
+    """Where the files go and what they are called."""
+
+    path: str
+    prefix: str = DEFAULT_PREFIX
+    suffix: str = CSV.suffix
+    file_format: FileFormat = CSV
+
+    @classmethod
+    def parse(cls, settings: Settings, default_prefix: str = DEFAULT_PREFIX) -> Output:
+        return cls(
+            path=settings.required("path"),
+            prefix=settings.checked("prefix", check_prefix, "a visible name", default_prefix),
+            suffix=settings.checked("suffix", check_suffix, "the end of a name", CSV.suffix),
+            file_format=settings.converted("compression", CSV.compressed, "gzip or bzip2") or CSV,
+        )
+
+    def open(self, spark: SparkSession) -> Export:
+        return Export(spark, self.path, self.file_format, prefix=self.prefix, suffix=self.suffix)
+
+
+@dataclass(frozen=True)
+class ExportOptions:
+    """How a table is divided into ranges, folders and files."""
+
+    key: str = DEFAULT_KEY
+    splits: int = DEFAULT_SPLITS
+    writers: int = DEFAULT_WRITERS
+    # None stands for the extremes of the table's key.
+    bounds: tuple[int, int] | None = (DEFAULT_KEY_MIN, DEFAULT_KEY_MAX)
+    ranges_per_commit: int | None = None
+    schema: StructType | None = None
+    clock: str | None = None
+    layout: Layout = Layout.NESTED
+    rolling: RollingPolicy = RollingPolicy()
+
+    @classmethod
+    def parse(cls, settings: Settings) -> ExportOptions:
+        """Check the settings in the order of the fields above, and apply the defaults."""
+        return cls(
+            key=settings.checked("key", jdbc.check_column_name, "an identifier", DEFAULT_KEY),
+            splits=settings.integer("splits", DEFAULT_SPLITS),
+            writers=settings.integer("writers", DEFAULT_WRITERS),
+            bounds=_bounds(settings),
+            ranges_per_commit=settings.integer("ranges_per_commit", None),
+            schema=settings.schema(),
+            clock=settings.get("clock"),
+            layout=Layout[settings.choice("layout", "nested", "flat").upper()],
+            rolling=RollingPolicy(
+                settings.integer("roll_bytes", RollingPolicy.max_bytes, highest=LONG_MAX // 2),
+                settings.duration("roll_age", RollingPolicy.max_age),
+                settings.duration("roll_idle", RollingPolicy.max_idle),
+            ),
+        )
+
+
+def _bounds(settings: Settings) -> tuple[int, int] | None:
+    if settings.choice("bounds", "declared", "measured") == "measured":
+        if settings.get("key_min") is not None or settings.get("key_max") is not None:
             raise SettingError("bounds", "cannot be measured if key_min or key_max is given")
         return None
-    key_min = text.integer("key_min", DEFAULT_KEY_MIN, LONG_MIN, LONG_MAX)
-    key_max = text.integer("key_max", DEFAULT_KEY_MAX, LONG_MIN, LONG_MAX - 1)
+    key_min = settings.integer("key_min", DEFAULT_KEY_MIN, LONG_MIN, LONG_MAX)
+    key_max = settings.integer("key_max", DEFAULT_KEY_MAX, LONG_MIN, LONG_MAX - 1)
     if key_min > key_max:
         raise SettingError("key_max", "must not be smaller than key_min")
     return key_min, key_max
 
 
-def _check_url(url: str) -> None:
-    if not url.startswith("jdbc:"):
-        raise ValueError("not a JDBC URL")
-
-
-def _check_suffix(suffix: str) -> None:
-    check_name_parts(suffix=suffix)
-
-
 def _columns(declaration: str) -> StructType:
     schema = StructType.fromDDL(declaration)
     if not isinstance(schema, StructType):
-        raise ValueError("not a list of columns")
+        raise ValueError("a single type is not a list of columns")
     return schema

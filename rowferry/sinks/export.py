@@ -75,12 +75,15 @@ class Commit:
         return sorted(self.moves.values())
 
 
-def check_name_parts(prefix: str = DEFAULT_PREFIX, suffix: str = "") -> None:
-    """Refuse a prefix or suffix that would hide a file or put it into another folder."""
+def check_prefix(prefix: str) -> None:
     if prefix.startswith((".", "_")):
-        raise ValueError("a file prefix must not start with a dot or an underscore")
-    if any(character in prefix + suffix for character in "/:\0"):
-        raise ValueError("a file prefix or suffix must not hold a slash, a colon or NUL")
+        raise ValueError("a prefix that starts with a dot or an underscore would hide the files")
+    check_suffix(prefix)
+
+
+def check_suffix(suffix: str) -> None:
+    if any(character in suffix for character in "/:\0"):
+        raise ValueError("a file name must not hold a slash, a colon or NUL")
 
 
 class Export:
@@ -101,7 +104,8 @@ class Export:
         before_commit: Callable[[int], None] | None = None,
     ):
         suffix = file_format.suffix if suffix is None else suffix
-        check_name_parts(prefix, suffix)
+        check_prefix(prefix)
+        check_suffix(suffix)
         self.spark = spark
         self.root = Folder(spark, path)
         self.file_format = file_format
@@ -259,8 +263,7 @@ class Export:
             if not present(rows, FOLDER, SERIES, ORDER):
                 # An unrouted write leaves a file with the schema even when there is no row.
                 return rows.select(*content)
-        folder = F.col(FOLDER) if FOLDER in rows.columns else F.lit("")
-        series = F.col(SERIES).cast("string") if SERIES in rows.columns else F.lit(DEFAULT_SERIES)
+        folder, series = _label(rows, FOLDER, ""), _label(rows, SERIES, DEFAULT_SERIES)
         target = F.concat_ws("/", folder, series).alias(_TARGET)
         if ORDER not in rows.columns:
             return rows.select(*content, target)
@@ -282,6 +285,12 @@ class Export:
         )
 
 
+def _label(rows: DataFrame, name: str, default: str) -> Column:
+    if name not in rows.columns:
+        return F.lit(default)
+    return F.coalesce(F.col(name).cast("string"), F.lit(default))
+
+
 def _routed_file(path: str) -> StagedFile:
     target = unquote(path.split("/")[-2].removeprefix(f"{_TARGET}="))
     folder, _, series = target.rpartition("/")
