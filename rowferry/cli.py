@@ -44,7 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowferry").setLevel(logging.INFO)
     try:
-        counters = _JOBS[chosen.job](SparkSession.getActiveSession() or build_session(), chosen.settings)
+        spark = SparkSession.getActiveSession() or build_session()
+        counters = _JOBS[chosen.job](spark, chosen.settings)
     except (SettingError, ResumeError, FileNotFoundError) as refusal:
         print(f"rowferry: {refusal}", file=sys.stderr)
         return REFUSED

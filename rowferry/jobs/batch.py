@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -83,12 +83,12 @@ def export_tables(
 
 def _final_settings(lines: DataFrame) -> DataFrame:
     """One row per job, with the value of each setting's last line."""
-    return lines.groupBy("job_name").agg(
-        *(
-            F.max_by("setting_value", F.when(F.col("setting") == name, F.col("line_no"))).alias(name)
-            for name in _JOB_SETTINGS
-        )
-    )
+
+    def last_value(name: str) -> Column:
+        line_no = F.when(F.col("setting") == name, F.col("line_no"))
+        return F.max_by("setting_value", line_no).alias(name)
+
+    return lines.groupBy("job_name").agg(*map(last_value, _JOB_SETTINGS))
 
 
 def _validate(values: dict[str, str], catalog: Mapping[str, Table]) -> _Job:

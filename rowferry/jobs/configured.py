@@ -83,7 +83,10 @@ def run_export(
         log.info("%s: %d of %d ranges are finished", table.identity, wave.stop, options.splits)
         return commit
 
-    return _report([export.find(n) or export_wave(n, wave) for n, wave in enumerate(plan.waves())])
+    commits = [export.find(n) or export_wave(n, wave) for n, wave in enumerate(plan.waves())]
+    report = _report(commits)
+    log.info("%s: %s", table.identity, report)
+    return report
 
 
 def _route(table: Table, options: ExportOptions, plan: RangePlan, wave: range) -> DataFrame:

@@ -39,7 +39,8 @@ def export_increment(
     # A zoned timestamp is saved as a number, because its text depends on the session's zone.
     zoned = isinstance(kind, TimestampType)
     if mark is not None:
-        rows = rows.where(value > (F.timestamp_micros(F.lit(mark)) if zoned else F.lit(mark).cast(kind)))
+        saved = F.timestamp_micros(F.lit(mark)) if zoned else F.lit(mark).cast(kind)
+        rows = rows.where(value > saved)
     greatest = F.unix_micros(F.max(value)) if zoned else F.max(value).cast("string")
     metrics = record_counter() | {"mark": F.coalesce(greatest, F.lit(mark))}
     number = latest.number + 1 if latest else 1

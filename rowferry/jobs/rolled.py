@@ -1,4 +1,4 @@
-"""Exports into day and hour folders whose files are cut by a time column."""
+"""Exports whose files are cut by size, by a time column or by both."""
 
 from __future__ import annotations
 
@@ -11,25 +11,42 @@ from pyspark.sql import functions as F
 from rowferry.columns import CLOCK, FILE, FOLDER, LINE, ORDER, SERIES
 from rowferry.functions.clock import Layout, epoch_micros, from_epoch_micros, time_column
 from rowferry.functions.text import column
+from rowferry.operators.audits import csv_bytes
 from rowferry.operators.counters import failing_on
 from rowferry.operators.encoding import encode_csv
 from rowferry.operators.layout import by_hour, gather, spread_files
 from rowferry.operators.policy import RollingPolicy, roll_across_tasks
 from rowferry.operators.rolling import (
     DEFAULT_MAX_AGE,
+    DEFAULT_MAX_BYTES,
     DEFAULT_MAX_IDLE,
     roll_by_inactivity,
     roll_by_interval,
+    roll_by_size,
 )
 from rowferry.session import workspace
 from rowferry.sinks.export import Commit, Export
 from rowferry.sinks.formats import PARQUET
 
 
+def export_by_size(
+    rows: DataFrame,
+    export: Export,
+    max_bytes: int = DEFAULT_MAX_BYTES,
+    expected_bytes: int | None = None,
+) -> Commit:
+    """Export rows in CSV files that take no further record once they hold `max_bytes`.
+
+    The work is divided by the export's size. A rough `expected_bytes` saves measuring it first.
+    """
+    total = csv_bytes(rows) if expected_bytes is None else expected_bytes
+    return export.write(roll_by_size(encode_csv(rows), total, max_bytes))
+
+
 def export_by_interval(
     rows: DataFrame, export: Export, time: str, interval: timedelta = DEFAULT_MAX_AGE
 ) -> Commit:
-    """Export rows so that no file covers more than one clock-aligned `interval`."""
+    """Export into day and hour folders; no file covers more than one clock-aligned `interval`."""
     routed = by_hour(rows, time, Layout.NESTED)
     return export.write(gather(roll_by_interval(routed, time, interval)))
 
@@ -37,7 +54,7 @@ def export_by_interval(
 def export_by_inactivity(
     rows: DataFrame, export: Export, time: str, max_idle: timedelta = DEFAULT_MAX_IDLE
 ) -> Commit:
-    """Export rows so that no file spans a pause of its folder that is longer than `max_idle`."""
+    """Export into day and hour folders; no file spans a pause of over `max_idle` in its folder."""
     routed = by_hour(rows, time, Layout.NESTED)
     with workspace(rows.sparkSession) as work:
         return export.write(gather(roll_by_inactivity(routed, time, work, max_idle)))

@@ -39,6 +39,12 @@ def csv_losses(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
+def csv_bytes(rows: DataFrame) -> int:
+    """The exact size of a CSV export of `rows`."""
+    sizes = rows.select(record_bytes(csv_record(rows.schema.fields)).alias("size"))
+    return sizes.agg(F.sum("size")).first()[0] or 0
+
+
 def export_sizes(
     rows: DataFrame, columns: Sequence[str], by: Column, max_bytes: int = DEFAULT_MAX_BYTES
 ) -> DataFrame:

@@ -22,7 +22,9 @@ class Binding:
 
     def __init__(self, sources: Sequence[T.StructField], schema: T.StructType):
         if len(sources) != len(schema):
-            raise ValueError(f"{len(schema)} columns are declared, but the input has {len(sources)}")
+            raise ValueError(
+                f"{len(schema)} columns are declared, but the input has {len(sources)}"
+            )
         converted = [_convert(source, target.dataType) for source, target in zip(sources, schema)]
         self.fields = [value.alias(name) for (value, _), name in zip(converted, schema.names)]
         # Why the first such value does not fit: 'fraction', 'overflow' or 'unreadable'; or null.

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
 from rowferry.columns import FOLDER, SERIES, present
 from rowferry.functions.clock import Layout, hour_folder, in_utc, time_column, time_literal
-from rowferry.functions.text import column
+from rowferry.functions.text import LOSSLESS_JSON, column
 
 DEFAULT_WRITERS = 4
 
+_SALTS = 4
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK = 2**33 - 1
 
@@ -32,10 +34,12 @@ def by_run_hour(
 def gather(rows: DataFrame) -> DataFrame:
     """Shuffle once so that each folder and series gets few files of a good size.
 
-    Without this, every reading task opens a file in every folder. Adaptive execution measures
-    the shuffle, packs small folders into one task and splits a hot one over as many as it needs.
+    Without this, every reading task opens a file in every folder. A small salt divides each
+    folder from the start. Adaptive execution then measures the shuffle, packs small pieces into
+    one task again and splits a hot one over as many tasks as its bytes need.
     """
-    return rows.hint("rebalance", *present(rows, FOLDER, SERIES))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.hint("rebalance", *present(rows, FOLDER, SERIES), "_salt").drop("_salt")
 
 
 def spread_files(rows: DataFrame) -> DataFrame:
@@ -61,7 +65,12 @@ def deal_to_writers(rows: DataFrame, writers: int = DEFAULT_WRITERS) -> DataFram
         raise ValueError(f"the writer count must be positive, not {writers}")
     # A database may return rows in another order when a lost task is run again. The local sort
     # makes that task deal the same rows to the same writers, so none is lost or written twice.
-    content = [column(name) for name in rows.columns]
+    content = [_sortable(field) for field in rows.schema]
     in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*content), *content)
     turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + F.spark_partition_id()
     return gather(in_fixed_order.withColumn(SERIES, (turn % writers).cast("int")))
+
+
+def _sortable(field: StructField) -> Column:
+    value = column(field.name)
+    return value if isinstance(field.dataType, AtomicType) else F.to_json(value, LOSSLESS_JSON)

@@ -2,13 +2,13 @@
 
 A file's size and age start again with each new file, so where one file ends depends on where
 the last one did. No window function can state that. The search for the next cut is vectorised,
-so Python runs once per file and batch, never once per row.
+so Python runs once per file and batch, never once per row. The records stay in the JVM.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A policy's size in bytes, and its age and idle time in microseconds.
 Limits = tuple[int, int, int]
+# The lanes, times and sizes of a batch of records.
+Measures = tuple[pa.Array, pa.Array, pa.Array]
 
 WALKED_CELL = pa.schema(
     {
@@ -76,20 +78,23 @@ class OpenFile:
         return fits
 
 
-def number_files(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the leading lane, time and size of sorted records with their file's number."""
-    file = None
-    for batch in batches:
-        lanes, times, sizes = batch[0], batch[1].to_numpy(), batch[2].to_numpy()
-        changes = pc.indices_nonzero(pc.not_equal(lanes[1:], lanes[:-1])).to_pylist()
-        numbers = np.empty(len(batch), dtype=np.int64)
-        for first, end in pairwise([0, *(change + 1 for change in changes), len(batch)]):
-            if file is None or file.lane != lanes[first].as_py():
-                file = OpenFile(lanes[first].as_py(), limits)
-            current = file.n_files - 1
-            starts = file.add(times[first:end], sizes[first:end])
-            numbers[first:end] = current + np.searchsorted(starts, np.arange(end - first), "right")
-        yield batch.select(range(3, batch.num_columns)).append_column("file_no", pa.array(numbers))
+def file_numberer(limits: Limits) -> Callable[[Iterator[Measures]], Iterator[pa.Array]]:
+    """A function that gives each of a task's sorted records the number of its file in its lane."""
+
+    def number_files(batches: Iterator[Measures]) -> Iterator[pa.Array]:
+        file = None
+        for lanes, times, sizes in batches:
+            runs, numbers = pc.run_end_encode(lanes), []
+            bounds = pairwise([0, *runs.run_ends.to_pylist()])
+            for lane, (first, end) in zip(runs.values.to_pylist(), bounds):
+                if file is None or file.lane != lane:
+                    file = OpenFile(lane, limits)
+                current = file.n_files - 1
+                starts = file.add(times[first:end].to_numpy(), sizes[first:end].to_numpy())
+                numbers.append(current + np.searchsorted(starts, np.arange(end - first), "right"))
+            yield pa.array(np.concatenate(numbers))
+
+    return number_files
 
 
 def walk_cells(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,13 +10,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from rowferry.columns import CLOCK, FOLDER, LINE, ORDER, SERIES
 from rowferry.functions.clock import micros
 from rowferry.functions.numbers import divide
 from rowferry.functions.records import record_bytes
-from rowferry.operators.open_file import WALKED_CELL, Limits, number_files, walk_cells
+from rowferry.operators.open_file import WALKED_CELL, Limits, file_numberer, walk_cells
 from rowferry.operators.rolling import DEFAULT_MAX_AGE, DEFAULT_MAX_BYTES, DEFAULT_MAX_IDLE
 from rowferry.session import Workspace
 
@@ -51,11 +50,10 @@ def roll_within_tasks(records: DataFrame, policy: RollingPolicy) -> DataFrame:
     Every file obeys the policy, at no shuffle and in one pass over the source. Which records
     share a file depends on how they are spread over tasks; `roll_across_tasks` fixes that too.
     """
-    kept = [field for field in records.schema if field.name != CLOCK]
-    numbered = (
-        records.sortWithinPartitions(FOLDER, SERIES, CLOCK)
-        .select(_lane(), CLOCK, record_bytes(LINE), *(field.name for field in kept))
-        .mapInArrow(partial(number_files, policy.limits), StructType(kept).add("file_no", "long"))
+    # The function carries state from batch to batch, so the optimizer must not move or copy it.
+    file_no = F.arrow_udf(file_numberer(policy.limits), "bigint").asNondeterministic()
+    numbered = records.sortWithinPartitions(FOLDER, SERIES, CLOCK).withColumn(
+        "file_no", file_no(_lane(), CLOCK, record_bytes(LINE))
     )
     file = F.concat_ws("-", SERIES, F.spark_partition_id(), "file_no")
     return numbered.withColumns({SERIES: file, ORDER: F.monotonically_increasing_id()})

@@ -36,11 +36,6 @@ def slot_start(slot: Column, length: timedelta) -> Column:
     return from_epoch_micros(slot * micros(length))
 
 
-def total_bytes(records: DataFrame) -> int:
-    """The size that these `_line` records have in files."""
-    return records.agg(F.sum(record_bytes(LINE))).first()[0] or 0
-
-
 def roll_by_size(
     records: DataFrame, folder_bytes: Column | int, max_bytes: int = DEFAULT_MAX_BYTES
 ) -> DataFrame:
@@ -67,7 +62,9 @@ def roll_by_size(
     )
 
 
-def roll_by_interval(rows: DataFrame, time: str, interval: timedelta = DEFAULT_MAX_AGE) -> DataFrame:
+def roll_by_interval(
+    rows: DataFrame, time: str, interval: timedelta = DEFAULT_MAX_AGE
+) -> DataFrame:
     """Give each clock-aligned interval files of its own. The series is the interval's slot."""
     return rows.withColumn(SERIES, time_slot(time_column(rows, time), interval))
 
@@ -89,7 +86,9 @@ def roll_by_inactivity(
     return slotted.join(work.keep(groups), [FOLDER, "_slot"], "left").drop("_slot")
 
 
-def slot_activity(rows: DataFrame, by: Sequence[str], time: Column, max_idle: timedelta) -> DataFrame:
+def slot_activity(
+    rows: DataFrame, by: Sequence[str], time: Column, max_idle: timedelta
+) -> DataFrame:
     """(by, slot, first_at, last_at, n_rows) per slot of `max_idle`. It also works on streams.
 
     No longer pause fits inside a slot, so these figures decide all idle groups.

@@ -31,9 +31,9 @@ def for_each_table(
     columns: Mapping[str, Sequence[str]],
 ) -> DataFrame:
     """One report on some columns of each table, stacked under a leading `table_name`."""
+    reports = {name: report(read_table(spark, data_dir, name), columns[name]) for name in columns}
     return union_all(
-        report(read_table(spark, data_dir, table), names).select(F.lit(table).alias("table_name"), "*")
-        for table, names in columns.items()
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()
     )
 
 

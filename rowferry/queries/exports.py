@@ -127,7 +127,8 @@ WITH keys AS (
     UNION ALL SELECT 'ledger_entries.account_id', account_id FROM ledger_entries
 ), jobs AS (
     SELECT job_name, lower({_setting("table", "")}) AS table_name,
-        table_name || '.' || lower({_setting("key", "id")}) AS source, {_setting("path", "")} AS path,
+        table_name || '.' || lower({_setting("key", "id")}) AS source,
+        {_setting("path", "")} AS path,
         {_integer_setting("splits", 8)}, {_integer_setting("writers", 4)},
         {_integer_setting("key_min", 1)}, {_integer_setting("key_max", 10_000_000)}
     FROM export_settings GROUP BY job_name

@@ -45,7 +45,8 @@ WITH files AS (
     FROM pieces WHERE raw_text <> ''
 ), records AS (
     SELECT file_path, modified_at, record_no, raw_text,
-        CASE WHEN NOT closed THEN 'cut' WHEN field.id <> '' THEN 'good' ELSE 'malformed' END AS status,
+        CASE WHEN NOT closed THEN 'cut' WHEN field.id <> '' THEN 'good'
+            ELSE 'malformed' END AS status,
         try_cast(field.id AS BIGINT) AS id,
         nullif(concat(field.name, replace(field.quoted_name, '""', '"')), '') AS name,
         nullif(concat(field.value, replace(field.quoted_value, '""', '"')), '') AS value
@@ -57,7 +58,9 @@ WITH files AS (
 )"""
 
 _MASTER = f"(SELECT id, {sql.TEXTS_READ_BACK} FROM master_records) AS master"
-_SAME_CONTENT = "good.name IS NOT DISTINCT FROM master.name AND good.value IS NOT DISTINCT FROM master.value"
+_SAME_CONTENT = (
+    "good.name IS NOT DISTINCT FROM master.name AND good.value IS NOT DISTINCT FROM master.value"
+)
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

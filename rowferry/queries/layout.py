@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.clock import Layout
 from rowferry.functions.records import record_bytes
-from rowferry.jobs.rolled import export_by_inactivity, export_by_interval, export_by_policy
+from rowferry.jobs import rolled
 from rowferry.jobs.unsplit import export_by_hour, export_result, export_with_writer_counters
-from rowferry.operators import rolling
+from rowferry.operators.audits import csv_bytes
 from rowferry.operators.binding import RECORD
-from rowferry.operators.encoding import encode_csv
 from rowferry.operators.layout import DEFAULT_WRITERS
 from rowferry.operators.policy import RollingPolicy
+from rowferry.operators.rolling import DEFAULT_MAX_AGE, DEFAULT_MAX_BYTES, slot_start
 from rowferry.queries import sql
 from rowferry.queries.common import (
     bucket,
@@ -115,13 +115,12 @@ def rebalance_writers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export texts of very uneven length in files of a fiftieth of their size, at most 512 MiB."""
-    columns = ["attachment_id", "title", "body"]
-    records = encode_csv(read_table(spark, data_dir, "attachments"), columns)
-    total = rolling.total_bytes(records)
-    limit = min(rolling.DEFAULT_MAX_BYTES, max(1, -(-total // 50)))
+    texts = read_table(spark, data_dir, "attachments").select("attachment_id", "title", "body")
+    total = csv_bytes(texts)
+    limit = min(DEFAULT_MAX_BYTES, max(1, -(-total // 50)))
     export = new_export(spark, "sized")
-    export.write(rolling.roll_by_size(records, total, limit))
-    return export.read_records(len(columns)).select(
+    rolled.export_by_size(texts, export, limit, expected_bytes=total)
+    return export.read_records(len(texts.columns)).select(
         leading_id("attachment_id"),
         record_bytes(line()).alias("record_bytes"),
         F.lit(limit).cast("bigint").alias("limit_bytes"),
@@ -141,8 +140,8 @@ def roll_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed so that no file covers more than a quarter hour, and measure each quarter."""
     feed = read_table(spark, data_dir, "record_feed")
     export = new_export(spark, "quarters")
-    export_by_interval(feed, export, "sent_at")
-    opened_at = rolling.slot_start(F.col("slot"), rolling.DEFAULT_MAX_AGE).alias("opened_at")
+    rolled.export_by_interval(feed, export, "sent_at")
+    opened_at = slot_start(F.col("slot"), DEFAULT_MAX_AGE).alias("opened_at")
     return (
         export.read(feed.schema)
         .groupBy(series("slot", "bigint"), bucket())
@@ -152,7 +151,8 @@ def roll_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUARTER_HOURS_SQL = f"""
-SELECT time_bucket(INTERVAL 15 MINUTE, sent_at) AS opened_at, {sql.nested_hour("sent_at")} AS bucket,
+SELECT time_bucket(INTERVAL 15 MINUTE, sent_at) AS opened_at,
+    {sql.nested_hour("sent_at")} AS bucket,
     min(sent_at) AS first_at, max(sent_at) AS last_at, count(*) AS n_rows
 FROM record_feed GROUP BY opened_at, bucket
 """
@@ -162,7 +162,7 @@ def roll_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed with new files after each pause of over five minutes, and measure them."""
     feed = read_table(spark, data_dir, "record_feed")
     export = new_export(spark, "bursts")
-    export_by_inactivity(feed, export, "sent_at")
+    rolled.export_by_inactivity(feed, export, "sent_at")
     return export.read(feed.schema).groupBy(bucket(), series("group_no")).agg(*_sending_span())
 
 
@@ -179,11 +179,17 @@ def roll_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = read_table(spark, data_dir, "record_feed")
     columns = ["message_id", "name", "value"]
-    share = rolling.total_bytes(encode_csv(feed, columns)) // 500
-    policy = RollingPolicy(max_bytes=min(rolling.DEFAULT_MAX_BYTES, max(1024, share)))
+    share = csv_bytes(feed.select(*columns)) // 500
+    policy = RollingPolicy(max_bytes=min(DEFAULT_MAX_BYTES, max(1024, share)))
     export = new_export(spark, "rolled")
-    files = export_by_policy(
-        feed, export, policy, sender="origin", time="sent_at", then_by=["message_id"], columns=columns
+    files = rolled.export_by_policy(
+        feed,
+        export,
+        policy,
+        sender="origin",
+        time="sent_at",
+        then_by=["message_id"],
+        columns=columns,
     )
     return files.select("origin", "bucket", "file_no", "first_at", "last_at", "n_rows", "n_bytes")
 

@@ -12,7 +12,14 @@ from rowferry.plans.load import range_coverage, range_loads
 from rowferry.plans.ranges import KeyRanges
 from rowferry.plans.sketches import estimate_cuts, hot_keys, profile_keys
 from rowferry.queries import sql
-from rowferry.queries.common import bucket, for_each_table, new_export, row_count, series, total_amount
+from rowferry.queries.common import (
+    bucket,
+    for_each_table,
+    new_export,
+    row_count,
+    series,
+    total_amount,
+)
 from rowferry.session import small_frame
 from rowferry.sources.tables import FileTable, read_table
 
@@ -105,7 +112,8 @@ WITH ordered AS (
     SELECT *, (SELECT [keys[(i * len(keys) + 31) // 32] FOR i IN range(1, 32)] FROM ordered) AS cuts
     FROM ledger_entries
 )
-SELECT if(account_id IS NULL, -1, len([cut FOR cut IN cuts IF cut < account_id]))::INTEGER AS split_id,
+SELECT
+    if(account_id IS NULL, -1, len([cut FOR cut IN cuts IF cut < account_id]))::INTEGER AS split_id,
     min(account_id) AS min_key, max(account_id) AS max_key, count(*) AS n_rows,
     sum(amount) AS total_amount
 FROM entries GROUP BY split_id

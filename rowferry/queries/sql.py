@@ -73,7 +73,8 @@ def idle_groups(lane: str) -> str:
         SELECT *, sum(after_pause) OVER (PARTITION BY {lane} ORDER BY sent_at)::INTEGER AS group_no
         FROM (
             SELECT *, coalesce(
-                sent_at > lag(sent_at) OVER (PARTITION BY {lane} ORDER BY sent_at) + INTERVAL 5 MINUTE,
+                sent_at - INTERVAL 5 MINUTE
+                    > lag(sent_at) OVER (PARTITION BY {lane} ORDER BY sent_at),
                 false)::INTEGER AS after_pause
             FROM (SELECT *, {nested_hour("sent_at")} AS bucket FROM record_feed)))"""
 

@@ -54,7 +54,8 @@ def stream_bucket_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SENDER_HOURS_SQL = f"""
 SELECT origin, {sql.flat_hour("sent_at")} AS bucket, count(*) AS records_processed,
-    count(*) - count(id) AS null_keys, sum({sql.record_bytes(*sql.THREE_FIELDS)})::BIGINT AS n_bytes,
+    count(*) - count(id) AS null_keys,
+    sum({sql.record_bytes(*sql.THREE_FIELDS)})::BIGINT AS n_bytes,
     max(epoch_us(sent_at) - epoch_us(changed_at)) AS max_lag_us
 FROM record_feed GROUP BY origin, bucket
 """

@@ -55,7 +55,7 @@ FROM (VALUES (1), (2), (3), (4)) AS runs (run_no) LEFT JOIN added USING (run_no)
 
 
 def backfill_late_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the ledger by booking hour as of a midnight, bring in the rest and report by folder."""
+    """Export the ledger by booking hour as of a midnight, add the rest and report by folder."""
     ledger = read_table(spark, data_dir, "ledger_entries")
     hourly = VersionedExport(new_export(spark, "backfilled"))
     refresh_hours(_stored_before(ledger, _SECOND_NIGHT), hourly, "booked_at")
@@ -86,7 +86,8 @@ BACKFILLED_HOURS_SQL = f"""
 SELECT {sql.nested_hour("booked_at")} AS bucket,
     count(*) FILTER (stored_at < '2024-04-01') AS rows_before, count(*) AS rows_after,
     sum(amount) AS total_amount,
-    CASE rows_before WHEN rows_after THEN 'kept' WHEN 0 THEN 'created' ELSE 'rewritten' END AS outcome
+    CASE rows_before WHEN rows_after THEN 'kept' WHEN 0 THEN 'created'
+        ELSE 'rewritten' END AS outcome
 FROM ledger_entries GROUP BY bucket
 """
 

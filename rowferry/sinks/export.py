@@ -270,21 +270,32 @@ class Export:
         return rows.select(*content, target, ORDER).sortWithinPartitions(_TARGET, ORDER).drop(ORDER)
 
     def _file_facts(self) -> Column:
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        name = F.substring_index(path, "/", -1)
-        root = len(self.root.uri) + 1
-        stem = F.substring(
-            name, len(self.prefix) + 2, F.length(name) - (len(self.prefix) + 1 + len(self.suffix))
-        )
+        """A file's path taken apart again. This runs for every row, so it uses no pattern."""
+        path = _unescaped(F.col("_metadata.file_path"))
+        name = _unescaped(F.col("_metadata.file_name"))
+        stem = _without_ends(name, len(self.prefix.encode()) + 1, len(self.suffix.encode()))
+        number, part = F.substring_index(stem, "-", 1), F.substring_index(stem, "-", -1)
+        folder = _without_ends(path, len(self.root.uri.encode()) + 1, F.octet_length(name) + 1)
+        series = _without_ends(stem, F.octet_length(number) + 1, F.octet_length(part) + 1)
         return F.struct(
-            F.substring(path, root + 1, F.length(path) - F.length(name) - root - 1).alias("folder"),
+            folder.alias("folder"),
             name.alias("name"),
             F.col("_metadata.file_size").alias("bytes"),
-            F.substring_index(stem, "-", 1).try_cast("bigint").alias("commit_no"),
-            F.regexp_extract(stem, "-(.*)-", 1).alias("series"),
+            number.try_cast("bigint").alias("commit_no"),
+            series.alias("series"),
         )
 
 
+def _unescaped(uri: Column) -> Column:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
+
+
+def _without_ends(text: Column, head_bytes: Column | int, tail_bytes: Column | int) -> Column:
+    length = F.octet_length(text) - head_bytes - tail_bytes
+    return F.substring(text.cast("binary"), head_bytes + 1, length).cast("string")
+
+
 def _label(rows: DataFrame, name: str, default: str) -> Column:
     if name not in rows.columns:
         return F.lit(default)

@@ -30,10 +30,11 @@ class LatestTable:
         self._newest_by = newest_by
 
     def upsert(self, changes: DataFrame, number: int) -> Commit:
-        """Apply portion `number`. An older row never wins, and a replay changes nothing."""
+        """Apply the next portion. An older row never wins, and a replay changes nothing."""
         if done := self.export.find(number):
             return done
-        layers, merged, portions = self._layers(), [], 1
+        previous = self.export.find(number - 1) or self.export.latest()
+        layers, merged, portions = _layers(previous), [], 1
         while layers and layers[-1]["portions"] <= portions:
             merged.append(layers.pop())
             portions += merged[-1]["portions"]
@@ -45,22 +46,22 @@ class LatestTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        layers = self._layers()
+        layers = _layers(self.export.latest())
         rows = self._read_layers(layers)
         return self._newest(rows) if len(layers) > 1 else rows
 
     def superseded(self) -> list[str]:
         """The layer folders that have been merged into newer ones."""
-        live = {layer["folder"] for layer in self._layers()}
+        live = {layer["folder"] for layer in _layers(self.export.latest())}
         return [folder for folder in self.export.root.glob("layer-*") if folder not in live]
 
-    def _layers(self) -> list[dict]:
-        latest = self.export.latest()
-        return latest.facts["layers"] if latest else []
-
     def _read_layers(self, layers: list[dict]) -> DataFrame:
         folders = [layer["folder"] for layer in layers if self.export.root.exists(layer["folder"])]
         return self.export.read(self.schema, folders).drop(FILE)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self._newest_by)
+
+
+def _layers(commit: Commit | None) -> list[dict]:
+    return commit.facts["layers"] if commit else []

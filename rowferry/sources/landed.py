@@ -59,7 +59,8 @@ def good_records(files: DataFrame) -> DataFrame:
     return (
         _records_where(files, parsing.is_good)
         .withColumn("good_no", F.col("position") + 1)
-        .withColumns({**parsing.record_fields(record), "raw_text": parsing.without_line_end(record)})
+        .withColumns(parsing.record_fields(record))
+        .withColumn("raw_text", parsing.without_line_end(record))
         .drop("position", "record")
     )
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -112,19 +113,22 @@ def load_arriving_files(
     files: DataFrame, table: Export, quarantine: Export, run: StreamRun
 ) -> StreamingQuery:
     """Load each published file of a stream of files once, and quarantine its damaged records."""
-    return run.start(files, table, lambda batch, number: load_files(batch, table, quarantine, number))
+
+    def publish(batch: DataFrame, number: int) -> Commit:
+        return load_files(batch, table, quarantine, number)
+
+    return run.start(files, table, publish)
 
 
 def _without_nearby_copies(stream: DataFrame, message_id: str) -> DataFrame:
     """Drop copies within each Arrow batch, before the shuffle.
 
     Streaming deduplication has no map-side step of its own, so a message that is resent in a
-    loop would otherwise send all its copies to one task.
+    loop would otherwise send all its copies to one task. Only the ids go to Python.
     """
 
-    def thin_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch[message_id]
-            yield batch.take(pc.index_in(pc.unique(ids), ids))
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
-    return stream.mapInArrow(thin_task, stream.schema)
+    return stream.where(first_in_batch.asNondeterministic()(column(message_id)))

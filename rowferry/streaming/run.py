@@ -77,7 +77,8 @@ class StreamRun:
     def _trigger(self) -> dict:
         if self.bounded:
             return {"availableNow": True}
-        return {"processingTime": f"{self.commit_interval // timedelta(milliseconds=1)} milliseconds"}
+        milliseconds = self.commit_interval // timedelta(milliseconds=1)
+        return {"processingTime": f"{milliseconds} milliseconds"}
 
 
 @contextmanager

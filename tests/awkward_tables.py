@@ -5,6 +5,7 @@ All content is made up for the tests, including the deliberately damaged files.
 
 from __future__ import annotations
 
+import math
 import random
 import struct
 from datetime import date, datetime, timedelta
@@ -21,7 +22,8 @@ LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 SKIPPED_HOUR = datetime(2024, 3, 31, 2)
 
 _PIECES = ["a", "B", ",", '"', "\n", "\r", "\r\n", "\\", "\\N", " ", "\t", "\0", "#", "|", "'"]
-_PIECES += ["﻿", " ", "\x85", "é", "漢", "😀", "NULL", "007", "1,x,y\n"]
+_PIECES += ["\N{BOM}", "\N{LINE SEPARATOR}", "\x85", "e\N{COMBINING ACUTE ACCENT}"]
+_PIECES += ["漢", "😀", "NULL", "007", "1,x,y\n"]
 _KEYS = [LONG_MIN, -(10**18), -250_001, -10_000, -1, 0, 1, 1_249_999, 1_250_000, 8_749_994]
 _KEYS += [10_000_000, 10_000_001, 2**53 + 1, 10**18 - 1, LONG_MAX - 1]
 
@@ -46,7 +48,7 @@ def write_awkward_tables(sample: Path, folder: Path, seed: int = 1) -> None:
     rng = random.Random(seed)
     master = [(key, dirty_text(rng), dirty_text(rng)) for key in {LONG_MAX, *_KEYS, *range(40)}]
     special = {
-        "source_records": dirty_records(seed, 200) + [(None, None, None), (5, "x" * 70_000, "")] * 3,
+        "source_records": dirty_records(seed, 200) + [(None,) * 3, (5, "x" * 70_000, "")] * 3,
         "master_records": master,
         "record_feed": _feed(rng),
         "landed_files": _landed_files(rng, master),
@@ -64,7 +66,8 @@ def _keyed_rows(rng: random.Random, schema: pa.Schema) -> list[tuple]:
     keys = {LONG_MAX, *_KEYS, *range(120)} if schema.types[0] == pa.int64() else range(3)
 
     def value(field: pa.Field):
-        return None if field.name != "stored_at" and rng.random() < 0.15 else _value(rng, field.type)
+        is_null = field.name != "stored_at" and rng.random() < 0.15
+        return None if is_null else _value(rng, field.type)
 
     return [(key, *map(value, list(schema)[1:])) for key in keys]
 
@@ -80,10 +83,10 @@ def _value(rng: random.Random, kind: pa.DataType):
         code = "d" if kind == pa.float64() else "f"
         arbitrary = struct.unpack(code, rng.randbytes(kind.byte_width))[0]
         edges = [0.0, -0.0, 0.001, 0.00099, 1e7, 9999999.0, 2e23, 33554448.0]
-        return rng.choice([arbitrary] * 6 + edges + [float(word) for word in ("nan", "inf", "-inf")])
+        return rng.choice([arbitrary] * 6 + edges + [math.nan, math.inf, -math.inf])
     if pa.types.is_decimal(kind):
         limit = 10**kind.precision - 1
-        whole = [key * 10**kind.scale for key in (12, LONG_MIN, LONG_MIN - 1, LONG_MAX, LONG_MAX + 1)]
+        whole = [n * 10**kind.scale for n in (12, LONG_MIN, LONG_MIN - 1, LONG_MAX, LONG_MAX + 1)]
         unscaled = rng.choice([0, 1, -1, limit, -limit, *(n for n in whole if abs(n) <= limit)])
         return Decimal(f"{unscaled}E-{kind.scale}")
     if pa.types.is_boolean(kind):
@@ -102,7 +105,8 @@ def _value(rng: random.Random, kind: pa.DataType):
 def _time(rng: random.Random) -> datetime:
     """A time on or one microsecond off a five-minute mark, near a midnight or the skipped hour."""
     start = rng.choice([SKIPPED_HOUR] * 4 + [datetime(1970, 1, 1), datetime(2024, 4, 1)])
-    return start + timedelta(minutes=5 * rng.randint(-3, 13), microseconds=rng.choice([-1, 0, 0, 1]))
+    mark = start + timedelta(minutes=5 * rng.randint(-3, 13))
+    return mark + timedelta(microseconds=rng.choice([-1, 0, 0, 1]))
 
 
 def _feed(rng: random.Random) -> list[tuple]:
@@ -125,14 +129,17 @@ def _feed(rng: random.Random) -> list[tuple]:
 
 
 def _landed_files(rng: random.Random, master: list[tuple]) -> list[tuple]:
-    folders = ["2024-03-29--20/", "2024-03-29/20/", "9999-99-99/99/", "", "a.inprogress./", "2024-03-29/2/"]
-    names = ["{}.csv"] * 6 + [".{}.csv", "{}.CSV", "{}.csv\n", ".{}.inprogress.1", "{}.inprogress.csv"]
+    folders = ["2024-03-29--20/", "2024-03-29/20/", "9999-99-99/99/"]
+    folders += ["", "a.inprogress./", "2024-03-29/2/"]
+    names = ["{}.csv"] * 6
+    names += [".{}.csv", "{}.CSV", "{}.csv\n", ".{}.inprogress.1", "{}.inprogress.csv"]
     damaged = ["id,name,value", "1,a", "1,a,b,c", '1,"a"b,c', '1,a"b"c,d', "+1,a,b", " 1,a,b", "\r"]
     unusual = ["1234567890123456789,a,b", "-0,a,b\r", '007,"",""', '3,"plain",', "٣,a,b", '3,"']
 
     def record() -> str:
         changed = (rng.choice([3, 500]), dirty_text(rng), dirty_text(rng))
-        return rng.choice([csv_line(rng.choice(master)), csv_line(changed), rng.choice(damaged + unusual)])
+        unchanged = csv_line(rng.choice(master))
+        return rng.choice([unchanged, csv_line(changed), rng.choice(damaged + unusual)])
 
     files = []
     for number in range(80):
@@ -140,7 +147,8 @@ def _landed_files(rng: random.Random, master: list[tuple]) -> list[tuple]:
         text = text[: rng.randint(0, len(text))] if rng.random() < 0.2 else text
         path = rng.choice(folders) + rng.choice(names).format(rng.choice("a￮😀") + str(number))
         files.append((path, SKIPPED_HOUR + timedelta(seconds=rng.randint(0, 1)), text))
-    return [*files, ("long.csv", SKIPPED_HOUR, csv_line((8, 'a"\n' * 40_000, "b" * 100_000)) + "\n")]
+    long_record = csv_line((8, 'a"\n' * 40_000, "b" * 100_000))
+    return [*files, ("long.csv", SKIPPED_HOUR, long_record + "\n")]
 
 
 def _settings() -> list[tuple]:
@@ -150,7 +158,7 @@ def _settings() -> list[tuple]:
         "absolute": [table, ("path", "file:///"), ("prefix", ""), ("suffix", "")],
         "shares": [table, ("path", "same")],
         "shares too": [("table", "MASTER_records"), ("path", "same/"), ("key", "Id")],
-        "widest": [table, ("path", "w"), ("key_min", f"{LONG_MIN}"), ("key_max", f"{LONG_MAX - 1}")],
+        "widest": [table, ("path", "w"), ("key_min", LONG_MIN), ("key_max", LONG_MAX - 1)],
         "most": [table, ("path", "m"), ("splits", "2147483647"), ("writers", "2147483647")],
         "zeros": [table, ("path", " "), ("splits", "+" + "0" * 30 + "3"), ("key_min", "-0")],
         "too many": [table, ("path", "t"), ("splits", "2147483648")],
@@ -160,5 +168,5 @@ def _settings() -> list[tuple]:
         "int key": [("table", "ledger_entries"), ("key", "amount")],
         "nothing known": [("owner", "nobody")],
     }
-    lines = [(job, *setting) for job, settings in jobs.items() for setting in settings]
+    lines = [(job, name, str(value)) for job in jobs for name, value in jobs[job]]
     return [(line_no, *line) for line_no, line in enumerate(lines)]

@@ -19,9 +19,12 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone skips an hour within the tables' days, so that any shift shows."""
+    """A session whose zone skips an hour within the tables' days, so that any shift shows.
+
+    A failed task gets a second attempt, as it would on a cluster.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",

@@ -9,7 +9,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from rowferry.sinks.drills import stop_before
+from rowferry.sinks.export import Export
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -28,7 +31,8 @@ def assert_matches_sql(
     expected = run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected)
     found, wanted = _bag(actual), _bag(expected)
-    assert found == wanted, f"extra: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
+    extra, missing = list(found - wanted), list(wanted - found)
+    assert not extra and not missing, f"extra: {extra[:3]}, missing: {missing[:3]}"
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
@@ -36,6 +40,11 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def stopping(spark: SparkSession, root: Path, number: int) -> Export:
+    """An export that stops when commit `number` is written but not yet made."""
+    return Export(spark, root, before_commit=stop_before(number))
+
+
 def published(root: Path) -> dict[str, bytes]:
     """The content of each file that a plain directory listing shows, by relative path."""
     paths = sorted(path.relative_to(root) for path in root.rglob("*") if path.is_file())

@@ -18,7 +18,13 @@ from rowferry.columns import FILE
 from rowferry.functions.text import UnsupportedColumnsError
 from rowferry.jobs.unsplit import export_result
 from rowferry.operators.binding import RECORD, Binding, bind
-from rowferry.operators.encoding import encode_csv, encode_tsv, flatten_columns, stringify, worker_mapping
+from rowferry.operators.encoding import (
+    encode_csv,
+    encode_tsv,
+    flatten_columns,
+    stringify,
+    worker_mapping,
+)
 from rowferry.queries.encoding import export_nested_columns
 from rowferry.sinks.export import Export
 from tests.awkward_tables import dirty_records
@@ -78,7 +84,8 @@ def test_text_forms_ignore_the_session(spark, session_setting, ansi):
     moment = datetime(2024, 3, 31, 2, 30)
     row = (Decimal("0.00000001"), moment, moment.replace(microsecond=120_000, tzinfo=timezone.utc))
     rows = spark.createDataFrame([row], "`a.b` decimal(20,8), `c``d` timestamp_ntz, e timestamp")
-    assert stringify(rows).first() == ("0.00000001", "2024-03-31 02:30:00.0", "2024-03-31 02:30:00.12")
+    expected = ("0.00000001", "2024-03-31 02:30:00.0", "2024-03-31 02:30:00.12")
+    assert stringify(rows).first() == expected
 
 
 def test_columns_without_a_text_form_are_named_before_anything_is_written(spark, sample_dir, out):
@@ -104,7 +111,7 @@ def test_flattening_reaches_into_nested_structs(spark):
 
 
 def test_different_rows_give_different_tab_separated_lines(spark):
-    rows = list(set(dirty_records(seed=4, count=3000)) | {(1, None, ""), (1, "\\N", ""), (1, "", "")})
+    rows = list({*dirty_records(seed=4, count=3000), (1, None, ""), (1, "\\N", ""), (1, "", "")})
     lines = [line for (line,) in encode_tsv(spark.createDataFrame(rows, RECORD)).collect()]
     assert len(set(lines)) == len(rows)
     assert all(line.count("\t") == 2 and not set(line) & set("\r\n") for line in lines)

@@ -63,11 +63,17 @@ def test_a_backfill_writes_only_the_hours_that_gain_rows(spark, out):
 
 def test_a_merge_rewrites_touched_blocks_once_however_often_it_runs(spark, tmp_path, out):
     keyless = Export(spark, tmp_path / "keyless")
-    first = [(1, "new", None, 2), (1, "older", "x", 1), (-1, "added", "x", None), (None, "no id", "x", 9)]
+    start = [(1, "a", "b"), (2, "c,", "d"), (10, "e", "f")]
+    first = [
+        (1, "new", None, 2),
+        (1, "older", "x", 1),
+        (-1, "added", "x", None),
+        (None, "no id", "x", 9),
+    ]
 
     def merge(changes, batch_no, **options):
         blocks = KeyedExport(Export(spark, out, **options), RECORD, "id", block_size=10)
-        blocks.create(spark.createDataFrame([(1, "a", "b"), (2, "c,", "d"), (10, "e", "f")], RECORD))
+        blocks.create(spark.createDataFrame(start, RECORD))
         blocks.merge(spark.createDataFrame(changes, CHANGES), ["version"], batch_no, keyless)
         return blocks
 

@@ -22,13 +22,13 @@ from rowferry.operators.binding import RECORD
 from rowferry.operators.counters import RowError
 from rowferry.operators.policy import RollingPolicy
 from rowferry.settings import ExportOptions
-from rowferry.sinks.drills import PlannedStop, stop_before
+from rowferry.sinks.drills import PlannedStop
 from rowferry.sinks.export import Export, ResumeError
 from rowferry.sinks.formats import PARQUET
 from rowferry.sources.jdbc import DatabaseTable
 from rowferry.sources.live import HistoryTable, TimeTravelTable
 from tests.awkward_tables import dirty_records
-from tests.support import bag, csv_line, published, published_records, records_in
+from tests.support import bag, csv_line, published, published_records, records_in, stopping
 
 ROWS = dirty_records(seed=8, count=300)
 KEYED = [row for row in ROWS if row[0] is not None]
@@ -44,13 +44,14 @@ def lines(rows):
 
 def fingerprints(root):
     """What would change if a published file were written again."""
-    return {name: ((root / name).stat().st_ino, (root / name).stat().st_mtime_ns) for name in published(root)}
+    states = {name: (root / name).stat() for name in published(root)}
+    return {name: (state.st_ino, state.st_mtime_ns) for name, state in states.items()}
 
 
 def test_an_unsplit_export_restarted_in_a_later_hour_holds_each_row_once(spark, out):
     rows = spark.createDataFrame(ROWS, RECORD)
     with pytest.raises(PlannedStop):
-        export_result(rows, Export(spark, out, before_commit=stop_before(0)), run_time=EVENING)
+        export_result(rows, stopping(spark, out, 0), run_time=EVENING)
     for run_time in (MORNING, EVENING):
         commit = export_result(rows, Export(spark, out), run_time=run_time)
         assert commit.facts == {"records_processed": len(ROWS)}
@@ -84,7 +85,7 @@ def test_quarantine_keeps_original_values_under_their_reason(spark, out):
 def test_a_resumed_export_redoes_only_unfinished_ranges(spark, make_table, out):
     table = make_table(DENSE)
     with pytest.raises(PlannedStop):
-        export_by_ranges(table, Export(spark, out, before_commit=stop_before(3)), "id", run_time=EVENING)
+        export_by_ranges(table, stopping(spark, out, 3), "id", run_time=EVENING)
     assert published_records(out) == lines(DENSE[:30])
     finished = fingerprints(out)
 
@@ -144,14 +145,17 @@ def test_balanced_ranges_keep_every_row_and_divide_no_key(spark, make_table, out
 
 def test_a_configured_export_resumes_by_waves_and_counts_over_all_runs(spark, make_table, out):
     table = make_table(DENSE)
-    options = ExportOptions(bounds=(1, 80), writers=2, ranges_per_commit=3, rolling=RollingPolicy(60))
+    options = ExportOptions(
+        bounds=(1, 80), writers=2, ranges_per_commit=3, rolling=RollingPolicy(max_bytes=60)
+    )
     with pytest.raises(PlannedStop):
-        run_export(table, Export(spark, out, before_commit=stop_before(1)), options, run_time=EVENING)
+        run_export(table, stopping(spark, out, 1), options, run_time=EVENING)
     finished = fingerprints(out)
     report = run_export(table, Export(spark, out), options, run_time=MORNING)
     assert finished and finished.items() <= fingerprints(out).items()
     assert published_records(out / "2024-04-01/23") == lines(DENSE[1:])
-    assert (report.records_processed, report.errors, report.min_key, report.max_key) == (80, 0, 1, 80)
+    assert (report.records_processed, report.errors) == (80, 0)
+    assert (report.min_key, report.max_key) == (1, 80)
     assert report.n_files == len(published(out))
     assert {name.split("/")[-1].split("-")[2] for name in published(out)} == {"0", "1"}
     for content in published(out).values():
@@ -198,17 +202,20 @@ def test_a_schema_export_redoes_only_unfinished_tables(spark, make_table, out):
 
 def test_all_ranges_and_restarts_of_a_snapshot_see_one_moment(spark, make_table, out):
     schema = "id bigint, name string, change_no bigint, gone boolean"
-    before = [(n, "first", None, None) for n in range(16)] + [(15, "second", 1, False), (9, "", 2, True)]
-    meanwhile = [(15, "third", 3, False), (14, "", 4, True), (9, "back", 5, False), (99, "new", 6, False)]
+    before = [(n, "first", None, None) for n in range(16)]
+    before += [(15, "second", 1, False), (9, "", 2, True)]
+    meanwhile = [(15, "third", 3, False), (14, "", 4, True)]
+    meanwhile += [(9, "back", 5, False), (99, "new", 6, False)]
 
     def live(changes):
         return HistoryTable(make_table(changes, schema), "id", "change_no", deleted="gone")
 
     with pytest.raises(PlannedStop):
-        export_snapshot(live(before), Export(spark, out, before_commit=stop_before(2)), "id")
+        export_snapshot(live(before), stopping(spark, out, 2), "id")
     moment, _ = export_snapshot(live(meanwhile), Export(spark, out), "id")
     assert moment == 2
-    assert published_records(out) == lines([(n, "first") for n in range(15) if n != 9] + [(15, "second")])
+    untouched = [(n, "first") for n in range(15) if n != 9]
+    assert published_records(out) == lines([*untouched, (15, "second")])
 
 
 def test_a_time_travel_clause_is_part_of_every_range_query(spark, database, out):
@@ -232,16 +239,19 @@ def test_a_manifest_export_is_the_same_for_any_row_order(spark, tmp_path):
         manifest = export_with_manifest(spark.createDataFrame(ordered, RECORD), export, "id", 500)
     files = published(tmp_path / "two")
     assert published(tmp_path / "one") == files
-    expected = [(n, len(c), hashlib.sha256(c).hexdigest()) for n, c in files.items() if n.endswith(".csv")]
+    expected = [
+        (name, len(content), hashlib.sha256(content).hexdigest())
+        for name, content in files.items()
+        if name.endswith(".csv")
+    ]
     assert bag(manifest.select("file_name", "n_bytes", "sha256")) == bag(expected)
     middle_size = sorted(size for _, size, _ in expected)[2]
     assert bag(file_checksums(export, len(RECORD), largest_in_memory=middle_size)) == bag(expected)
 
 
 def test_no_manifest_appears_before_its_files(spark, out):
-    stopping = Export(spark, out, before_commit=stop_before(0))
     with pytest.raises(PlannedStop):
-        export_with_manifest(spark.createDataFrame(DENSE, RECORD), stopping, "id")
+        export_with_manifest(spark.createDataFrame(DENSE, RECORD), stopping(spark, out, 0), "id")
     assert published(out) == {}
 
 

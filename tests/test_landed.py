@@ -73,7 +73,8 @@ def test_the_cleaned_export_holds_each_id_once(spark, files, tmp_path, out):
 
 
 def test_a_fresh_export_agrees_with_its_table(spark, make_table, tmp_path, out):
-    table = make_table([(n - 50, *row[1:]) for n, row in enumerate(dirty_records(seed=9, count=500))])
+    texts = [row[1:] for row in dirty_records(seed=9, count=500)]
+    table = make_table([(key, *row) for key, row in enumerate(texts, start=-50)])
     export_by_ranges(table, Export(spark, out), "id")
     files = read_folder(spark, out)
     assert bag(reconcile(good_records(files), table.scan()).select("status")) == {("ok",): 500}

@@ -87,7 +87,8 @@ def test_each_key_within_the_bounds_gets_the_split_it_lies_in(spark, ranges, bou
     near = {edge + step for edge in boundaries for step in (-1, 0, 1)}
     keys = [key for key in near if LONG_MIN <= key <= LONG_MAX]
     inside = key_frame(spark, keys).where(ranges.covers(F.col("k")))
-    expected = [(k, bisect_right(boundaries, k) - 1) for k in keys if boundaries[0] <= k < boundaries[-1]]
+    covered = [key for key in keys if boundaries[0] <= key < boundaries[-1]]
+    expected = [(key, bisect_right(boundaries, key) - 1) for key in covered]
     assert bag(inside.select("k", ranges.split_id(F.col("k")))) == bag(expected)
 
 
@@ -136,7 +137,7 @@ def test_halving_finds_exact_cuts_and_ranges(spark, keys):
 
 
 def test_sketches_keep_their_bounds_on_more_keys_than_they_can_hold(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 5 WHEN id >= 393000 THEN 6 WHEN id < 2900 THEN 7 ELSE id * id END"
+    key = "if(id % 3 = 0, 5, CASE WHEN id >= 393000 THEN 6 WHEN id < 2900 THEN 7 ELSE id * id END)"
     rows = spark.range(400_000).selectExpr(f"{2**60} + {key} AS k")
     keys = sorted(rows.toArrow()["k"].to_pylist())
     assert_cuts_are_balanced(estimate_cuts(rows, "k", 64).collect(), keys, 64)

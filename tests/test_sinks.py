@@ -5,23 +5,25 @@ import gzip
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rowferry.columns import FILE, FOLDER, SERIES
 from rowferry.operators.binding import RECORD
-from rowferry.sinks.drills import PlannedStop, stop_before
+from rowferry.operators.counters import record_counter
+from rowferry.sinks.drills import PlannedStop
 from rowferry.sinks.export import Export, ResumeError
 from rowferry.sinks.formats import AVRO, CSV, JSON, PARQUET
 from rowferry.sinks.latest_table import LatestTable
 from rowferry.sinks.versions import VersionedExport
 from rowferry.storage import Folder
 from tests.awkward_tables import dirty_records
-from tests.support import bag, csv_line, published, published_records, records_in
+from tests.support import bag, csv_line, published, published_records, records_in, stopping
 
 
 def numbers(spark, count=6):
     rows = spark.range(0, count, 1, 1)
-    return rows.withColumns({FOLDER: F.expr("concat('day/', id % 2)"), SERIES: F.expr("id % 3 - 1")})
+    return rows.selectExpr("id", f"concat('day/', id % 2) AS {FOLDER}", f"id % 3 - 1 AS {SERIES}")
 
 
 def test_files_are_named_and_described_when_read(spark, out):
@@ -48,7 +50,7 @@ def test_a_commit_number_is_published_once(spark, out):
 
 def test_a_stop_before_the_commit_shows_nothing_and_repeats_nothing(spark, out):
     with pytest.raises(PlannedStop):
-        Export(spark, out, before_commit=stop_before(0)).write(numbers(spark))
+        stopping(spark, out, 0).write(numbers(spark))
     assert published(out) == {}
     assert Export(spark, out).read("id bigint").isEmpty()
     Export(spark, out).write(numbers(spark))
@@ -70,6 +72,18 @@ def test_a_stop_among_the_renames_is_completed_by_the_next_run(spark, out, monke
     assert published_records(out) == {str(n): 1 for n in range(6)}
 
 
+def test_a_task_that_dies_in_mid_write_is_neither_published_nor_counted(spark, out):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is lost")
+
+    rows = spark.range(0, 90_000, 1, 3).mapInArrow(die_on_first_attempt, "id bigint")
+    commit = Export(spark, out).write(rows, metrics=record_counter())
+    assert commit.facts == {"records_processed": 90_000}
+    assert published_records(out) == {str(n): 1 for n in range(90_000)}
+
+
 def test_the_slower_of_two_runs_cannot_commit_the_same_number(spark, out):
     def let_another_run_finish(number):
         Export(spark, out).write(numbers(spark), number)
@@ -110,7 +124,9 @@ def test_one_folder_is_read_without_the_others(spark, out):
     assert all("/day/1/" in path for path in odd.inputFiles())
 
 
-@pytest.mark.parametrize(("codec", "ending", "tool"), [("gzip", ".gz", gzip), ("bzip2", ".bz2", bz2)])
+@pytest.mark.parametrize(
+    ("codec", "ending", "tool"), [("gzip", ".gz", gzip), ("bzip2", ".bz2", bz2)]
+)
 def test_each_compressed_file_unpacks_to_whole_records(spark, out, codec, ending, tool):
     rows = dirty_records(seed=5, count=300)
     export = Export(spark, out, CSV.compressed(codec))
@@ -138,7 +154,8 @@ def test_a_record_that_does_not_fit_the_schema_fails_the_read(spark, out, record
 def test_json_lines_spell_out_nulls_and_keep_every_digit(spark, out):
     rows = spark.sql(
         """SELECT 9223372036854775807L AS n, cast(NULL AS STRING) AS nothing, double('NaN') AS odd,
-        123456789012.00000001BD AS exact, TIMESTAMP_NTZ '2024-03-31 02:30:00' AS at, 'a\nb' AS text"""
+        123456789012.00000001BD AS exact, TIMESTAMP_NTZ '2024-03-31 02:30:00' AS at,
+        'a\nb' AS text"""
     )
     Export(spark, out, JSON).write(rows)
     (content,) = published(out).values()
@@ -177,7 +194,8 @@ def test_a_latest_table_is_current_after_every_portion_with_few_layers(spark, ou
     schema = spark.sql("SELECT 1 AS key, 1 AS version").schema
     table = LatestTable(Export(spark, out, PARQUET), schema, ["key"], newest_by=["version"])
     assert table.read().isEmpty()
-    portions = [[(1, 5), (2, 1)], [(1, 4)], [], [(2, 3), (2, 2)], [(3, 1), (1, 6)], [(3, 0)], [(2, 9)]]
+    portions = [[(1, 5), (2, 1)], [(1, 4)], [], [(2, 3), (2, 2)]]
+    portions += [[(3, 1), (1, 6)], [(3, 0)], [(2, 9)]]
     expected = {}
     for number, portion in enumerate(portions):
         commit = table.upsert(spark.createDataFrame(portion, schema), number)

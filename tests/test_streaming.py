@@ -18,7 +18,10 @@ from rowferry.streaming.monitors import BucketCounters, IdleGroups
 from rowferry.streaming.run import StreamRun
 from tests.support import bag, published, published_records
 
-SCHEMA = "n bigint, origin string, sent_at timestamp_ntz, changed_at timestamp_ntz, id bigint, name string"
+SCHEMA = (
+    "n bigint, origin string, sent_at timestamp_ntz, changed_at timestamp_ntz, id bigint, "
+    "name string"
+)
 
 
 def minute(count):
@@ -26,7 +29,12 @@ def minute(count):
 
 
 FIRST = [(1, "a", minute(0), minute(-1), 7, "new"), (2, "a", minute(10), None, None, "x")]
-SECOND = [FIRST[0], FIRST[0], (3, "a", minute(5), minute(-90), 7, "old"), (4, "b", minute(60), minute(0), 8, "")]
+SECOND = [
+    FIRST[0],
+    FIRST[0],
+    (3, "a", minute(5), minute(-90), 7, "old"),
+    (4, "b", minute(60), minute(0), 8, ""),
+]
 
 
 class Inbox:
@@ -37,7 +45,8 @@ class Inbox:
         self.run = StreamRun(str(folder / "progress"), bounded=True, state_partitions=2)
 
     def add(self, rows):
-        self._spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(self._path), "append")
+        portion = self._spark.createDataFrame(rows, SCHEMA).coalesce(1)
+        portion.write.parquet(str(self._path), mode="append")
 
 
 @pytest.fixture
@@ -59,7 +68,8 @@ def rough_ride(request, inbox, monkeypatch):
         inbox.add(FIRST)
         start(inbox.run).awaitTermination()
         inbox.add(SECOND)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="PlannedStop"):
+        planned_failure = pytest.raises(StreamingQueryException, match="PlannedStop")
+        with monkeypatch.context() as patch, planned_failure:
             patch.setattr(Export, "commit", stop)
             start(inbox.run).awaitTermination()
         start(inbox.run).awaitTermination()
@@ -78,7 +88,8 @@ def test_every_input_row_is_committed_exactly_once(spark, inbox, rough_ride, out
 
 def test_copies_are_recognised_across_portions_and_restarts(spark, inbox, rough_ride, out):
     def start(run):
-        return exports.export_each_message_once(inbox.stream, Export(spark, out), run, "n", "sent_at", ["n"])
+        export = Export(spark, out)
+        return exports.export_each_message_once(inbox.stream, export, run, "n", "sent_at", ["n"])
 
     rough_ride(start)
     inbox.add(FIRST + SECOND)
@@ -88,7 +99,8 @@ def test_copies_are_recognised_across_portions_and_restarts(spark, inbox, rough_
 
 def test_late_and_undated_rows_take_their_own_routes(spark, inbox, rough_ride, out):
     export = Export(spark, out)
-    rough_ride(lambda run: exports.export_by_lateness(inbox.stream, export, run, "changed_at", "sent_at"))
+    times = ("changed_at", "sent_at")
+    rough_ride(lambda run: exports.export_by_lateness(inbox.stream, export, run, *times))
     assert bag(export.read(SCHEMA).select("n", f"{FILE}.folder")) == {
         (1, "on_time/2024-03-31--01"): 3,
         (2, "undated/2024-03-31--02"): 1,
@@ -106,13 +118,22 @@ def test_an_older_change_never_replaces_a_newer_one(spark, inbox, rough_ride, ou
 
 def test_counters_count_no_row_twice(inbox, rough_ride, out):
     counters = BucketCounters(
-        inbox.stream, out, sender="origin", sent_at="sent_at", changed_at="changed_at", key="id", record=["name"]
+        inbox.stream,
+        out,
+        sender="origin",
+        sent_at="sent_at",
+        changed_at="changed_at",
+        key="id",
+        record=["name"],
     )
     rough_ride(counters.start)
     inbox.add(SECOND[-1:])
     counters.start(inbox.run).awaitTermination()
     assert bag(counters.read()) == bag(
-        [("a", "2024-03-31--02", 5, 1, 18, 95 * 60 * 10**6), ("b", "2024-03-31--03", 2, 0, 2, 3600 * 10**6)]
+        [
+            ("a", "2024-03-31--02", 5, 1, 18, 95 * 60 * 10**6),
+            ("b", "2024-03-31--03", 2, 0, 2, 60 * 60 * 10**6),
+        ]
     )
 
 
@@ -161,7 +182,8 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, inbox, out):
     inbox.add(FIRST)
     before = spark.conf.getAll
     export = Export(spark, out)
-    exports.export_each_message_once(inbox.stream, export, inbox.run, "n", "sent_at").awaitTermination()
+    running = exports.export_each_message_once(inbox.stream, export, inbox.run, "n", "sent_at")
+    running.awaitTermination()
     assert spark.conf.getAll == before
 
 
@@ -170,7 +192,8 @@ def test_a_followed_folder_loads_each_file_once_however_old(spark, inbox, tmp_pa
     (landed / "hour").mkdir(parents=True)
     table, quarantine = Export(spark, out, PARQUET), Export(spark, tmp_path / "bad", PARQUET)
     # The second file is made up with a cut-off end, and dated decades before the first.
-    for name, text, year in [("a.csv", "1,a,b\n", 54), ("hour/b.csv", "1,a,b\n2,cut", 1), ("c.tmp", "3,a,b\n", 54)]:
+    arrivals = [("a.csv", "1,a,b\n", 54), ("hour/b.csv", "1,a,b\n2,cut", 1), ("c.tmp", "3,,\n", 54)]
+    for name, text, year in arrivals:
         (landed / name).write_text(text)
         os.utime(landed / name, (0, year * 365 * 86_400))
         files = read_folder(spark, landed, follow=True)
