@@ -63,3 +63,8 @@ def hour_folder(time: Column, layout: Layout) -> Column:
     """The folder of a time's hour: yyyy-MM-dd--HH or yyyy-MM-dd/HH, and 'unknown' for null."""
     day_and_hour = F.substring_index(time.cast("string"), ":", 1)
     return F.coalesce(F.replace(day_and_hour, F.lit(" "), F.lit(layout.value)), F.lit(UNKNOWN_HOUR))
+
+
+def run_folder(run_time: datetime | None = None, layout: Layout = Layout.FLAT) -> str:
+    """The folder of a run's hour in UTC, by default of the current one."""
+    return in_utc(run_time).strftime(f"%Y-%m-%d{layout.value}%H")

@@ -24,6 +24,8 @@ from rowferry.sources.tables import Table
 # A writer already gets as many tasks as its volume needs, so more writers than this would add
 # nothing but tiny files. Any further ones stay idle.
 MAX_BUSY_WRITERS = 1024
+# Dealt row by row, even a quiet quarter of an hour would leave a tiny file with every writer.
+_ROWS_PER_TURN = 1000
 
 log = logging.getLogger(__name__)
 
@@ -72,12 +74,13 @@ def run_export(
         run_time=run_time,
         wave_size=options.ranges_per_commit,
     )
+    writers = min(options.writers, MAX_BUSY_WRITERS)
     counters = record_counter() | {"min_key": F.min(KEY), "max_key": F.max(KEY)}
 
     def export_wave(number: int, wave: range) -> Commit:
         routed = _route(table, options, plan, wave)
         with strictly_bound(routed, options.schema, plan.key) as bound:
-            dealt = deal_to_writers(mapping(bound), min(options.writers, MAX_BUSY_WRITERS))
+            dealt = deal_to_writers(mapping(bound), writers, _ROWS_PER_TURN)
             rolled = roll_within_tasks(dealt, options.rolling)
             commit = export.write(rolled, number, metrics=counters)
         log.info("%s: %d of %d ranges are finished", table.identity, wave.stop, options.splits)

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from rowferry.columns import FILE, FOLDER
-from rowferry.functions.clock import Layout, epoch_micros, from_epoch_micros, time_column
+from rowferry.functions.clock import (
+    Layout,
+    epoch_micros,
+    from_epoch_micros,
+    run_folder,
+    time_column,
+)
 from rowferry.functions.numbers import floor_divide
 from rowferry.functions.text import column
 from rowferry.operators.counters import record_counter
 from rowferry.operators.latest import latest_per_key
-from rowferry.operators.layout import by_hour, by_run_hour, gather
+from rowferry.operators.layout import by_hour, gather
 from rowferry.session import workspace
 from rowferry.sinks.export import Commit, Export
 from rowferry.sinks.versions import VersionedExport
@@ -44,7 +50,7 @@ def export_increment(
     greatest = F.unix_micros(F.max(value)) if zoned else F.max(value).cast("string")
     metrics = record_counter() | {"mark": F.coalesce(greatest, F.lit(mark))}
     number = latest.number + 1 if latest else 1
-    return export.write(by_run_hour(rows, run_time), number, metrics=metrics)
+    return export.write(rows, number, folder=run_folder(run_time), metrics=metrics)
 
 
 def refresh_hours(

@@ -11,15 +11,15 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.columns import FOLDER, SERIES
-from rowferry.functions.clock import in_utc
+from rowferry.functions.clock import in_utc, run_folder
 from rowferry.functions.text import column
 from rowferry.operators.counters import RECORDS_PROCESSED, record_counter, strictly_bound
 from rowferry.operators.encoding import LineMapping
-from rowferry.operators.layout import by_run_hour
 from rowferry.plans.halving import balanced_cuts
 from rowferry.plans.ranges import DEFAULT_SPLITS, KeyRanges, count_cuts_below
 from rowferry.sinks.export import Commit, Export, ResumeError
@@ -30,6 +30,8 @@ NULL_KEY_SPLIT = -1
 BELOW, ABOVE, NO_KEY = "below", "above", "no_key"
 
 _MAX_DEFAULT_WAVES = 16
+# Keeps a large range from becoming one huge file, at no cost; about 512 MiB of short records.
+_RECORDS_PER_FILE = 5_000_000
 
 log = logging.getLogger(__name__)
 
@@ -131,21 +133,30 @@ def export_by_ranges(
     unfinished = range(latest.number + 1 if latest else 0, splits)
     records_processed = 0
     for wave in plan.waves(unfinished.start):
-        rows = by_run_hour(table.scan_ranges(plan.key, plan.ranges, wave), plan.run_time)
-        rows = rows.withColumn(SERIES, plan.ranges.split_id(column(plan.key)))
-        with strictly_bound(rows, schema, plan.key, columns) as bound:
+        rows = table.scan_ranges(plan.key, plan.ranges, wave)
+        labelled = rows.withColumn(SERIES, plan.ranges.split_id(column(plan.key)))
+        with strictly_bound(labelled, schema, plan.key, columns) as bound:
             records = mapping(bound) if mapping else bound
-            with export.stage(records, metrics=record_counter()) as staged:
-                files = defaultdict(list)
-                for file in staged.files:
-                    files[int(file.series)].append(file)
-                for split in wave:
-                    export.commit(split, files[split], {"run_no": run_no})
-        records_processed += staged.metrics[RECORDS_PROCESSED]
+            records_processed += _publish_by_split(records, export, plan, wave, run_no)
         log.info("%s: %d of %d ranges are finished", table.identity, wave.stop, splits)
     return RangeRun(run_no, plan, unfinished, records_processed)
 
 
+def _publish_by_split(
+    records: DataFrame, export: Export, plan: RangePlan, wave: range, run_no: int
+) -> int:
+    """Write a wave with one Spark job, commit its splits in order and count its records."""
+    folder, counter = run_folder(plan.run_time), record_counter()
+    staging = export.stage(records, folder=folder, metrics=counter, max_records=_RECORDS_PER_FILE)
+    with staging as staged:
+        files = defaultdict(list)
+        for file in staged.files:
+            files[int(file.series)].append(file)
+        for split in wave:
+            export.commit(split, files[split], {"run_no": run_no})
+    return staged.metrics[RECORDS_PROCESSED]
+
+
 def export_snapshot(table: LiveTable, export: Export, key: str, **options) -> tuple[int, RangeRun]:
     """Export a changing table as it was when the first run began; return that moment too.
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.columns import FOLDER, LINE, SERIES
-from rowferry.functions.clock import Layout
+from rowferry.functions.clock import Layout, run_folder
 from rowferry.functions.records import csv_record
 from rowferry.functions.text import column
 from rowferry.operators.binding import RECORD, Binding
 from rowferry.operators.counters import RECORDS_PROCESSED, record_counter, strictly_bound
 from rowferry.operators.encoding import LineMapping, encode_csv
-from rowferry.operators.layout import DEFAULT_WRITERS, by_hour, by_run_hour, deal_to_writers, gather
+from rowferry.operators.layout import DEFAULT_WRITERS, by_hour, deal_to_writers, gather
 from rowferry.sinks.export import Commit, Export
 
 QUERY_PREFIX = "db-export"
@@ -44,7 +44,7 @@ def export_result(
         records = mapping(bound) if mapping else bound
         if writers is not None:
             records = deal_to_writers(records, writers)
-        return export.write(by_run_hour(records, run_time), metrics=record_counter())
+        return export.write(records, folder=run_folder(run_time), metrics=record_counter())
 
 
 def export_by_hour(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from rowferry.columns import FOLDER, SERIES, present
-from rowferry.functions.clock import Layout, hour_folder, in_utc, time_column, time_literal
+from rowferry.columns import CLOCK, FOLDER, SERIES, present
+from rowferry.functions.clock import Layout, hour_folder, time_column
+from rowferry.functions.numbers import divide
 from rowferry.functions.text import LOSSLESS_JSON, column
 
 DEFAULT_WRITERS = 4
@@ -24,13 +23,6 @@ def by_hour(rows: DataFrame, time: str, layout: Layout = Layout.FLAT) -> DataFra
     return rows.withColumn(FOLDER, hour_folder(time_column(rows, time), layout))
 
 
-def by_run_hour(
-    rows: DataFrame, run_time: datetime | None = None, layout: Layout = Layout.FLAT
-) -> DataFrame:
-    """Send all rows to the folder of one hour, by default the current one in UTC."""
-    return rows.withColumn(FOLDER, hour_folder(time_literal(in_utc(run_time)), layout))
-
-
 def gather(rows: DataFrame) -> DataFrame:
     """Shuffle once so that each folder and series gets few files of a good size.
 
@@ -54,21 +46,25 @@ def spread_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks, *present(rows, FOLDER, SERIES))
 
 
-def deal_to_writers(rows: DataFrame, writers: int = DEFAULT_WRITERS) -> DataFrame:
+def deal_to_writers(
+    rows: DataFrame, writers: int = DEFAULT_WRITERS, rows_per_turn: int = 1
+) -> DataFrame:
     """Deal the rows in turn to `writers` writers, whatever their keys, and gather them.
 
     A writer is a numbered series of files in each folder, not one task: a small table gives one
-    file per writer, and a large one still uses the whole cluster. The writers' row counts differ
-    by at most the number of reading tasks.
+    file per writer, and a large one still uses the whole cluster. The writers' shares differ by
+    at most one turn for each reading task. Rows that have a `_clock` are dealt in time order.
     """
     if writers < 1:
         raise ValueError(f"the writer count must be positive, not {writers}")
     # A database may return rows in another order when a lost task is run again. The local sort
     # makes that task deal the same rows to the same writers, so none is lost or written twice.
     content = [_sortable(field) for field in rows.schema]
-    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*content), *content)
-    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + F.spark_partition_id()
-    return gather(in_fixed_order.withColumn(SERIES, (turn % writers).cast("int")))
+    hashed = rows.withColumn("_hash", F.xxhash64(*content))
+    in_fixed_order = hashed.sortWithinPartitions(*present(rows, CLOCK), "_hash", *content)
+    turn = divide(F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK), rows_per_turn)
+    writer = ((turn + F.spark_partition_id()) % writers).cast("int")
+    return gather(in_fixed_order.withColumn(SERIES, writer).drop("_hash"))
 
 
 def _sortable(field: StructField) -> Column:

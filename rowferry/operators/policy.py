@@ -84,7 +84,7 @@ def roll_across_tasks(
         .select(*records.columns, F.monotonically_increasing_id().alias(ORDER))
     )
     placed = numbered.withColumns({"lane": _lane(), "cell": divide(F.col(ORDER), cell_rows)})
-    walked = _walk_until_exact(work.keep(_summarise_cells(placed)), policy, work)
+    walked = _walk_until_exact(work.keep(_summarise_cells(placed)), cell_rows, policy, work)
 
     # A stretch is about a file's worth of cells, so this table has about one row for each file.
     stretch = divide(F.col("cell"), max(1, policy.max_bytes // (_SHORT_RECORD_BYTES * cell_rows)))
@@ -122,16 +122,16 @@ def _summarise_cells(placed: DataFrame) -> DataFrame:
     )
 
 
-def _walk_until_exact(cells: DataFrame, policy: RollingPolicy, work: Workspace) -> DataFrame:
-    """Walk all lanes until a walk has had the records of every cell that it had to open.
+def _walk_until_exact(
+    cells: DataFrame, cell_rows: int, policy: RollingPolicy, work: Workspace
+) -> DataFrame:
+    """Walk all lanes until a walk has had the times and sizes of every cell it had to open.
 
-    The first walk gets them for each lane's first cell, which is all of a small lane. Each
-    later one gets them where the last one opened a cell, with a growing margin around guesses.
+    The first walk gets them for the cells that are not full, which is all of a small lane. Each
+    later one gets them around the cells that the last one opened, with a margin that doubles.
     """
-    wanted = cells.groupBy("lane").agg(F.min("cell").alias("cell"))
-    margin = 1
+    sent, margin = cells.withColumn("wanted", F.col("n_rows") < cell_rows), 1
     while True:
-        sent = cells.join(wanted.withColumn("wanted", F.lit(True)), ["lane", "cell"], "left")
         walked = work.keep(
             sent.withColumns({c: F.when(F.col("wanted"), F.col(c)) for c in ("times", "sizes")})
             .repartition("lane")
@@ -142,4 +142,5 @@ def _walk_until_exact(cells: DataFrame, policy: RollingPolicy, work: Workspace)
             return walked
         nearby = F.explode(F.sequence(F.col("cell") - margin, F.col("cell") + margin))
         wanted = walked.where("opened").select("lane", nearby.alias("cell")).distinct()
+        sent = cells.join(wanted.withColumn("wanted", F.lit(True)), ["lane", "cell"], "left")
         margin *= 2

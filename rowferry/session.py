@@ -23,14 +23,16 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for running exports. The library also works in any session of the caller's."""
     builder = (
         SparkSession.builder.appName("rowferry")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .config(map=dict(settings))
+        .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
 

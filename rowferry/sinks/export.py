@@ -38,7 +38,8 @@ DEFAULT_SERIES = "part"
 
 _COMMITS = "_commits"
 _STAGING = "_staging"
-_TARGET = "_target"
+# What Spark calls the directory of a null or empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ResumeError(RuntimeError):
@@ -118,48 +119,48 @@ class Export:
         rows: DataFrame,
         number: int = 0,
         *,
-        metrics: Mapping[str, Column] = {},
-        facts: Mapping[str, Any] = {},
+        folder: str = "",
+        metrics: Mapping[str, Column] | None = None,
+        facts: Mapping[str, Any] | None = None,
     ) -> Commit:
-        """Publish `rows` as commit `number`, unless that commit exists already.
+        """Stage `rows` and publish them as commit `number`, unless that commit exists already.
 
         The values of `metrics` are saved in the commit together with `facts`.
         """
         if done := self.find(number):
             return done
-        with self.stage(rows, metrics=metrics) as staged:
-            return self.commit(number, staged.files, {**facts, **staged.metrics})
+        with self.stage(rows, folder=folder, metrics=metrics) as staged:
+            return self.commit(number, staged.files, staged.metrics | dict(facts or {}))
 
     @contextmanager
     def stage(
-        self, rows: DataFrame, *, metrics: Mapping[str, Column] = {}, max_records: int | None = None
+        self,
+        rows: DataFrame,
+        *,
+        folder: str = "",
+        metrics: Mapping[str, Column] | None = None,
+        max_records: int | None = None,
     ) -> Iterator[Staged]:
         """Write `rows` as hidden files, to be committed inside the block. Nothing is shuffled.
 
-        The reserved columns of `rowferry.columns` say where each row goes. `metrics` are
-        aggregates computed by the writing tasks; a retried task counts once.
+        The files will go to `folder`, and within it wherever the reserved columns of
+        `rowferry.columns` say. `metrics` are aggregates that the writing tasks compute; a
+        retried task counts once.
         """
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(m.alias(name) for name, m in metrics.items()))
         prepared = self._prepare(rows)
-        writer = prepared.write.format(self.file_format.writer)
+        labels = present(prepared, FOLDER, SERIES)
+        writer = prepared.write.format(self.file_format.writer).partitionBy(labels)
         writer = writer.options(**self.file_format.write_options, **NO_CHECKSUM_FILES)
-        if max_records:
-            writer = writer.option("maxRecordsPerFile", max_records)
         with self.root.working_subfolder(_STAGING) as attempt:
-            if _TARGET in prepared.columns:
-                writer.partitionBy(_TARGET).save(self.root.path(attempt))
-                files = [_routed_file(path) for path in self.root.glob(f"{attempt}/*/part-*")]
-            else:
-                writer.save(self.root.path(attempt))
-                paths = self.root.glob(f"{attempt}/part-*")
-                files = [StagedFile(path, "", DEFAULT_SERIES) for path in paths]
+            writer.save(self.root.path(attempt), maxRecordsPerFile=max_records or 0)
+            paths = self.root.glob(f"{attempt}/{'*/' * len(labels)}part-*")
+            files = [_staged_file(path, folder) for path in paths]
             yield Staged(files, observation.get if metrics else {})
 
-    def commit(
-        self, number: int, files: Iterable[StagedFile], facts: Mapping[str, Any] = {}
-    ) -> Commit:
+    def commit(self, number: int, files: Iterable[StagedFile], facts: Mapping[str, Any]) -> Commit:
         """Record staged files as commit `number` and give them their final names."""
         if self._before_commit:
             self._before_commit(number)
@@ -254,20 +255,19 @@ class Export:
         return rows.select("*", self._file_facts().alias(FILE))
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
-        """What goes into the files, with one column that names each row's folder and series."""
+        """What goes into the files, beside the labels that Spark divides them by."""
         fields = payload_fields(rows)
+        labels = [_label(rows.schema[name]) for name in present(rows, FOLDER, SERIES)]
         if self.file_format.holds_lines:
             content = [F.col(LINE) if LINE in rows.columns else csv_record(fields).alias(LINE)]
+            # With no label Spark leaves a file even for no rows, which only a schema is worth.
+            labels = labels or [F.lit(DEFAULT_SERIES).alias(SERIES)]
         else:
             content = [column(field.name) for field in fields]
-            if not present(rows, FOLDER, SERIES, ORDER):
-                # An unrouted write leaves a file with the schema even when there is no row.
-                return rows.select(*content)
-        folder, series = _label(rows, FOLDER, ""), _label(rows, SERIES, DEFAULT_SERIES)
-        target = F.concat_ws("/", folder, series).alias(_TARGET)
+        prepared = rows.select(*content, *labels, *present(rows, ORDER))
         if ORDER not in rows.columns:
-            return rows.select(*content, target)
-        return rows.select(*content, target, ORDER).sortWithinPartitions(_TARGET, ORDER).drop(ORDER)
+            return prepared
+        return prepared.sortWithinPartitions(*present(prepared, FOLDER, SERIES, ORDER)).drop(ORDER)
 
     def _file_facts(self) -> Column:
         """A file's path taken apart again. This runs for every row, so it uses no pattern."""
@@ -296,15 +296,19 @@ def _without_ends(text: Column, head_bytes: Column | int, tail_bytes: Column | i
     return F.substring(text.cast("binary"), head_bytes + 1, length).cast("string")
 
 
-def _label(rows: DataFrame, name: str, default: str) -> Column:
-    if name not in rows.columns:
-        return F.lit(default)
-    return F.coalesce(F.col(name).cast("string"), F.lit(default))
+def _label(field: StructField) -> Column:
+    # For a text label that may be null, Spark would replace the sort by `_order` with its own.
+    if isinstance(field.dataType, StringType):
+        return F.coalesce(field.name, F.lit("")).alias(field.name)
+    return F.col(field.name)
 
 
-def _routed_file(path: str) -> StagedFile:
-    target = unquote(path.split("/")[-2].removeprefix(f"{_TARGET}="))
-    folder, _, series = target.rpartition("/")
+def _staged_file(path: str, parent: str) -> StagedFile:
+    partitions = (unquote(part).partition("=") for part in path.split("/")[2:-1])
+    labels = {name: value for name, _, value in partitions if value != _NO_VALUE}
+    folder = posixpath.join(parent, labels.get(FOLDER, "")).rstrip("/")
+    series = labels.get(SERIES, DEFAULT_SERIES)
     if folder.startswith("/") or any(part.startswith((".", "_")) for part in folder.split("/")):
         raise ValueError(f"the folder {folder!r} is hidden or lies outside the export")
+    check_suffix(series)
     return StagedFile(path, folder, series)

@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.columns import FOLDER
-from rowferry.functions.clock import Layout, epoch_micros, hour_folder, micros, time_column
+from rowferry.functions.clock import (
+    Layout,
+    epoch_micros,
+    hour_folder,
+    micros,
+    run_folder,
+    time_column,
+)
 from rowferry.functions.text import column
 from rowferry.jobs.landed import load_files
-from rowferry.operators.layout import by_hour, by_run_hour, gather
+from rowferry.operators.layout import by_hour, gather
 from rowferry.sinks.export import Commit, Export
 from rowferry.sinks.latest_table import LatestTable
 from rowferry.streaming.run import StreamRun
@@ -44,12 +51,12 @@ def export_stream(
     Rows go to the folder of their own `time`, however late they come. Without one, each commit
     goes to the folder of the current UTC hour and nothing is shuffled.
     """
-    chosen = [*map(column, columns or stream.columns), FOLDER]
+    chosen = [column(name) for name in columns or stream.columns]
 
     def publish(batch: DataFrame, number: int) -> Commit:
         if time is None:
-            return export.write(by_run_hour(batch, layout=layout).select(*chosen), number)
-        return export.write(gather(by_hour(batch, time, layout).select(*chosen)), number)
+            return export.write(batch.select(*chosen), number, folder=run_folder(layout=layout))
+        return export.write(gather(by_hour(batch, time, layout).select(*chosen, FOLDER)), number)
 
     return run.start(stream, export, publish)
 

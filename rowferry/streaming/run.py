@@ -43,11 +43,12 @@ class StreamRun:
         publish: Callable[[DataFrame, int], Commit],
         *,
         stateful: bool = False,
-        settings: Mapping[str, str] = {},
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Call `publish` with each batch and its number, unless `export` has that commit.
 
-        A `stateful` stream delivers the rows that each batch has added or changed.
+        A `stateful` stream delivers the rows that each batch has added or changed. `settings`
+        are Spark settings for this stream alone.
         """
         spark = stream.sparkSession
         # Spark turns adaptive execution off in stateful streams, for the batch's writes too.
@@ -71,7 +72,7 @@ class StreamRun:
             .trigger(**self._trigger())
         )
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with _session_settings(spark, {**settings, _SHUFFLE_PARTITIONS: str(partitions)}):
+        with _session_settings(spark, {**(settings or {}), _SHUFFLE_PARTITIONS: str(partitions)}):
             return writer.start()
 
     def _trigger(self) -> dict:

@@ -144,22 +144,23 @@ def test_balanced_ranges_keep_every_row_and_divide_no_key(spark, make_table, out
 
 
 def test_a_configured_export_resumes_by_waves_and_counts_over_all_runs(spark, make_table, out):
-    table = make_table(DENSE)
+    rows = [(n, f"name {n}", "a,b") for n in range(8001)]
+    table = make_table(rows)
     options = ExportOptions(
-        bounds=(1, 80), writers=2, ranges_per_commit=3, rolling=RollingPolicy(max_bytes=60)
+        bounds=(1, 8000), writers=2, ranges_per_commit=3, rolling=RollingPolicy(max_bytes=6000)
     )
     with pytest.raises(PlannedStop):
         run_export(table, stopping(spark, out, 1), options, run_time=EVENING)
     finished = fingerprints(out)
     report = run_export(table, Export(spark, out), options, run_time=MORNING)
     assert finished and finished.items() <= fingerprints(out).items()
-    assert published_records(out / "2024-04-01/23") == lines(DENSE[1:])
-    assert (report.records_processed, report.errors) == (80, 0)
-    assert (report.min_key, report.max_key) == (1, 80)
+    assert published_records(out / "2024-04-01/23") == lines(rows[1:])
+    assert (report.records_processed, report.errors) == (8000, 0)
+    assert (report.min_key, report.max_key) == (1, 8000)
     assert report.n_files == len(published(out))
     assert {name.split("/")[-1].split("-")[2] for name in published(out)} == {"0", "1"}
     for content in published(out).values():
-        assert len(content) - len(records_in(content)[-1]) - 1 <= 60
+        assert len(content) - len(records_in(content)[-1]) - 1 <= 6000
 
 
 def test_a_failing_row_fails_a_configured_export(spark, make_table, out):
