@@ -86,6 +86,7 @@ def _query(spark: SparkSession, path: str) -> dict:
     export = Output.parse(settings, QUERY_PREFIX).open(spark)
     schema, writers = settings.schema(), settings.integer("writers", DEFAULT_WRITERS)
     rows = read_query(spark, database, query)
+    export.pin("source", {"database": database.address, "query": query})
     return export_result(rows, export, schema=schema, writers=writers).facts | {"errors": 0}
 
 

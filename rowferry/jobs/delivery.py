@@ -51,6 +51,23 @@ def read_manifest(export: Export) -> DataFrame:
     return _manifest_of(export).read(_MANIFEST_SCHEMA).drop(FILE)
 
 
+def check_against_manifest(export: Export, width: int) -> DataFrame:
+    """(block_no, file_name, n_bytes, status) for each file that is listed or that has arrived.
+
+    The status is 'ok', 'missing', 'unlisted' or 'altered'. This is the receiver's check, so it
+    needs only the folder and the number of fields in a record.
+    """
+    listed = read_manifest(export).select("block_no", "file_name", F.col("sha256").alias("listed"))
+    status = (
+        F.when(F.isnull("listed"), "unlisted")
+        .when(F.isnull("sha256"), "missing")
+        .when(F.col("sha256") == F.col("listed"), "ok")
+        .otherwise("altered")
+    )
+    files = listed.join(file_checksums(export, width), "file_name", "full")
+    return files.select("block_no", "file_name", "n_bytes", status.alias("status"))
+
+
 def describe_files(export: Export, schema: StructType, key: str) -> DataFrame:
     """Each published file's block, record count, key span, size and checksum."""
     file = F.col(FILE)

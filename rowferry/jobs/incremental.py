@@ -34,9 +34,9 @@ def export_increment(
 ) -> Commit:
     """Add the rows of an append-only table whose `rising` column is past the saved mark.
 
-    `rising` is a commit time or a sequence number. The mark, its greatest value exported so far,
-    is a fact of the same commit as the files, so no stop can separate the two. Commits count
-    the runs from 1.
+    `rising` is a commit time or a sequence number: never null, and greater in a new row than in
+    every row that an earlier run saw. The mark, its greatest value exported so far, is a fact of
+    the same commit as the files, so no stop can separate the two. Commits count the runs from 1.
     """
     export.pin("increments", {"mark column": rising, "columns": rows.schema.simpleString()})
     latest = export.latest()

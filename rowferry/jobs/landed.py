@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.columns import FOLDER, LINE
+from rowferry.functions.numbers import floor_divide
 from rowferry.functions.records import record_bytes
 from rowferry.operators.binding import RECORD
 from rowferry.operators.counters import record_counter
-from rowferry.operators.reconcile import changes_since, last_written
+from rowferry.operators.reconcile import (
+    DEFAULT_CHECKSUM_BLOCK,
+    block_checksums,
+    changes_since,
+    last_written,
+)
 from rowferry.operators.rolling import DEFAULT_MAX_BYTES, roll_by_size
 from rowferry.session import workspace
 from rowferry.sinks.export import Commit, Export
@@ -50,6 +56,25 @@ def compact_files(
         return merged.write(rolled, metrics=record_counter())
 
 
+def repair_blocks(
+    files: DataFrame,
+    table: DataFrame,
+    patch: Export,
+    blocks: Export,
+    block_size: int = DEFAULT_CHECKSUM_BLOCK,
+) -> Commit:
+    """Export again only the blocks of ids in which the files and the table disagree.
+
+    `blocks` gets those blocks' checksums. A receiver drops its rows in these blocks and loads
+    the patch, which has no row for a block that the table has given up altogether.
+    """
+    faulty = block_checksums(good_records(files), table, block_size).where(~F.col("agrees"))
+    blocks.write(faulty)
+    in_block = floor_divide(F.col("id"), block_size) == F.col("block_no")
+    rows = table.join(blocks.read(faulty.schema).select("block_no"), in_block, "left_semi")
+    return patch.write(rows, metrics=record_counter())
+
+
 def export_changes(files: DataFrame, table: DataFrame, delta: Export) -> Commit:
     """Export the inserts, updates and deletes that the table has had since `files` were written."""
     return delta.write(changes_since(good_records(files), table), metrics=record_counter())

@@ -1,6 +1,7 @@
 """Exports that read a table in parallel key ranges.
 
-Each reading task writes what it read, so none of them shuffles the table.
+Each reading task writes what it read, so a database table is never shuffled. A file table is
+shuffled only if it is so large that a file for each task and range would be too many.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from rowferry.functions.clock import in_utc, run_folder
 from rowferry.functions.text import column
 from rowferry.operators.counters import RECORDS_PROCESSED, record_counter, strictly_bound
 from rowferry.operators.encoding import LineMapping
+from rowferry.operators.layout import gather
 from rowferry.plans.halving import balanced_cuts
 from rowferry.plans.ranges import DEFAULT_SPLITS, KeyRanges, count_cuts_below
 from rowferry.sinks.export import Commit, Export, ResumeError
@@ -30,6 +32,7 @@ NULL_KEY_SPLIT = -1
 BELOW, ABOVE, NO_KEY = "below", "above", "no_key"
 
 _MAX_DEFAULT_WAVES = 16
+_MAX_SCATTERED_FILES = 50_000
 # Keeps a large range from becoming one huge file, at no cost; about 512 MiB of short records.
 _RECORDS_PER_FILE = 5_000_000
 
@@ -136,27 +139,12 @@ def export_by_ranges(
         rows = table.scan_ranges(plan.key, plan.ranges, wave)
         labelled = rows.withColumn(SERIES, plan.ranges.split_id(column(plan.key)))
         with strictly_bound(labelled, schema, plan.key, columns) as bound:
-            records = mapping(bound) if mapping else bound
+            records = _in_few_files(mapping(bound) if mapping else bound, table, len(wave))
             records_processed += _publish_by_split(records, export, plan, wave, run_no)
         log.info("%s: %d of %d ranges are finished", table.identity, wave.stop, splits)
     return RangeRun(run_no, plan, unfinished, records_processed)
 
 
-def _publish_by_split(
-    records: DataFrame, export: Export, plan: RangePlan, wave: range, run_no: int
-) -> int:
-    """Write a wave with one Spark job, commit its splits in order and count its records."""
-    folder, counter = run_folder(plan.run_time), record_counter()
-    staging = export.stage(records, folder=folder, metrics=counter, max_records=_RECORDS_PER_FILE)
-    with staging as staged:
-        files = defaultdict(list)
-        for file in staged.files:
-            files[int(file.series)].append(file)
-        for split in wave:
-            export.commit(split, files[split], {"run_no": run_no})
-    return staged.metrics[RECORDS_PROCESSED]
-
-
 def export_snapshot(table: LiveTable, export: Export, key: str, **options) -> tuple[int, RangeRun]:
     """Export a changing table as it was when the first run began; return that moment too.
 
@@ -185,7 +173,8 @@ def export_with_remainders(
     )
     rows = table.scan_divided(key, [ranges.boundary(split) for split in range(ranges.count + 1)])
     outside = {name: F.count_if(F.col(FOLDER) == name) for name in (BELOW, ABOVE, NO_KEY)}
-    commit = export.write(rows.withColumn(FOLDER, split_name), metrics=record_counter() | outside)
+    routed = _in_few_files(rows.withColumn(FOLDER, split_name), table, ranges.count + len(outside))
+    commit = export.write(routed, metrics=record_counter() | outside)
     if missed := {name: commit.facts[name] for name in outside if commit.facts[name]}:
         log.warning("%s has rows outside the bounds of %s: %s", table.identity, key, missed)
     return commit
@@ -206,4 +195,26 @@ def export_by_row_count(table: Table, export: Export, key: str, splits: int) ->
     cuts = export.pin("plan", identity, find_cuts)["cuts"]
     rows = count_cuts_below(table.scan_divided(key, [cut + 1 for cut in cuts]), key, cuts, SERIES)
     split = F.when(column(key).isNull(), NULL_KEY_SPLIT).otherwise(F.col(SERIES))
-    return export.write(rows.withColumn(SERIES, split), metrics=record_counter())
+    routed = _in_few_files(rows.withColumn(SERIES, split), table, splits)
+    return export.write(routed, metrics=record_counter())
+
+
+def _in_few_files(rows: DataFrame, table: Table, splits: int) -> DataFrame:
+    """Bring each split's rows together if they are scattered over very many tasks."""
+    surplus_files = (table.tasks_per_range() - 1) * (splits - 1)
+    return gather(rows) if surplus_files > _MAX_SCATTERED_FILES else rows
+
+
+def _publish_by_split(
+    records: DataFrame, export: Export, plan: RangePlan, wave: range, run_no: int
+) -> int:
+    """Write a wave with one Spark job, commit its splits in order and count its records."""
+    folder, counter = run_folder(plan.run_time), record_counter()
+    staging = export.stage(records, folder=folder, metrics=counter, max_records=_RECORDS_PER_FILE)
+    with staging as staged:
+        files = defaultdict(list)
+        for file in staged.files:
+            files[int(file.series)].append(file)
+        for split in wave:
+            export.commit(split, files[split], {"run_no": run_no})
+    return staged.metrics[RECORDS_PROCESSED]

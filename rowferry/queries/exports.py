@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs.batch import export_tables, run_batch
 from rowferry.jobs.configured import run_settings_file
-from rowferry.jobs.delivery import export_in_formats, export_with_manifest
+from rowferry.jobs.delivery import check_against_manifest, export_in_formats, export_with_manifest
 from rowferry.jobs.ranged import export_by_ranges
 from rowferry.jobs.unsplit import QUERY_PREFIX, export_result
 from rowferry.operators.binding import RECORD
@@ -245,6 +245,21 @@ GROUP BY block_no
 """
 
 
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the ledger with a manifest, and check each file as its receiver would."""
+    ledger = read_table(spark, data_dir, "ledger_entries")
+    export = new_export(spark, "delivered")
+    export_with_manifest(ledger, export, "entry_id")
+    return check_against_manifest(export, len(ledger.columns)).drop("file_name")
+
+
+INTACT_BLOCKS_SQL = f"""
+SELECT {sql.block("entry_id", 1_000_000)} AS block_no,
+    sum(strlen({_LEDGER_RECORD}) + 1)::BIGINT AS n_bytes, 'ok' AS status
+FROM ledger_entries GROUP BY block_no
+"""
+
+
 def export_multi_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver one reading of a table as CSV, JSON Lines and Parquet, and measure each."""
     records = read_table(spark, data_dir, "source_records")

@@ -184,6 +184,20 @@ GROUP BY block_no
 """
 
 
+def repair_export_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export again the blocks whose checksums disagree, and read that patch back."""
+    files = read_table(spark, data_dir, "landed_files")
+    patch, blocks = new_export(spark, "patch"), new_export(spark, "faulty-blocks", PARQUET)
+    jobs.repair_blocks(files, read_table(spark, data_dir, "master_records"), patch, blocks)
+    return patch.read(RECORD).drop(FILE)
+
+
+REPAIRED_BLOCKS_SQL = f"""
+SELECT * FROM {_MASTER}
+WHERE {sql.block("id", 10_000)} IN (SELECT block_no FROM ({BLOCK_CHECKSUMS_SQL}) WHERE NOT agrees)
+"""
+
+
 def export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export only what has changed since the earlier export, and read those changes back."""
     files = read_table(spark, data_dir, "landed_files")

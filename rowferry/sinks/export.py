@@ -15,6 +15,7 @@ published file is never changed, moved or removed. One run at a time may write t
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -41,6 +42,8 @@ _STAGING = "_staging"
 # What Spark calls the directory of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+log = logging.getLogger(__name__)
+
 
 class ResumeError(RuntimeError):
     """The folder holds an export that was started with other parameters."""
@@ -128,6 +131,7 @@ class Export:
         The values of `metrics` are saved in the commit together with `facts`.
         """
         if done := self.find(number):
+            log.info("%s has commit %d already; nothing is written", self.root.uri, number)
             return done
         with self.stage(rows, folder=folder, metrics=metrics) as staged:
             return self.commit(number, staged.files, staged.metrics | dict(facts or {}))
@@ -271,29 +275,24 @@ class Export:
 
     def _file_facts(self) -> Column:
         """A file's path taken apart again. This runs for every row, so it uses no pattern."""
-        path = _unescaped(F.col("_metadata.file_path"))
-        name = _unescaped(F.col("_metadata.file_name"))
+        path, name = _unescaped("_metadata.file_path"), _unescaped("_metadata.file_name")
         stem = _without_ends(name, len(self.prefix.encode()) + 1, len(self.suffix.encode()))
-        number, part = F.substring_index(stem, "-", 1), F.substring_index(stem, "-", -1)
-        folder = _without_ends(path, len(self.root.uri.encode()) + 1, F.octet_length(name) + 1)
-        series = _without_ends(stem, F.octet_length(number) + 1, F.octet_length(part) + 1)
-        return F.struct(
-            folder.alias("folder"),
-            name.alias("name"),
-            F.col("_metadata.file_size").alias("bytes"),
-            number.try_cast("bigint").alias("commit_no"),
-            series.alias("series"),
+        number, part = f"substring_index({stem}, '-', 1)", f"substring_index({stem}, '-', -1)"
+        folder = _without_ends(path, len(self.root.uri.encode()) + 1, f"octet_length({name}) + 1")
+        series = _without_ends(stem, f"octet_length({number}) + 1", f"octet_length({part}) + 1")
+        return F.expr(
+            f"struct({folder} AS folder, {name} AS name, _metadata.file_size AS bytes, "
+            f"try_cast({number} AS BIGINT) AS commit_no, {series} AS series)"
         )
 
 
-def _unescaped(uri: Column) -> Column:
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(uri)
+def _unescaped(uri: str) -> str:
+    return f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
 
 
-def _without_ends(text: Column, head_bytes: Column | int, tail_bytes: Column | int) -> Column:
-    length = F.octet_length(text) - head_bytes - tail_bytes
-    return F.substring(text.cast("binary"), head_bytes + 1, length).cast("string")
+def _without_ends(text: str, head_bytes: str | int, tail_bytes: str | int) -> str:
+    length = f"octet_length({text}) - ({head_bytes}) - ({tail_bytes})"
+    return f"string(substring(binary({text}), {head_bytes} + 1, {length}))"
 
 
 def _label(field: StructField) -> Column:

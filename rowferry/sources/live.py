@@ -97,6 +97,9 @@ class _PastHistory(Table):
             raise ValueError(f"only {self._history.key} keeps a row's versions in one range")
         return self._state(self._history.versions.scan_ranges(key, ranges, splits))
 
+    def tasks_per_range(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def extremes(self, name: str) -> tuple:
         """The extremes over all versions, which enclose those of any moment and cost far less."""
         return self._history.versions.extremes(name)

@@ -39,6 +39,10 @@ class Table(ABC):
         """All rows, null keys included. A source that needs ranges starts one at each boundary."""
         return self.scan()
 
+    def tasks_per_range(self) -> int:
+        """How many tasks may each hold some rows of one range."""
+        return self.scan().rdd.getNumPartitions()
+
     def extremes(self, name: str) -> tuple:
         """A column's smallest and largest value, both None if it has no value."""
         return tuple(self.scan().agg(F.min(column(name)), F.max(column(name))).first())

@@ -98,6 +98,7 @@ class IdleGroups(_Monitor):
         bucketed = stream.withColumn("bucket", hour_folder(sent, Layout.NESTED))
         slots = slot_activity(bucketed, self._lane, sent, max_idle)
         super().__init__(slots, path, [*self._lane, "slot"], "n_rows")
+        self._table.export.pin("slots", {"idle time": str(max_idle)})
 
     def read(self) -> DataFrame:
         """(sender, bucket, first_at, last_at, idle_at, n_rows), groups still open included."""

@@ -10,7 +10,12 @@ import pytest
 from rowferry.columns import FILE
 from rowferry.jobs.batch import export_tables, run_batch
 from rowferry.jobs.configured import run_export
-from rowferry.jobs.delivery import export_in_formats, export_with_manifest, file_checksums
+from rowferry.jobs.delivery import (
+    check_against_manifest,
+    export_in_formats,
+    export_with_manifest,
+    file_checksums,
+)
 from rowferry.jobs.ranged import (
     export_by_ranges,
     export_by_row_count,
@@ -27,6 +32,7 @@ from rowferry.sinks.export import Export, ResumeError
 from rowferry.sinks.formats import PARQUET
 from rowferry.sources.jdbc import DatabaseTable
 from rowferry.sources.live import HistoryTable, TimeTravelTable
+from rowferry.sources.tables import FileTable
 from tests.awkward_tables import dirty_records
 from tests.support import bag, csv_line, published, published_records, records_in, stopping
 
@@ -124,6 +130,13 @@ def test_a_ranged_export_is_one_stage(spark, make_table, out):
     assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
 
 
+def test_ranges_scattered_over_very_many_tasks_are_gathered(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("rowferry.jobs.ranged._MAX_SCATTERED_FILES", 0)
+    spark.range(0, 400, 1, 4).selectExpr("id % 81 AS id").write.parquet(str(tmp_path / "t.parquet"))
+    export_by_ranges(FileTable(spark, tmp_path, "t"), Export(spark, out), "id")
+    assert (len(published(out)), published_records(out).total()) == (8, 400)
+
+
 def test_remainder_splits_keep_and_count_what_the_bounds_miss(spark, make_table, out):
     commit = export_with_remainders(make_table(ROWS), Export(spark, out), "id")
     assert published_records(out) == lines(ROWS)
@@ -250,6 +263,20 @@ def test_a_manifest_export_is_the_same_for_any_row_order(spark, tmp_path):
     assert bag(file_checksums(export, len(RECORD), largest_in_memory=middle_size)) == bag(expected)
 
 
+def test_a_receiver_finds_what_went_wrong_in_transit(spark, tmp_path, out):
+    export_with_manifest(spark.createDataFrame(DENSE, RECORD), Export(spark, out), "id", 30)
+    files = published(out)
+    # Made-up transfer faults: one file is changed at equal size, and one arrives misnamed.
+    files["data-0-1-0.csv"] = files["data-0-1-0.csv"].upper()
+    files["data-0-9-0.csv"] = files.pop("data-0-2-0.csv")
+    (tmp_path / "received").mkdir()
+    for name, content in files.items():
+        (tmp_path / "received" / name).write_bytes(content)
+    checked = check_against_manifest(Export(spark, tmp_path / "received"), len(RECORD))
+    expected = [(0, "ok"), (1, "altered"), (2, "missing"), (None, "unlisted")]
+    assert bag(checked.select("block_no", "status")) == bag(expected)
+
+
 def test_no_manifest_appears_before_its_files(spark, out):
     with pytest.raises(PlannedStop):
         export_with_manifest(spark.createDataFrame(DENSE, RECORD), stopping(spark, out, 0), "id")

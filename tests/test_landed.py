@@ -5,7 +5,13 @@ from collections import Counter
 import pytest
 
 from rowferry.columns import FILE
-from rowferry.jobs.landed import compact_files, export_changes, load_files, remove_replays
+from rowferry.jobs.landed import (
+    compact_files,
+    export_changes,
+    load_files,
+    remove_replays,
+    repair_blocks,
+)
 from rowferry.jobs.ranged import export_by_ranges
 from rowferry.operators.binding import RECORD
 from rowferry.operators.reconcile import block_checksums, reconcile
@@ -72,6 +78,14 @@ def test_the_cleaned_export_holds_each_id_once(spark, files, tmp_path, out):
     assert published_records(out) == Counter(["1,newer,z", "2,needless,\r", "7,a,b"])
 
 
+def test_a_repair_holds_only_the_blocks_that_disagree(spark, files, tmp_path, out):
+    table = spark.createDataFrame([(1, "newer", "z"), (7, "a", "b"), (9, "new", "")], RECORD)
+    blocks = Export(spark, tmp_path / "blocks", PARQUET)
+    repair_blocks(files, table, Export(spark, out), blocks, block_size=2)
+    assert bag(blocks.read().select("block_no", "source_rows")) == bag([(0, 1), (1, 0), (4, 1)])
+    assert published_records(out) == Counter(["1,newer,z", "9,new,"])
+
+
 def test_a_fresh_export_agrees_with_its_table(spark, make_table, tmp_path, out):
     texts = [row[1:] for row in dirty_records(seed=9, count=500)]
     table = make_table([(key, *row) for key, row in enumerate(texts, start=-50)])

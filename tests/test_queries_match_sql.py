@@ -15,6 +15,7 @@ CASES = [
     (exports.records_processed, exports.ORDER_LINE_COUNT_SQL),
     (exports.export_whole_schema, exports.TABLE_SUMMARIES_SQL),
     (exports.export_manifest, exports.MANIFEST_SQL, "file_name"),
+    (exports.verify_manifest, exports.INTACT_BLOCKS_SQL),
     (exports.export_multi_format, exports.FORMAT_SUMMARIES_SQL),
     (encoding.typed_row_schema, encoding.BOUND_STAGED_ROWS_SQL),
     (encoding.stringify_columns, encoding.READINGS_AS_TEXT_SQL),
@@ -49,6 +50,7 @@ CASES = [
     (landed.compact_landed_files, landed.COMPACTED_HOURS_SQL, "files_after"),
     (landed.reconcile_export, landed.ID_STATUSES_SQL),
     (landed.verify_block_checksums, landed.BLOCK_CHECKSUMS_SQL),
+    (landed.repair_export_blocks, landed.REPAIRED_BLOCKS_SQL),
     (landed.export_delta, landed.CHANGES_SQL),
     (updates.incremental_export, updates.INCREMENTS_SQL),
     (updates.backfill_late_buckets, updates.BACKFILLED_HOURS_SQL),
