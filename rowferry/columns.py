@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
@@ -23,6 +25,12 @@ FILE = "_file"
 ROUTING = (FOLDER, SERIES, ORDER, CLOCK, KEY)
 
 
+def check_not_reserved(names: Iterable[str]) -> None:
+    """Refuse source columns that the sink would take for instructions instead of exporting."""
+    if taken := [name for name in names if name.lower() in (*ROUTING, LINE, FILE)]:
+        raise ValueError(f"rename these columns, whose names are reserved: {', '.join(taken)}")
+
+
 def payload_fields(rows: DataFrame) -> list[StructField]:
     """The columns that make up the record, in their order."""
     return [field for field in rows.schema if field.name not in ROUTING]

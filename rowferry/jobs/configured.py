@@ -71,6 +71,11 @@ def run_export(
         options.key,
         splits=options.splits,
         bounds=options.bounds,
+        job={
+            "commits": "by wave",
+            "schema": options.schema and options.schema.toDDL(),
+            "folders": [options.clock, options.layout.name],
+        },
         run_time=run_time,
         wave_size=options.ranges_per_commit,
     )

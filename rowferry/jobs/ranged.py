@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,13 +72,14 @@ def pin_plan(
     *,
     splits: int,
     bounds: tuple[int, int] | None,
+    job: Mapping[str, Any],
     run_time: datetime | None = None,
     wave_size: int | None = None,
 ) -> RangePlan:
     """Save the export's ranges and run time on its first run, and return them on every run.
 
     Without `bounds` the key's extremes are measured. Resuming with another table, key, range
-    count, bounds or kind of file is refused, since it would lose or repeat rows.
+    count, bounds, kind of file or value in `job` is refused, since it would lose or repeat rows.
     """
     declared = KeyRanges(*bounds, splits) if bounds else None
     key = table.key_name(key)
@@ -97,8 +99,9 @@ def pin_plan(
         "table": table.identity,
         "key": key,
         "splits": splits,
-        "columns": table.schema.simpleString(),
+        "table columns": table.schema.simpleString(),
         "file names": [export.prefix, export.suffix],
+        **job,
     }
     saved = export.pin("plan", identity, decide)
     ranges = KeyRanges(**saved["ranges"])
@@ -128,9 +131,15 @@ def export_by_ranges(
     the bounds belong to no range; `export_with_remainders` keeps those too.
     """
     plan = pin_plan(
-        table, export, key, splits=splits, bounds=bounds, run_time=run_time, wave_size=wave_size
+        table,
+        export,
+        key,
+        splits=splits,
+        bounds=bounds,
+        job={"commits": "by range", "columns": list(columns), "schema": schema and schema.toDDL()},
+        run_time=run_time,
+        wave_size=wave_size,
     )
-    export.pin("record", {"columns": list(columns), "schema": schema and schema.simpleString()})
     run_no = export.begin_run()
     latest = export.latest()
     unfinished = range(latest.number + 1 if latest else 0, splits)

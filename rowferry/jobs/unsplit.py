@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.columns import FOLDER, LINE, SERIES
+from rowferry.columns import FOLDER, LINE, SERIES, check_not_reserved
 from rowferry.functions.clock import Layout, run_folder
 from rowferry.functions.records import csv_record
 from rowferry.functions.text import column
@@ -40,6 +40,7 @@ def export_result(
     fails the export with a `RowError` that names its row by `key`, by default the first column.
     With `writers=None` each reading task writes its own rows and nothing is shuffled.
     """
+    check_not_reserved(rows.columns)
     with strictly_bound(rows, schema, key or rows.columns[0], columns) as bound:
         records = mapping(bound) if mapping else bound
         if writers is not None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from rowferry.columns import CLOCK, FOLDER, SERIES, present
+from rowferry.columns import CLOCK, FOLDER, SERIES, check_not_reserved, present
 from rowferry.functions.clock import Layout, hour_folder, time_column
 from rowferry.functions.numbers import divide
 from rowferry.functions.text import LOSSLESS_JSON, column
@@ -14,23 +14,26 @@ from rowferry.functions.text import LOSSLESS_JSON, column
 DEFAULT_WRITERS = 4
 
 _SALTS = 4
+_ROWS_PER_PIECE = 10_000_000
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK = 2**33 - 1
 
 
 def by_hour(rows: DataFrame, time: str, layout: Layout = Layout.FLAT) -> DataFrame:
     """Send each row to the folder of its own hour, or to 'unknown' if it has no time."""
+    check_not_reserved(rows.columns)
     return rows.withColumn(FOLDER, hour_folder(time_column(rows, time), layout))
 
 
-def gather(rows: DataFrame) -> DataFrame:
+def gather(rows: DataFrame, piece: Column | int = 0) -> DataFrame:
     """Shuffle once so that each folder and series gets few files of a good size.
 
     Without this, every reading task opens a file in every folder. A small salt divides each
     folder from the start. Adaptive execution then measures the shuffle, packs small pieces into
-    one task again and splits a hot one over as many tasks as its bytes need.
+    one task again and splits a hot one over as many tasks as its bytes need. It cannot split
+    what one task has read; `piece` can.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS + piece * _SALTS)
     return salted.hint("rebalance", *present(rows, FOLDER, SERIES), "_salt").drop("_salt")
 
 
@@ -62,9 +65,10 @@ def deal_to_writers(
     content = [_sortable(field) for field in rows.schema]
     hashed = rows.withColumn("_hash", F.xxhash64(*content))
     in_fixed_order = hashed.sortWithinPartitions(*present(rows, CLOCK), "_hash", *content)
-    turn = divide(F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK), rows_per_turn)
-    writer = ((turn + F.spark_partition_id()) % writers).cast("int")
-    return gather(in_fixed_order.withColumn(SERIES, writer).drop("_hash"))
+    row_no = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    writer = (divide(row_no, rows_per_turn) + F.spark_partition_id()) % writers
+    dealt = in_fixed_order.withColumn(SERIES, writer.cast("int")).drop("_hash")
+    return gather(dealt, piece=divide(row_no, _ROWS_PER_PIECE))
 
 
 def _sortable(field: StructField) -> Column:

@@ -176,6 +176,7 @@ class Export:
         commit = Commit(number, moves, dict(facts))
         self.root.create_text(f"{_COMMITS}/{number}.json", json.dumps(asdict(commit)))
         self.root.move(moves)
+        log.info("%s: commit %d published %d files", self.root.uri, number, len(moves))
         return commit
 
     def find(self, number: int) -> Commit | None:
@@ -264,7 +265,7 @@ class Export:
         labels = [_label(rows.schema[name]) for name in present(rows, FOLDER, SERIES)]
         if self.file_format.holds_lines:
             content = [F.col(LINE) if LINE in rows.columns else csv_record(fields).alias(LINE)]
-            # With no label Spark leaves a file even for no rows, which only a schema is worth.
+            # Without any label, Spark would write an empty file when there is no row.
             labels = labels or [F.lit(DEFAULT_SERIES).alias(SERIES)]
         else:
             content = [column(field.name) for field in fields]

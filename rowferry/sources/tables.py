@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType
 
+from rowferry.columns import check_not_reserved
 from rowferry.functions.text import column
 from rowferry.plans.ranges import DEFAULT_SPLITS, KeyRanges
 from rowferry.storage import literal_path
 
+DEFAULT_PORTION_BYTES = 256 * 1024**3
+
 
 class Table(ABC):
     """What an export needs from its source. Keys are named as in `schema`."""
@@ -49,7 +52,9 @@ class Table(ABC):
 
     @cached_property
     def schema(self) -> StructType:
-        return self.scan().schema
+        schema = self.scan().schema
+        check_not_reserved(schema.names)
+        return schema
 
     def field(self, name: str) -> StructField:
         """The column called `name`; failing that, the one that differs only in ASCII case."""
@@ -87,11 +92,15 @@ class FileTable(Table):
     def scan(self) -> DataFrame:
         return self._rows
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream, which also picks up files that are added later."""
+    def stream(self, portion_bytes: int = DEFAULT_PORTION_BYTES) -> DataFrame:
+        """The rows as a stream, which also picks up files that are added later.
+
+        A backlog arrives in portions of about `portion_bytes`, so that it is committed in steps.
+        """
         # A stream cannot start from the path of one file, but can from a pattern that matches it.
         pattern = f"{literal_path(self._folder)}/{{{literal_path(self._file)}}}"
-        return self.spark.readStream.schema(self.schema).parquet(pattern)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", portion_bytes)
+        return reader.schema(self.schema).parquet(pattern)
 
     @cached_property
     def _rows(self) -> DataFrame:

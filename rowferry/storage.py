@@ -21,8 +21,9 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-_RENAMES_PER_THREAD = 200
-_MAX_RENAME_THREADS = 32
+# Threads hide the latency of remote storage, but each costs a connection to the JVM.
+_MAX_SERIAL_RENAMES = 256
+_RENAME_THREADS = 16
 
 
 def literal_path(path: str) -> str:
@@ -75,9 +76,9 @@ class Folder:
         """Rename each key to its value, making folders as needed and never overwriting."""
         for parent in {posixpath.dirname(target) for target in moves.values()}:
             self._fs.mkdirs(self._resolve(parent))
-        threads = min(_MAX_RENAME_THREADS, 1 + len(moves) // _RENAMES_PER_THREAD)
-        with ThreadPoolExecutor(threads) as pool:
-            list(pool.map(self._rename, moves.keys(), moves.values()))
+        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+            for_each = pool.map if len(moves) > _MAX_SERIAL_RENAMES else map
+            list(for_each(self._rename, moves.keys(), moves.values()))
 
     @contextmanager
     def working_subfolder(self, parent: str = "") -> Iterator[str]:

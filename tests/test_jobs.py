@@ -71,6 +71,14 @@ def test_an_unsplit_export_can_be_typed(spark, out):
     assert bag(export.read().drop(FILE)) == bag(ROWS)
 
 
+def test_a_column_with_a_reserved_name_is_refused_rather_than_lost(spark, make_table, out):
+    table = make_table([(1, "a")], "id bigint, _key string")
+    with pytest.raises(ValueError, match="reserved: _key"):
+        export_by_ranges(table, Export(spark, out), "id")
+    with pytest.raises(ValueError, match="reserved: _key"):
+        export_result(table.scan(), Export(spark, out), schema=None)
+
+
 def test_a_failing_row_is_named_and_counted_and_nothing_is_published(spark, out):
     rows = spark.createDataFrame(LOOSE, LOOSE_SCHEMA)
     with pytest.raises(RowError, match="row_no = 1") as failure:
@@ -118,6 +126,8 @@ def test_resuming_with_other_parameters_is_refused(spark, make_table, out):
     ]:
         with pytest.raises(ResumeError, match=f"other {changed}"):
             export_by_ranges(source, Export(spark, out), key, **options)
+    with pytest.raises(ResumeError, match="other commits"):
+        run_export(table, Export(spark, out), ExportOptions(bounds=(0, 9)))
 
 
 def test_a_ranged_export_is_one_stage(spark, make_table, out):

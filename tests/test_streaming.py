@@ -13,6 +13,7 @@ from rowferry.sinks.export import Export
 from rowferry.sinks.formats import PARQUET
 from rowferry.sinks.latest_table import LatestTable
 from rowferry.sources.landed import read_folder
+from rowferry.sources.tables import FileTable
 from rowferry.streaming import exports
 from rowferry.streaming.monitors import BucketCounters, IdleGroups
 from rowferry.streaming.run import StreamRun
@@ -170,6 +171,15 @@ def test_a_running_export_publishes_at_each_commit_and_changes_no_file(spark, in
     assert published_records(out) == Counter("121134")
 
 
+def test_a_backlog_is_committed_in_portions(spark, inbox, tmp_path, out):
+    spark.range(0, 9, 1, 3).write.parquet(str(tmp_path / "backlog.parquet"))
+    stream = FileTable(spark, tmp_path, "backlog").stream(portion_bytes=1)
+    export = Export(spark, out)
+    exports.export_stream(stream, export, inbox.run).awaitTermination()
+    assert export.commit_numbers() == [0, 1, 2]
+    assert published_records(out) == Counter("012345678")
+
+
 def test_another_checkpoint_cannot_take_over_an_export(spark, inbox, tmp_path, out):
     inbox.add(FIRST)
     exports.export_stream(inbox.stream, Export(spark, out), inbox.run).awaitTermination()
