@@ -61,8 +61,8 @@ def from_epoch_micros(count: Column) -> Column:
 
 def hour_folder(time: Column, layout: Layout) -> Column:
     """The folder of a time's hour: yyyy-MM-dd--HH or yyyy-MM-dd/HH, and 'unknown' for null."""
-    day_and_hour = F.substring_index(time.cast("string"), ":", 1)
-    return F.coalesce(F.replace(day_and_hour, F.lit(" "), F.lit(layout.value)), F.lit(UNKNOWN_HOUR))
+    day, hour = time.cast("date").cast("string"), F.lpad(F.hour(time).cast("string"), 2, "0")
+    return F.coalesce(F.concat(day, F.lit(layout.value), hour), F.lit(UNKNOWN_HOUR))
 
 
 def run_folder(run_time: datetime | None = None, layout: Layout = Layout.FLAT) -> str:

@@ -92,8 +92,9 @@ def test_a_settings_file_follows_the_properties_format(spark, tmp_path):
 
 
 def test_the_default_job_runs_from_the_default_file_and_is_not_repeated(run, out):
-    counters = {"records_processed": 2, "errors": 0, "n_files": 2, "min_key": 1, "max_key": 2}
+    counters = {"records_processed": 2, "errors": 0, "n_files": 1, "min_key": 1, "max_key": 2}
     assert run()[:2] == run()[:2] == (0, counters)
+    assert len(published(out)) == counters["n_files"]
     assert published_records(out) == {'1,a,"b,c"': 1, "2,x,y": 1}
 
 
