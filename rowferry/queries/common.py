@@ -13,6 +13,7 @@ from rowferry.session import scratch_path
 from rowferry.sinks.export import Export
 from rowferry.sinks.formats import CSV, FileFormat
 from rowferry.sources.tables import read_table
+from rowferry.streaming.run import StreamRun
 
 
 def new_export(spark: SparkSession, label: str, file_format: FileFormat = CSV, **options) -> Export:
@@ -20,6 +21,12 @@ def new_export(spark: SparkSession, label: str, file_format: FileFormat = CSV, *
     return Export(spark, scratch_path(spark, label), file_format, **options)
 
 
+def new_run(spark: SparkSession) -> StreamRun:
+    """A stream run that starts afresh, has one state partition per core and ends when caught up."""
+    cores = spark.sparkContext.defaultParallelism
+    return StreamRun(scratch_path(spark, "progress"), bounded=True, state_partitions=cores)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

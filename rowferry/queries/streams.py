@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.binding import RECORD
 from rowferry.queries import sql
-from rowferry.queries.common import bucket, new_export, row_count
+from rowferry.queries.common import bucket, new_export, new_run, row_count
 from rowferry.session import scratch_path
 from rowferry.sources.tables import FileTable
 from rowferry.streaming.exports import export_by_lateness
 from rowferry.streaming.monitors import BucketCounters, IdleGroups
-from rowferry.streaming.run import StreamRun
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed with late and undated rows in folders of their own; measure each folder."""
     feed = FileTable(spark, data_dir, "record_feed").stream()
     export = new_export(spark, "routes")
-    export_by_lateness(feed, export, _new_run(spark), "changed_at", "sent_at").awaitTermination()
+    export_by_lateness(feed, export, new_run(spark), "changed_at", "sent_at").awaitTermination()
     route = F.substring_index(bucket(), "/", 1).alias("route")
     hour = F.substring_index(bucket(), "/", -1).alias("bucket")
     folders = export.read(feed.schema).groupBy(route, hour)
@@ -48,7 +47,7 @@ def stream_bucket_counters(spark: SparkSession, data_dir: str) -> DataFrame:
         key="id",
         record=RECORD.names,
     )
-    counters.start(_new_run(spark)).awaitTermination()
+    counters.start(new_run(spark)).awaitTermination()
     return counters.read()
 
 
@@ -65,7 +64,7 @@ def stream_idle_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track when each sender falls idle, and return the groups at the end of the stream."""
     feed = FileTable(spark, data_dir, "record_feed").stream()
     groups = IdleGroups(feed, scratch_path(spark, "idle"), sender="origin", sent_at="sent_at")
-    groups.start(_new_run(spark)).awaitTermination()
+    groups.start(new_run(spark)).awaitTermination()
     return groups.read()
 
 
@@ -74,7 +73,3 @@ SELECT origin, bucket, min(sent_at) AS first_at, max(sent_at) AS last_at,
     last_at + INTERVAL 5 MINUTE AS idle_at, count(*) AS n_rows
 FROM {sql.idle_groups("origin, bucket")} GROUP BY origin, bucket, group_no
 """
-
-
-def _new_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_path(spark, "progress"), bounded=True)

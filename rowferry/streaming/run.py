@@ -28,7 +28,7 @@ class StreamRun:
     """Where a stream keeps its progress, and how often it commits.
 
     A `bounded` run takes what has arrived and ends, without waiting for the interval.
-    `state_partitions` defaults to one for each core of the cluster and is fixed by the first run.
+    `state_partitions` defaults to the session's shuffle partitions and is fixed by the first run.
     """
 
     checkpoint: str
@@ -71,8 +71,10 @@ class StreamRun:
             .option("checkpointLocation", str(self.checkpoint))
             .trigger(**self._trigger())
         )
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with _session_settings(spark, {**(settings or {}), _SHUFFLE_PARTITIONS: str(partitions)}):
+        for_stream = dict(settings or {})
+        if self.state_partitions:
+            for_stream[_SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        with _session_settings(spark, for_stream):
             return writer.start()
 
     def _trigger(self) -> dict:
