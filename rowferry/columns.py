@@ -11,6 +11,9 @@ from pyspark.sql.types import StructField
 LINE = "_line"
 # The folder of the row's file, relative to the export; it may be nested.
 FOLDER = "_folder"
+# The hour, counted from 1970, whose folder the row goes to; null stands for 'unknown'. A number is
+# far cheaper to make, shuffle and sort for every row than the folder's name.
+HOUR = "_hour"
 # A label that becomes part of the file name. No file mixes series.
 SERIES = "_series"
 # The order of the records within a file, where it matters.
@@ -22,7 +25,9 @@ KEY = "_key"
 # Added on reading: the folder, name, size, commit and series of the row's file.
 FILE = "_file"
 
-ROUTING = (FOLDER, SERIES, ORDER, CLOCK, KEY)
+# Rows that differ in one of these never share a file.
+LABELS = (FOLDER, HOUR, SERIES)
+ROUTING = (*LABELS, ORDER, CLOCK, KEY)
 
 
 def check_not_reserved(names: Iterable[str]) -> None:

@@ -9,14 +9,16 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from enum import Enum
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from rowferry.functions.numbers import divide
+from rowferry.functions.numbers import divide, floor_divide
 from rowferry.functions.text import column
 
 EPOCH = datetime(1970, 1, 1)
+ONE_HOUR = timedelta(hours=1)
 UNKNOWN_HOUR = "unknown"
 
 
@@ -59,12 +61,33 @@ def from_epoch_micros(count: Column) -> Column:
     return F.timestamp_add("MICROSECOND", count, time_literal(EPOCH))
 
 
+def time_slot(time: Column, length: timedelta) -> Column:
+    """The number of the clock-aligned slot of `length` that a time falls into."""
+    return floor_divide(epoch_micros(time), micros(length))
+
+
+def slot_start(slot: Column, length: timedelta) -> Column:
+    return from_epoch_micros(slot * micros(length))
+
+
 def hour_folder(time: Column, layout: Layout) -> Column:
     """The folder of a time's hour: yyyy-MM-dd--HH or yyyy-MM-dd/HH, and 'unknown' for null."""
     day, hour = time.cast("date").cast("string"), F.lpad(F.hour(time).cast("string"), 2, "0")
     return F.coalesce(F.concat(day, F.lit(layout.value), hour), F.lit(UNKNOWN_HOUR))
 
 
+def hour_number(time: Column) -> Column:
+    """The hours from 1970 to the start of a time's hour."""
+    return time_slot(time, ONE_HOUR)
+
+
+def hour_name(number: int | None, layout: Layout) -> str:
+    """What `hour_folder` gives for the times of one `hour_number`."""
+    if number is None:
+        return UNKNOWN_HOUR
+    return str(np.datetime64(number, "h")).replace("T", layout.value)
+
+
 def run_folder(run_time: datetime | None = None, layout: Layout = Layout.FLAT) -> str:
     """The folder of a run's hour in UTC, by default of the current one."""
-    return in_utc(run_time).strftime(f"%Y-%m-%d{layout.value}%H")
+    return hour_name((in_utc(run_time) - EPOCH) // ONE_HOUR, layout)

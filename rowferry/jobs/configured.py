@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.columns import CLOCK, FOLDER, KEY
-from rowferry.functions.clock import epoch_micros, hour_folder, time_column, time_literal
+from rowferry.columns import CLOCK, HOUR, KEY
+from rowferry.functions.clock import epoch_micros, hour_number, time_column, time_literal
 from rowferry.functions.text import column
 from rowferry.jobs.ranged import RangePlan, pin_plan
 from rowferry.operators.counters import RECORDS_PROCESSED, record_counter, strictly_bound
@@ -87,7 +87,7 @@ def run_export(
         with strictly_bound(routed, options.schema, plan.key) as bound:
             dealt = deal_to_writers(mapping(bound), writers, _ROWS_PER_TURN)
             rolled = roll_within_tasks(dealt, options.rolling)
-            commit = export.write(rolled, number, metrics=counters)
+            commit = export.write(rolled, number, layout=options.layout, metrics=counters)
         log.info("%s: %d of %d ranges are finished", table.identity, wave.stop, options.splits)
         return commit
 
@@ -104,7 +104,7 @@ def _route(table: Table, options: ExportOptions, plan: RangePlan, wave: range) -
     clock = time_column(rows, table.field(options.clock).name) if options.clock else started
     return rows.withColumns(
         {
-            FOLDER: hour_folder(clock, options.layout),
+            HOUR: hour_number(clock),
             CLOCK: epoch_micros(F.coalesce(clock, started)),
             KEY: column(plan.key).cast("bigint"),
         }

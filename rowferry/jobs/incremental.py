@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from rowferry.columns import FILE, FOLDER
+from rowferry.columns import FILE, FOLDER, HOUR
 from rowferry.functions.clock import (
+    ONE_HOUR,
     Layout,
-    epoch_micros,
-    from_epoch_micros,
+    hour_name,
+    hour_number,
     run_folder,
+    slot_start,
     time_column,
 )
 from rowferry.functions.numbers import floor_divide
@@ -66,22 +68,28 @@ def refresh_hours(
     target.export.pin("hours", identity)
     latest = target.export.latest()
     exported = latest.facts["rows"] if latest else {}
-    clock, routed = time_column(rows, time), by_hour(rows, time, layout)
-    hours = routed.groupBy(FOLDER).agg(
-        F.count("*").alias("n_rows"), epoch_micros(F.min(clock)).alias("first_at")
-    )
-    gaining = [hour for hour in hours.collect() if hour.n_rows > exported.get(hour[FOLDER], 0)]
+    routed = by_hour(rows, time)
+    gaining = {
+        hour: n_rows
+        for hour, n_rows in routed.groupBy(HOUR).count().collect()
+        if n_rows > exported.get(hour_name(hour, layout), 0)
+    }
     if not gaining:
         return []
-    counts = {hour[FOLDER]: hour.n_rows for hour in gaining}
-    # Unlike the test on folders, this one reaches the scan and skips the table's older files.
-    since = min((hour.first_at for hour in gaining if hour.first_at is not None), default=None)
-    recent = clock.isNull() | (clock >= from_epoch_micros(F.lit(since).cast("bigint")))
-    changed = routed.where(recent & F.col(FOLDER).isin(list(counts)))
-    target.replace(gather(changed), {"rows": exported | counts})
+    counts = {hour_name(hour, layout): n_rows for hour, n_rows in gaining.items()}
+    changed = routed.where(_in_hours(time_column(rows, time), gaining))
+    target.replace(gather(changed), layout, {"rows": exported | counts})
     return sorted(counts)
 
 
+def _in_hours(time: Column, hours: Collection[int | None]) -> Column:
+    dated = [hour for hour in hours if hour is not None]
+    # Unlike the list of hours, their lower bound reaches the scan and skips older files.
+    since = slot_start(F.lit(min(dated, default=0)).cast("bigint"), ONE_HOUR)
+    chosen = (time >= since) & hour_number(time).isin(dated)
+    return chosen | time.isNull() if None in hours else chosen
+
+
 class KeyedExport:
     """A table with a primary key, exported as one folder per block of keys and open to upserts."""
 
@@ -128,4 +136,4 @@ class KeyedExport:
 
     def _replace(self, rows: DataFrame, batch_no: int | None) -> Commit:
         routed = rows.select(*map(column, self._schema.names), self._block.alias(FOLDER))
-        return self.versions.replace(gather(routed), {"batch_no": batch_no})
+        return self.versions.replace(gather(routed), facts={"batch_no": batch_no})

@@ -8,8 +8,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.columns import CLOCK, FILE, FOLDER, LINE, ORDER, SERIES
-from rowferry.functions.clock import Layout, epoch_micros, from_epoch_micros, time_column
+from rowferry.columns import CLOCK, FILE, HOUR, LINE, ORDER, SERIES
+from rowferry.functions.clock import (
+    Layout,
+    epoch_micros,
+    from_epoch_micros,
+    hour_folder,
+    time_column,
+)
 from rowferry.functions.text import column
 from rowferry.operators.audits import csv_bytes
 from rowferry.operators.counters import failing_on
@@ -47,17 +53,17 @@ def export_by_interval(
     rows: DataFrame, export: Export, time: str, interval: timedelta = DEFAULT_MAX_AGE
 ) -> Commit:
     """Export into day and hour folders; no file covers more than one clock-aligned `interval`."""
-    routed = by_hour(rows, time, Layout.NESTED)
-    return export.write(gather(roll_by_interval(routed, time, interval)))
+    rolled = roll_by_interval(by_hour(rows, time), time, interval)
+    return export.write(gather(rolled), layout=Layout.NESTED)
 
 
 def export_by_inactivity(
     rows: DataFrame, export: Export, time: str, max_idle: timedelta = DEFAULT_MAX_IDLE
 ) -> Commit:
     """Export into day and hour folders; no file spans a pause of over `max_idle` in its folder."""
-    routed = by_hour(rows, time, Layout.NESTED)
     with workspace(rows.sparkSession) as work:
-        return export.write(gather(roll_by_inactivity(routed, time, work, max_idle)))
+        rolled = roll_by_inactivity(by_hour(rows, time), time, work, max_idle)
+        return export.write(gather(rolled), layout=Layout.NESTED)
 
 
 def export_by_policy(
@@ -80,12 +86,13 @@ def export_by_policy(
     index = Export(spark, export.root.path("_index"), PARQUET)
     if not index.find(0):
         with workspace(spark) as work, failing_on(rows, clock.isNull(), sender) as timed:
-            routed = by_hour(timed, time, Layout.NESTED).withColumns(
+            routed = by_hour(timed, time).withColumns(
                 {SERIES: _name_part(column(sender)), CLOCK: epoch_micros(clock)}
             )
             records = encode_csv(routed, columns, keep=[sender, *then_by])
             rolled = roll_across_tasks(records, policy, work, then_by)
-            export.write(spread_files(rolled.select(FOLDER, SERIES, ORDER, LINE)))
+            files = spread_files(rolled.select(HOUR, SERIES, ORDER, LINE))
+            export.write(files, layout=Layout.NESTED)
             index.write(_describe_files(rolled, sender))
     file = F.col(FILE)
     published = export.read_bytes().select(
@@ -106,13 +113,10 @@ def _name_part(value: Column) -> Column:
 
 
 def _describe_files(rolled: DataFrame, sender: str) -> DataFrame:
-    return rolled.groupBy(
-        column(sender),
-        F.col(FOLDER).alias("bucket"),
-        F.col(SERIES).alias("series"),
-        F.col("file_no").cast("int").alias("file_no"),
-    ).agg(
+    file_no = F.col("file_no").cast("int").alias("file_no")
+    files = rolled.groupBy(column(sender), HOUR, F.col(SERIES).alias("series"), file_no).agg(
         from_epoch_micros(F.min(CLOCK)).alias("first_at"),
         from_epoch_micros(F.max(CLOCK)).alias("last_at"),
         F.count("*").alias("n_rows"),
     )
+    return files.withColumn("bucket", hour_folder(F.col("first_at"), Layout.NESTED)).drop(HOUR)

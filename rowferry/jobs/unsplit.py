@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.columns import FOLDER, LINE, SERIES, check_not_reserved
+from rowferry.columns import FOLDER, HOUR, LINE, SERIES, check_not_reserved
 from rowferry.functions.clock import Layout, run_folder
 from rowferry.functions.records import csv_record
 from rowferry.functions.text import column
@@ -56,8 +56,8 @@ def export_by_hour(
     columns: Sequence[str] = (),
 ) -> Commit:
     """Export `columns`, by default all, into one folder per hour of each row's own `time`."""
-    routed = by_hour(rows, time, layout).select(*map(column, columns or rows.columns), FOLDER)
-    return export.write(gather(routed), metrics=record_counter())
+    routed = by_hour(rows, time).select(*map(column, columns or rows.columns), HOUR)
+    return export.write(gather(routed), layout=layout, metrics=record_counter())
 
 
 def export_with_writer_counters(

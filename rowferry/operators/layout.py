@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from rowferry.columns import CLOCK, FOLDER, SERIES, check_not_reserved, present
-from rowferry.functions.clock import Layout, hour_folder, time_column
+from rowferry.columns import CLOCK, HOUR, LABELS, SERIES, check_not_reserved, present
+from rowferry.functions.clock import hour_number, time_column
 from rowferry.functions.numbers import divide
 from rowferry.functions.text import LOSSLESS_JSON, column
 
@@ -19,10 +19,10 @@ _ROWS_PER_PIECE = 10_000_000
 _ROW_IN_TASK = 2**33 - 1
 
 
-def by_hour(rows: DataFrame, time: str, layout: Layout = Layout.FLAT) -> DataFrame:
+def by_hour(rows: DataFrame, time: str) -> DataFrame:
     """Send each row to the folder of its own hour, or to 'unknown' if it has no time."""
     check_not_reserved(rows.columns)
-    return rows.withColumn(FOLDER, hour_folder(time_column(rows, time), layout))
+    return rows.withColumn(HOUR, hour_number(time_column(rows, time)))
 
 
 def gather(rows: DataFrame, piece: Column | int = 0) -> DataFrame:
@@ -34,7 +34,7 @@ def gather(rows: DataFrame, piece: Column | int = 0) -> DataFrame:
     what one task has read; `piece` can.
     """
     salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS + piece * _SALTS)
-    return salted.hint("rebalance", *present(rows, FOLDER, SERIES), "_salt").drop("_salt")
+    return salted.hint("rebalance", *present(rows, *LABELS), "_salt").drop("_salt")
 
 
 def spread_files(rows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def spread_files(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *present(rows, FOLDER, SERIES))
+    return rows.repartition(tasks, *present(rows, *LABELS))
 
 
 def deal_to_writers(

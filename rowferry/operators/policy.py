@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowferry.columns import CLOCK, FOLDER, LINE, ORDER, SERIES
+from rowferry.columns import CLOCK, HOUR, LINE, ORDER, SERIES
 from rowferry.functions.clock import micros
 from rowferry.functions.numbers import divide
 from rowferry.functions.records import record_bytes
@@ -45,14 +45,14 @@ class RollingPolicy:
 
 
 def roll_within_tasks(records: DataFrame, policy: RollingPolicy) -> DataFrame:
-    """Let each task roll its own files for each folder and series, in `_clock` order.
+    """Let each task roll its own files for each hour and series, in `_clock` order.
 
     Every file obeys the policy, at no shuffle and in one pass over the source. Which records
     share a file depends on how they are spread over tasks; `roll_across_tasks` fixes that too.
     """
     # The function carries state from batch to batch, so the optimizer must not move or copy it.
     file_no = F.arrow_udf(file_numberer(policy.limits), "bigint").asNondeterministic()
-    numbered = records.sortWithinPartitions(FOLDER, SERIES, CLOCK).withColumn(
+    numbered = records.sortWithinPartitions(HOUR, SERIES, CLOCK).withColumn(
         "file_no", file_no(_lane(), CLOCK, record_bytes(LINE))
     )
     file = F.concat_ws("-", SERIES, F.spark_partition_id(), "file_no")
@@ -66,7 +66,7 @@ def roll_across_tasks(
     then_by: Sequence[str] = (),
     cell_rows: int = DEFAULT_CELL_ROWS,
 ) -> DataFrame:
-    """Roll each lane, a folder and series, exactly as one writer would, but on all tasks.
+    """Roll each lane, an hour and series, exactly as one writer would, but on all tasks.
 
     A lane is filled in the order of `_clock` and `then_by`. The result has `file_no`, counting
     from 0 in each lane, and a `_series` that ends in it.
@@ -75,7 +75,7 @@ def roll_across_tasks(
     summaries of a lane meet in one task, with the times and sizes of the few cells in which its
     files start. The starts are then joined back to the records.
     """
-    order = [FOLDER, SERIES, CLOCK, *then_by]
+    order = [HOUR, SERIES, CLOCK, *then_by]
     numbered = work.keep(
         # The reading task breaks ties, so that a mass of equal records is divided too.
         records.withColumn("_task", F.spark_partition_id())
@@ -102,7 +102,7 @@ def roll_across_tasks(
 
 
 def _lane() -> Column:
-    return F.concat_ws("/", FOLDER, SERIES)
+    return F.concat_ws("/", HOUR, SERIES)
 
 
 def _summarise_cells(placed: DataFrame) -> DataFrame:

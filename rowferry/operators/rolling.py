@@ -12,9 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.columns import FOLDER, LINE, ORDER, SERIES, present
-from rowferry.functions.clock import epoch_micros, from_epoch_micros, micros, time_column
-from rowferry.functions.numbers import divide, floor_divide
+from rowferry.columns import FOLDER, HOUR, LINE, ORDER, SERIES, present
+from rowferry.functions.clock import epoch_micros, micros, time_column, time_slot
+from rowferry.functions.numbers import divide
 from rowferry.functions.records import record_bytes
 from rowferry.session import Workspace
 
@@ -27,15 +27,6 @@ DEFAULT_MAX_IDLE = timedelta(minutes=5)
 _FILES_PER_SHARD = 1.9
 
 
-def time_slot(time: Column, length: timedelta) -> Column:
-    """The number of the clock-aligned slot of `length` that a time falls into."""
-    return floor_divide(epoch_micros(time), micros(length))
-
-
-def slot_start(slot: Column, length: timedelta) -> Column:
-    return from_epoch_micros(slot * micros(length))
-
-
 def roll_by_size(
     records: DataFrame, folder_bytes: Column | int, max_bytes: int = DEFAULT_MAX_BYTES
 ) -> DataFrame:
@@ -51,7 +42,7 @@ def roll_by_size(
     # The reading task is hashed too, so that a mass of equal records does not share one shard.
     sharded = records.withColumn("_shard", F.pmod(F.xxhash64(LINE, F.spark_partition_id()), shards))
     so_far = (
-        Window.partitionBy("_shard", *present(records, FOLDER))
+        Window.partitionBy("_shard", *present(records, FOLDER, HOUR))
         .orderBy(LINE)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -77,13 +68,13 @@ def roll_by_inactivity(
     The series counts a folder's groups from 0. Pauses are found on a summary with one row per
     slot of `max_idle`, so the rows themselves are never sorted by time.
     """
-    clock = time_column(rows, time)
-    slots = slot_activity(rows, [FOLDER], clock, max_idle)
-    groups = number_idle_groups(slots, [FOLDER], max_idle).select(
-        FOLDER, F.col("slot").alias("_slot"), F.col("group_no").alias(SERIES)
+    clock, folder = time_column(rows, time), present(rows, FOLDER, HOUR)
+    slots = slot_activity(rows, folder, clock, max_idle)
+    groups = number_idle_groups(slots, folder, max_idle).select(
+        *folder, F.col("slot").alias("_slot"), F.col("group_no").alias(SERIES)
     )
     slotted = rows.withColumn("_slot", time_slot(clock, max_idle))
-    return slotted.join(work.keep(groups), [FOLDER, "_slot"], "left").drop("_slot")
+    return slotted.join(work.keep(groups), [*folder, "_slot"], "left").drop("_slot")
 
 
 def slot_activity(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.clock import Layout
+from rowferry.functions.clock import Layout, slot_start
 from rowferry.functions.records import record_bytes
 from rowferry.jobs import rolled
 from rowferry.jobs.unsplit import export_by_hour, export_result, export_with_writer_counters
@@ -13,7 +13,7 @@ from rowferry.operators.audits import csv_bytes
 from rowferry.operators.binding import RECORD
 from rowferry.operators.layout import DEFAULT_WRITERS
 from rowferry.operators.policy import RollingPolicy
-from rowferry.operators.rolling import DEFAULT_MAX_AGE, DEFAULT_MAX_BYTES, slot_start
+from rowferry.operators.rolling import DEFAULT_MAX_AGE, DEFAULT_MAX_BYTES
 from rowferry.queries import sql
 from rowferry.queries.common import (
     bucket,

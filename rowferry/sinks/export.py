@@ -28,7 +28,18 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rowferry.columns import FILE, FOLDER, LINE, ORDER, SERIES, payload_fields, present
+from rowferry.columns import (
+    FILE,
+    FOLDER,
+    HOUR,
+    LABELS,
+    LINE,
+    ORDER,
+    SERIES,
+    payload_fields,
+    present,
+)
+from rowferry.functions.clock import Layout, hour_name
 from rowferry.functions.records import csv_record
 from rowferry.functions.text import column
 from rowferry.sinks.formats import CSV, FileFormat
@@ -123,6 +134,7 @@ class Export:
         number: int = 0,
         *,
         folder: str = "",
+        layout: Layout = Layout.FLAT,
         metrics: Mapping[str, Column] | None = None,
         facts: Mapping[str, Any] | None = None,
     ) -> Commit:
@@ -133,7 +145,7 @@ class Export:
         if done := self.find(number):
             log.info("%s has commit %d already; nothing is written", self.root.uri, number)
             return done
-        with self.stage(rows, folder=folder, metrics=metrics) as staged:
+        with self.stage(rows, folder=folder, layout=layout, metrics=metrics) as staged:
             return self.commit(number, staged.files, staged.metrics | dict(facts or {}))
 
     @contextmanager
@@ -142,26 +154,27 @@ class Export:
         rows: DataFrame,
         *,
         folder: str = "",
+        layout: Layout = Layout.FLAT,
         metrics: Mapping[str, Column] | None = None,
         max_records: int | None = None,
     ) -> Iterator[Staged]:
         """Write `rows` as hidden files, to be committed inside the block. Nothing is shuffled.
 
         The files will go to `folder`, and within it wherever the reserved columns of
-        `rowferry.columns` say. `metrics` are aggregates that the writing tasks compute; a
-        retried task counts once.
+        `rowferry.columns` say, with hours named by `layout`. `metrics` are aggregates that the
+        writing tasks compute; a retried task counts once.
         """
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(m.alias(name) for name, m in metrics.items()))
         prepared = self._prepare(rows)
-        labels = present(prepared, FOLDER, SERIES)
+        labels = present(prepared, *LABELS)
         writer = prepared.write.format(self.file_format.writer).partitionBy(labels)
         writer = writer.options(**self.file_format.write_options, **NO_CHECKSUM_FILES)
         with self.root.working_subfolder(_STAGING) as attempt:
             writer.save(self.root.path(attempt), maxRecordsPerFile=max_records or 0)
             paths = self.root.glob(f"{attempt}/{'*/' * len(labels)}part-*")
-            files = [_staged_file(path, folder) for path in paths]
+            files = [_staged_file(path, folder, layout) for path in paths]
             yield Staged(files, observation.get if metrics else {})
 
     def commit(self, number: int, files: Iterable[StagedFile], facts: Mapping[str, Any]) -> Commit:
@@ -262,7 +275,7 @@ class Export:
     def _prepare(self, rows: DataFrame) -> DataFrame:
         """What goes into the files, beside the labels that Spark divides them by."""
         fields = payload_fields(rows)
-        labels = [_label(rows.schema[name]) for name in present(rows, FOLDER, SERIES)]
+        labels = [_label(rows.schema[name]) for name in present(rows, *LABELS)]
         if self.file_format.holds_lines:
             content = [F.col(LINE) if LINE in rows.columns else csv_record(fields).alias(LINE)]
             # Without any label, Spark would write an empty file when there is no row.
@@ -272,7 +285,7 @@ class Export:
         prepared = rows.select(*content, *labels, *present(rows, ORDER))
         if ORDER not in rows.columns:
             return prepared
-        return prepared.sortWithinPartitions(*present(prepared, FOLDER, SERIES, ORDER)).drop(ORDER)
+        return prepared.sortWithinPartitions(*present(prepared, *LABELS, ORDER)).drop(ORDER)
 
     def _file_facts(self) -> Column:
         """A file's path taken apart again. This runs for every row, so it uses no pattern."""
@@ -303,11 +316,14 @@ def _label(field: StructField) -> Column:
     return F.col(field.name)
 
 
-def _staged_file(path: str, parent: str) -> StagedFile:
-    partitions = (unquote(part).partition("=") for part in path.split("/")[2:-1])
-    labels = {name: value for name, _, value in partitions if value != _NO_VALUE}
-    folder = posixpath.join(parent, labels.get(FOLDER, "")).rstrip("/")
-    series = labels.get(SERIES, DEFAULT_SERIES)
+def _staged_file(path: str, parent: str, layout: Layout) -> StagedFile:
+    """Read a file's destination from the `label=value` directories that Spark put it in."""
+    directories = (unquote(part).partition("=") for part in path.split("/")[2:-1])
+    labels = {name: None if value == _NO_VALUE else value for name, _, value in directories}
+    levels = [parent, labels.get(FOLDER)]
+    if HOUR in labels:
+        levels.append(hour_name(labels[HOUR] and int(labels[HOUR]), layout))
+    folder, series = "/".join(filter(None, levels)), labels.get(SERIES) or DEFAULT_SERIES
     if folder.startswith("/") or any(part.startswith((".", "_")) for part in folder.split("/")):
         raise ValueError(f"the folder {folder!r} is hidden or lies outside the export")
     check_suffix(series)

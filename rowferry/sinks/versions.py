@@ -8,15 +8,16 @@ are listed by `superseded` for the site's retention job.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.columns import FILE, FOLDER
+from rowferry.columns import FILE
+from rowferry.functions.clock import Layout
 from rowferry.sinks.export import Commit, Export
 
 
@@ -24,15 +25,17 @@ class VersionedExport:
     def __init__(self, export: Export):
         self.export = export
 
-    def replace(self, rows: DataFrame, facts: Mapping[str, Any] = {}) -> Commit:
+    def replace(
+        self, rows: DataFrame, layout: Layout = Layout.FLAT, facts: Mapping[str, Any] | None = None
+    ) -> Commit:
         """Make `rows` the whole content of each folder they name. Other folders are untouched."""
         latest = self.export.latest()
         number = latest.number + 1 if latest else 1
-        versioned = rows.withColumn(FOLDER, F.concat(FOLDER, F.lit(f"/v{number:06d}")))
-        with self.export.stage(versioned) as staged:
-            written = {posixpath.dirname(file.folder): file.folder for file in staged.files}
-            current = {**_current(latest), **written}
-            return self.export.commit(number, staged.files, {**facts, "current": current})
+        with self.export.stage(rows, layout=layout) as staged:
+            written = {file.folder: f"{file.folder}/v{number:06d}" for file in staged.files}
+            files = [replace(file, folder=written[file.folder]) for file in staged.files]
+            current = _current(latest) | written
+            return self.export.commit(number, files, {**(facts or {}), "current": current})
 
     def current(self) -> dict[str, str]:
         """The version subfolder that holds each folder's content."""

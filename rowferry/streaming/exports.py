@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowferry.columns import FOLDER
+from rowferry.columns import FOLDER, HOUR
 from rowferry.functions.clock import (
     Layout,
     epoch_micros,
-    hour_folder,
+    hour_number,
     micros,
     run_folder,
     time_column,
@@ -56,7 +56,8 @@ def export_stream(
     def publish(batch: DataFrame, number: int) -> Commit:
         if time is None:
             return export.write(batch.select(*chosen), number, folder=run_folder(layout=layout))
-        return export.write(gather(by_hour(batch, time, layout).select(*chosen, FOLDER)), number)
+        routed = by_hour(batch, time).select(*chosen, HOUR)
+        return export.write(gather(routed), number, layout=layout)
 
     return run.start(stream, export, publish)
 
@@ -79,7 +80,7 @@ def export_each_message_once(
     fresh = _without_nearby_copies(needed, message_id).dropDuplicates([message_id])
 
     def publish(batch: DataFrame, number: int) -> Commit:
-        routed = by_hour(batch, time).select(*map(column, names), FOLDER)
+        routed = by_hour(batch, time).select(*map(column, names), HOUR)
         return export.write(gather(routed), number)
 
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
@@ -103,8 +104,8 @@ def export_by_lateness(
     changed, sent = time_column(stream, changed_at), time_column(stream, sent_at)
     late = epoch_micros(sent) - epoch_micros(changed) > micros(allowed_lateness)
     route = F.when(changed.isNull(), "undated").when(late, "late").otherwise("on_time")
-    hour = hour_folder(F.when(route == "on_time", changed).otherwise(sent), Layout.FLAT)
-    routed = stream.withColumn(FOLDER, F.concat_ws("/", route, hour))
+    hour = hour_number(F.when(route == "on_time", changed).otherwise(sent))
+    routed = stream.withColumns({FOLDER: route, HOUR: hour})
     return run.start(routed, export, lambda batch, number: export.write(gather(batch), number))
 
 
