@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -22,6 +23,7 @@ from rowferry.sinks.export import Export
 from rowferry.sources.tables import Table
 
 _JOB_SETTINGS = "table key path splits writers key_min key_max prefix suffix".split()
+_LONGEST_NAME = 100
 _REPORT_SCHEMA = (
     "job_name string, bad_setting string, records_processed bigint, min_key bigint, max_key bigint"
 )
@@ -67,8 +69,9 @@ def export_tables(
 ) -> dict[str, Export]:
     """Export each table into `<root>/<name>`, in ranges between its first column's extremes.
 
-    The tables run side by side, so small ones do not leave the cluster idle. Each keeps its own
-    progress, and a restart reads no row of a finished one.
+    That column must be a number and never null. The tables run side by side, so small ones do
+    not leave the cluster idle. Each keeps its own progress, and a restart reads no row of a
+    finished one.
     """
     run_time = in_utc(run_time)
     exports = {name: Export(spark, f"{root}/{_visible_name(name)}") for name in tables}
@@ -102,7 +105,7 @@ def _validate(values: dict[str, str], catalog: Mapping[str, Table]) -> _Job:
     if "prefix" in values:
         cleaned["prefix"] = _visible_name(values["prefix"])
     if "suffix" in values:
-        cleaned["suffix"] = quote(values["suffix"], safe="")
+        cleaned["suffix"] = _safe_name(values["suffix"])
     settings = Settings(cleaned)
     return _Job(catalog[table], Output.parse(settings), ExportOptions.parse(settings))
 
@@ -122,9 +125,15 @@ def _own_paths(wanted: Mapping[str, str]) -> dict[str, str]:
 
 def _visible_name(text: str) -> str:
     """Any text as one name that is not hidden and cannot lead out of its folder."""
-    name = quote(text, safe="")
+    name = _safe_name(text)
     return f"%{ord(name[0]):02X}{name[1:]}" if name.startswith((".", "_")) else name
 
 
+def _safe_name(text: str) -> str:
+    """Any text in characters, and at a length, that every file system accepts."""
+    name = quote(text, safe="")
+    return name if len(name) <= _LONGEST_NAME else hashlib.sha256(text.encode()).hexdigest()
+
+
 def _ascii_lower(text: str) -> str:
     return text.encode().lower().decode()

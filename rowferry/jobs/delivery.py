@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
+from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.columns import FILE, LINE, ORDER, SERIES
+from rowferry.columns import FILE, ORDER, SERIES
 from rowferry.functions.numbers import floor_divide
 from rowferry.functions.text import column
 from rowferry.operators.layout import spread_files
@@ -30,6 +30,7 @@ _MANIFEST_SCHEMA = (
     "n_bytes bigint, sha256 string"
 )
 _LARGEST_FILE_IN_MEMORY = 128 * 1024 * 1024
+_HASH_CHUNK_BYTES = 8 * 1024 * 1024
 
 
 def export_with_manifest(
@@ -51,11 +52,11 @@ def read_manifest(export: Export) -> DataFrame:
     return _manifest_of(export).read(_MANIFEST_SCHEMA).drop(FILE)
 
 
-def check_against_manifest(export: Export, width: int) -> DataFrame:
+def check_against_manifest(export: Export) -> DataFrame:
     """(block_no, file_name, n_bytes, status) for each file that is listed or that has arrived.
 
     The status is 'ok', 'missing', 'unlisted' or 'altered'. This is the receiver's check, so it
-    needs only the folder and the number of fields in a record.
+    needs nothing but the folder.
     """
     listed = read_manifest(export).select("block_no", "file_name", F.col("sha256").alias("listed"))
     status = (
@@ -64,7 +65,7 @@ def check_against_manifest(export: Export, width: int) -> DataFrame:
         .when(F.col("sha256") == F.col("listed"), "ok")
         .otherwise("altered")
     )
-    files = listed.join(file_checksums(export, width), "file_name", "full")
+    files = listed.join(file_checksums(export), "file_name", "full")
     return files.select("block_no", "file_name", "n_bytes", status.alias("status"))
 
 
@@ -80,38 +81,31 @@ def describe_files(export: Export, schema: StructType, key: str) -> DataFrame:
             F.max(column(key)).alias("max_id"),
         )
     )
-    described = contents.join(file_checksums(export, len(schema)), "file_name")
+    described = contents.join(file_checksums(export), "file_name")
     return described.select(*contents.columns, "n_bytes", "sha256")
 
 
-def file_checksums(
-    export: Export, width: int, largest_in_memory: int = _LARGEST_FILE_IN_MEMORY
-) -> DataFrame:
-    """(file_name, n_bytes, sha256) of an export's plain CSV files of `width` fields.
+def file_checksums(export: Export, largest_in_memory: int = _LARGEST_FILE_IN_MEMORY) -> DataFrame:
+    """(file_name, n_bytes, sha256) of each published file.
 
-    Spark hashes a file only as one value. Larger files are therefore streamed, record batch by
-    record batch, through an incremental hash.
+    Spark can hash a file only as one value in memory. Its tasks stream the larger ones through
+    Arrow's file systems instead.
     """
-    file = F.col(FILE)
-    name, size = file["name"].alias("file_name"), file.bytes.alias("n_bytes")
-
-    def hash_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests = defaultdict(hashlib.sha256)
-        for batch in batches:
-            for file_name in pc.unique(batch["file_name"]):
-                part = batch.filter(pc.equal(batch["file_name"], file_name))
-                text = "".join(part["record"].to_pylist())
-                digests[file_name.as_py(), part["n_bytes"][0].as_py()].update(text.encode())
-        for (file_name, n_bytes), digest in digests.items():
-            row = {"file_name": file_name, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
-            yield pa.RecordBatch.from_pylist([row])
-
-    small = export.read_bytes().where(F.col("length") <= largest_in_memory)
-    large = export.read_records(width).where(file.bytes > largest_in_memory)
-    streamed = large.select(name, size, F.concat(LINE, F.lit("\n")).alias("record"))
-    return small.select(name, size, F.sha2("content", 256).alias("sha256")).unionByName(
-        streamed.mapInArrow(hash_task, "file_name string, n_bytes bigint, sha256 string")
-    )
+
+    @F.udf("string", useArrow=True)
+    def streamed_sha256(path: str) -> str:
+        uri = quote(re.sub(r"^s3a:", "s3:", path), safe="/:@")
+        file_system, location = FileSystem.from_uri(uri)
+        digest = hashlib.sha256()
+        with file_system.open_input_stream(location, compression=None) as stream:
+            while chunk := stream.read(_HASH_CHUNK_BYTES):
+                digest.update(chunk)
+        return digest.hexdigest()
+
+    files, fits = export.read_bytes(), F.col("length") <= largest_in_memory
+    facts = F.col(FILE)["name"].alias("file_name"), F.col("length").alias("n_bytes")
+    small = files.where(fits).select(*facts, F.sha2("content", 256).alias("sha256"))
+    return small.union(files.where(~fits).select(*facts, streamed_sha256("path")))
 
 
 def export_in_formats(

@@ -54,10 +54,16 @@ def export_by_hour(
     time: str,
     layout: Layout = Layout.FLAT,
     columns: Sequence[str] = (),
+    in_time_order: bool = False,
 ) -> Commit:
-    """Export `columns`, by default all, into one folder per hour of each row's own `time`."""
+    """Export `columns`, by default all, into one folder per hour of each row's own `time`.
+
+    If the source is stored roughly `in_time_order`, each task sees few hours and the shuffle
+    that keeps the files few can be left out. The records are the same either way.
+    """
     routed = by_hour(rows, time).select(*map(column, columns or rows.columns), HOUR)
-    return export.write(gather(routed), layout=layout, metrics=record_counter())
+    placed = routed if in_time_order else gather(routed)
+    return export.write(placed, layout=layout, metrics=record_counter())
 
 
 def export_with_writer_counters(

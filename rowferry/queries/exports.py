@@ -250,7 +250,7 @@ def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_table(spark, data_dir, "ledger_entries")
     export = new_export(spark, "delivered")
     export_with_manifest(ledger, export, "entry_id")
-    return check_against_manifest(export, len(ledger.columns)).drop("file_name")
+    return check_against_manifest(export).drop("file_name")
 
 
 INTACT_BLOCKS_SQL = f"""

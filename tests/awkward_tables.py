@@ -156,6 +156,7 @@ def _settings() -> list[tuple]:
     jobs = {
         "escapes": [table, ("path", "../../outside"), ("prefix", "../x"), ("suffix", "/y")],
         "absolute": [table, ("path", "file:///"), ("prefix", ""), ("suffix", "")],
+        "long": [table, ("path", "漢" * 300), ("prefix", "p" * 300)],
         "shares": [table, ("path", "same")],
         "shares too": [("table", "MASTER_records"), ("path", "same/"), ("key", "Id")],
         "widest": [table, ("path", "w"), ("key_min", LONG_MIN), ("key_max", LONG_MAX - 1)],

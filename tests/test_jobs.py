@@ -270,7 +270,7 @@ def test_a_manifest_export_is_the_same_for_any_row_order(spark, tmp_path):
     ]
     assert bag(manifest.select("file_name", "n_bytes", "sha256")) == bag(expected)
     middle_size = sorted(size for _, size, _ in expected)[2]
-    assert bag(file_checksums(export, len(RECORD), largest_in_memory=middle_size)) == bag(expected)
+    assert bag(file_checksums(export, largest_in_memory=middle_size)) == bag(expected)
 
 
 def test_a_receiver_finds_what_went_wrong_in_transit(spark, tmp_path, out):
@@ -282,7 +282,7 @@ def test_a_receiver_finds_what_went_wrong_in_transit(spark, tmp_path, out):
     (tmp_path / "received").mkdir()
     for name, content in files.items():
         (tmp_path / "received" / name).write_bytes(content)
-    checked = check_against_manifest(Export(spark, tmp_path / "received"), len(RECORD))
+    checked = check_against_manifest(Export(spark, tmp_path / "received"))
     expected = [(0, "ok"), (1, "altered"), (2, "missing"), (None, "unlisted")]
     assert bag(checked.select("block_no", "status")) == bag(expected)
 

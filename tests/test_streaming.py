@@ -17,7 +17,7 @@ from rowferry.sources.tables import FileTable
 from rowferry.streaming import exports
 from rowferry.streaming.monitors import BucketCounters, IdleGroups
 from rowferry.streaming.run import StreamRun
-from tests.support import bag, published, published_records
+from tests.support import bag, physical_plan, published, published_records
 
 SCHEMA = (
     "n bigint, origin string, sent_at timestamp_ntz, changed_at timestamp_ntz, id bigint, "
@@ -188,6 +188,18 @@ def test_another_checkpoint_cannot_take_over_an_export(spark, inbox, tmp_path, o
         exports.export_stream(inbox.stream, Export(spark, out), other).awaitTermination()
 
 
+def test_the_writes_of_a_stateful_stream_can_split_hot_folders(spark, inbox, out):
+    export, plans = Export(spark, out), []
+
+    def publish(batch, number):
+        plans.append(physical_plan(batch.hint("rebalance")))
+        return export.write(batch, number)
+
+    inbox.add(FIRST)
+    inbox.run.start(inbox.stream.distinct(), export, publish, stateful=True).awaitTermination()
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, inbox, out):
     inbox.add(FIRST)
     before = spark.conf.getAll
