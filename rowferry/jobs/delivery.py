@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Sequence
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +16,7 @@ from rowferry.session import side_by_side
 from rowferry.sinks.export import Export
 from rowferry.sinks.formats import CSV, JSON, PARQUET, FileFormat
 from rowferry.storage import Folder
+from rowferry.task_files import streamed_sha256
 
 DEFAULT_FILE_BLOCK = 1_000_000
 COMPLETE_MARK = "_SUCCESS"
@@ -30,7 +27,6 @@ _MANIFEST_SCHEMA = (
     "n_bytes bigint, sha256 string"
 )
 _LARGEST_FILE_IN_MEMORY = 128 * 1024 * 1024
-_HASH_CHUNK_BYTES = 8 * 1024 * 1024
 
 
 def export_with_manifest(
@@ -88,24 +84,13 @@ def describe_files(export: Export, schema: StructType, key: str) -> DataFrame:
 def file_checksums(export: Export, largest_in_memory: int = _LARGEST_FILE_IN_MEMORY) -> DataFrame:
     """(file_name, n_bytes, sha256) of each published file.
 
-    Spark can hash a file only as one value in memory. Its tasks stream the larger ones through
-    Arrow's file systems instead.
+    Spark can hash a file only as one value in memory, so its tasks stream the larger ones.
     """
-
-    @F.udf("string", useArrow=True)
-    def streamed_sha256(path: str) -> str:
-        uri = quote(re.sub(r"^s3a:", "s3:", path), safe="/:@")
-        file_system, location = FileSystem.from_uri(uri)
-        digest = hashlib.sha256()
-        with file_system.open_input_stream(location, compression=None) as stream:
-            while chunk := stream.read(_HASH_CHUNK_BYTES):
-                digest.update(chunk)
-        return digest.hexdigest()
-
+    hash_stream = F.udf(streamed_sha256, "string", useArrow=True)
     files, fits = export.read_bytes(), F.col("length") <= largest_in_memory
     facts = F.col(FILE)["name"].alias("file_name"), F.col("length").alias("n_bytes")
     small = files.where(fits).select(*facts, F.sha2("content", 256).alias("sha256"))
-    return small.union(files.where(~fits).select(*facts, streamed_sha256("path")))
+    return small.union(files.where(~fits).select(*facts, hash_stream("path")))
 
 
 def export_in_formats(

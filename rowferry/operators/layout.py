@@ -10,6 +10,7 @@ from rowferry.columns import CLOCK, HOUR, LABELS, SERIES, check_not_reserved, pr
 from rowferry.functions.clock import hour_number, time_column
 from rowferry.functions.numbers import divide
 from rowferry.functions.text import LOSSLESS_JSON, column
+from rowferry.session import task_count
 
 DEFAULT_WRITERS = 4
 
@@ -43,10 +44,7 @@ def spread_files(rows: DataFrame) -> DataFrame:
     The task count is explicit, because adaptive execution looks only at bytes and would leave
     thousands of small files to a single task.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *present(rows, *LABELS))
+    return rows.repartition(task_count(rows.sparkSession), *present(rows, *LABELS))
 
 
 def deal_to_writers(

@@ -79,6 +79,12 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(shared.path(name))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for work that adaptive execution cannot size by its bytes."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A plan or report of a few rows as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -1,19 +1,22 @@
 """Files that earlier exports of (id, name, value) left on shared storage.
 
 They are handled as a table of (file_path, modified_at, file_text), one row per file. Splitting
-and parsing happen within each row, so nothing here shuffles.
+and parsing happen within each row and need no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions import parsing
 from rowferry.functions.clock import UNKNOWN_HOUR
+from rowferry.session import small_frame, task_count
 from rowferry.storage import Folder, literal_path
+from rowferry.task_files import add_content, list_files
 
 _HOUR_FOLDER = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}(?:--|/)[0-9]{2})/"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -34,6 +37,23 @@ def read_folder(spark: SparkSession, path: str, *, follow: bool = False) -> Data
     )
 
 
+def read_every_file(spark: SparkSession, path: str) -> DataFrame:
+    """All files under a folder, hidden and empty ones too, as an audit needs them.
+
+    Tasks list the folder's subfolders, and the files are then dealt out again to be read.
+    """
+    root, tasks = Folder(spark, path), task_count(spark)
+    listing = "file_path string, modified_at timestamp"
+    return (
+        small_frame(spark, zip(root.glob("*")), "entry string")
+        .repartition(tasks, "entry")
+        .mapInArrow(partial(list_files, root.uri), listing)
+        .repartition(tasks, "file_path")
+        .mapInArrow(partial(add_content, root.uri), f"{listing}, content binary")
+        .selectExpr("file_path", "modified_at", "cast(content AS STRING) AS file_text")
+    )
+
+
 def file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 

@@ -94,7 +94,7 @@ def _value(rng: random.Random, kind: pa.DataType):
     if pa.types.is_date(kind):
         return rng.choice([date(1, 1, 1), date(1900, 1, 1), date(2024, 2, 29), date(9999, 12, 31)])
     if pa.types.is_timestamp(kind):
-        return _time(rng)
+        return rng.choice([_time(rng)] * 12 + [datetime.min, datetime(1900, 1, 1), datetime.max])
     if pa.types.is_binary(kind):
         return rng.randbytes(rng.randint(0, 3))
     if pa.types.is_list(kind):

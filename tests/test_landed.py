@@ -14,10 +14,10 @@ from rowferry.jobs.landed import (
 )
 from rowferry.jobs.ranged import export_by_ranges
 from rowferry.operators.binding import RECORD
-from rowferry.operators.reconcile import block_checksums, reconcile
+from rowferry.operators.reconcile import audit_files, block_checksums, reconcile
 from rowferry.sinks.export import Export
 from rowferry.sinks.formats import PARQUET
-from rowferry.sources.landed import good_records, read_folder
+from rowferry.sources.landed import good_records, read_every_file, read_folder
 from tests.awkward_tables import dirty_records
 from tests.support import bag, published, published_records, records_in
 
@@ -28,6 +28,7 @@ FILES = {
     "2024-03-29/20/.c.csv.inprogress.1": "5,un,finished\n",
     "2024-03-29/20/d.csv.bak": "6,stray,copy\n",
     "elsewhere/e.csv": "7,a,b\n",
+    "empty.csv": "",
 }
 DAMAGED = [
     ("2024-03-29--20/a.csv", 1, "malformed", "id,name,value"),
@@ -50,6 +51,13 @@ def quarantine(spark, tmp_path):
     return Export(spark, tmp_path / "quarantine", PARQUET)
 
 
+def test_an_audit_of_a_real_folder_sees_hidden_and_empty_files(spark, files, tmp_path):
+    everything = read_every_file(spark, tmp_path / "landed [old]")
+    assert bag(everything.select("file_path", "file_text")) == bag(FILES.items())
+    audit = audit_files(everything).join(files, "file_path", "left_anti")
+    assert bag(audit.select("state", "n_bytes")) == bag([("unfinished", 14), ("published", 0)])
+
+
 def test_loading_sets_damaged_records_aside_with_their_text(spark, files, quarantine, out):
     table = Export(spark, out, PARQUET)
     for _ in range(2):
