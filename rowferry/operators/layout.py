@@ -10,7 +10,7 @@ from rowferry.columns import CLOCK, HOUR, LABELS, SERIES, check_not_reserved, pr
 from rowferry.functions.clock import hour_number, time_column
 from rowferry.functions.numbers import divide
 from rowferry.functions.text import LOSSLESS_JSON, column
-from rowferry.session import task_count
+from rowferry.session import is_small, task_count
 
 DEFAULT_WRITERS = 4
 
@@ -32,8 +32,10 @@ def gather(rows: DataFrame, piece: Column | int = 0) -> DataFrame:
     Without this, every reading task opens a file in every folder. A small salt divides each
     folder from the start. Adaptive execution then measures the shuffle, packs small pieces into
     one task again and splits a hot one over as many tasks as its bytes need. It cannot split
-    what one task has read; `piece` can.
+    what one task has read; `piece` can. Rows that are known to be few need none of that.
     """
+    if is_small(rows):
+        return spread_files(rows)
     salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS + piece * _SALTS)
     return salted.hint("rebalance", *present(rows, *LABELS), "_salt").drop("_salt")
 

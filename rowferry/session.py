@@ -22,6 +22,9 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The planner sizes a table by its compressed files.
+_ESTIMATE_MARGIN = 8
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,6 +82,15 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(shared.path(name))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner expects far less than one task's worth. An unknown size is large."""
+    spark = rows.sparkSession
+    per_task = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate * _ESTIMATE_MARGIN <= units.byteStringAsBytes(per_task)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that adaptive execution cannot size by its bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -21,9 +21,7 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# Threads hide the latency of remote storage, but each costs a connection to the JVM.
-_MAX_SERIAL_RENAMES = 256
-_RENAME_THREADS = 16
+_MAX_THREADS = 16
 
 
 def literal_path(path: str) -> str:
@@ -74,11 +72,9 @@ class Folder:
 
     def move(self, moves: Mapping[str, str]) -> None:
         """Rename each key to its value, making folders as needed and never overwriting."""
-        for parent in {posixpath.dirname(target) for target in moves.values()}:
-            self._fs.mkdirs(self._resolve(parent))
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            for_each = pool.map if len(moves) > _MAX_SERIAL_RENAMES else map
-            list(for_each(self._rename, moves.keys(), moves.values()))
+        parents = {posixpath.dirname(target) for target in moves.values()}
+        _for_each(lambda parent: self._fs.mkdirs(self._resolve(parent)), parents, per_thread=16)
+        _for_each(lambda source: self._rename(source, moves[source]), moves, per_thread=1000)
 
     @contextmanager
     def working_subfolder(self, parent: str = "") -> Iterator[str]:
@@ -100,3 +96,10 @@ class Folder:
             raise FileExistsError(self.path(target))
         if not self._fs.rename(self._resolve(source), destination):
             raise OSError(f"could not rename {self.path(source)} to {self.path(target)}")
+
+
+def _for_each(action: Callable[[str], object], names: Collection[str], per_thread: int) -> None:
+    """Threads hide the latency of remote storage, but each costs a connection to the JVM."""
+    threads = min(_MAX_THREADS, 1 + len(names) // per_thread)
+    with ThreadPoolExecutor(threads) as pool:
+        list((pool.map if threads > 1 else map)(action, names))

@@ -43,15 +43,24 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def data_dir(request, sample_dir, tmp_path_factory) -> str:
-    """The sample tables, tables of extreme values with the same schemas, and empty ones."""
+@pytest.fixture(scope="session")
+def built_dirs(sample_dir, tmp_path_factory) -> dict[str, str]:
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    write_awkward_tables(Path(sample_dir), awkward)
+    write_empty_tables(Path(sample_dir), empty)
+    return {"awkward": str(awkward), "empty": str(empty)}
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request, sample_dir, built_dirs, session_setting) -> str:
+    """The sample tables, tables of extreme values with the same schemas, and empty ones.
+
+    On the last two, tasks are set so small that the jobs take the plans meant for large tables.
+    """
     if request.param == "sample":
         return sample_dir
-    folder = tmp_path_factory.mktemp(request.param)
-    write = write_awkward_tables if request.param == "awkward" else write_empty_tables
-    write(Path(sample_dir), folder)
-    return str(folder)
+    session_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return built_dirs[request.param]
 
 
 @pytest.fixture

@@ -5,7 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from rowferry.session import shared_folder, side_by_side, workspace
+from rowferry.session import is_small, shared_folder, side_by_side, workspace
+from rowferry.sources.jdbc import read_query
 
 
 def session_without_shared_folder(master):
@@ -39,6 +40,12 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_only_rows_of_a_known_small_size_are_small(spark, database):
+    assert is_small(spark.range(1000))
+    assert not is_small(spark.range(10**9).where("id < 5"))
+    assert not is_small(read_query(spark, database, "SELECT * FROM SYSIBM.SYSDUMMY1"))
+
+
 def test_a_failing_job_stops_no_other_job(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
