@@ -103,7 +103,8 @@ def _stream(spark: SparkSession, path: str) -> dict:
     )
     running = export_stream(table.stream(), export, run, settings.get("clock"), layout=layout)
     running.awaitTermination()
-    return {"commits": len(export.commit_numbers())}
+    counts = [commit.facts[RECORDS_PROCESSED] for commit in export.commits()]
+    return {"commits": len(counts), RECORDS_PROCESSED: sum(counts)}
 
 
 _JOBS = {"configured": _configured, "ranges": _ranges, "query": _query, "stream": _stream}

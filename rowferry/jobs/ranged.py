@@ -192,20 +192,25 @@ def export_with_remainders(
 def export_by_row_count(table: Table, export: Export, key: str, splits: int) -> Commit:
     """Export every row in up to `splits` key ranges of similar row count, for a skewed key.
 
-    A file's series is its split: the number of cuts below its keys, or -1 for null keys. A key
-    is never divided, so a hot key leaves some split numbers unused.
+    A key is never divided, so a hot key leaves some split numbers unused.
     """
     key = table.key_name(key)
+    return export.find(0) or export_by_cuts(
+        table, export, key, balanced_cuts(table.scan_keyed(key, splits), key, splits)
+    )
+
 
-    def find_cuts() -> dict:
-        return {"cuts": balanced_cuts(table.scan_keyed(key, splits), key, splits)}
+def export_by_cuts(table: Table, export: Export, key: str, cuts: Sequence[int]) -> Commit:
+    """Export every row in the key ranges that end at `cuts`, from any plan of `rowferry.plans`.
 
-    identity = {"table": table.identity, "key": key, "splits": splits}
-    cuts = export.pin("plan", identity, find_cuts)["cuts"]
+    A file's series is its split: the number of cuts below its keys, or -1 for null keys. The
+    cuts are saved in the commit's facts.
+    """
+    key, cuts = table.key_name(key), sorted(cuts)
     rows = count_cuts_below(table.scan_divided(key, [cut + 1 for cut in cuts]), key, cuts, SERIES)
     split = F.when(column(key).isNull(), NULL_KEY_SPLIT).otherwise(F.col(SERIES))
-    routed = _in_few_files(rows.withColumn(SERIES, split), table, splits)
-    return export.write(routed, metrics=record_counter())
+    routed = _in_few_files(rows.withColumn(SERIES, split), table, len(cuts) + 1)
+    return export.write(routed, metrics=record_counter(), facts={"cuts": cuts})
 
 
 def _in_few_files(rows: DataFrame, table: Table, splits: int) -> DataFrame:

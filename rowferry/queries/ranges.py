@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.jobs.ranged import export_by_row_count, export_with_remainders
+from rowferry.jobs.ranged import export_by_cuts, export_by_row_count, export_with_remainders
 from rowferry.operators.binding import RECORD
 from rowferry.plans.halving import bisect_ranges
 from rowferry.plans.load import range_coverage, range_loads
@@ -21,6 +21,7 @@ from rowferry.queries.common import (
     total_amount,
 )
 from rowferry.session import small_frame
+from rowferry.sinks.export import Export
 from rowferry.sources.tables import FileTable, read_table
 
 
@@ -99,9 +100,7 @@ def export_balanced_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = FileTable(spark, data_dir, "ledger_entries")
     export = new_export(spark, "balanced")
     export_by_row_count(ledger, export, "account_id", splits=32)
-    extremes = F.min("account_id").alias("min_key"), F.max("account_id").alias("max_key")
-    splits = export.read(ledger.schema).groupBy(series("split_id"))
-    return splits.agg(*extremes, row_count(), total_amount())
+    return _measure_splits(export, ledger)
 
 
 BALANCED_SPLITS_SQL = """
@@ -136,6 +135,15 @@ def bisect_heavy_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_bisected_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ledger by the halved ranges, where a hot account has a split to itself."""
+    ledger = FileTable(spark, data_dir, "ledger_entries")
+    spans, _ = bisect_ranges(ledger.scan(), "account_id", readers=16)
+    export = new_export(spark, "bisected")
+    export_by_cuts(ledger, export, "account_id", [span.hi for span in spans if span.n_rows])
+    return _measure_splits(export, ledger)
+
+
 def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts with about 1% of the ledger or more, which would stall a range reader."""
     return hot_keys(read_table(spark, data_dir, "ledger_entries"), "account_id", share=0.01)
@@ -149,3 +157,9 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_feed": ["message_id", "id"],
     }
     return for_each_table(spark, data_dir, profile_keys, candidates)
+
+
+def _measure_splits(export: Export, ledger: FileTable) -> DataFrame:
+    extremes = F.min("account_id").alias("min_key"), F.max("account_id").alias("max_key")
+    splits = export.read(ledger.schema).groupBy(series("split_id"))
+    return splits.agg(*extremes, row_count(), total_amount())

@@ -23,6 +23,7 @@ from rowferry.functions.clock import (
 )
 from rowferry.functions.text import column
 from rowferry.jobs.landed import load_files
+from rowferry.operators.counters import record_counter
 from rowferry.operators.layout import by_hour, gather
 from rowferry.sinks.export import Commit, Export
 from rowferry.sinks.latest_table import LatestTable
@@ -49,15 +50,17 @@ def export_stream(
     """Export `columns`, by default all, so that each commit closes and publishes its files.
 
     Rows go to the folder of their own `time`, however late they come. Without one, each commit
-    goes to the folder of the current UTC hour and nothing is shuffled.
+    goes to the folder of the current UTC hour and nothing is shuffled. Each commit records its
+    own `records_processed`.
     """
     chosen = [column(name) for name in columns or stream.columns]
 
     def publish(batch: DataFrame, number: int) -> Commit:
         if time is None:
-            return export.write(batch.select(*chosen), number, folder=run_folder(layout=layout))
-        routed = by_hour(batch, time).select(*chosen, HOUR)
-        return export.write(gather(routed), number, layout=layout)
+            rows, folder = batch.select(*chosen), run_folder(layout=layout)
+        else:
+            rows, folder = gather(by_hour(batch, time).select(*chosen, HOUR)), ""
+        return export.write(rows, number, folder=folder, layout=layout, metrics=record_counter())
 
     return run.start(stream, export, publish)
 

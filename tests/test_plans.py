@@ -150,6 +150,19 @@ def test_bisect_heavy_ranges(spark, data_dir):
     assert bag(queries.bisect_heavy_ranges(spark, data_dir)) == bag(expected)
 
 
+def test_export_bisected_ranges(spark, data_dir):
+    keys = keys_of(data_dir, "ledger_entries", "account_id")
+    filled = [(lo, hi, n_rows) for lo, hi, _, n_rows, _ in bisected(keys, 16) if n_rows]
+    expected = [
+        (split, keys[bisect_left(keys, lo)], keys[bisect_right(keys, hi) - 1], n_rows)
+        for split, (lo, hi, n_rows) in enumerate(filled)
+    ]
+    if keyless := len(run_sql("FROM ledger_entries WHERE account_id IS NULL", data_dir)):
+        expected.append((-1, None, None, keyless))
+    splits = queries.export_bisected_ranges(spark, data_dir)
+    assert bag(splits.drop("total_amount")) == bag(expected)
+
+
 def test_balanced_bounds_approx(spark, data_dir):
     cuts = queries.balanced_bounds_approx(spark, data_dir).collect()
     assert_cuts_are_balanced(cuts, keys_of(data_dir, "source_records", "id"), 64)

@@ -111,7 +111,7 @@ def test_the_query_job(run, out):
 
 def test_the_stream_job(run, tmp_path, out):
     settings = {"table_folder": tmp_path, "checkpoint": tmp_path / "progress", "bounded": "true"}
-    assert run("--job", "stream", **settings)[:2] == (0, {"commits": 1})
+    assert run("--job", "stream", **settings)[:2] == (0, {"commits": 1, "records_processed": 3})
     assert len(published_records(out)) == 3
 
 

@@ -85,6 +85,7 @@ def test_every_input_row_is_committed_exactly_once(spark, inbox, rough_ride, out
     assert published_records(out / "2024-03-31--02") == {"1": 3, "2": 1, "3": 1}
     assert published_records(out / "2024-03-31--03") == {"4": 1}
     assert export.commit_numbers() == [0, 1]
+    assert [commit.facts["records_processed"] for commit in export.commits()] == [2, 4]
 
 
 def test_copies_are_recognised_across_portions_and_restarts(spark, inbox, rough_ride, out):
