@@ -1,11 +1,13 @@
 """Tables that change while they are read, and views of them as of one moment.
 
 Parallel ranges use separate connections and a restart comes hours later, so no transaction can
-hold them to one state. A change number can: every read asks for the table as of that number.
+hold them to one state. A saved number can: every read asks for the table as of that moment.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from rowferry.functions.numbers import LONG_MIN
 from rowferry.functions.text import column
 from rowferry.operators.latest import latest_per_key
 from rowferry.plans.ranges import KeyRanges
-from rowferry.sources.jdbc import DatabaseTable, read_query
+from rowferry.sources.jdbc import DatabaseTable, execute, read_query
 from rowferry.sources.tables import Table
 
 
@@ -22,10 +24,10 @@ class LiveTable(Protocol):
     identity: str
 
     def now(self) -> int:
-        """The number of the latest committed change."""
+        """A number that stands for the table's present state."""
 
     def as_of(self, moment: int) -> Table:
-        """The table as it was after that change."""
+        """The table in that state."""
 
 
 class TimeTravelTable:
@@ -50,6 +52,34 @@ class TimeTravelTable:
         return _PastDatabaseTable(self._table, self._as_of_clause.format(moment=moment))
 
 
+class CopiedTable:
+    """A table that is changed in place, in a database that keeps no past states.
+
+    The database copies it within one transaction to `<name>_<moment>`, where the moment is the
+    time in milliseconds, and the export reads that copy. `statements` are the database's wording
+    for it; add an index on the key there. Dropping the copy afterwards is left to the caller.
+    """
+
+    def __init__(
+        self,
+        table: DatabaseTable,
+        statements: Sequence[str] = ("CREATE TABLE {copy} AS SELECT * FROM {table}",),
+    ):
+        self.identity = table.identity
+        self._table = table
+        self._statements = statements
+
+    def now(self) -> int:
+        moment, table = time.time_ns() // 1_000_000, self._table
+        names = {"table": table.name, "copy": self.as_of(moment).name}
+        execute(table.spark, table.database, [text.format(**names) for text in self._statements])
+        return moment
+
+    def as_of(self, moment: int) -> DatabaseTable:
+        table = self._table
+        return DatabaseTable(table.spark, table.database, f"{table.name}_{moment}")
+
+
 class HistoryTable:
     """A table that is changed by adding a new version of a row under a higher change number.
 

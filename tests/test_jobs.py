@@ -30,8 +30,8 @@ from rowferry.settings import ExportOptions
 from rowferry.sinks.drills import PlannedStop
 from rowferry.sinks.export import Export, ResumeError
 from rowferry.sinks.formats import PARQUET
-from rowferry.sources.jdbc import DatabaseTable
-from rowferry.sources.live import HistoryTable, TimeTravelTable
+from rowferry.sources.jdbc import DatabaseTable, execute
+from rowferry.sources.live import CopiedTable, HistoryTable, TimeTravelTable
 from rowferry.sources.tables import FileTable
 from tests.awkward_tables import dirty_records
 from tests.support import bag, csv_line, published, published_records, records_in, stopping
@@ -242,6 +242,29 @@ def test_all_ranges_and_restarts_of_a_snapshot_see_one_moment(spark, make_table,
     assert published_records(out) == lines([*untouched, (15, "second")])
 
 
+def test_a_table_that_changes_in_place_is_exported_as_it_was(spark, database, out):
+    writer = spark.createDataFrame(DENSE, RECORD).coalesce(1).write
+    writer.jdbc(database.url, "records", properties=database.properties())
+    table = DatabaseTable(spark, database, "records")
+    copying = [
+        "CREATE TABLE {copy} AS SELECT * FROM {table} WITH NO DATA",
+        "INSERT INTO {copy} SELECT * FROM {table}",
+    ]
+
+    def change_table(number):
+        moving = 'UPDATE records SET "id" = "id" + 10, "name" = NULL'
+        execute(spark, database, [moving, 'DELETE FROM records WHERE "id" > 85'])
+        if number == 2:
+            raise PlannedStop
+
+    live, changing = CopiedTable(table, copying), Export(spark, out, before_commit=change_table)
+    with pytest.raises(PlannedStop):
+        export_snapshot(live, changing, "id", wave_size=2)
+    export_snapshot(live, Export(spark, out), "id")
+    assert table.scan().count() < len(DENSE)
+    assert published_records(out) == lines(DENSE)
+
+
 def test_a_time_travel_clause_is_part_of_every_range_query(spark, database, out):
     def insert(change_no):
         rows = spark.createDataFrame([(n, change_no) for n in range(8)], "ID bigint, SINCE bigint")
