@@ -1 +1,11 @@
-"""Exports large relational tables and streams to files, on Spark."""
+"""Exports large relational tables and streams to files, on Spark.
+
+sources    read databases, table files, changing tables and the files of earlier exports
+plans      choose key ranges and report how well they fit
+functions  column expressions for text forms, CSV records and hour folders
+operators  steps on DataFrames: binding, encoding, layout, rolling and reconciling
+sinks      publish named files through numbered commits
+jobs       whole exports that can be stopped and run again
+streaming  exports and monitors that keep running
+queries    ready-made runs on a folder of Parquet tables
+"""

@@ -17,9 +17,9 @@ from rowferry.operators.counters import RECORDS_PROCESSED, record_counter, stric
 from rowferry.operators.encoding import LineMapping, encode_csv
 from rowferry.operators.layout import deal_to_writers
 from rowferry.operators.policy import roll_within_tasks
-from rowferry.settings import DEFAULT_SETTINGS_FILE, ExportOptions, Output, Settings
+from rowferry.settings import DEFAULT_SETTINGS_FILE, ExportOptions, Output, SettingError, Settings
 from rowferry.sinks.export import Commit, Export
-from rowferry.sources.tables import Table
+from rowferry.sources.tables import KEY_TYPES, TIME_TYPES, Table
 
 # A writer already gets as many tasks as its volume needs, so more writers than this would add
 # nothing but tiny files. Any further ones stay idle.
@@ -62,9 +62,10 @@ def run_export(
 ) -> ExportReport:
     """Read a table by key ranges, deal it to the writers and roll their files.
 
-    Each row is read once and shuffled once. Each wave of ranges is one commit, and a restart
-    does only the waves that are not committed.
+    Each wave of ranges is one read, one shuffle and one commit, and a restart does only the
+    waves that are not committed.
     """
+    _check_columns(table, options)
     plan = pin_plan(
         table,
         export,
@@ -97,6 +98,16 @@ def run_export(
     return report
 
 
+def _check_columns(table: Table, options: ExportOptions) -> None:
+    """Refuse settings that do not suit the table, before a plan with them is saved."""
+    if options.schema and len(options.schema) != len(table.schema):
+        raise SettingError("schema", f"must declare the table's {len(table.schema)} columns")
+    if not table.has_column(options.key, KEY_TYPES):
+        raise SettingError("key", "must name an integer or decimal column of the table")
+    if options.clock and not table.has_column(options.clock, TIME_TYPES):
+        raise SettingError("clock", "must name a date or timestamp column of the table")
+
+
 def _route(table: Table, options: ExportOptions, plan: RangePlan, wave: range) -> DataFrame:
     """A wave's rows with their folder and time. Without a clock column, the run time serves."""
     rows = table.scan_ranges(plan.key, plan.ranges, wave)

@@ -76,5 +76,3 @@ PARQUET = FileFormat("parquet", ".parquet", writer="parquet", reader="parquet")
 # The short name 'avro' is registered only by an optional package; the class is always there.
 _AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 AVRO = FileFormat("avro", ".avro", writer=_AVRO_CLASS, reader=_AVRO_CLASS)
-
-FORMATS = {file_format.name: file_format for file_format in (CSV, JSON, PARQUET, AVRO)}

@@ -9,7 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType
+from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
 from rowferry.columns import check_not_reserved
 from rowferry.functions.text import column
@@ -17,6 +18,8 @@ from rowferry.plans.ranges import DEFAULT_SPLITS, KeyRanges
 from rowferry.storage import literal_path
 
 DEFAULT_PORTION_BYTES = 256 * 1024**3
+KEY_TYPES = (T.IntegralType, T.DecimalType)
+TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
 class Table(ABC):
@@ -58,16 +61,17 @@ class Table(ABC):
 
     def field(self, name: str) -> StructField:
         """The column called `name`; failing that, the one that differs only in ASCII case."""
-        folded = name.encode().lower()
-        matches = [field for field in self.schema if field.name.encode().lower() == folded]
-        if not matches:
-            raise ValueError(f"{self.identity} has no column {name!r}")
-        return next((field for field in matches if field.name == name), matches[0])
+        if matches := self._matches(name):
+            return matches[0]
+        raise ValueError(f"{self.identity} has no column {name!r}")
+
+    def has_column(self, name: str, kinds: tuple[type, ...]) -> bool:
+        return bool(self._matches(name)) and isinstance(self.field(name).dataType, kinds)
 
     def key_name(self, name: str) -> str:
         """The exact name of a column that can serve as a range key."""
         field = self.field(name)
-        if not isinstance(field.dataType, (IntegralType, DecimalType)):
+        if not isinstance(field.dataType, KEY_TYPES):
             raise ValueError(f"{field.name} is {field.dataType.simpleString()}, not a range key")
         return field.name
 
@@ -76,6 +80,10 @@ class Table(ABC):
         lowest, highest = self.extremes(key)
         return KeyRanges(math.floor(lowest or 0), math.floor(highest or 0), count, measured=True)
 
+    def _matches(self, name: str) -> list[StructField]:
+        alike = [f for f in self.schema if f.name.encode().lower() == name.encode().lower()]
+        return sorted(alike, key=lambda field: field.name != name)
+
 
 class FileTable(Table):
     """The table in `<folder>/<name>.parquet`, which may be one file or a folder of files.

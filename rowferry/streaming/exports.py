@@ -75,8 +75,8 @@ def export_each_message_once(
 ) -> StreamingQuery:
     """Export an at-least-once stream into hour folders, leaving out the copies of a message.
 
-    A copy may come at any later time, so no watermark may expire an id. The ids are kept in
-    RocksDB, on disk rather than on the heap, unless the session chooses a state store itself.
+    Every message must have an id. A copy may come at any later time, so no watermark may expire
+    one. The ids are kept in RocksDB, off the heap, unless the session chooses a state store.
     """
     spark, names = stream.sparkSession, list(columns or stream.columns)
     needed = stream.select(*map(column, dict.fromkeys([*names, message_id, time])))
@@ -100,7 +100,6 @@ def export_by_lateness(
 ) -> StreamingQuery:
     """Export rows to `on_time/<hour of change>`, or to `late/` and `undated/<hour of sending>`.
 
-    A receiver can then treat an on-time hour as complete once the allowed lateness has passed.
     Lateness is a property of the row, not of a watermark, so no row is dropped and a replay
     takes the same route.
     """

@@ -122,6 +122,13 @@ def test_bad_settings_end_the_run_before_anything_is_read(run, out):
     assert not out.exists()
 
 
+def test_settings_that_do_not_suit_the_table_can_be_corrected(run):
+    for setting, value in [("key", "name"), ("clock", "absent"), ("schema", "id bigint")]:
+        status, _, errors = run(**{setting: value})
+        assert status == REFUSED and f"'{setting}'" in errors
+    assert run()[0] == 0
+
+
 def test_failing_rows_are_counted_and_fail_the_run(run, out):
     status, counters, errors = run(schema="id bigint, name int, value string")
     assert (status, counters) == (ROWS_FAILED, {"errors": 2})
