@@ -43,6 +43,7 @@ from rowferry.functions.clock import Layout, hour_name
 from rowferry.functions.records import csv_record
 from rowferry.functions.text import column
 from rowferry.sinks.formats import CSV, FileFormat
+from rowferry.sinks.publishing import publish, unpublished
 from rowferry.storage import NO_CHECKSUM_FILES, Folder, literal_path
 
 DEFAULT_PREFIX = "data"
@@ -188,7 +189,7 @@ class Export:
             parts[stem] += 1
         commit = Commit(number, moves, dict(facts))
         self.root.create_text(f"{_COMMITS}/{number}.json", json.dumps(asdict(commit)))
-        self.root.move(moves)
+        publish(self.spark, self.root, moves)
         log.info("%s: commit %d published %d files", self.root.uri, number, len(moves))
         return commit
 
@@ -200,7 +201,7 @@ class Export:
         commit = Commit(**json.loads(self.root.read_text(record)))
         attempts = {"/".join(path.split("/")[:2]) for path in commit.moves}
         if any(map(self.root.exists, attempts)):
-            self.root.move({a: b for a, b in commit.moves.items() if self.root.exists(a)})
+            publish(self.spark, self.root, unpublished(self.root, commit.moves))
         return commit
 
     def commit_numbers(self) -> list[int]:

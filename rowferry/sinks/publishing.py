@@ -1,0 +1,48 @@
+"""Giving committed files their final names."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.errors import PythonException
+from pyspark.sql import SparkSession
+
+from rowferry.session import small_frame, task_count
+from rowferry.storage import Folder
+from rowferry.task_files import rename_files
+
+_MAX_RENAMES_IN_ONE_PROCESS = 10_000
+
+log = logging.getLogger(__name__)
+
+
+def publish(spark: SparkSession, root: Folder, moves: Mapping[str, str]) -> None:
+    """Rename each key to its value, in Spark tasks if there are very many.
+
+    That matters most on an object store, where each rename copies its file.
+    """
+    if len(moves) <= _MAX_RENAMES_IN_ONE_PROCESS:
+        root.move(moves)
+        return
+    pairs = small_frame(spark, moves.items(), "source string, target string")
+    shares = pairs.repartition(task_count(spark), "source")
+    try:
+        shares.mapInArrow(partial(rename_files, root.uri), pairs.schema).count()
+    except PythonException:
+        log.warning("tasks cannot rename files in %s; doing it here", root.uri, exc_info=True)
+        root.move(unpublished(root, moves))
+
+
+def unpublished(root: Folder, moves: Mapping[str, str]) -> dict[str, str]:
+    """The moves that are still to be made.
+
+    A rename that was cut off on an object store can leave a whole file under both names.
+    """
+    waiting = {source: target for source, target in moves.items() if root.exists(source)}
+    return {
+        source: target
+        for source, target in waiting.items()
+        if not root.exists(target) or root.size(target) != root.size(source)
+    }

@@ -48,6 +48,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def size(self, name: str) -> int:
+        return self._fs.getFileStatus(self._resolve(name)).getLen()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         found = self._fs.globStatus(self._path_class(f"{literal_path(self.uri)}/{pattern}"))

@@ -72,6 +72,48 @@ def test_a_stop_among_the_renames_is_completed_by_the_next_run(spark, out, monke
     assert published_records(out) == {str(n): 1 for n in range(6)}
 
 
+def test_a_rename_that_was_cut_off_after_copying_is_not_repeated(spark, out, monkeypatch):
+    def copy_one_and_stop(folder, moves):
+        source, target = next(iter(moves.items()))
+        (out / target).parent.mkdir(parents=True)
+        (out / target).write_bytes((out / source).read_bytes())
+        raise PlannedStop
+
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(Folder, "move", copy_one_and_stop)
+        Export(spark, out).write(numbers(spark))
+    Export(spark, out).write(numbers(spark))
+    assert published_records(out) == {str(n): 1 for n in range(6)}
+
+
+def test_very_many_files_are_renamed_by_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr("rowferry.sinks.publishing._MAX_RENAMES_IN_ONE_PROCESS", 5)
+    monkeypatch.delattr(Folder, "move")
+    commit = Export(spark, out).write(numbers(spark))
+    assert commit.files == list(published(out)) and len(commit.files) == 6
+
+
+def test_files_are_published_even_if_tasks_cannot_rename_them(spark, out, monkeypatch):
+    def without_access(root, moves):
+        raise OSError("no credentials")
+
+    monkeypatch.setattr("rowferry.sinks.publishing._MAX_RENAMES_IN_ONE_PROCESS", 5)
+    monkeypatch.setattr("rowferry.sinks.publishing.rename_files", without_access)
+    Export(spark, out).write(numbers(spark))
+    assert published_records(out) == {str(n): 1 for n in range(6)}
+
+
+@pytest.mark.parametrize("in_one_process", [0, 100])
+def test_a_file_in_the_way_is_never_overwritten(spark, out, monkeypatch, in_one_process):
+    monkeypatch.setattr("rowferry.sinks.publishing._MAX_RENAMES_IN_ONE_PROCESS", in_one_process)
+    out.mkdir()
+    (out / "data-0-part-0.csv").write_text("from another job\n")
+    for _ in range(2):
+        with pytest.raises(FileExistsError):
+            Export(spark, out).write(spark.range(0, 1, 1, 1))
+    assert published(out) == {"data-0-part-0.csv": b"from another job\n"}
+
+
 def test_a_task_that_dies_in_mid_write_is_neither_published_nor_counted(spark, out):
     def die_on_first_attempt(batches):
         yield from batches
