@@ -185,6 +185,7 @@ def test_an_unknown_compression_is_refused():
         CSV.compressed("rar")
 
 
+# The damaged records are made up for the test.
 @pytest.mark.parametrize("record", ["x,a,b", "1,a", "1,a,b,c", "1.5,a,b"])
 def test_a_record_that_does_not_fit_the_schema_fails_the_read(spark, out, record):
     out.mkdir()
