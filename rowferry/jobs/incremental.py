@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
@@ -13,11 +13,10 @@ from rowferry.columns import FILE, FOLDER, HOUR
 from rowferry.functions.clock import (
     ONE_HOUR,
     Layout,
+    from_epoch_micros,
     hour_name,
-    hour_number,
+    micros,
     run_folder,
-    slot_start,
-    time_column,
 )
 from rowferry.functions.numbers import floor_divide
 from rowferry.functions.text import column
@@ -77,17 +76,19 @@ def refresh_hours(
     if not gaining:
         return []
     counts = {hour_name(hour, layout): n_rows for hour, n_rows in gaining.items()}
-    changed = routed.where(_in_hours(time_column(rows, time), gaining))
+    changed = _in_hours(routed, time, gaining)
     target.replace(gather(changed), layout, {"rows": exported | counts})
     return sorted(counts)
 
 
-def _in_hours(time: Column, hours: Collection[int | None]) -> Column:
+def _in_hours(routed: DataFrame, time: str, hours: Collection[int | None]) -> DataFrame:
+    """The rows of some hours. A test on their earliest time lets the scan skip older files."""
     dated = [hour for hour in hours if hour is not None]
-    # Unlike the list of hours, their lower bound reaches the scan and skips older files.
-    since = slot_start(F.lit(min(dated, default=0)).cast("bigint"), ONE_HOUR)
-    chosen = (time >= since) & hour_number(time).isin(dated)
-    return chosen | time.isNull() if None in hours else chosen
+    since, kind = F.lit(min(dated, default=0) * micros(ONE_HOUR)), routed.schema[time].dataType
+    zoned = isinstance(kind, TimestampType)
+    earliest = F.timestamp_micros(since) if zoned else from_epoch_micros(since).cast(kind)
+    recent = routed.where(column(time).isNull() | (column(time) >= earliest))
+    return recent.where(F.when(F.isnull(HOUR), None in hours).otherwise(F.col(HOUR).isin(dated)))
 
 
 class KeyedExport:

@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    zones = session._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("UTC"))
     session._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     return session
 

@@ -10,7 +10,7 @@ from rowferry.operators.binding import RECORD
 from rowferry.sinks.drills import PlannedStop, stop_before
 from rowferry.sinks.export import Export, ResumeError
 from rowferry.sinks.versions import VersionedExport
-from tests.support import bag, published, published_records
+from tests.support import bag, physical_plan, published, published_records
 
 CHANGES = "id bigint, name string, value string, version int"
 
@@ -41,6 +41,17 @@ def test_a_stop_before_the_mark_is_saved_neither_loses_nor_repeats(spark, out, k
     assert sorted(record[0] for record in published_records(out).elements()) == list("012345")
 
 
+@pytest.mark.parametrize(("kind", "zone"), [("timestamp_ntz", None), ("timestamp", timezone.utc)])
+def test_times_are_compared_to_the_microsecond_at_the_source(spark, make_table, out, kind, zone):
+    schema = f"id int, stored {kind}"
+    increments, hourly = Export(spark, out / "a"), VersionedExport(Export(spark, out / "b"))
+    for n in range(2):
+        rows = make_table([(n, datetime(2024, 3, 31, 2, 0, 0, n, zone))], schema).scan()
+        assert export_increment(rows, increments, "stored").facts["records_processed"] == 1
+        assert len(refresh_hours(rows, hourly, "stored")) == 1
+    assert increments.read(schema).count() == hourly.read(schema).count() == 2
+
+
 def test_a_backfill_writes_only_the_hours_that_gain_rows(spark, out):
     hours = [datetime(2024, 3, 31, hour) for hour in range(4)]
     first = [(0, hours[0]), (1, hours[1]), (2, hours[2])]
@@ -61,6 +72,15 @@ def test_a_backfill_writes_only_the_hours_that_gain_rows(spark, out):
     assert bag(current.drop(FILE)) == bag([*later, (6, None)])
 
 
+def test_a_backfill_does_not_read_the_rows_of_older_hours(spark, make_table, out, monkeypatch):
+    schema, target = "id int, t date", VersionedExport(Export(spark, out))
+    refresh_hours(make_table([(0, date(2024, 1, 1))], schema).scan(), target, "t")
+    plans = []
+    monkeypatch.setattr(target, "replace", lambda rows, *_: plans.append(physical_plan(rows)))
+    refresh_hours(make_table([(1, date(2024, 3, 1)), (2, None)], schema).scan(), target, "t")
+    assert "Or(IsNull(t),GreaterThanOrEqual(t,2024-03-01))" in plans[0]
+
+
 def test_a_merge_rewrites_touched_blocks_once_however_often_it_runs(spark, tmp_path, out):
     keyless = Export(spark, tmp_path / "keyless")
     start = [(1, "a", "b"), (2, "c,", "d"), (10, "e", "f")]
