@@ -6,27 +6,34 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from rowferry.functions.clock import Layout
-from rowferry.jobs.configured import run_settings_file
-from rowferry.jobs.ranged import export_by_ranges
+from rowferry.jobs.configured import run_export
+from rowferry.jobs.ranged import RangeRun, export_by_ranges
+from rowferry.jobs.stepwise import export_in_steps
 from rowferry.jobs.unsplit import QUERY_PREFIX, export_result
 from rowferry.operators.counters import RECORDS_PROCESSED, RowError
 from rowferry.operators.layout import DEFAULT_WRITERS
 from rowferry.session import build_session
 from rowferry.settings import DEFAULT_SETTINGS_FILE, ExportOptions, Output, SettingError, Settings
-from rowferry.sinks.export import ResumeError
+from rowferry.sinks.export import DEFAULT_COMMIT_INTERVAL, ResumeError
 from rowferry.sources.jdbc import read_query
 from rowferry.sources.tables import FileTable
 from rowferry.streaming.exports import export_stream
-from rowferry.streaming.run import DEFAULT_COMMIT_INTERVAL, StreamRun
+from rowferry.streaming.run import StreamRun
 
 ROWS_FAILED, REFUSED = 1, 2
 
+# Settings that only some of the jobs have a use for.
+_OF_RANGES = ("splits", "key_min", "key_max", "bounds", "ranges_at_once", "subkey", "subsplits")
+_OF_CLOCKS = ("clock", "layout", "roll_age", "roll_idle")
+_OF_STREAMS = ("checkpoint", "bounded")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Print the job's counters as one line of JSON, and return the exit status."""
@@ -45,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rowferry").setLevel(logging.INFO)
     try:
         spark = SparkSession.getActiveSession() or build_session()
-        counters = _JOBS[chosen.job](spark, chosen.settings)
+        counters = _JOBS[chosen.job](spark, Settings.from_file(spark, chosen.settings))
     except (SettingError, ResumeError, FileNotFoundError) as refusal:
         print(f"rowferry: {refusal}", file=sys.stderr)
         return REFUSED
@@ -57,54 +64,80 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _configured(spark: SparkSession, path: str) -> dict:
+def _configured(spark: SparkSession, settings: Settings) -> dict:
     """Key ranges dealt to writers that roll their files (the default)."""
-    return asdict(run_settings_file(spark, path))
+    settings.refuse("query", "commit_interval", *_OF_STREAMS)
+    table, output = settings.table(spark), Output.parse(settings)
+    return asdict(run_export(table, output.open(spark), ExportOptions.parse(settings)))
 
 
-def _ranges(spark: SparkSession, path: str) -> dict:
-    """Key ranges, each written by its reader."""
-    settings = Settings.from_file(spark, path)
-    table, output = settings.table(spark), Output.parse(settings)
-    options = ExportOptions.parse(settings)
-    run = export_by_ranges(
-        table,
-        output.open(spark),
-        options.key,
-        splits=options.splits,
-        bounds=options.bounds,
-        schema=options.schema,
-        wave_size=options.ranges_per_commit,
-    )
-    return {"run_no": run.run_no, RECORDS_PROCESSED: run.records_processed, "errors": 0}
+def _ranges(spark: SparkSession, settings: Settings) -> dict:
+    """Key ranges, each written by its reader and published when it ends."""
+    settings.refuse("commit_interval")
+    return _run_ranged(spark, settings, export_by_ranges)
+
 
+def _steps(spark: SparkSession, settings: Settings) -> dict:
+    """Key ranges that are published in steps while they are read."""
+    interval = settings.duration("commit_interval", DEFAULT_COMMIT_INTERVAL)
+    return _run_ranged(spark, settings, partial(export_in_steps, commit_interval=interval))
 
-def _query(spark: SparkSession, path: str) -> dict:
+
+def _query(spark: SparkSession, settings: Settings) -> dict:
     """The result of one SQL query."""
-    settings = Settings.from_file(spark, path)
+    settings.refuse("commit_interval", "roll_bytes", *_OF_RANGES, *_OF_CLOCKS, *_OF_STREAMS)
     database, query = settings.database(), settings.required("query")
     export = Output.parse(settings, QUERY_PREFIX).open(spark)
     schema, writers = settings.schema(), settings.integer("writers", DEFAULT_WRITERS)
     rows = read_query(spark, database, query)
     export.pin("source", {"database": database.address, "query": query})
-    return export_result(rows, export, schema=schema, writers=writers).facts | {"errors": 0}
+    options = {"schema": schema, "key": settings.get("key"), "writers": writers}
+    return export_result(rows, export, redistribute=writers > 1, **options).facts | {"errors": 0}
 
 
-def _stream(spark: SparkSession, path: str) -> dict:
+def _stream(spark: SparkSession, settings: Settings) -> dict:
     """A Parquet table that keeps growing, published at every commit."""
-    settings = Settings.from_file(spark, path)
+    settings.refuse("query", "roll_bytes", "roll_age", "roll_idle", *_OF_RANGES)
     table = FileTable(spark, settings.required("table_folder"), settings.required("table"))
     export = Output.parse(settings).open(spark)
-    layout = Layout[settings.choice("layout", "flat", "nested").upper()]
     run = StreamRun(
         settings.required("checkpoint"),
         settings.duration("commit_interval", DEFAULT_COMMIT_INTERVAL),
         bounded=settings.choice("bounded", "false", "true") == "true",
     )
-    running = export_stream(table.stream(), export, run, settings.get("clock"), layout=layout)
-    running.awaitTermination()
+    options = {
+        "time": settings.get("clock"),
+        "layout": Layout[settings.choice("layout", "flat", "nested").upper()],
+        "schema": settings.schema(),
+        "key": settings.get("key"),
+        "writers": settings.integer("writers", DEFAULT_WRITERS),
+    }
+    export_stream(table.stream(), export, run, **options).awaitTermination()
     counts = [commit.facts[RECORDS_PROCESSED] for commit in export.commits()]
     return {"commits": len(counts), RECORDS_PROCESSED: sum(counts)}
 
 
-_JOBS = {"configured": _configured, "ranges": _ranges, "query": _query, "stream": _stream}
+def _run_ranged(spark: SparkSession, settings: Settings, job: Callable[..., RangeRun]) -> dict:
+    settings.refuse("query", "writers", *_OF_CLOCKS, *_OF_STREAMS)
+    table, output = settings.table(spark), Output.parse(settings)
+    options = ExportOptions.parse(settings)
+    run = job(
+        table,
+        output.open(spark),
+        options.key,
+        splits=options.splits,
+        bounds=options.bounds,
+        schema=options.schema,
+        max_bytes=options.rolling.max_bytes,
+        ranges_at_once=options.ranges_at_once,
+    )
+    return {"run_no": run.run_no, RECORDS_PROCESSED: run.records_processed, "errors": 0}
+
+
+_JOBS = {
+    "configured": _configured,
+    "ranges": _ranges,
+    "steps": _steps,
+    "query": _query,
+    "stream": _stream,
+}

@@ -16,17 +16,19 @@ FOLDER = "_folder"
 HOUR = "_hour"
 # A label that becomes part of the file name. No file mixes series.
 SERIES = "_series"
+# A label that only keeps the files of one series apart. They are numbered when they are committed.
+PART = "_part"
 # The order of the records within a file, where it matters.
 ORDER = "_order"
 # The time that drives rolling, in microseconds since 1970.
 CLOCK = "_clock"
-# The row's range key, where a counter needs it after encoding.
+# The row's key, where a counter or an error needs it after encoding.
 KEY = "_key"
 # Added on reading: the folder, name, size, commit and series of the row's file.
 FILE = "_file"
 
 # Rows that differ in one of these never share a file.
-LABELS = (FOLDER, HOUR, SERIES)
+LABELS = (FOLDER, HOUR, SERIES, PART)
 ROUTING = (*LABELS, ORDER, CLOCK, KEY)
 
 

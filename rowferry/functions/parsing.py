@@ -24,6 +24,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_ANY_RECORD), 0)
 
 
+def split_pieces(text: Column) -> Column:
+    """A file's records and its blank lines, which together are the whole text."""
+    return F.regexp_extract_all(text, F.lit(rf"{_ANY_RECORD}|\n"), 0)
+
+
 def is_good(record: Column) -> Column:
     """Whether a record is an integer of up to 18 digits and two well-formed fields."""
     return record.rlike(_GOOD_RECORD)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rowferry.functions.clock import in_utc
+from rowferry.functions.text import column
 from rowferry.jobs.configured import run_export
 from rowferry.jobs.ranged import export_by_ranges
+from rowferry.operators.counters import RowError
 from rowferry.plans.ranges import DEFAULT_SPLITS
 from rowferry.session import side_by_side, small_frame
 from rowferry.settings import DEFAULT_KEY, ExportOptions, Output, SettingError, Settings
@@ -23,7 +25,9 @@ from rowferry.sinks.export import Export
 from rowferry.sources.tables import Table
 
 _JOB_SETTINGS = "table key path splits writers key_min key_max prefix suffix".split()
-_LONGEST_NAME = 100
+# The longest name that common file systems accept, and the part numbers that must fit into it.
+_NAME_BYTES = 255
+_MOST_PARTS = 999_999
 _REPORT_SCHEMA = (
     "job_name string, bad_setting string, records_processed bigint, min_key bigint, max_key bigint"
 )
@@ -69,15 +73,18 @@ def export_tables(
 ) -> dict[str, Export]:
     """Export each table into `<root>/<name>`, in ranges between its first column's extremes.
 
-    That column must be a number and never null. The tables run side by side, so small ones do
-    not leave the cluster idle. Each keeps its own progress, and a restart reads no row of a
-    finished one.
+    That column must be a number. A row in which it is null belongs to no range, and fails its
+    table with a `RowError`. The tables run side by side, so small ones do not leave the cluster
+    idle. Each keeps its own progress, and a restart reads no row of a finished one.
     """
     run_time = in_utc(run_time)
-    exports = {name: Export(spark, f"{root}/{_visible_name(name)}") for name in tables}
+    exports = {name: Export(spark, f"{root}/{_folder_name(name)}") for name in tables}
 
     def run(name: str) -> None:
         key = tables[name].schema.names[0]
+        keyless = tables[name].scan().where(column(key).isNull())
+        if not exports[name].commit_numbers() and not keyless.isEmpty():
+            raise RowError(keyless.count(), key, None)
         export_by_ranges(tables[name], exports[name], key, splits=splits, run_time=run_time)
 
     side_by_side(spark, run, tables)
@@ -101,38 +108,54 @@ def _validate(values: dict[str, str], catalog: Mapping[str, Table]) -> _Job:
     key = _ascii_lower(values.get("key", DEFAULT_KEY))
     if key not in {_ascii_lower(f.name) for f in catalog[table].schema if f.dataType == LongType()}:
         raise SettingError("key", "must be a bigint column of the table")
-    cleaned = dict(values)
-    if "prefix" in values:
-        cleaned["prefix"] = _visible_name(values["prefix"])
-    if "suffix" in values:
-        cleaned["suffix"] = _safe_name(values["suffix"])
-    settings = Settings(cleaned)
-    return _Job(catalog[table], Output.parse(settings), ExportOptions.parse(settings))
+    settings = Settings(values)
+    path, options = settings.required("path"), ExportOptions.parse(settings)
+    room = _NAME_BYTES - len(f"-{options.splits}-{options.writers}-{_MOST_PARTS}")
+    prefix = _visible(_legal(values.get("prefix", Output.prefix)))
+    suffix = _legal(values.get("suffix", Output.suffix))
+    prefix = _fitted(prefix, max(room - len(suffix.encode()), room // 2))
+    suffix = _fitted(suffix, room - len(prefix.encode()))
+    return _Job(catalog[table], Output(path, prefix, suffix), options)
 
 
 def _own_paths(wanted: Mapping[str, str]) -> dict[str, str]:
     """Each job's path below the root. Jobs that name the same path get a subfolder each."""
     confined = {
-        job: "/".join(_visible_name(part) for part in path.split("/") if part)
+        job: "/".join(_folder_name(part) for part in path.split("/") if part)
         for job, path in wanted.items()
     }
     users = Counter(confined.values())
     return {
-        job: path if users[path] == 1 else f"{path}/job@{_visible_name(job)}"
+        job: path if users[path] == 1 else f"{path}/{_folder_name(f'job@{job}')}"
         for job, path in confined.items()
     }
 
 
-def _visible_name(text: str) -> str:
-    """Any text as one name that is not hidden and cannot lead out of its folder."""
-    name = _safe_name(text)
-    return f"%{ord(name[0]):02X}{name[1:]}" if name.startswith((".", "_")) else name
+def _folder_name(text: str) -> str:
+    """A text as one folder's name. It is changed only if it could not be that as it is."""
+    return _fitted(_visible(_legal(text)), _NAME_BYTES)
 
 
-def _safe_name(text: str) -> str:
-    """Any text in characters, and at a length, that every file system accepts."""
-    name = quote(text, safe="")
-    return name if len(name) <= _LONGEST_NAME else hashlib.sha256(text.encode()).hexdigest()
+def _legal(text: str) -> str:
+    """Percent-encode what Hadoop's file systems do not allow in a name."""
+    return re.sub("[/:\0]", _percent_encoded, text)
+
+
+def _visible(name: str) -> str:
+    """Percent-encode a first character that would hide the name or lead out of its folder."""
+    return re.sub(r"\A[._]", _percent_encoded, name)
+
+
+def _percent_encoded(character: re.Match) -> str:
+    return f"%{ord(character[0]):02X}"
+
+
+def _fitted(name: str, n_bytes: int) -> str:
+    """The name, or if it is too long its beginning and a digest that keeps it apart from others."""
+    if len(name.encode()) <= n_bytes:
+        return name
+    mark = f"~{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+    return name.encode()[: n_bytes - len(mark)].decode(errors="ignore") + mark
 
 
 def _ascii_lower(text: str) -> str:

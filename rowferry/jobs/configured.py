@@ -5,28 +5,28 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.columns import CLOCK, HOUR, KEY
 from rowferry.functions.clock import epoch_micros, hour_number, time_column, time_literal
-from rowferry.functions.text import column
 from rowferry.jobs.ranged import RangePlan, pin_plan
-from rowferry.operators.counters import RECORDS_PROCESSED, record_counter, strictly_bound
+from rowferry.operators.counters import (
+    RECORDS_PROCESSED,
+    Conversion,
+    record_counter,
+    records_by_writer,
+    writer_counters,
+)
 from rowferry.operators.encoding import LineMapping, encode_csv
-from rowferry.operators.layout import deal_to_writers
-from rowferry.operators.policy import roll_within_tasks
+from rowferry.operators.policy import roll_in_slots
+from rowferry.session import side_by_side
 from rowferry.settings import DEFAULT_SETTINGS_FILE, ExportOptions, Output, SettingError, Settings
 from rowferry.sinks.export import Commit, Export
 from rowferry.sources.tables import KEY_TYPES, TIME_TYPES, Table
 
-# A writer already gets as many tasks as its volume needs, so more writers than this would add
-# nothing but tiny files. Any further ones stay idle.
-MAX_BUSY_WRITERS = 1024
-# Dealt row by row, even a quiet quarter of an hour would leave a tiny file with every writer.
-_ROWS_PER_TURN = 1000
-
 log = logging.getLogger(__name__)
 
 
@@ -43,13 +43,22 @@ class ExportReport:
     n_files: int
     min_key: int | None
     max_key: int | None
+    # Only the writers that got any record are listed.
+    records_by_writer: dict[int, int]
 
 
-def run_settings_file(spark: SparkSession, path: str = DEFAULT_SETTINGS_FILE) -> ExportReport:
+def run_settings_file(
+    spark: SparkSession,
+    path: str = DEFAULT_SETTINGS_FILE,
+    *,
+    bad: Column | None = None,
+    mapping: LineMapping = encode_csv,
+) -> ExportReport:
     """Run or resume the export that a properties file describes."""
     settings = Settings.from_file(spark, path)
     table, output = settings.table(spark), Output.parse(settings)
-    return run_export(table, output.open(spark), ExportOptions.parse(settings))
+    options = ExportOptions.parse(settings)
+    return run_export(table, output.open(spark), options, bad=bad, mapping=mapping)
 
 
 def run_export(
@@ -57,43 +66,40 @@ def run_export(
     export: Export,
     options: ExportOptions = ExportOptions(),
     *,
+    bad: Column | None = None,
     mapping: LineMapping = encode_csv,
     run_time: datetime | None = None,
 ) -> ExportReport:
-    """Read a table by key ranges, deal it to the writers and roll their files.
+    """Read a table within its key bounds, deal it to the writers and roll their files.
 
-    Each wave of ranges is one read, one shuffle and one commit, and a restart does only the
-    waves that are not committed.
+    The table's portions, which are a database's key ranges or groups of a table's files, run side
+    by side. Each is committed as it ends, and a restart does only those that have no commit. A row
+    that is `bad`, does not fit the schema or fails in `mapping` fails its portion and the run.
     """
     _check_columns(table, options)
-    plan = pin_plan(
-        table,
-        export,
-        options.key,
-        splits=options.splits,
-        bounds=options.bounds,
-        job={
-            "commits": "by wave",
-            "schema": options.schema and options.schema.toDDL(),
-            "folders": [options.clock, options.layout.name],
-        },
-        run_time=run_time,
-        wave_size=options.ranges_per_commit,
-    )
-    writers = min(options.writers, MAX_BUSY_WRITERS)
-    counters = record_counter() | {"min_key": F.min(KEY), "max_key": F.max(KEY)}
-
-    def export_wave(number: int, wave: range) -> Commit:
-        routed = _route(table, options, plan, wave)
-        with strictly_bound(routed, options.schema, plan.key) as bound:
-            dealt = deal_to_writers(mapping(bound), writers, _ROWS_PER_TURN)
-            rolled = roll_within_tasks(dealt, options.rolling)
-            commit = export.write(rolled, number, layout=options.layout, metrics=counters)
-        log.info("%s: %d of %d ranges are finished", table.identity, wave.stop, options.splits)
-        return commit
-
-    commits = [export.find(n) or export_wave(n, wave) for n, wave in enumerate(plan.waves())]
-    report = _report(commits)
+    job = {
+        "commits": "by portion",
+        "schema": options.schema and options.schema.toDDL(),
+        "folders": [options.clock, options.layout.name],
+    }
+    ranging = {"splits": options.splits, "bounds": options.bounds}
+    plan = pin_plan(table, export, options.key, job=job, run_time=run_time, **ranging)
+    portions = table.portions(plan.ranges)
+    export.pin("portions", {"table files": portions})
+    conversion = Conversion(plan.key, schema=options.schema, bad=bad, mapping=mapping)
+    ends = {"min_key": F.min(KEY).cast("bigint"), "max_key": F.max(KEY).cast("bigint")}
+    counters = record_counter() | writer_counters(options.writers) | ends
+
+    def export_portion(number: int) -> Commit:
+        if done := export.find(number):
+            return done
+        rows = _route(table.scan_portion(plan.key, plan.ranges, number), table, options, plan)
+        rolled = roll_in_slots(conversion.apply(rows), options.rolling, options.writers, number)
+        return export.write(rolled, number, layout=options.layout, metrics=counters)
+
+    with conversion.counting_errors(partial(table.scan_ranges, plan.key, plan.ranges)):
+        numbers = range(portions.count)
+        report = _report(side_by_side(table.spark, export_portion, numbers, options.ranges_at_once))
     log.info("%s: %s", table.identity, report)
     return report
 
@@ -108,18 +114,14 @@ def _check_columns(table: Table, options: ExportOptions) -> None:
         raise SettingError("clock", "must name a date or timestamp column of the table")
 
 
-def _route(table: Table, options: ExportOptions, plan: RangePlan, wave: range) -> DataFrame:
-    """A wave's rows with their folder and time. Without a clock column, the run time serves."""
-    rows = table.scan_ranges(plan.key, plan.ranges, wave)
+def _route(rows: DataFrame, table: Table, options: ExportOptions, plan: RangePlan) -> DataFrame:
+    """Rows with their hour and time. The run time serves where there is no clock."""
     started = time_literal(plan.run_time)
-    clock = time_column(rows, table.field(options.clock).name) if options.clock else started
-    return rows.withColumns(
-        {
-            HOUR: hour_number(clock),
-            CLOCK: epoch_micros(F.coalesce(clock, started)),
-            KEY: column(plan.key).cast("bigint"),
-        }
-    )
+    if not options.clock:
+        return rows.withColumn(HOUR, hour_number(started))
+    clock = time_column(rows, table.field(options.clock).name)
+    time = epoch_micros(F.coalesce(clock, started))
+    return rows.withColumns({HOUR: hour_number(clock), CLOCK: time})
 
 
 def _report(commits: list[Commit]) -> ExportReport:
@@ -130,4 +132,5 @@ def _report(commits: list[Commit]) -> ExportReport:
         n_files=sum(len(commit.files) for commit in commits),
         min_key=min((facts["min_key"] for facts in filled), default=None),
         max_key=max((facts["max_key"] for facts in filled), default=None),
+        records_by_writer=records_by_writer(filled),
     )

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.columns import FILE, ORDER, SERIES
-from rowferry.functions.numbers import floor_divide
+from rowferry.functions.numbers import LONG_MAX, floor_divide
 from rowferry.functions.text import column
 from rowferry.operators.layout import spread_files
-from rowferry.session import side_by_side
-from rowferry.sinks.export import Export
+from rowferry.session import side_by_side, small_frame
+from rowferry.sinks.export import DEFAULT_SERIES, Export
 from rowferry.sinks.formats import CSV, JSON, PARQUET, FileFormat
-from rowferry.storage import Folder
-from rowferry.task_files import streamed_sha256
+from rowferry.storage import Folder, literal_path
 
 DEFAULT_FILE_BLOCK = 1_000_000
 COMPLETE_MARK = "_SUCCESS"
@@ -26,7 +26,6 @@ _MANIFEST_SCHEMA = (
     "block_no bigint, file_name string, n_rows bigint, min_id bigint, max_id bigint, "
     "n_bytes bigint, sha256 string"
 )
-_LARGEST_FILE_IN_MEMORY = 128 * 1024 * 1024
 
 
 def export_with_manifest(
@@ -35,8 +34,8 @@ def export_with_manifest(
     """Write one CSV file per block of a unique key, in key order, and then their manifest.
 
     The same table always gives the same names and bytes. A file cannot hold more than
-    `block_size` rows, so the task that sorts it is bounded. The manifest is measured on the
-    published files, and is also returned.
+    `block_size` rows; choose it so that a task can hold one file in memory, where it is hashed.
+    The manifest is measured on the published files, and is also returned.
     """
     block = floor_divide(column(key), block_size)
     export.write(spread_files(rows.withColumns({SERIES: block, ORDER: column(key)})), _DATA_COMMIT)
@@ -45,23 +44,31 @@ def export_with_manifest(
 
 
 def read_manifest(export: Export) -> DataFrame:
-    return _manifest_of(export).read(_MANIFEST_SCHEMA).drop(FILE)
+    listed = _manifest_of(export).read(_MANIFEST_SCHEMA)
+    return listed.where(F.col(FILE)["folder"] == "").drop(FILE)
 
 
 def check_against_manifest(export: Export) -> DataFrame:
     """(block_no, file_name, n_bytes, status) for each file that is listed or that has arrived.
 
-    The status is 'ok', 'missing', 'unlisted' or 'altered'. This is the receiver's check, so it
-    needs nothing but the folder.
+    The status is 'ok', 'missing', 'unlisted' or 'altered'. Every visible file but the manifest
+    counts, whatever its name or size, and `file_name` is its path within the folder. This is the
+    receiver's check, so it needs nothing but the folder.
     """
-    listed = read_manifest(export).select("block_no", "file_name", F.col("sha256").alias("listed"))
+    manifest, own = read_manifest(export), _manifest_of(export)
+    largest = manifest.agg(F.max("n_bytes")).first()[0] or 0
+    own_names = rf"\A{own.prefix}-{_MANIFEST_COMMIT}-{DEFAULT_SERIES}-\d+\{own.suffix}\z"
+    arrived = _visible_files(export).where(~F.col("file_name").rlike(own_names))
+    # A file that is larger than all listed ones is none of them, so it need not be read.
+    checksums = file_checksums(export, largest).drop("n_bytes")
     status = (
         F.when(F.isnull("listed"), "unlisted")
-        .when(F.isnull("sha256"), "missing")
+        .when(F.isnull("n_bytes"), "missing")
         .when(F.col("sha256") == F.col("listed"), "ok")
         .otherwise("altered")
     )
-    files = listed.join(file_checksums(export), "file_name", "full")
+    listed = manifest.select("block_no", "file_name", F.col("sha256").alias("listed"))
+    files = listed.join(arrived, "file_name", "full").join(checksums, "file_name", "left")
     return files.select("block_no", "file_name", "n_bytes", status.alias("status"))
 
 
@@ -81,16 +88,13 @@ def describe_files(export: Export, schema: StructType, key: str) -> DataFrame:
     return described.select(*contents.columns, "n_bytes", "sha256")
 
 
-def file_checksums(export: Export, largest_in_memory: int = _LARGEST_FILE_IN_MEMORY) -> DataFrame:
-    """(file_name, n_bytes, sha256) of each published file.
-
-    Spark can hash a file only as one value in memory, so its tasks stream the larger ones.
-    """
-    hash_stream = F.udf(streamed_sha256, "string", useArrow=True)
-    files, fits = export.read_bytes(), F.col("length") <= largest_in_memory
-    facts = F.col(FILE)["name"].alias("file_name"), F.col("length").alias("n_bytes")
-    small = files.where(fits).select(*facts, F.sha2("content", 256).alias("sha256"))
-    return small.union(files.where(~fits).select(*facts, hash_stream("path")))
+def file_checksums(export: Export, up_to_bytes: int = LONG_MAX) -> DataFrame:
+    """(file_name, n_bytes, sha256) of each published file, named by its path within the export."""
+    file = F.col(FILE)
+    path = F.concat_ws("/", F.nullif(file["folder"], F.lit("")), file["name"]).alias("file_name")
+    files = export.read_bytes().where(F.col("length") <= up_to_bytes)
+    checksum = F.sha2("content", 256).alias("sha256")
+    return files.select(path, F.col("length").alias("n_bytes"), checksum)
 
 
 def export_in_formats(
@@ -115,3 +119,14 @@ def export_in_formats(
 
 def _manifest_of(export: Export) -> Export:
     return Export(export.spark, export.root.uri, JSON, prefix="manifest")
+
+
+def _visible_files(export: Export) -> DataFrame:
+    """(file_name, n_bytes) of all files. Spark lists empty ones but reads no row for them."""
+    reader = export.spark.read.format("binaryFile")
+    files = reader.load(literal_path(export.root.uri), recursiveFileLookup=True)
+    start = len(urlsplit(quote(export.root.uri, safe="/:")).path.split("/"))
+    paths = ["/".join(unquote(urlsplit(uri).path).split("/")[start:]) for uri in files.inputFiles()]
+    sizes = files.select(F.substr("path", F.lit(len(export.root.uri) + 2)), "length")
+    listing = small_frame(export.spark, zip(paths), "file_name string")
+    return listing.join(sizes.toDF("file_name", "n_bytes"), "file_name", "left").fillna(0)

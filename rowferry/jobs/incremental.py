@@ -25,10 +25,11 @@ from rowferry.operators.latest import latest_per_key
 from rowferry.operators.layout import by_hour, gather
 from rowferry.session import workspace
 from rowferry.sinks.export import Commit, Export
-from rowferry.sinks.versions import VersionedExport
 
 DEFAULT_MERGE_BLOCK = 250_000
 
+_SIEVE_HOLES = 65_521
+
 
 def export_increment(
     rows: DataFrame, export: Export, rising: str, run_time: datetime | None = None
@@ -55,17 +56,17 @@ def export_increment(
 
 
 def refresh_hours(
-    rows: DataFrame, target: VersionedExport, time: str, layout: Layout = Layout.NESTED
+    rows: DataFrame, target: Export, time: str, layout: Layout = Layout.NESTED
 ) -> list[str]:
     """Bring an hourly export of an append-only table up to date; return the folders written.
 
     One narrow scan counts the rows of each hour. Only hours that have more rows than were last
-    exported are written again, from the table, however late those rows came. So the first call
-    is a full export, and a repeated call writes nothing.
+    exported are written again, from the table, however late those rows came, and their old files
+    are retired. So the first call is a full export, and a repeated call writes nothing.
     """
     identity = {"time column": time, "layout": layout.name, "columns": rows.schema.simpleString()}
-    target.export.pin("hours", identity)
-    latest = target.export.latest()
+    target.pin("hours", identity)
+    latest = target.latest()
     exported = latest.facts["rows"] if latest else {}
     routed = by_hour(rows, time)
     gaining = {
@@ -99,14 +100,14 @@ class KeyedExport:
     ):
         identity = {"key": key, "block size": block_size, "columns": schema.simpleString()}
         export.pin("blocks", identity)
-        self.versions = VersionedExport(export)
+        self._export = export
         self._schema = schema
         self._key = key
         self._block = floor_divide(column(key), block_size).cast("string")
 
     def create(self, rows: DataFrame) -> Commit:
         """Write the starting state, unless there is one."""
-        return self.versions.export.find(1) or self._replace(rows, batch_no=None)
+        return self._export.find(1) or self._replace(rows, batch_no=None)
 
     def merge(
         self, changes: DataFrame, newest_by: Sequence[str], batch_no: int, keyless: Export
@@ -117,7 +118,7 @@ class KeyedExport:
         to `keyless`. Batches are numbered in rising order, and one that has been merged is
         ignored, so a replay cannot undo a later batch.
         """
-        latest = self.versions.export.latest()
+        latest = self._export.latest()
         merged_no = latest.facts["batch_no"] if latest else None
         if merged_no is not None and batch_no <= merged_no:
             return latest
@@ -126,15 +127,30 @@ class KeyedExport:
         with workspace(changes.sparkSession) as work:
             newest = latest_per_key(changes.where(key.isNotNull()), [self._key], newest_by)
             winners = work.keep(newest.select(*map(column, self._schema.names)))
-            touched = [block for (block,) in winners.select(self._block).distinct().collect()]
-            stored = self.versions.read(self._schema, touched).drop(FILE)
+            touched = work.keep(winners.select(self._block.alias(FOLDER)).distinct())
+            stored = self._read_blocks(touched)
             unchanged = stored.join(winners.select(key), self._key, "left_anti")
             return self._replace(winners.unionByName(unchanged), batch_no)
 
     def read(self) -> DataFrame:
         """The current rows. The folder in `_file` is the number of their block."""
-        return self.versions.read(self._schema)
+        return self._export.read(self._schema)
+
+    def _read_blocks(self, blocks: DataFrame) -> DataFrame:
+        """The rows of a table of blocks, which a semi-join picks.
+
+        A join cannot keep files from being opened, but a test on their folder can. So the blocks
+        are also reduced to a sieve of fixed size, which few other blocks pass.
+        """
+        holes = blocks.agg(F.expr(f"collect_set({_hole(FOLDER)})")).first()[0]
+        passes = F.expr(f"{_hole(f'{FILE}.folder')} IN ({', '.join(map(str, [-1, *holes]))})")
+        is_wanted = F.col(FILE)["folder"] == F.col(FOLDER)
+        return self.read().where(passes).join(blocks, is_wanted, "left_semi").drop(FILE)
 
     def _replace(self, rows: DataFrame, batch_no: int | None) -> Commit:
         routed = rows.select(*map(column, self._schema.names), self._block.alias(FOLDER))
-        return self.versions.replace(gather(routed), facts={"batch_no": batch_no})
+        return self._export.replace(gather(routed), facts={"batch_no": batch_no})
+
+
+def _hole(block: str) -> str:
+    return f"pmod(try_cast({block} AS BIGINT), {_SIEVE_HOLES})"

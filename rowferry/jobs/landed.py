@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.columns import FOLDER, LINE
+from rowferry.functions import parsing
 from rowferry.functions.numbers import floor_divide
-from rowferry.functions.records import record_bytes
 from rowferry.operators.binding import RECORD
 from rowferry.operators.counters import record_counter
 from rowferry.operators.reconcile import (
@@ -19,11 +19,18 @@ from rowferry.operators.reconcile import (
 from rowferry.operators.rolling import DEFAULT_MAX_BYTES, roll_by_size
 from rowferry.session import workspace
 from rowferry.sinks.export import Commit, Export
-from rowferry.sources.landed import bad_records, good_records, nested_hour
+from rowferry.sources.landed import (
+    bad_records,
+    good_records,
+    is_published,
+    nested_hour,
+    record_counts,
+)
 
 LOADED_SCHEMA = "id bigint, name string, value string, file_path string, record_no int, good_no int"
 QUARANTINE_SCHEMA = "file_path string, record_no int, status string, raw_text string"
 DELTA_SCHEMA = "id bigint, change_type string, name string, value string"
+REWRITTEN_SCHEMA = "file_path string, file_text string, n_removed bigint"
 
 
 def load_files(files: DataFrame, table: Export, quarantine: Export, number: int = 0) -> Commit:
@@ -48,10 +55,11 @@ def compact_files(
 ) -> Commit:
     """Copy the good records, byte for byte, into few large files in day and hour folders."""
     quarantine.write(bad_records(files))
-    routed = good_records(files.withColumn(FOLDER, nested_hour()))
-    records = routed.select(FOLDER, F.col("raw_text").alias(LINE))
+    routed = files.where(is_published()).withColumn(FOLDER, nested_hour())
+    records = good_records(routed).select(FOLDER, F.col("raw_text").alias(LINE))
+    n_bytes = F.sum(F.octet_length("file_text")).alias("n_bytes")
     with workspace(files.sparkSession) as work:
-        sizes = work.keep(records.groupBy(FOLDER).agg(F.sum(record_bytes(LINE)).alias("n_bytes")))
+        sizes = work.keep(routed.groupBy(FOLDER).agg(n_bytes))
         rolled = roll_by_size(records.join(sizes, FOLDER), F.col("n_bytes"), max_bytes)
         return merged.write(rolled, metrics=record_counter())
 
@@ -78,3 +86,27 @@ def repair_blocks(
 def export_changes(files: DataFrame, table: DataFrame, delta: Export) -> Commit:
     """Export the inserts, updates and deletes that the table has had since `files` were written."""
     return delta.write(changes_since(good_records(files), table), metrics=record_counter())
+
+
+def purge_records(files: DataFrame, ids: DataFrame, rewritten: Export, review: Export) -> Commit:
+    """Store a new content for each file, published or not, that has a good record of some `ids`.
+
+    Those records go with their closing LF, and every other byte stays. A record that cannot be
+    read may hide such an id too, so `review` lists the files that have any. Only ids and positions
+    are joined with `ids`; a file's text is touched again only if it loses a record.
+    """
+    counted = files.select("file_path", *record_counts())
+    review.write(counted.where(F.col("n_unreadable") > 0).select("file_path", "n_unreadable"))
+    if done := rewritten.find(0):
+        return done
+    pieces = parsing.split_pieces(F.col("file_text"))
+    held = F.transform(pieces, lambda text: F.when(parsing.is_good(text), parsing.record_id(text)))
+    places = files.select("file_path", F.posexplode(held).alias("place", "id"))
+    with workspace(files.sparkSession) as work:
+        doomed = places.join(work.keep(ids.select("id")), "id", "left_semi")
+        losses = work.keep(doomed.groupBy("file_path").agg(F.collect_list("place").alias("lost")))
+        kept = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "lost")
+        text = F.array_join(F.transform(kept, lambda place: F.col("pieces")[place]), "")
+        n_removed = F.size("lost").cast("bigint").alias("n_removed")
+        losing = files.join(losses, "file_path").withColumn("pieces", pieces)
+        return rewritten.write(losing.select("file_path", text.alias("file_text"), n_removed))

@@ -1,7 +1,7 @@
 """Exports that read a table in parallel key ranges.
 
-Each reading task writes what it read, so a database table is never shuffled. A file table is
-shuffled only if it is so large that a file for each task and range would be too many.
+Each reading task streams what it reads into its own files, so nothing is shuffled or sorted. Files
+are cut at about `max_bytes`, by a record count that follows from the width of the first rows.
 """
 
 from __future__ import annotations
@@ -11,20 +11,23 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
+from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.columns import FOLDER, SERIES
 from rowferry.functions.clock import in_utc, run_folder
-from rowferry.functions.text import column
-from rowferry.operators.counters import RECORDS_PROCESSED, record_counter, strictly_bound
+from rowferry.functions.text import column, identifier
+from rowferry.operators.counters import RECORDS_PROCESSED, Conversion, record_counter
 from rowferry.operators.encoding import LineMapping
-from rowferry.operators.layout import gather
+from rowferry.operators.rolling import DEFAULT_MAX_BYTES
 from rowferry.plans.halving import balanced_cuts
 from rowferry.plans.ranges import DEFAULT_SPLITS, KeyRanges, count_cuts_below
+from rowferry.session import side_by_side
 from rowferry.sinks.export import Commit, Export, ResumeError
 from rowferry.sources.live import LiveTable
 from rowferry.sources.tables import Table
@@ -32,10 +35,7 @@ from rowferry.sources.tables import Table
 NULL_KEY_SPLIT = -1
 BELOW, ABOVE, NO_KEY = "below", "above", "no_key"
 
-_MAX_DEFAULT_WAVES = 16
-_MAX_SCATTERED_FILES = 50_000
-# Keeps a large range from becoming one huge file, at no cost; about 512 MiB of short records.
-_RECORDS_PER_FILE = 5_000_000
+_MEASURED_ROWS = 1000
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +47,6 @@ class RangePlan:
     key: str
     ranges: KeyRanges
     run_time: datetime
-    wave_size: int
-
-    def waves(self, first_split: int = 0) -> Iterator[range]:
-        """Consecutive splits that one Spark job reads together. Progress is saved after each."""
-        for start in range(first_split, self.ranges.count, self.wave_size):
-            yield range(start, min(start + self.wave_size, self.ranges.count))
 
 
 @dataclass(frozen=True)
@@ -61,7 +55,7 @@ class RangeRun:
 
     run_no: int
     plan: RangePlan
-    splits: range
+    splits: list[int]
     records_processed: int
 
 
@@ -74,7 +68,6 @@ def pin_plan(
     bounds: tuple[int, int] | None,
     job: Mapping[str, Any],
     run_time: datetime | None = None,
-    wave_size: int | None = None,
 ) -> RangePlan:
     """Save the export's ranges and run time on its first run, and return them on every run.
 
@@ -83,17 +76,10 @@ def pin_plan(
     """
     declared = KeyRanges(*bounds, splits) if bounds else None
     key = table.key_name(key)
-    if wave_size is not None and wave_size < 1:
-        raise ValueError(f"a wave needs at least one range, not {wave_size}")
 
     def decide() -> dict:
-        # Enough ranges to keep the cluster busy, in few enough waves to keep overhead low.
-        fitting = max(table.spark.sparkContext.defaultParallelism, -(-splits // _MAX_DEFAULT_WAVES))
-        return {
-            "ranges": asdict(declared or table.measure_ranges(key, splits)),
-            "run_time": in_utc(run_time).isoformat(),
-            "wave_size": wave_size or max(fitting, DEFAULT_SPLITS),
-        }
+        ranges = declared or table.measure_ranges(key, splits)
+        return {"ranges": asdict(ranges), "run_time": in_utc(run_time).isoformat()}
 
     identity = {
         "table": table.identity,
@@ -108,7 +94,7 @@ def pin_plan(
     same_bounds = tuple(bounds) == (ranges.key_min, ranges.key_max) if bounds else ranges.measured
     if not same_bounds:
         raise ResumeError(f"{export.root.uri} was started with other bounds")
-    return RangePlan(key, ranges, datetime.fromisoformat(saved["run_time"]), saved["wave_size"])
+    return RangePlan(key, ranges, datetime.fromisoformat(saved["run_time"]))
 
 
 def export_by_ranges(
@@ -120,38 +106,51 @@ def export_by_ranges(
     bounds: tuple[int, int] | None = None,
     columns: Sequence[str] = (),
     schema: StructType | None = None,
+    bad: Column | None = None,
     mapping: LineMapping | None = None,
     run_time: datetime | None = None,
-    wave_size: int | None = None,
+    max_bytes: int = DEFAULT_MAX_BYTES,
+    ranges_at_once: int | None = None,
 ) -> RangeRun:
     """Export a table in equal-width key ranges into the folder of the first run's hour.
 
-    Each range has files of its own and is committed under its split number. Running this again
-    leaves finished ranges untouched and does only the others. Rows whose key is null or outside
-    the bounds belong to no range; `export_with_remainders` keeps those too.
+    Each range has files of its own and is committed under its split number. A database's ranges
+    run side by side, by default as many as the cluster takes, and each is committed as it ends,
+    whatever becomes of the others. A file table is scanned once for all. Running this again does
+    only the ranges that have no commit.
+
+    `columns`, `schema`, `bad` and `mapping` are those of `Conversion`. Rows whose key is null or
+    outside the bounds belong to no range; `export_with_remainders` keeps those too.
     """
-    plan = pin_plan(
-        table,
-        export,
-        key,
-        splits=splits,
-        bounds=bounds,
-        job={"commits": "by range", "columns": list(columns), "schema": schema and schema.toDDL()},
-        run_time=run_time,
-        wave_size=wave_size,
+    job = {"commits": "by range", "columns": list(columns), "schema": schema and schema.toDDL()}
+    plan = pin_plan(table, export, key, splits=splits, bounds=bounds, job=job, run_time=run_time)
+    run_no, finished = export.begin_run(), {commit.number for commit in export.commits()}
+    unfinished = [split for split in plan.ranges.splits if split not in finished]
+    if not unfinished:
+        return RangeRun(run_no, plan, [], 0)
+    conversion = Conversion(plan.key, columns, schema, bad, mapping)
+    staging = partial(
+        export.stage,
+        folder=run_folder(plan.run_time),
+        metrics=record_counter(),
+        max_records=records_per_file(table, max_bytes, columns),
     )
-    run_no = export.begin_run()
-    latest = export.latest()
-    unfinished = range(latest.number + 1 if latest else 0, splits)
-    records_processed = 0
-    for wave in plan.waves(unfinished.start):
-        rows = table.scan_ranges(plan.key, plan.ranges, wave)
+
+    def export_together(together: range) -> int:
+        rows = table.scan_ranges(plan.key, plan.ranges, together)
         labelled = rows.withColumn(SERIES, plan.ranges.split_id(column(plan.key)))
-        with strictly_bound(labelled, schema, plan.key, columns) as bound:
-            records = _in_few_files(mapping(bound) if mapping else bound, table, len(wave))
-            records_processed += _publish_by_split(records, export, plan, wave, run_no)
-        log.info("%s: %d of %d ranges are finished", table.identity, wave.stop, splits)
-    return RangeRun(run_no, plan, unfinished, records_processed)
+        with staging(conversion.apply(labelled)) as staged:
+            files = defaultdict(list)
+            for file in staged.files:
+                files[int(file.series)].append(file)
+            for split in together:
+                export.commit(split, files[split], {"run_no": run_no})
+        return staged.metrics[RECORDS_PROCESSED]
+
+    jobs = [range(n, n + 1) for n in unfinished] if table.seeks_ranges else _runs(unfinished)
+    with conversion.counting_errors(partial(table.scan_ranges, plan.key, plan.ranges)):
+        counts = side_by_side(table.spark, export_together, jobs, ranges_at_once)
+    return RangeRun(run_no, plan, unfinished, sum(counts))
 
 
 def export_snapshot(table: LiveTable, export: Export, key: str, **options) -> tuple[int, RangeRun]:
@@ -165,13 +164,20 @@ def export_snapshot(table: LiveTable, export: Export, key: str, **options) -> tu
 
 
 def export_with_remainders(
-    table: Table, export: Export, key: str, ranges: KeyRanges = KeyRanges()
+    table: Table,
+    export: Export,
+    key: str,
+    ranges: KeyRanges = KeyRanges(),
+    max_bytes: int = DEFAULT_MAX_BYTES,
 ) -> Commit:
     """Export every row, even if the bounds are stale, into one folder per split.
 
     Range n goes to `rn/`; the other rows go to `below/`, `above/` and `no_key/`, and are counted
-    under those names in the commit's facts.
+    under those names in the commit's facts. The keys below and above may be most of the table, so
+    a database is asked for each side in as many ranges as for the keys within the bounds.
     """
+    if done := export.find(0):
+        return done
     key = table.key_name(key)
     value = column(key)
     split_name = (
@@ -180,27 +186,33 @@ def export_with_remainders(
         .when(ranges.covers(value), F.concat(F.lit("r"), ranges.split_id(value)))
         .otherwise(ABOVE)
     )
-    rows = table.scan_divided(key, [ranges.boundary(split) for split in range(ranges.count + 1)])
+    spans = [ranges, *(_outside(table, key, ranges) if table.seeks_ranges else ())]
+    starts = [span.boundary(split) for span in spans for split in span.splits]
+    routed = table.scan_divided(key, [*starts, ranges.key_max + 1]).withColumn(FOLDER, split_name)
     outside = {name: F.count_if(F.col(FOLDER) == name) for name in (BELOW, ABOVE, NO_KEY)}
-    routed = _in_few_files(rows.withColumn(FOLDER, split_name), table, ranges.count + len(outside))
-    commit = export.write(routed, metrics=record_counter() | outside)
+    per_file = records_per_file(table, max_bytes)
+    commit = export.write(routed, metrics=record_counter() | outside, max_records=per_file)
     if missed := {name: commit.facts[name] for name in outside if commit.facts[name]}:
         log.warning("%s has rows outside the bounds of %s: %s", table.identity, key, missed)
     return commit
 
 
-def export_by_row_count(table: Table, export: Export, key: str, splits: int) -> Commit:
+def export_by_row_count(
+    table: Table, export: Export, key: str, splits: int, max_bytes: int = DEFAULT_MAX_BYTES
+) -> Commit:
     """Export every row in up to `splits` key ranges of similar row count, for a skewed key.
 
     A key is never divided, so a hot key leaves some split numbers unused.
     """
     key = table.key_name(key)
     return export.find(0) or export_by_cuts(
-        table, export, key, balanced_cuts(table.scan_keyed(key, splits), key, splits)
+        table, export, key, balanced_cuts(table.scan_keyed(key, splits), key, splits), max_bytes
     )
 
 
-def export_by_cuts(table: Table, export: Export, key: str, cuts: Sequence[int]) -> Commit:
+def export_by_cuts(
+    table: Table, export: Export, key: str, cuts: Sequence[int], max_bytes: int = DEFAULT_MAX_BYTES
+) -> Commit:
     """Export every row in the key ranges that end at `cuts`, from any plan of `rowferry.plans`.
 
     A file's series is its split: the number of cuts below its keys, or -1 for null keys. The
@@ -209,26 +221,36 @@ def export_by_cuts(table: Table, export: Export, key: str, cuts: Sequence[int])
     key, cuts = table.key_name(key), sorted(cuts)
     rows = count_cuts_below(table.scan_divided(key, [cut + 1 for cut in cuts]), key, cuts, SERIES)
     split = F.when(column(key).isNull(), NULL_KEY_SPLIT).otherwise(F.col(SERIES))
-    routed = _in_few_files(rows.withColumn(SERIES, split), table, len(cuts) + 1)
-    return export.write(routed, metrics=record_counter(), facts={"cuts": cuts})
-
-
-def _in_few_files(rows: DataFrame, table: Table, splits: int) -> DataFrame:
-    """Bring each split's rows together if they are scattered over very many tasks."""
-    surplus_files = (table.tasks_per_range() - 1) * (splits - 1)
-    return gather(rows) if surplus_files > _MAX_SCATTERED_FILES else rows
-
-
-def _publish_by_split(
-    records: DataFrame, export: Export, plan: RangePlan, wave: range, run_no: int
-) -> int:
-    """Write a wave with one Spark job, commit its splits in order and count its records."""
-    folder, counter = run_folder(plan.run_time), record_counter()
-    staging = export.stage(records, folder=folder, metrics=counter, max_records=_RECORDS_PER_FILE)
-    with staging as staged:
-        files = defaultdict(list)
-        for file in staged.files:
-            files[int(file.series)].append(file)
-        for split in wave:
-            export.commit(split, files[split], {"run_no": run_no})
-    return staged.metrics[RECORDS_PROCESSED]
+    return export.find(0) or export.write(
+        rows.withColumn(SERIES, split),
+        metrics=record_counter(),
+        facts={"cuts": cuts},
+        max_records=records_per_file(table, max_bytes),
+    )
+
+
+def records_per_file(table: Table, max_bytes: int, columns: Sequence[str] = ()) -> int:
+    """How many records of `columns`, by default of all, make about `max_bytes` of text."""
+    if max_bytes < 1:
+        raise ValueError(f"the size limit must be positive, not {max_bytes}")
+    texts = [f"string({identifier(name)})" for name in columns or table.schema.names]
+    size = F.expr(f"octet_length(concat_ws('', {', '.join(texts)})) + {len(texts)}")
+    sizes = [size for (size,) in table.first_rows(_MEASURED_ROWS).select(size).collect()] or [1]
+    return max(1, max_bytes * len(sizes) // sum(sizes))
+
+
+def _outside(table: Table, key: str, ranges: KeyRanges) -> Iterator[KeyRanges]:
+    """Ranges over the table's keys below the bounds and over those above, where there are any."""
+    found = table.measure_ranges(key)
+    if found.key_min < ranges.key_min:
+        yield KeyRanges(found.key_min, min(found.key_max, ranges.key_min - 1), ranges.count)
+    if found.key_max > ranges.key_max:
+        lowest = max(found.key_min, ranges.key_max + 1)
+        yield KeyRanges(lowest, found.key_max, ranges.count, measured=True)
+
+
+def _runs(splits: Sequence[int]) -> Iterator[range]:
+    """Ascending splits as runs of consecutive ones."""
+    for _, run in groupby(enumerate(splits), lambda pair: pair[1] - pair[0]):
+        members = [split for _, split in run]
+        yield range(members[0], members[-1] + 1)

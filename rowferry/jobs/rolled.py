@@ -18,7 +18,7 @@ from rowferry.functions.clock import (
 )
 from rowferry.functions.text import column
 from rowferry.operators.audits import csv_bytes
-from rowferry.operators.counters import failing_on
+from rowferry.operators.counters import Conversion
 from rowferry.operators.encoding import encode_csv
 from rowferry.operators.layout import by_hour, gather, spread_files
 from rowferry.operators.policy import RollingPolicy, roll_across_tasks
@@ -85,7 +85,8 @@ def export_by_policy(
     spark, clock = rows.sparkSession, time_column(rows, time)
     index = Export(spark, export.root.path("_index"), PARQUET)
     if not index.find(0):
-        with workspace(spark) as work, failing_on(rows, clock.isNull(), sender) as timed:
+        needs_time = Conversion(sender, bad=clock.isNull())
+        with workspace(spark) as work, needs_time.applied_to(rows) as timed:
             routed = by_hour(timed, time).withColumns(
                 {SERIES: _name_part(column(sender)), CLOCK: epoch_micros(clock)}
             )

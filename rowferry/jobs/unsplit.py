@@ -4,19 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.columns import FOLDER, HOUR, LINE, SERIES, check_not_reserved
+from rowferry.columns import FOLDER, HOUR, LINE, check_not_reserved
 from rowferry.functions.clock import Layout, run_folder
 from rowferry.functions.records import csv_record
 from rowferry.functions.text import column
 from rowferry.operators.binding import RECORD, Binding
-from rowferry.operators.counters import RECORDS_PROCESSED, record_counter, strictly_bound
+from rowferry.operators.counters import (
+    RECORDS_PROCESSED,
+    Conversion,
+    record_counter,
+    records_by_writer,
+    writer_counters,
+)
 from rowferry.operators.encoding import LineMapping, encode_csv
-from rowferry.operators.layout import DEFAULT_WRITERS, by_hour, deal_to_writers, gather
+from rowferry.operators.layout import (
+    DEFAULT_WRITERS,
+    by_hour,
+    check_writer_count,
+    deal_to_writers,
+    gather,
+    send_to_writers,
+)
 from rowferry.sinks.export import Commit, Export
 
 QUERY_PREFIX = "db-export"
@@ -30,22 +44,28 @@ def export_result(
     columns: Sequence[str] = (),
     schema: StructType | None = RECORD,
     key: str | None = None,
+    bad: Column | None = None,
     mapping: LineMapping | None = None,
-    writers: int | None = DEFAULT_WRITERS,
+    writers: int = DEFAULT_WRITERS,
+    redistribute: bool = False,
     run_time: datetime | None = None,
 ) -> Commit:
     """Export a query's result into the folder of the run's hour, and count the records.
 
-    The `columns`, by default all, are bound by position to `schema`. A value that does not fit
-    fails the export with a `RowError` that names its row by `key`, by default the first column.
-    With `writers=None` each reading task writes its own rows and nothing is shuffled.
+    `columns`, `schema`, `bad` and `mapping` are those of `Conversion`. A row that fails one of them
+    fails the export with a `RowError` that names it by `key`, by default the first column.
+
+    Each reading task writes its own rows, as one of the writers. A source with fewer readers than
+    writers, such as one SQL query, can `redistribute` its rows to all of them.
     """
     check_not_reserved(rows.columns)
-    with strictly_bound(rows, schema, key or rows.columns[0], columns) as bound:
-        records = mapping(bound) if mapping else bound
-        if writers is not None:
-            records = deal_to_writers(records, writers)
-        return export.write(records, folder=run_folder(run_time), metrics=record_counter())
+    check_writer_count(writers)
+    write = partial(export.write, folder=run_folder(run_time), metrics=record_counter())
+    conversion = Conversion(key or rows.columns[0], columns, schema, bad, mapping)
+    with conversion.applied_to(rows) as records:
+        if redistribute:
+            return write(send_to_writers(records, writers))
+        return write(records, writers=writers)
 
 
 def export_by_hour(
@@ -70,9 +90,9 @@ def export_with_writer_counters(
     rows: DataFrame, export: Export, writers: int = DEFAULT_WRITERS
 ) -> list[int]:
     """Deal the rows evenly to the writers, and return how many records each has written."""
-    counters = {f"writer_{n}": F.count_if(F.col(SERIES) == n) for n in range(writers)}
-    commit = export.write(deal_to_writers(encode_csv(rows), writers), metrics=counters)
-    return [commit.facts[name] for name in counters]
+    dealt = deal_to_writers(encode_csv(rows), writers)
+    counts = records_by_writer([export.write(dealt, metrics=writer_counters(writers)).facts])
+    return [counts.get(writer, 0) for writer in range(writers)]
 
 
 def export_or_quarantine(rows: DataFrame, export: Export, schema: StructType) -> Commit:

@@ -1,9 +1,11 @@
-"""An export's two counters: the records it processed, and the rows that made it fail."""
+"""An export's counters: the records it processed, and the rows that made it fail."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -12,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.columns import ROUTING, payload_fields, present
+from rowferry.columns import KEY, LINE, ROUTING, SERIES, payload_fields, present
 from rowferry.functions.text import column
 from rowferry.operators.binding import Binding
+from rowferry.operators.encoding import LineMapping
 
 RECORDS_PROCESSED = "records_processed"
 
+_BY_WRITER = "records_by_writer"
 _ROW_FAILURE = "a row cannot be exported: "
 
 
@@ -35,38 +39,101 @@ def record_counter() -> dict[str, Column]:
     return {RECORDS_PROCESSED: F.count(F.lit(1))}
 
 
-@contextmanager
-def failing_on(rows: DataFrame, bad: Column, key: str) -> Iterator[DataFrame]:
-    """Lend `rows` in a form that aborts the block's Spark job at the first `bad` row.
+def writer_counters(writers: int) -> dict[str, Column]:
+    """The metric that makes a write count each writer's records; `records_by_writer` reads it.
 
-    A clean table costs no extra pass. An aborted job has no counters, so only then are all bad
-    rows counted, from the few columns involved, and raised as a `RowError`.
+    A metric cannot be grouped, but a histogram with a bin for every value is an exact count.
     """
-    abort = F.raise_error(F.concat_ws("", F.lit(f"{_ROW_FAILURE}{key} = "), column(key)))
-    try:
-        yield rows.where(F.when(bad, abort).otherwise(True))
-    except (PySparkException, Py4JJavaError) as failure:
-        if _ROW_FAILURE not in str(failure):
-            raise
-        errors, first_bad = rows.where(bad).agg(F.count("*"), F.min(column(key))).first()
-        if not errors:
-            raise
-        raise RowError(errors, key, first_bad) from None
-
-
-@contextmanager
-def strictly_bound(
-    rows: DataFrame, schema: StructType | None, key: str, columns: Sequence[str] = ()
-) -> Iterator[DataFrame]:
-    """Lend `columns`, by default all, bound to `schema` if there is one.
-
-    A value that does not fit fails the block with a `RowError` that names its row's `key`.
+    return {_BY_WRITER: F.histogram_numeric(F.col(SERIES).cast("double"), F.lit(max(writers, 2)))}
+
+
+def records_by_writer(facts: Iterable[Mapping[str, Any]]) -> dict[int, int]:
+    """The records of each writer that has any, over the facts of some commits."""
+    totals = Counter()
+    for commit in facts:
+        for writer, count in commit[_BY_WRITER] or ():
+            totals[round(writer)] += round(count)
+    return dict(sorted(totals.items()))
+
+
+@dataclass(frozen=True, eq=False)
+class Conversion:
+    """The steps from a source row to its record, any of which a row can fail.
+
+    `bad` is true for the source rows that must not be exported. The `columns`, by default all, are
+    bound by position to `schema`, which a value may not fit. Then `mapping` makes the line, and
+    leaves it null if it cannot. Failures are reported by the source column `key`.
     """
-    sources = [rows.schema[name] for name in columns] or payload_fields(rows)
-    routing = present(rows, *ROUTING)
-    if schema is None:
-        yield rows.select(*(column(field.name) for field in sources), *routing)
-        return
-    binding = Binding(sources, schema)
-    with failing_on(rows, binding.misfit.isNotNull(), key) as checked:
-        yield checked.select(*binding.fields, *routing)
+
+    key: str
+    columns: Sequence[str] = ()
+    schema: StructType | None = None
+    bad: Column | None = None
+    mapping: LineMapping | None = None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The records, in a form that aborts their Spark job at the first failing row."""
+        if self.schema is not None or self.bad is not None:
+            abort = self._abort(column(self.key))
+            rows = rows.where(F.when(self._fails(rows), abort).otherwise(True))
+        records = self._convert(rows)
+        if not _may_lack_lines(records):
+            return records
+        return records.withColumn(LINE, F.coalesce(LINE, self._abort(F.col(KEY))))
+
+    @contextmanager
+    def counting_errors(self, scan: Callable[[], DataFrame]) -> Iterator[None]:
+        """Turn an abort within the block into a `RowError` that counts all failing rows of `scan`.
+
+        An aborted job has no counters, so they take another pass. A clean table costs none.
+        """
+        try:
+            yield
+        except (PySparkException, Py4JJavaError) as failure:
+            if _ROW_FAILURE not in str(failure):
+                raise
+            errors, first_bad = self._failing_keys(scan()).agg(F.count("*"), F.min(KEY)).first()
+            if not errors:
+                raise
+            raise RowError(errors, self.key, first_bad) from None
+
+    @contextmanager
+    def applied_to(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Lend the records of `rows`. A failing row fails the block with a `RowError`."""
+        with self.counting_errors(lambda: rows):
+            yield self.apply(rows)
+
+    def _failing_keys(self, rows: DataFrame) -> DataFrame:
+        keys = rows.where(self._fails(rows)).select(column(self.key).alias(KEY))
+        records = self._convert(rows.where(~self._fails(rows)))
+        if _may_lack_lines(records):
+            return keys.union(records.where(F.isnull(LINE)).select(KEY))
+        return keys
+
+    def _fails(self, rows: DataFrame) -> Column:
+        fails = F.lit(False) if self.bad is None else self.bad.eqNullSafe(True)
+        return fails if self.schema is None else fails | self._binding(rows).misfit.isNotNull()
+
+    def _convert(self, rows: DataFrame) -> DataFrame:
+        if self.schema is None:
+            fields = [column(field.name) for field in self._sources(rows)]
+        else:
+            fields = self._binding(rows).fields
+        if self.mapping is None:
+            return rows.select(*fields, *present(rows, *ROUTING))
+        keyed = rows.withColumn(KEY, column(self.key))
+        return self.mapping(keyed.select(*fields, *present(keyed, *ROUTING)))
+
+    def _sources(self, rows: DataFrame) -> list:
+        return [rows.schema[name] for name in self.columns] or payload_fields(rows)
+
+    def _binding(self, rows: DataFrame) -> Binding:
+        return Binding(self._sources(rows), self.schema)
+
+    def _abort(self, key: Column) -> Column:
+        message = F.lit(f"{_ROW_FAILURE}{self.key} = ")
+        return F.raise_error(F.concat_ws("", message, key.cast("string")))
+
+
+def _may_lack_lines(records: DataFrame) -> bool:
+    return LINE in records.columns and records.schema[LINE].nullable

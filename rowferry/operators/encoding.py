@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 
@@ -15,10 +16,12 @@ from rowferry.functions.records import csv_field, csv_record, tsv_record
 from rowferry.functions.text import LOSSLESS_JSON, as_text, column
 
 # The replaceable step between source and sink. It turns each row into one `_line` and passes on
-# the reserved routing columns.
+# the reserved routing columns. A null line marks a row that cannot be mapped and fails the run.
 LineMapping = Callable[[DataFrame], DataFrame]
 BatchEncoder = Callable[[pa.RecordBatch], pa.Array]
 
+log = logging.getLogger(__name__)
+
 
 def stringify(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every column outside `keep` as text under its own name, with null as empty text."""
@@ -41,14 +44,37 @@ def encode_tsv(rows: DataFrame) -> DataFrame:
     return rows.select(*present(rows, *ROUTING), tsv_record(payload_fields(rows)).alias(LINE))
 
 
+def encode_json(rows: DataFrame) -> DataFrame:
+    """Each row as a `_line` that is one JSON object, with nulls spelled out."""
+    members = F.struct(*(column(field.name) for field in payload_fields(rows)))
+    return rows.select(*present(rows, *ROUTING), F.to_json(members, LOSSLESS_JSON).alias(LINE))
+
+
 def worker_mapping(open_encoder: Callable[[], AbstractContextManager[BatchEncoder]]) -> LineMapping:
     """A line mapping in Python, for an encoder that needs a client, a key or a model per worker.
 
     Each task enters `open_encoder()` once, gives the encoder its rows in Arrow batches and
-    leaves the context when it ends or fails. The encoder returns one line for each row. Prefer
-    column expressions wherever they can state the line.
+    leaves the context when it ends or fails. The encoder returns one line for each row. If it
+    raises, it gets ever smaller parts of the batch until the rows that it fails on are known; these
+    get a null line. Prefer column expressions wherever they can state the line.
     """
 
+    def lines_of(encode: BatchEncoder, batch: pa.RecordBatch, raised: set) -> Iterator[pa.Array]:
+        try:
+            lines = encode(batch)
+        except Exception as failure:
+            raised.add(type(failure).__name__)
+        else:
+            if len(lines) != len(batch):
+                raise ValueError("the encoder must return exactly one line for each row")
+            yield lines.cast(pa.string())
+            return
+        if len(batch) <= 1:
+            yield pa.nulls(len(batch), pa.string())
+        else:
+            yield from lines_of(encode, batch[: len(batch) // 2], raised)
+            yield from lines_of(encode, batch[len(batch) // 2 :], raised)
+
     def mapping(rows: DataFrame) -> DataFrame:
         routing = present(rows, *ROUTING)
         schema = T.StructType([rows.schema[name] for name in routing]).add(LINE, T.StringType())
@@ -57,9 +83,12 @@ def worker_mapping(open_encoder: Callable[[], AbstractContextManager[BatchEncode
         def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with open_encoder() as encode:
                 for batch in batches:
-                    lines = encode(batch.drop_columns(routing))
-                    if len(lines) != len(batch) or lines.null_count:
-                        raise ValueError("the encoder must return exactly one line for each row")
+                    raised = set()
+                    parts = lines_of(encode, batch.drop_columns(routing), raised)
+                    lines = pa.concat_arrays(list(parts))
+                    if raised:
+                        # Only the kind of error is logged, since its message may quote the row.
+                        log.error("the encoder raised %s", ", ".join(sorted(raised)))
                     yield pa.record_batch([*batch.select(routing).columns, lines], names=names)
 
         return rows.mapInArrow(encode_task, schema)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from rowferry.columns import CLOCK, HOUR, LABELS, SERIES, check_not_reserved, present
+from rowferry.columns import HOUR, LABELS, SERIES, check_not_reserved, present
 from rowferry.functions.clock import hour_number, time_column
 from rowferry.functions.numbers import divide
 from rowferry.functions.text import LOSSLESS_JSON, column
-from rowferry.session import is_small, task_count
+from rowferry.session import task_count
 
 DEFAULT_WRITERS = 4
 
@@ -32,10 +32,8 @@ def gather(rows: DataFrame, piece: Column | int = 0) -> DataFrame:
     Without this, every reading task opens a file in every folder. A small salt divides each
     folder from the start. Adaptive execution then measures the shuffle, packs small pieces into
     one task again and splits a hot one over as many tasks as its bytes need. It cannot split
-    what one task has read; `piece` can. Rows that are known to be few need none of that.
+    what one task has read; `piece` can.
     """
-    if is_small(rows):
-        return spread_files(rows)
     salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS + piece * _SALTS)
     return salted.hint("rebalance", *present(rows, *LABELS), "_salt").drop("_salt")
 
@@ -49,26 +47,46 @@ def spread_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *present(rows, *LABELS))
 
 
-def deal_to_writers(
-    rows: DataFrame, writers: int = DEFAULT_WRITERS, rows_per_turn: int = 1
-) -> DataFrame:
-    """Deal the rows in turn to `writers` writers, whatever their keys, and gather them.
+def deal_to_writers(rows: DataFrame, writers: int = DEFAULT_WRITERS) -> DataFrame:
+    """Deal each task's rows in turn to `writers` writers, whatever their keys. Nothing moves.
 
-    A writer is a numbered series of files in each folder, not one task: a small table gives one
-    file per writer, and a large one still uses the whole cluster. The writers' shares differ by
-    at most one turn for each reading task. Rows that have a `_clock` are dealt in time order.
+    A writer is a numbered series of files in each folder, not one task, so a large table still
+    uses the whole cluster. The writers' shares differ by at most one row for each reading task.
+    The deal follows the order of reading, so write the result where it is, without a shuffle.
     """
-    if writers < 1:
-        raise ValueError(f"the writer count must be positive, not {writers}")
+    check_writer_count(writers)
+    return rows.withColumn(SERIES, ((_row_no() + F.spark_partition_id()) % writers).cast("int"))
+
+
+def send_to_writers(rows: DataFrame, writers: int = DEFAULT_WRITERS) -> DataFrame:
+    """Deal the rows and gather each writer's, for readers that are too few to do the writing."""
     # A database may return rows in another order when a lost task is run again. The local sort
     # makes that task deal the same rows to the same writers, so none is lost or written twice.
     content = [_sortable(field) for field in rows.schema]
     hashed = rows.withColumn("_hash", F.xxhash64(*content))
-    in_fixed_order = hashed.sortWithinPartitions(*present(rows, CLOCK), "_hash", *content)
-    row_no = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    writer = (divide(row_no, rows_per_turn) + F.spark_partition_id()) % writers
-    dealt = in_fixed_order.withColumn(SERIES, writer.cast("int")).drop("_hash")
-    return gather(dealt, piece=divide(row_no, _ROWS_PER_PIECE))
+    dealt = deal_to_writers(hashed.sortWithinPartitions("_hash", *content), writers)
+    return gather(dealt.drop("_hash"), piece=divide(_row_no(), _ROWS_PER_PIECE))
+
+
+def assign_writers(rows: DataFrame, writers: int, turn: Column | None = None) -> DataFrame:
+    """Choose each row's writer in a way that may be shuffled, since no order of reading changes it.
+
+    A task's rows of one `turn` share a writer. By default that is a hash of the row.
+    """
+    check_writer_count(writers)
+    if turn is None:
+        turn = F.hash(*map(_sortable, rows.schema)).cast("long") if writers > 1 else F.lit(0)
+    writer = F.pmod(turn + F.spark_partition_id(), F.lit(writers))
+    return rows.withColumn(SERIES, writer.cast("int"))
+
+
+def check_writer_count(writers: int) -> None:
+    if writers < 1:
+        raise ValueError(f"the writer count must be positive, not {writers}")
+
+
+def _row_no() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
 
 
 def _sortable(field: StructField) -> Column:

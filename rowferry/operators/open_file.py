@@ -8,12 +8,10 @@ so Python runs once per file and batch, never once per row. The records stay in
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -21,14 +19,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A policy's size in bytes, and its age and idle time in microseconds.
 Limits = tuple[int, int, int]
-# The lanes, times and sizes of a batch of records.
-Measures = tuple[pa.Array, pa.Array, pa.Array]
 
 WALKED_CELL = pa.schema(
     {
         "lane": pa.string(),
         "cell": pa.int64(),
-        "files_before": pa.int64(),
         "starts": pa.list_(pa.int64()),
         "opened": pa.bool_(),
         "guessed": pa.bool_(),
@@ -42,7 +37,7 @@ class OpenFile:
     def __init__(self, lane: str, limits: Limits):
         self.lane = lane
         self.max_bytes, self.max_age, self.max_idle = limits
-        self.n_files = self.opened_at = self.last_at = 0
+        self.opened_at = self.last_at = 0
         # Too full to take a record, so that the lane's first record opens a file.
         self.n_bytes = self.max_bytes + 1
 
@@ -62,7 +57,6 @@ class OpenFile:
                 break
             starts.append(start)
             origin, self.opened_at = int(offsets[start]), int(times[start])
-        self.n_files += len(starts)
         self.n_bytes, self.last_at = int(offsets[-1]) - origin, int(times[-1])
         return np.array(starts, dtype=np.int64)
 
@@ -78,27 +72,8 @@ class OpenFile:
         return fits
 
 
-def file_numberer(limits: Limits) -> Callable[[Iterator[Measures]], Iterator[pa.Array]]:
-    """A function that gives each of a task's sorted records the number of its file in its lane."""
-
-    def number_files(batches: Iterator[Measures]) -> Iterator[pa.Array]:
-        file = None
-        for lanes, times, sizes in batches:
-            runs, numbers = pc.run_end_encode(lanes), []
-            bounds = pairwise([0, *runs.run_ends.to_pylist()])
-            for lane, (first, end) in zip(runs.values.to_pylist(), bounds):
-                if file is None or file.lane != lane:
-                    file = OpenFile(lane, limits)
-                current = file.n_files - 1
-                starts = file.add(times[first:end].to_numpy(), sizes[first:end].to_numpy())
-                numbers.append(current + np.searchsorted(starts, np.arange(end - first), "right"))
-            yield pa.array(np.concatenate(numbers))
-
-    return number_files
-
-
 def walk_cells(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find where files start, from one summary row for each cell of consecutive records.
+    """Find where in each cell of consecutive records files start, from one summary row for each.
 
     A cell in which a file may start must be opened, which takes its records' times and sizes.
     If they were not sent, the walk assumes evenly spread records and marks the cell as guessed.
@@ -110,13 +85,13 @@ def walk_cells(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for cell, times, sizes in zip(summaries, batch["times"], batch["sizes"]):
             if file is None or file.lane != cell["lane"]:
                 file = OpenFile(cell["lane"], limits)
-            cell.update(files_before=file.n_files, starts=[], opened=False, guessed=False)
+            cell.update(starts=[], opened=False, guessed=False)
             if not file.try_add_whole(cell["last_at"], cell["n_bytes"]):
                 if times.is_valid:
                     starts = file.add(times.values.to_numpy(), sizes.values.to_numpy())
                 else:
                     starts = file.add(*_evenly_spread(cell))
-                cell.update(starts=cell["first"] + starts, opened=True, guessed=not times.is_valid)
+                cell.update(starts=starts, opened=True, guessed=not times.is_valid)
             walked.append(cell)
         yield pa.RecordBatch.from_pylist(walked, WALKED_CELL)
 

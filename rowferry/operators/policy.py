@@ -7,20 +7,22 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowferry.columns import CLOCK, HOUR, LINE, ORDER, SERIES
+from rowferry.columns import CLOCK, HOUR, LABELS, LINE, ORDER, PART, SERIES, present
 from rowferry.functions.clock import micros
-from rowferry.functions.numbers import divide
+from rowferry.functions.numbers import divide, floor_divide
 from rowferry.functions.records import record_bytes
-from rowferry.operators.open_file import WALKED_CELL, Limits, file_numberer, walk_cells
+from rowferry.functions.text import column
+from rowferry.operators.layout import assign_writers
+from rowferry.operators.open_file import WALKED_CELL, Limits, walk_cells
 from rowferry.operators.rolling import DEFAULT_MAX_AGE, DEFAULT_MAX_BYTES, DEFAULT_MAX_IDLE
 from rowferry.session import Workspace
 
 DEFAULT_CELL_ROWS = 8192
-_SHORT_RECORD_BYTES = 64
+_READERS_PER_SHARD = 16
 
 
 @dataclass(frozen=True)
@@ -44,19 +46,33 @@ class RollingPolicy:
         return self.max_bytes, micros(self.max_age), micros(self.max_idle)
 
 
-def roll_within_tasks(records: DataFrame, policy: RollingPolicy) -> DataFrame:
-    """Let each task roll its own files for each hour and series, in `_clock` order.
+def roll_in_slots(
+    records: DataFrame, policy: RollingPolicy, writers: int, first: int = 0
+) -> DataFrame:
+    """Give each record a writer and a file that obeys the policy, in one shuffle and one sort.
+
+    Records that have a `_clock` are divided into clock-aligned slots of `max_age`, and a reader
+    hands its slots in turn to the writers, from `first` on. Other records are spread over all
+    writers. Files also end at each longer pause, and at each multiple of `max_bytes`. So they may
+    be closed sooner than need be; `roll_across_tasks` cuts exactly.
 
-    Every file obeys the policy, at no shuffle and in one pass over the source. Which records
-    share a file depends on how they are spread over tasks; `roll_across_tasks` fixes that too.
+    Only a few neighbouring readers share a file, which bounds what is sorted together however
+    many records one slot has.
     """
-    # The function carries state from batch to batch, so the optimizer must not move or copy it.
-    file_no = F.arrow_udf(file_numberer(policy.limits), "bigint").asNondeterministic()
-    numbered = records.sortWithinPartitions(HOUR, SERIES, CLOCK).withColumn(
-        "file_no", file_no(_lane(), CLOCK, record_bytes(LINE))
-    )
-    file = F.concat_ws("-", SERIES, F.spark_partition_id(), "file_no")
-    return numbered.withColumns({SERIES: file, ORDER: F.monotonically_increasing_id()})
+    timed = CLOCK in records.columns
+    slot = floor_divide(F.col(CLOCK), micros(policy.max_age)) if timed else F.lit(0)
+    shard = F.concat_ws("-", slot, divide(F.spark_partition_id(), _READERS_PER_SHARD))
+    turn = slot + first if timed else None
+    sharded = assign_writers(records, writers, turn).withColumn(PART, shard)
+    in_order = Window.partitionBy(*present(sharded, *LABELS)).orderBy(CLOCK if timed else SERIES)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = divide(F.sum(record_bytes(LINE)).over(so_far) - record_bytes(LINE), policy.max_bytes)
+    if not timed:
+        return sharded.withColumn(PART, F.concat_ws("-", PART, filled))
+    is_pause = F.col(CLOCK) - F.lag(CLOCK).over(in_order) > micros(policy.max_idle)
+    marked = sharded.withColumns({"_filled": filled, "_pause": is_pause})
+    file = F.concat_ws("-", PART, "_filled", F.count_if("_pause").over(so_far))
+    return marked.withColumn(PART, file).drop("_filled", "_pause")
 
 
 def roll_across_tasks(
@@ -68,56 +84,55 @@ def roll_across_tasks(
 ) -> DataFrame:
     """Roll each lane, an hour and series, exactly as one writer would, but on all tasks.
 
-    A lane is filled in the order of `_clock` and `then_by`. The result has `file_no`, counting
-    from 0 in each lane, and a `_series` that ends in it.
+    A lane is filled in the order of `_clock` and `then_by`, which the result has as `_order`. It
+    also has `file_no`, counting from 0 in each lane, and a `_series` that ends in it.
 
-    The records are sorted across the cluster and summarised in cells of `cell_rows`. Only the
-    summaries of a lane meet in one task, with the times and sizes of the few cells in which its
-    files start. The starts are then joined back to the records.
+    The records are stored as they come, so that the source is read once, and are not moved. Only
+    their places in the order and their sizes are sorted across the cluster, and summarised in
+    cells of `cell_rows`. The summaries of a lane meet in one task, with the times and sizes of the
+    cells in which its files start. Each record then looks up its place among those starts.
     """
-    order = [HOUR, SERIES, CLOCK, *then_by]
-    numbered = work.keep(
-        # The reading task breaks ties, so that a mass of equal records is divided too.
-        records.withColumn("_task", F.spark_partition_id())
-        .repartitionByRange(*order, "_task")
-        .sortWithinPartitions(*order)
-        .select(*records.columns, F.monotonically_increasing_id().alias(ORDER))
-    )
-    placed = numbered.withColumns({"lane": _lane(), "cell": divide(F.col(ORDER), cell_rows)})
-    walked = _walk_until_exact(work.keep(_summarise_cells(placed)), cell_rows, policy, work)
-
-    # A stretch is about a file's worth of cells, so this table has about one row for each file.
-    stretch = divide(F.col("cell"), max(1, policy.max_bytes // (_SHORT_RECORD_BYTES * cell_rows)))
-    starts = walked.groupBy("lane", stretch.alias("stretch")).agg(
-        F.min("files_before").alias("files_before"),
-        F.flatten(F.collect_list("starts")).alias("starts"),
-    )
-    started = F.size(F.filter("starts", lambda start: start <= F.col(ORDER)))
-    return (
-        placed.withColumn("stretch", stretch)
-        .join(work.keep(starts), ["lane", "stretch"])
-        .select(*numbered.columns, (F.col("files_before") + started - 1).alias("file_no"))
-        .withColumn(SERIES, F.concat_ws("-", SERIES, "file_no"))
+    # The row's number breaks ties, so that a mass of equal records is divided too.
+    order = F.struct(CLOCK, *map(column, then_by), F.monotonically_increasing_id().alias("_row"))
+    stored = work.keep(records.withColumns({ORDER: order, "_size": record_bytes(LINE)}))
+    lane = F.concat_ws("/", HOUR, SERIES)
+    measures = stored.select(lane.alias("lane"), ORDER, "_size")
+    cells = work.keep(_summarise_cells(measures, cell_rows))
+    walked = _walk_until_exact(cells.drop("places"), cell_rows, policy, work)
+
+    opening = F.transform("starts", lambda start: F.col("places")[start])
+    starts = work.keep(
+        cells.join(walked.where(F.size("starts") > 0), ["lane", "cell"])
+        .groupBy(F.col("lane").alias("_lane"))
+        .agg(F.sort_array(F.flatten(F.collect_list(opening))).alias("_starts"))
     )
-
-
-def _lane() -> Column:
-    return F.concat_ws("/", HOUR, SERIES)
-
-
-def _summarise_cells(placed: DataFrame) -> DataFrame:
-    record = F.struct(ORDER, F.col(CLOCK).alias("time"), record_bytes(LINE).alias("size"))
+    most_files = starts.agg(F.max(F.size("_starts"))).first()[0] or 1
+    rolled = stored.join(starts, lane == F.col("_lane")).withColumn("file_no", F.lit(0))
+    for level in reversed(range((most_files - 1).bit_length())):
+        further = F.col("file_no") + (1 << level)
+        reached = F.when(F.get("_starts", further) <= F.col(ORDER), further)
+        rolled = rolled.withColumn("file_no", reached.otherwise(F.col("file_no")))
+    named = rolled.withColumn(SERIES, F.concat_ws("-", SERIES, "file_no"))
+    return named.drop("_lane", "_starts", "_size")
+
+
+def _summarise_cells(measures: DataFrame, cell_rows: int) -> DataFrame:
+    cell = divide(F.monotonically_increasing_id(), cell_rows)
+    time = F.col(ORDER)[CLOCK]
     return (
-        placed.groupBy("lane", "cell")
+        measures.repartitionByRange("lane", ORDER)
+        .sortWithinPartitions("lane", ORDER)
+        .withColumn("cell", cell)
+        .groupBy("lane", "cell")
         .agg(
-            F.min(ORDER).alias("first"),
             F.count("*").alias("n_rows"),
-            F.sum(record_bytes(LINE)).alias("n_bytes"),
-            F.min(CLOCK).alias("first_at"),
-            F.max(CLOCK).alias("last_at"),
-            F.sort_array(F.collect_list(record)).alias("records"),
+            F.sum("_size").alias("n_bytes"),
+            F.min(time).alias("first_at"),
+            F.max(time).alias("last_at"),
+            F.sort_array(F.collect_list(F.struct(ORDER, "_size"))).alias("records"),
         )
-        .withColumns({"times": F.col("records.time"), "sizes": F.col("records.size")})
+        .withColumns({"places": F.col("records")[ORDER], "sizes": F.col("records._size")})
+        .withColumn("times", F.col("places")[CLOCK])
         .drop("records")
     )
 

@@ -94,7 +94,7 @@ def custom_row_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export through a caller's mapping, here the lossless tab-separated form, and read it back."""
     export = new_export(spark, "tab-separated", LINES, suffix=".tsv")
     records = read_table(spark, data_dir, "source_records")
-    export_result(records, export, mapping=encode_tsv, writers=None)
+    export_result(records, export, mapping=encode_tsv)
     return export.read().select(F.col("value").alias("line"))
 
 

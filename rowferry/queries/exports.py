@@ -12,12 +12,14 @@ from rowferry.jobs.batch import export_tables, run_batch
 from rowferry.jobs.configured import run_settings_file
 from rowferry.jobs.delivery import check_against_manifest, export_in_formats, export_with_manifest
 from rowferry.jobs.ranged import export_by_ranges
+from rowferry.jobs.stepwise import export_in_steps
 from rowferry.jobs.unsplit import QUERY_PREFIX, export_result
 from rowferry.operators.binding import RECORD
-from rowferry.operators.counters import RECORDS_PROCESSED
+from rowferry.operators.counters import RECORDS_PROCESSED, RowError
 from rowferry.queries import sql
 from rowferry.queries.common import (
     bucket,
+    commit_no,
     file_name,
     leading_id,
     line,
@@ -67,22 +69,28 @@ FROM {sql.with_split_id("source_records", "id")}
 """
 
 
-def export_configured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the ledger from a settings file, with its commit time as the clock; read it back."""
+def ledger_job(spark: SparkSession, data_dir: str, **further: str) -> tuple[str, Export]:
+    """Write the settings of a new export of the whole ledger; return the file and the export."""
     job = Folder(spark, scratch_path(spark, "configured"))
     settings = {
         "table_folder": str(data_dir),
         "table": "ledger_entries",
         "key": "entry_id",
         "bounds": "measured",
-        "clock": "stored_at",
         "path": job.path("ledger"),
+        **further,
     }
     text = "".join(f"{name}={value}\n" for name, value in settings.items())
     job.create_text(DEFAULT_SETTINGS_FILE, text.replace("\\", "\\\\"))
-    run_settings_file(spark, job.path(DEFAULT_SETTINGS_FILE))
+    return job.path(DEFAULT_SETTINGS_FILE), Export(spark, settings["path"])
+
+
+def export_configured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ledger from a settings file, with its commit time as the clock; read it back."""
+    settings_file, export = ledger_job(spark, data_dir, clock="stored_at")
+    run_settings_file(spark, settings_file)
     width = len(read_table(spark, data_dir, "ledger_entries").columns)
-    records = Export(spark, settings["path"]).read_records(width)
+    records = export.read_records(width)
     return records.select(leading_id("entry_id"), bucket(), file_name(), line())
 
 
@@ -186,10 +194,32 @@ FROM {sql.with_split_id("ledger_entries", "account_id")}
 """
 
 
+def export_while_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a crash inside a range; return each published record with its commit and run.
+
+    The first run breaks down when it reads the greatest id, and the second does what is left.
+    """
+    table, export = FileTable(spark, data_dir, "source_records"), new_export(spark, "steps")
+    last_id = F.lit(table.extremes("id")[1])
+    with suppress(RowError):
+        export_in_steps(table, export, "id", schema=RECORD, bad=F.col("id") == last_id)
+    export_in_steps(table, export, "id", schema=RECORD)
+    runs = [(commit.number, commit.facts["run_no"]) for commit in export.commits()]
+    records = export.read(RECORD)
+    records = records.select(series("split_id"), *RECORD.names, file_name(), commit_no())
+    by_run = records.join(small_frame(spark, runs, "commit_no bigint, run_no int"), "commit_no")
+    return by_run.select(*records.columns, "run_no")
+
+
+RECORDS_BY_SPLIT_SQL = f"""
+SELECT split_id, id, {sql.TEXTS_READ_BACK} FROM {sql.with_split_id("source_records", "id")}
+"""
+
+
 def records_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order lines, and return the counter that the writing tasks kept."""
     lines = read_table(spark, data_dir, "lineitem")
-    commit = export_result(lines, new_export(spark, "counted"), schema=None, writers=None)
+    commit = export_result(lines, new_export(spark, "counted"), schema=None)
     return small_frame(spark, [(commit.facts[RECORDS_PROCESSED],)], "records_processed bigint")
 
 

@@ -66,7 +66,7 @@ ALL_ENTRIES_SQL = "SELECT * FROM ledger_entries"
 def compressed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write gzip CSV files that each unpack alone, and read their records back."""
     export = new_export(spark, "compressed", CSV.compressed("gzip"))
-    export_result(read_table(spark, data_dir, "source_records"), export, writers=None)
+    export_result(read_table(spark, data_dir, "source_records"), export)
     return export.read(RECORD).select(*RECORD.names, file_name())
 
 

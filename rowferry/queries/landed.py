@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from rowferry.columns import FILE
 from rowferry.jobs import landed as jobs
 from rowferry.operators.binding import RECORD
+from rowferry.operators.latest import latest_per_key
 from rowferry.operators.reconcile import audit_files, block_checksums, reconcile
 from rowferry.queries import sql
 from rowferry.queries.common import bucket, file_bytes, file_name, new_export, row_count
 from rowferry.sinks.formats import PARQUET
-from rowferry.sources.landed import good_records, is_published, nested_hour
+from rowferry.sources.landed import good_records, is_published, nested_hour, record_counts
 from rowferry.sources.tables import read_table
 
 # The records of the published files, found by counting quotes over the physical lines.
@@ -214,3 +215,53 @@ SELECT coalesce(good.id, master.id) AS id,
 FROM (SELECT * FROM good WHERE is_last) AS good FULL JOIN {_MASTER} ON good.id = master.id
 WHERE good.id IS NULL OR master.id IS NULL OR NOT ({_SAME_CONTENT})
 """
+
+
+def purge_deleted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase from earlier exports the ids whose last change deleted them; measure every file."""
+    files = read_table(spark, data_dir, "landed_files")
+    history = read_table(spark, data_dir, "master_history").select("id", "change_no", "is_delete")
+    deleted = latest_per_key(history, ["id"], ["change_no"]).where("is_delete")
+    rewritten = new_export(spark, "purged", PARQUET)
+    jobs.purge_records(files, deleted, rewritten, review=new_export(spark, "review", PARQUET))
+
+    def measure(contents: DataFrame) -> DataFrame:
+        n_bytes = F.octet_length("file_text").cast("bigint").alias("n_bytes")
+        checksum = F.sha2("file_text", 256).alias("sha256")
+        return contents.select("file_path", "n_removed", *record_counts(), n_bytes, checksum)
+
+    changed = rewritten.read(jobs.REWRITTEN_SCHEMA)
+    as_they_were = measure(files.withColumn("n_removed", F.lit(0)))
+    others = as_they_were.join(changed, "file_path", "left_anti")
+    return measure(changed).union(others).withColumnRenamed("n_good", "n_kept")
+
+
+PURGED_FILES_SQL = """
+WITH lines AS (
+    SELECT file_path, unnest(parts) AS part, generate_subscripts(parts, 1) AS line_no
+    FROM (SELECT *, regexp_extract_all(file_text, '[^\\n]*\\n|[^\\n]+') AS parts FROM landed_files)
+), ends AS (
+    SELECT *, 1 - sum(strlen(part) - strlen(replace(part, '"', '')))
+        OVER (PARTITION BY file_path ORDER BY line_no) % 2 AS ends_record
+    FROM lines
+), pieces AS (
+    SELECT file_path, piece, string_agg(part, '' ORDER BY line_no) AS text
+    FROM (
+        SELECT *, sum(ends_record) OVER (PARTITION BY file_path ORDER BY line_no) - ends_record
+            AS piece
+        FROM ends)
+    GROUP BY ALL
+), deleted AS (SELECT id FROM master_history GROUP BY id HAVING arg_max(is_delete, change_no)),
+judged AS (
+    SELECT *, good AND try_cast(split_part(text, ',', 1) AS BIGINT) IN (FROM deleted) AS gone
+    FROM (
+        SELECT *, regexp_full_match(text, '-?[0-9]{1,18}(,([^,"\\n]*|"([^"]|"")*")){2}\\n') AS good
+        FROM pieces)
+), purged AS (
+    SELECT file_path, count(*) FILTER (gone) AS n_removed,
+        count(*) FILTER (good AND NOT gone) AS n_kept,
+        count(*) FILTER (NOT good AND text <> chr(10)) AS n_unreadable,
+        coalesce(string_agg(text, '' ORDER BY piece) FILTER (NOT gone), '') AS content
+    FROM landed_files LEFT JOIN judged USING (file_path) GROUP BY file_path)
+SELECT * EXCLUDE content, strlen(content) AS n_bytes, sha256(content) AS sha256 FROM purged
+"""

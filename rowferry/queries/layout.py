@@ -82,7 +82,7 @@ FROM record_feed GROUP BY bucket
 def named_part_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export under a chosen file prefix and suffix, and count the records by the names found."""
     export = new_export(spark, "named", prefix="master", suffix=".txt")
-    export_result(read_table(spark, data_dir, "master_records"), export, writers=None)
+    export_result(read_table(spark, data_dir, "master_records"), export)
     prefix = F.substring_index(file_name(), "-", 1).alias("prefix")
     suffix = F.regexp_extract(file_name(), r"\.[^.]*$", 0).alias("suffix")
     return export.read(RECORD).groupBy(prefix, suffix).agg(row_count())

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.clock import time_literal
+from rowferry.jobs.changes import ChangeExport
 from rowferry.jobs.incremental import KeyedExport, export_increment, refresh_hours
 from rowferry.queries import sql
 from rowferry.queries.common import bucket, commit_no, new_export, row_count, total_amount
-from rowferry.session import small_frame
-from rowferry.sinks.versions import VersionedExport
+from rowferry.session import Workspace, scratch_path, small_frame
 from rowferry.sources.tables import read_table
 
 _FIRST_NIGHT, _SECOND_NIGHT = datetime(2024, 3, 31), datetime(2024, 4, 1)
@@ -57,9 +57,9 @@ FROM (VALUES (1), (2), (3), (4)) AS runs (run_no) LEFT JOIN added USING (run_no)
 def backfill_late_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger by booking hour as of a midnight, add the rest and report by folder."""
     ledger = read_table(spark, data_dir, "ledger_entries")
-    hourly = VersionedExport(new_export(spark, "backfilled"))
+    hourly = new_export(spark, "backfilled")
     refresh_hours(_stored_before(ledger, _SECOND_NIGHT), hourly, "booked_at")
-    before = (
+    before = Workspace(scratch_path(spark, "measured")).keep(
         hourly.read(ledger.schema)
         .groupBy(bucket())
         .agg(F.count("*").alias("rows_before"), F.max(commit_no()).alias("first_version"))
@@ -119,6 +119,36 @@ FROM (
 """
 
 
+def snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the master table as of a midnight and its net changes hour by hour; read them back.
+
+    The first run ends a day later, the second takes the rest and the third finds nothing new.
+    """
+    history = read_table(spark, data_dir, "master_history")
+    changes = ChangeExport(history, new_export(spark, "changes"), _FIRST_NIGHT)
+    for until in (_SECOND_NIGHT, None, None):
+        changes.advance(until)
+    return changes.export.read(changes.schema).select(bucket(), *changes.schema.names)
+
+
+NET_CHANGES_SQL = f"""
+WITH ends AS (
+    SELECT DISTINCT id, greatest(date_trunc('hour', committed_at), '2024-03-30 23:00') AS hour
+    FROM master_history
+), states AS (
+    SELECT id, hour, arg_max_null(
+        if(is_delete, NULL, [coalesce(name, ''), coalesce(value, '')]), change_no) AS new
+    FROM ends JOIN master_history USING (id) WHERE date_trunc('hour', committed_at) <= hour
+    GROUP BY ALL
+), compared AS (SELECT *, lag(new) OVER (PARTITION BY id ORDER BY hour) AS old FROM states)
+SELECT if(hour < '2024-03-31', 'snapshot', {sql.nested_hour("hour")}) AS bucket, id,
+    CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
+        ELSE 'update' END AS change_type,
+    nullif(new[1], '') AS name, nullif(new[2], '') AS value
+FROM compared WHERE old IS DISTINCT FROM new
+"""
+
+
 def _stored_before(ledger: DataFrame, moment: datetime) -> DataFrame:
     """The append-only ledger as it was at a moment."""
     return ledger.where(F.col("stored_at") < time_literal(moment))

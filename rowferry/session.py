@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,8 +23,9 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The planner sizes a table by its compressed files.
-_ESTIMATE_MARGIN = 8
+_settings_lock = Lock()
+# For each session's setting that is changed just now: its value before, and who has changed it.
+_changed_settings: dict[tuple[int, str], tuple[str | None, int]] = {}
 
 
 def build_session(
@@ -82,13 +84,27 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(shared.path(name))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner expects far less than one task's worth. An unknown size is large."""
-    spark = rows.sparkSession
-    per_task = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate * _ESTIMATE_MARGIN <= units.byteStringAsBytes(per_task)
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. Of blocks that overlap, the last to end restores them."""
+    with _settings_lock:
+        for name, value in settings.items():
+            unchanged = spark.conf.get(name, None), 0
+            before, users = _changed_settings.get((id(spark), name), unchanged)
+            spark.conf.set(name, value)
+            _changed_settings[id(spark), name] = before, users + 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in settings:
+                before, users = _changed_settings.pop((id(spark), name))
+                if users > 1:
+                    _changed_settings[id(spark), name] = before, users - 1
+                elif before is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -105,9 +121,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
-    """Run a Spark job for each item, several at once. A failure is raised after all have ended."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Run a Spark job for each item, by default as many at once as could keep the cluster busy.
+
+    A failure is raised after all have ended.
+    """
+    with ThreadPoolExecutor(task_count(spark) if at_once is None else at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]

@@ -72,6 +72,12 @@ class Settings:
             raise SettingError(name, "is missing or empty")
         return self._values[name]
 
+    def refuse(self, *names: str) -> None:
+        """Refuse settings that a job has no use for, rather than let them seem to take effect."""
+        for name in names:
+            if name in self._values:
+                raise SettingError(name, "does not apply to this job")
+
     def converted(self, name: str, convert: Callable[[str], Value], kind: str) -> Value | None:
         """The converted value, or None if the setting is not given."""
         try:
@@ -125,7 +131,9 @@ class Settings:
         """`table` in the database at `url` or in the Parquet `table_folder`, not yet read."""
         name = self.checked("table", jdbc.check_table_name, "an identifier")
         if self.get("table_folder") is None:
-            return jdbc.DatabaseTable(spark, self.database(), name)
+            subkey = self.checked("subkey", jdbc.check_column_name, "an identifier", "")
+            subsplits = self.integer("subsplits", jdbc.DEFAULT_SUBSPLITS)
+            return jdbc.DatabaseTable(spark, self.database(), name, subkey or None, subsplits)
         if self.get("url") is not None:
             raise SettingError("table_folder", "cannot be given together with url")
         return FileTable(spark, self.required("table_folder"), name)
@@ -162,7 +170,7 @@ class ExportOptions:
     writers: int = DEFAULT_WRITERS
     # None stands for the extremes of the table's key.
     bounds: tuple[int, int] | None = (DEFAULT_KEY_MIN, DEFAULT_KEY_MAX)
-    ranges_per_commit: int | None = None
+    ranges_at_once: int | None = None
     schema: StructType | None = None
     clock: str | None = None
     layout: Layout = Layout.NESTED
@@ -176,7 +184,7 @@ class ExportOptions:
             splits=settings.integer("splits", DEFAULT_SPLITS),
             writers=settings.integer("writers", DEFAULT_WRITERS),
             bounds=_bounds(settings),
-            ranges_per_commit=settings.integer("ranges_per_commit", None),
+            ranges_at_once=settings.integer("ranges_at_once", None),
             schema=settings.schema(),
             clock=settings.get("clock"),
             layout=Layout[settings.choice("layout", "nested", "flat").upper()],

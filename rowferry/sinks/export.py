@@ -9,7 +9,8 @@ Spark can neither name its output files nor tell a restarted job which of them c
 
 A stop before step 2 leaves nothing visible, and a stop after it is completed by the next run.
 Jobs give each unit of work a fixed number, so a restart can never publish a unit twice. A
-published file is never changed, moved or removed. One run at a time may write to an export.
+published file is never changed or removed; only `replace` moves some, to `_superseded/`. One run at
+a time may write to an export.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import posixpath
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field, replace
+from datetime import timedelta
 from typing import Any
 from urllib.parse import unquote
 
@@ -42,17 +44,23 @@ from rowferry.columns import (
 from rowferry.functions.clock import Layout, hour_name
 from rowferry.functions.records import csv_record
 from rowferry.functions.text import column
+from rowferry.session import session_settings
 from rowferry.sinks.formats import CSV, FileFormat
-from rowferry.sinks.publishing import publish, unpublished
 from rowferry.storage import NO_CHECKSUM_FILES, Folder, literal_path
 
 DEFAULT_PREFIX = "data"
 DEFAULT_SERIES = "part"
+DEFAULT_COMMIT_INTERVAL = timedelta(seconds=60)
 
 _COMMITS = "_commits"
 _STAGING = "_staging"
+_SUPERSEDED = "_superseded"
 # What Spark calls the directory of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Opening files costs time that adaptive execution does not see, so it must leave small tasks apart.
+_FOR_ALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+# An open text file takes little memory, so a task fills several at once instead of sorting rows.
+_FOR_LINES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +93,8 @@ class Commit:
     number: int
     moves: dict[str, str]
     facts: dict[str, Any]
+    # Where the files went that this commit has replaced.
+    retired: dict[str, str] = field(default_factory=dict)
 
     @property
     def files(self) -> list[str]:
@@ -138,16 +148,39 @@ class Export:
         layout: Layout = Layout.FLAT,
         metrics: Mapping[str, Column] | None = None,
         facts: Mapping[str, Any] | None = None,
+        max_records: int | None = None,
+        writers: int | None = None,
     ) -> Commit:
         """Stage `rows` and publish them as commit `number`, unless that commit exists already.
 
-        The values of `metrics` are saved in the commit together with `facts`.
+        The values of `metrics` are saved in the commit together with `facts`. With `writers`, whole
+        files are dealt in turn to that many series.
         """
         if done := self.find(number):
             log.info("%s has commit %d already; nothing is written", self.root.uri, number)
             return done
-        with self.stage(rows, folder=folder, layout=layout, metrics=metrics) as staged:
-            return self.commit(number, staged.files, staged.metrics | dict(facts or {}))
+        options = {"folder": folder, "layout": layout, "max_records": max_records}
+        with self.stage(rows, metrics=metrics, **options) as staged:
+            files = staged.files
+            if writers:
+                files = [replace(file, series=str(n % writers)) for n, file in enumerate(files)]
+            return self.commit(number, files, staged.metrics | dict(facts or {}))
+
+    def replace(
+        self, rows: DataFrame, layout: Layout = Layout.FLAT, facts: Mapping[str, Any] | None = None
+    ) -> Commit:
+        """Make `rows` the whole content of each folder they name, as the next commit from 1 on.
+
+        The files that earlier commits put there move to `_superseded/<number>/` before the new
+        ones appear, so no listing ever shows a row twice. No other file is touched.
+        """
+        earlier = self.commits()
+        current = {file for commit in earlier for file in commit.files}
+        current -= {file for commit in earlier for file in commit.retired}
+        with self.stage(rows, layout=layout) as staged:
+            folders = {file.folder for file in staged.files}
+            old = sorted(file for file in current if posixpath.dirname(file) in folders)
+            return self.commit(earlier[-1].number + 1 if earlier else 1, staged.files, facts, old)
 
     @contextmanager
     def stage(
@@ -172,13 +205,21 @@ class Export:
         labels = present(prepared, *LABELS)
         writer = prepared.write.format(self.file_format.writer).partitionBy(labels)
         writer = writer.options(**self.file_format.write_options, **NO_CHECKSUM_FILES)
+        settings = _FOR_ALL_WRITES | (_FOR_LINES if self.file_format.holds_lines else {})
         with self.root.working_subfolder(_STAGING) as attempt:
-            writer.save(self.root.path(attempt), maxRecordsPerFile=max_records or 0)
+            with session_settings(rows.sparkSession, settings):
+                writer.save(self.root.path(attempt), maxRecordsPerFile=max_records or 0)
             paths = self.root.glob(f"{attempt}/{'*/' * len(labels)}part-*")
             files = [_staged_file(path, folder, layout) for path in paths]
             yield Staged(files, observation.get if metrics else {})
 
-    def commit(self, number: int, files: Iterable[StagedFile], facts: Mapping[str, Any]) -> Commit:
+    def commit(
+        self,
+        number: int,
+        files: Iterable[StagedFile],
+        facts: Mapping[str, Any] | None,
+        superseded: Iterable[str] = (),
+    ) -> Commit:
         """Record staged files as commit `number` and give them their final names."""
         if self._before_commit:
             self._before_commit(number)
@@ -187,9 +228,12 @@ class Export:
             stem = posixpath.join(file.folder, f"{self.prefix}-{number}-{file.series}")
             moves[file.path] = f"{stem}-{parts[stem]}{self.suffix}"
             parts[stem] += 1
-        commit = Commit(number, moves, dict(facts))
-        self.root.create_text(f"{_COMMITS}/{number}.json", json.dumps(asdict(commit)))
-        publish(self.spark, self.root, moves)
+        retired = {file: f"{_SUPERSEDED}/{number}/{file}" for file in superseded}
+        commit = Commit(number, moves, dict(facts or {}), retired)
+        self.root.create_text(f"{_COMMITS}/{number}.json", json.dumps(vars(commit)))
+        if retired:
+            self.root.finish_moving(retired)
+        self.root.move(moves)
         log.info("%s: commit %d published %d files", self.root.uri, number, len(moves))
         return commit
 
@@ -201,7 +245,8 @@ class Export:
         commit = Commit(**json.loads(self.root.read_text(record)))
         attempts = {"/".join(path.split("/")[:2]) for path in commit.moves}
         if any(map(self.root.exists, attempts)):
-            publish(self.spark, self.root, unpublished(self.root, commit.moves))
+            self.root.finish_moving(commit.retired)
+            self.root.finish_moving(commit.moves)
         return commit
 
     def commit_numbers(self) -> list[int]:
@@ -282,7 +327,7 @@ class Export:
             # Without any label, Spark would write an empty file when there is no row.
             labels = labels or [F.lit(DEFAULT_SERIES).alias(SERIES)]
         else:
-            content = [column(field.name) for field in fields]
+            content = [column(each.name) for each in fields]
         prepared = rows.select(*content, *labels, *present(rows, ORDER))
         if ORDER not in rows.columns:
             return prepared
@@ -310,11 +355,11 @@ def _without_ends(text: str, head_bytes: str | int, tail_bytes: str | int) -> st
     return f"string(substring(binary({text}), {head_bytes} + 1, {length}))"
 
 
-def _label(field: StructField) -> Column:
+def _label(label: StructField) -> Column:
     # For a text label that may be null, Spark would replace the sort by `_order` with its own.
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(field.name, F.lit("")).alias(field.name)
-    return F.col(field.name)
+    if isinstance(label.dataType, StringType):
+        return F.coalesce(label.name, F.lit("")).alias(label.name)
+    return F.col(label.name)
 
 
 def _staged_file(path: str, parent: str, layout: Layout) -> StagedFile:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowferry.functions import parsing
 from rowferry.functions.clock import UNKNOWN_HOUR
 from rowferry.session import small_frame, task_count
-from rowferry.storage import Folder, literal_path
+from rowferry.storage import FILES_OF_ANY_AGE, Folder, literal_path
 from rowferry.task_files import add_content, list_files
 
 _HOUR_FOLDER = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}(?:--|/)[0-9]{2})/"
@@ -28,7 +28,7 @@ def read_folder(spark: SparkSession, path: str, *, follow: bool = False) -> Data
     Spark does not list names that start with a dot or an underscore. Paths are relative.
     """
     root = Folder(spark, path).uri
-    reader = spark.readStream.option("maxFileAge", "36500d") if follow else spark.read
+    reader = spark.readStream.options(**FILES_OF_ANY_AGE) if follow else spark.read
     reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return reader.load(literal_path(root), recursiveFileLookup=True).selectExpr(
         f"substring(path, {len(root) + 2}) AS file_path",
@@ -69,6 +69,13 @@ def nested_hour() -> Column:
     return F.when(hour == "", UNKNOWN_HOUR).otherwise(hour)
 
 
+def record_counts() -> list[Column]:
+    """A file's `n_good` records, and its other non-empty ones as `n_unreadable`."""
+    records = parsing.split_records(F.col("file_text"))
+    n_good = F.size(F.filter(records, parsing.is_good)).cast("bigint")
+    return [n_good.alias("n_good"), (F.size(records) - n_good).alias("n_unreadable")]
+
+
 def good_records(files: DataFrame) -> DataFrame:
     """The good records of the published files, beside their file's columns other than its text.
 

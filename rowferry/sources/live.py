@@ -76,8 +76,8 @@ class CopiedTable:
         return moment
 
     def as_of(self, moment: int) -> DatabaseTable:
-        table = self._table
-        return DatabaseTable(table.spark, table.database, f"{table.name}_{moment}")
+        table, name = self._table, f"{self._table.name}_{moment}"
+        return DatabaseTable(table.spark, table.database, name, table.subkey, table.subsplits)
 
 
 class HistoryTable:
@@ -104,7 +104,7 @@ class HistoryTable:
 
 class _PastDatabaseTable(DatabaseTable):
     def __init__(self, table: DatabaseTable, clause: str):
-        super().__init__(table.spark, table.database, table.name)
+        super().__init__(table.spark, table.database, table.name, table.subkey, table.subsplits)
         self._clause = clause
 
     @property
@@ -116,6 +116,7 @@ class _PastHistory(Table):
     def __init__(self, history: HistoryTable, moment: int):
         self.spark = history.versions.spark
         self.identity = history.identity
+        self.seeks_ranges = history.versions.seeks_ranges
         self._history = history
         self._moment = moment
 
@@ -127,8 +128,8 @@ class _PastHistory(Table):
             raise ValueError(f"only {self._history.key} keeps a row's versions in one range")
         return self._state(self._history.versions.scan_ranges(key, ranges, splits))
 
-    def tasks_per_range(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    def first_rows(self, count: int) -> DataFrame:
+        return self._state(self._history.versions.first_rows(count))
 
     def extremes(self, name: str) -> tuple:
         """The extremes over all versions, which enclose those of any moment and cost far less."""

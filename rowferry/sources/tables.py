@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +17,29 @@ from pyspark.sql.types import StructField, StructType
 
 from rowferry.columns import check_not_reserved
 from rowferry.functions.text import column
-from rowferry.plans.ranges import DEFAULT_SPLITS, KeyRanges
-from rowferry.storage import literal_path
+from rowferry.plans.ranges import DEFAULT_SPLITS, KeyRanges, in_key_range
+from rowferry.storage import FILES_OF_ANY_AGE, literal_path
 
 DEFAULT_PORTION_BYTES = 256 * 1024**3
 KEY_TYPES = (T.IntegralType, T.DecimalType)
 TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
+class Portions(NamedTuple):
+    """How many portions a table has, and what they rest on. If that changes, so do they."""
+
+    count: int
+    basis: str
+
+
 class Table(ABC):
     """What an export needs from its source. Keys are named as in `schema`."""
 
     spark: SparkSession
     # Tells tables apart when an export resumes. It never holds credentials.
     identity: str
+    # Whether reading a key range costs only that range. If not, ranges are best read together.
+    seeks_ranges = False
 
     @abstractmethod
     def scan(self) -> DataFrame:
@@ -37,6 +49,20 @@ class Table(ABC):
         """The rows of some consecutive splits, by default of all, read in parallel."""
         return self.scan().where(ranges.covers(column(key), splits))
 
+    def scan_spans(self, key: str, spans: Sequence[tuple[int, int]]) -> DataFrame:
+        """The rows whose key lies in one of some disjoint half-open spans."""
+        within = (in_key_range(column(key), start, end) for start, end in spans)
+        return self.scan().where(reduce(operator.or_, within, F.lit(False)))
+
+    def portions(self, ranges: KeyRanges) -> Portions:
+        """How the table divides into parts that can be read apart at no extra cost."""
+        return Portions(ranges.count if self.seeks_ranges else 1, "ranges")
+
+    def scan_portion(self, key: str, ranges: KeyRanges, number: int) -> DataFrame:
+        """The rows of one of the `portions` that lie within the bounds."""
+        splits = range(number, number + 1) if self.seeks_ranges else None
+        return self.scan_ranges(key, ranges, splits)
+
     def scan_keyed(self, key: str, readers: int) -> DataFrame:
         """The rows that have a key, for planning. A source that needs ranges uses `readers`."""
         return self.scan().where(column(key).isNotNull())
@@ -45,9 +71,18 @@ class Table(ABC):
         """All rows, null keys included. A source that needs ranges starts one at each boundary."""
         return self.scan()
 
-    def tasks_per_range(self) -> int:
-        """How many tasks may each hold some rows of one range."""
-        return self.scan().rdd.getNumPartitions()
+    def first_rows(self, count: int) -> DataFrame:
+        """Up to `count` rows that are cheap to get."""
+        return self.scan().limit(count)
+
+    def extremes_by_range(self, key: str, ranges: KeyRanges) -> dict[int, tuple[int, int]]:
+        """The smallest and largest key, rounded down, of each split that has rows."""
+        value = column(key)
+        found = self.scan_ranges(key, ranges).groupBy(ranges.split_id(value).alias("split"))
+        return {
+            split: (math.floor(lowest), math.floor(highest))
+            for split, lowest, highest in found.agg(F.min(value), F.max(value)).collect()
+        }
 
     def extremes(self, name: str) -> tuple:
         """A column's smallest and largest value, both None if it has no value."""
@@ -100,6 +135,15 @@ class FileTable(Table):
     def scan(self) -> DataFrame:
         return self._rows
 
+    def portions(self, ranges: KeyRanges) -> Portions:
+        """Groups of files, no more of them than there are ranges."""
+        names = hashlib.sha256("/".join(self._file_names).encode()).hexdigest()
+        return Portions(max(1, min(ranges.count, len(self._file_names))), names)
+
+    def scan_portion(self, key: str, ranges: KeyRanges, number: int) -> DataFrame:
+        group = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(self.portions(ranges).count))
+        return self.scan_ranges(key, ranges).where(group == number)
+
     def stream(self, portion_bytes: int = DEFAULT_PORTION_BYTES) -> DataFrame:
         """The rows as a stream, which also picks up files that are added later.
 
@@ -107,13 +151,17 @@ class FileTable(Table):
         """
         # A stream cannot start from the path of one file, but can from a pattern that matches it.
         pattern = f"{literal_path(self._folder)}/{{{literal_path(self._file)}}}"
-        reader = self.spark.readStream.option("maxBytesPerTrigger", portion_bytes)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=portion_bytes, **FILES_OF_ANY_AGE)
         return reader.schema(self.schema).parquet(pattern)
 
     @cached_property
     def _rows(self) -> DataFrame:
         return self.spark.read.parquet(literal_path(self.identity))
 
+    @cached_property
+    def _file_names(self) -> list[str]:
+        return sorted(self._rows.inputFiles())
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return FileTable(spark, folder, name).scan()

@@ -21,7 +21,10 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-_MAX_THREADS = 16
+# A stream of files would otherwise skip those that are dated a week before the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
+_MAX_THREADS = 64
 
 
 def literal_path(path: str) -> str:
@@ -77,7 +80,23 @@ class Folder:
         """Rename each key to its value, making folders as needed and never overwriting."""
         parents = {posixpath.dirname(target) for target in moves.values()}
         _for_each(lambda parent: self._fs.mkdirs(self._resolve(parent)), parents, per_thread=16)
-        _for_each(lambda source: self._rename(source, moves[source]), moves, per_thread=1000)
+        _for_each(lambda source: self._rename(source, moves[source]), moves, per_thread=250)
+
+    def finish_moving(self, moves: Mapping[str, str]) -> None:
+        """Make those of the moves that an earlier `move` did not get to.
+
+        A rename that was cut off on an object store can leave a whole file under both names.
+        """
+        waiting = {}
+
+        def look_at(source: str) -> None:
+            target = moves[source]
+            if self.exists(source):
+                if not self.exists(target) or self.size(target) != self.size(source):
+                    waiting[source] = target
+
+        _for_each(look_at, moves, per_thread=250)
+        self.move(waiting)
 
     @contextmanager
     def working_subfolder(self, parent: str = "") -> Iterator[str]:

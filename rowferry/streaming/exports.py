@@ -8,11 +8,12 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rowferry.columns import FOLDER, HOUR
+from rowferry.columns import FOLDER, HOUR, check_not_reserved
 from rowferry.functions.clock import (
     Layout,
     epoch_micros,
@@ -23,8 +24,16 @@ from rowferry.functions.clock import (
 )
 from rowferry.functions.text import column
 from rowferry.jobs.landed import load_files
-from rowferry.operators.counters import record_counter
-from rowferry.operators.layout import by_hour, gather
+from rowferry.operators.counters import Conversion, record_counter
+from rowferry.operators.encoding import LineMapping
+from rowferry.operators.layout import (
+    DEFAULT_WRITERS,
+    assign_writers,
+    by_hour,
+    check_writer_count,
+    deal_to_writers,
+    gather,
+)
 from rowferry.sinks.export import Commit, Export
 from rowferry.sinks.latest_table import LatestTable
 from rowferry.streaming.run import StreamRun
@@ -46,21 +55,36 @@ def export_stream(
     time: str | None = None,
     columns: Sequence[str] = (),
     layout: Layout = Layout.FLAT,
+    *,
+    schema: StructType | None = None,
+    key: str | None = None,
+    bad: Column | None = None,
+    mapping: LineMapping | None = None,
+    writers: int = DEFAULT_WRITERS,
 ) -> StreamingQuery:
-    """Export `columns`, by default all, so that each commit closes and publishes its files.
+    """Export a stream through `writers` writers; each commit closes and publishes its files.
 
     Rows go to the folder of their own `time`, however late they come. Without one, each commit
     goes to the folder of the current UTC hour and nothing is shuffled. Each commit records its
     own `records_processed`.
+
+    `columns`, `schema`, `bad` and `mapping` are those of `Conversion`, and are checked against the
+    stream before it starts. A row that fails one of them ends the stream with a `RowError` that
+    names it by `key`, by default the first column, and its portion stays unpublished.
     """
-    chosen = [column(name) for name in columns or stream.columns]
+    check_not_reserved(stream.columns)
+    check_writer_count(writers)
+    conversion = Conversion(key or (columns or stream.columns)[0], columns, schema, bad, mapping)
+    conversion.apply(stream)
 
     def publish(batch: DataFrame, number: int) -> Commit:
-        if time is None:
-            rows, folder = batch.select(*chosen), run_folder(layout=layout)
-        else:
-            rows, folder = gather(by_hour(batch, time).select(*chosen, HOUR)), ""
-        return export.write(rows, number, folder=folder, layout=layout, metrics=record_counter())
+        with conversion.applied_to(batch if time is None else by_hour(batch, time)) as records:
+            if time is None:
+                rows, folder = deal_to_writers(records, writers), run_folder(layout=layout)
+            else:
+                rows, folder = gather(assign_writers(records, writers)), ""
+            counter = record_counter()
+            return export.write(rows, number, folder=folder, layout=layout, metrics=counter)
 
     return run.start(stream, export, publish)
 

@@ -7,17 +7,15 @@ directory listings see only committed files, which Spark's own file sink cannot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowferry.sinks.export import Commit, Export
-
-DEFAULT_COMMIT_INTERVAL = timedelta(seconds=60)
+from rowferry.session import session_settings
+from rowferry.sinks.export import DEFAULT_COMMIT_INTERVAL, Commit, Export
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -59,7 +57,7 @@ class StreamRun:
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             export.pin("stream", {"checkpoint": stream_id})
             if not export.find(number):
-                with _session_settings(batch.sparkSession, for_writes):
+                with session_settings(batch.sparkSession, for_writes):
                     publish(batch, number)
             elif stateful:
                 # The files exist, but the state advances only if the batch is computed.
@@ -74,7 +72,7 @@ class StreamRun:
         for_stream = dict(settings or {})
         if self.state_partitions:
             for_stream[_SHUFFLE_PARTITIONS] = str(self.state_partitions)
-        with _session_settings(spark, for_stream):
+        with session_settings(spark, for_stream):
             return writer.start()
 
     def _trigger(self) -> dict:
@@ -82,18 +80,3 @@ class StreamRun:
             return {"availableNow": True}
         milliseconds = self.commit_interval // timedelta(milliseconds=1)
         return {"processingTime": f"{milliseconds} milliseconds"}
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

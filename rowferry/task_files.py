@@ -1,12 +1,7 @@
-"""File access from inside Spark tasks, for what Spark's own readers and writers cannot do.
-
-They do not see hidden and empty files, stream the bytes of a large one, or rename any.
-"""
+"""File access from inside Spark tasks, for the hidden and empty files that Spark does not read."""
 
 from __future__ import annotations
 
-import hashlib
-import posixpath
 import re
 import sys
 from collections.abc import Iterator
@@ -19,19 +14,9 @@ from pyspark import cloudpickle
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHUNK_BYTES = 8 * 1024 * 1024
 _LISTING = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC")})
 
 
-def streamed_sha256(path: str) -> str:
-    file_system, location = _locate(path)
-    digest = hashlib.sha256()
-    with file_system.open_input_stream(location, compression=None) as stream:
-        while chunk := stream.read(_CHUNK_BYTES):
-            digest.update(chunk)
-    return digest.hexdigest()
-
-
 def list_files(root: str, entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(file_path, modified_at) of every file at or below the named entries of `root`."""
     file_system, location = _locate(root)
@@ -55,20 +40,6 @@ def add_content(root: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 yield batch.slice(position, 1).append_column("content", pa.array([stream.read()]))
 
 
-def rename_files(root: str, moves: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rename each source to its target, never overwriting. A retried task skips what is done."""
-    file_system, location = _locate(root)
-    for batch in moves:
-        for names in zip(batch["source"], batch["target"]):
-            source, target = file_system.get_file_info([f"{location}/{name}" for name in names])
-            if not target.is_file:
-                file_system.create_dir(posixpath.dirname(target.path))
-                file_system.move(source.path, target.path)
-            elif source.is_file and source.size != target.size:
-                raise FileExistsError(target.path)
-        yield batch
-
-
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Arrow's file system and location for a path as Hadoop spells it."""
     return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", path), safe="/:@"))

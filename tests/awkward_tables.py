@@ -53,6 +53,7 @@ def write_awkward_tables(sample: Path, folder: Path, seed: int = 1) -> None:
         "record_feed": _feed(rng),
         "landed_files": _landed_files(rng, master),
         "export_settings": _settings(),
+        "master_history": _history(random.Random(seed)),
     }
     for path in sorted(sample.glob("*.parquet")):
         schema = pq.read_schema(path)
@@ -128,6 +129,15 @@ def _feed(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _history(rng: random.Random) -> list[tuple]:
+    """Changes that often cancel out, and whose numbers do not follow their times."""
+    ids, texts = [3] * 9 + [8, 500, *_KEYS], [None, "", "a", "A", 'b,"\n']
+    return [
+        (number, _time(rng), rng.choice(ids), rng.random() < 0.4, *rng.choices(texts, k=2))
+        for number in rng.sample(range(-500, 500), 150)
+    ]
+
+
 def _landed_files(rng: random.Random, master: list[tuple]) -> list[tuple]:
     folders = ["2024-03-29--20/", "2024-03-29/20/", "9999-99-99/99/"]
     folders += ["", "a.inprogress./", "2024-03-29/2/"]

@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,7 +59,7 @@ def built_dirs(sample_dir, tmp_path_factory) -> dict[str, str]:
 def data_dir(request, sample_dir, built_dirs, session_setting) -> str:
     """The sample tables, tables of extreme values with the same schemas, and empty ones.
 
-    On the last two, tasks are set so small that the jobs take the plans meant for large tables.
+    On the last two, tasks are set so small that hot folders are split as they are in large tables.
     """
     if request.param == "sample":
         return sample_dir

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -71,6 +72,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def file_writes(spark: SparkSession) -> Iterator[list[Counter]]:
+    """Afterwards, how often each operator was in the plan of each export write in the block."""
+    history, writes = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = history.executionsList().takeRight(100)
+        return [recent.apply(place) for place in range(recent.size())]
+
+    before = max((run.executionId() for run in executions()), default=-1)
+    yield writes
+    for run in executions():
+        plan = run.physicalPlanDescription()
+        if run.executionId() > before and "/_staging/" in plan:
+            tree = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
+            writes.append(Counter(re.findall(r"(\w+) \(\d+\)", tree)))
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return list(zip(table.schema.names, table.schema.types))
 

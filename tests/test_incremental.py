@@ -1,16 +1,17 @@
 """Bringing an export up to date, also after a stop and when repeated."""
 
+from collections import Counter
 from datetime import date, datetime, timezone
 
 import pytest
 
 from rowferry.columns import FILE
+from rowferry.jobs.changes import ChangeExport
 from rowferry.jobs.incremental import KeyedExport, export_increment, refresh_hours
 from rowferry.operators.binding import RECORD
 from rowferry.sinks.drills import PlannedStop, stop_before
 from rowferry.sinks.export import Export, ResumeError
-from rowferry.sinks.versions import VersionedExport
-from tests.support import bag, physical_plan, published, published_records
+from tests.support import bag, csv_line, physical_plan, published, published_records
 
 CHANGES = "id bigint, name string, value string, version int"
 
@@ -44,7 +45,7 @@ def test_a_stop_before_the_mark_is_saved_neither_loses_nor_repeats(spark, out, k
 @pytest.mark.parametrize(("kind", "zone"), [("timestamp_ntz", None), ("timestamp", timezone.utc)])
 def test_times_are_compared_to_the_microsecond_at_the_source(spark, make_table, out, kind, zone):
     schema = f"id int, stored {kind}"
-    increments, hourly = Export(spark, out / "a"), VersionedExport(Export(spark, out / "b"))
+    increments, hourly = Export(spark, out / "a"), Export(spark, out / "b")
     for n in range(2):
         rows = make_table([(n, datetime(2024, 3, 31, 2, 0, 0, n, zone))], schema).scan()
         assert export_increment(rows, increments, "stored").facts["records_processed"] == 1
@@ -59,21 +60,24 @@ def test_a_backfill_writes_only_the_hours_that_gain_rows(spark, out):
     schema = "id int, booked timestamp_ntz"
 
     def run(rows, **options):
-        target = VersionedExport(Export(spark, out, **options))
+        target = Export(spark, out, **options)
         return refresh_hours(spark.createDataFrame(rows, schema), target, "booked")
 
     assert run(first) == ["2024-03-31/00", "2024-03-31/01", "2024-03-31/02"]
+    untouched = published(out / "2024-03-31/02")
     with pytest.raises(PlannedStop):
         run(later, before_commit=stop_before(2))
     assert run(later) == ["2024-03-31/01", "2024-03-31/03", "unknown"]
     assert run(later) == []
     assert run([*later, (6, None)]) == ["unknown"]
-    current = VersionedExport(Export(spark, out)).read(schema)
-    assert bag(current.drop(FILE)) == bag([*later, (6, None)])
+    fresh = Export(spark, out.parent / "fresh")
+    refresh_hours(spark.createDataFrame([*later, (6, None)], schema), fresh, "booked")
+    assert published_records(out) == published_records(out.parent / "fresh")
+    assert published(out / "2024-03-31/02") == untouched
 
 
 def test_a_backfill_does_not_read_the_rows_of_older_hours(spark, make_table, out, monkeypatch):
-    schema, target = "id int, t date", VersionedExport(Export(spark, out))
+    schema, target = "id int, t date", Export(spark, out)
     refresh_hours(make_table([(0, date(2024, 1, 1))], schema).scan(), target, "t")
     plans = []
     monkeypatch.setattr(target, "replace", lambda rows, *_: plans.append(physical_plan(rows)))
@@ -104,7 +108,9 @@ def test_a_merge_rewrites_touched_blocks_once_however_often_it_runs(spark, tmp_p
     blocks = merge(first, 1)
     expected = [(-1, "newest", "y"), (1, "new", None), (2, "c,", "d"), (10, "e", "f")]
     assert bag(blocks.read().drop(FILE)) == bag(expected)
-    assert blocks.versions.current() == {"-1": "-1/v000003", "0": "0/v000002", "1": "1/v000001"}
+    assert published_records(out) == Counter(map(csv_line, expected))
+    commits = {name.rpartition("-part")[0] for name in published(out)}
+    assert commits == {"-1/data-3", "0/data-2", "1/data-1"}
     assert published_records(tmp_path / "keyless") == {",no id,x,9": 1}
 
 
@@ -112,3 +118,37 @@ def test_a_keyed_export_keeps_its_block_size(spark, out):
     KeyedExport(Export(spark, out), RECORD, "id", block_size=10)
     with pytest.raises(ResumeError, match="block size"):
         KeyedExport(Export(spark, out), RECORD, "id", block_size=20)
+
+
+def test_a_merge_of_sparse_ids_opens_and_replaces_only_their_blocks(spark, tmp_path, out):
+    blocks = KeyedExport(Export(spark, out), RECORD, "id", block_size=1)
+    blocks.create(spark.createDataFrame([(n, "old", None) for n in (5, 6, 65_526)], RECORD))
+    # A made-up damaged record, which would fail the merge if its file were read.
+    (out / "6/data-1-part-0.csv").write_text("damaged\n")
+    changes = spark.createDataFrame([(5, "new", None, 1), (2**62, "new", None, 1)], CHANGES)
+    commit = blocks.merge(changes, ["version"], 1, Export(spark, tmp_path / "keyless"))
+    assert list(commit.retired) == ["5/data-1-part-0.csv"]
+    assert published_records(out) == Counter(["5,new,", "damaged", "65526,old,", f"{2**62},new,"])
+
+
+def test_hourly_changes_continue_after_a_stop_without_gap_or_overlap(spark, out):
+    def at(hour):
+        return datetime(2024, 3, 31, hour)
+
+    changes = [(0, 1, "a"), (0, 2, "b"), (1, 1, "x"), (1, 1, "a"), (2, 2, None), (3, 1, "A")]
+    rows = [(n, at(hour), key, not name, name) for n, (hour, key, name) in enumerate(changes)]
+    schema = "change_no int, committed_at timestamp_ntz, id int, is_delete boolean, name string"
+
+    def advance(hour, **options):
+        history = spark.createDataFrame(rows, schema)
+        ChangeExport(history, Export(spark, out, **options), at(1)).advance(at(hour))
+
+    advance(2)
+    earlier = published(out)
+    with pytest.raises(PlannedStop):
+        advance(3, before_commit=stop_before(2))
+    advance(4)
+    advance(4)
+    assert earlier.items() <= published(out).items()
+    records = ["1,insert,a", "2,insert,b", "2,delete,", "1,update,A"]
+    assert published_records(out) == Counter(records)

@@ -1,11 +1,16 @@
 """Whole exports from files and from a database: stops, restarts, refusals and counters."""
 
 import hashlib
+import re
 from collections import Counter
+from contextlib import nullcontext
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rowferry.columns import FILE
 from rowferry.jobs.batch import export_tables, run_batch
@@ -22,10 +27,13 @@ from rowferry.jobs.ranged import (
     export_snapshot,
     export_with_remainders,
 )
+from rowferry.jobs.stepwise import export_in_steps
 from rowferry.jobs.unsplit import export_or_quarantine, export_result
 from rowferry.operators.binding import RECORD
 from rowferry.operators.counters import RowError
+from rowferry.operators.encoding import worker_mapping
 from rowferry.operators.policy import RollingPolicy
+from rowferry.plans.ranges import KeyRanges
 from rowferry.settings import ExportOptions
 from rowferry.sinks.drills import PlannedStop
 from rowferry.sinks.export import Export, ResumeError
@@ -34,7 +42,15 @@ from rowferry.sources.jdbc import DatabaseTable, execute
 from rowferry.sources.live import CopiedTable, HistoryTable, TimeTravelTable
 from rowferry.sources.tables import FileTable
 from tests.awkward_tables import dirty_records
-from tests.support import bag, csv_line, published, published_records, records_in, stopping
+from tests.support import (
+    bag,
+    csv_line,
+    file_writes,
+    published,
+    published_records,
+    records_in,
+    stopping,
+)
 
 ROWS = dirty_records(seed=8, count=300)
 KEYED = [row for row in ROWS if row[0] is not None]
@@ -54,12 +70,14 @@ def fingerprints(root):
     return {name: (state.st_ino, state.st_mtime_ns) for name, state in states.items()}
 
 
-def test_an_unsplit_export_restarted_in_a_later_hour_holds_each_row_once(spark, out):
-    rows = spark.createDataFrame(ROWS, RECORD)
+@pytest.mark.parametrize("readers", [1, 4])
+def test_an_unsplit_export_restarted_in_a_later_hour_holds_each_row_once(spark, out, readers):
+    rows = spark.createDataFrame(ROWS, RECORD).repartition(readers)
+    run = partial(export_result, rows, redistribute=readers == 1)
     with pytest.raises(PlannedStop):
-        export_result(rows, stopping(spark, out, 0), run_time=EVENING)
+        run(stopping(spark, out, 0), run_time=EVENING)
     for run_time in (MORNING, EVENING):
-        commit = export_result(rows, Export(spark, out), run_time=run_time)
+        commit = run(Export(spark, out), run_time=run_time)
         assert commit.facts == {"records_processed": len(ROWS)}
     assert list(published(out)) == [f"2024-04-02--06/data-0-{writer}-0.csv" for writer in range(4)]
     assert published_records(out) == lines(ROWS)
@@ -100,11 +118,14 @@ def test_a_resumed_export_redoes_only_unfinished_ranges(spark, make_table, out):
     table = make_table(DENSE)
     with pytest.raises(PlannedStop):
         export_by_ranges(table, stopping(spark, out, 3), "id", run_time=EVENING)
-    assert published_records(out) == lines(DENSE[:30])
+    # A database's other ranges go on when one stops; a file table's share one scan.
+    undone = [3] if table.seeks_ranges else [3, 4, 5, 6, 7]
+    missing = [row for row in DENSE if min(row[0] // 10, 7) in undone]
+    assert published_records(out) == lines(DENSE) - lines(missing)
     finished = fingerprints(out)
 
     second = export_by_ranges(table, Export(spark, out), "ID", run_time=MORNING)
-    assert (second.run_no, second.splits, second.records_processed) == (2, range(3, 8), 51)
+    assert (second.run_no, second.splits, second.records_processed) == (2, undone, len(missing))
     assert finished.items() <= fingerprints(out).items()
 
     third = export_by_ranges(table, Export(spark, out), "id")
@@ -134,17 +155,52 @@ def test_a_ranged_export_is_one_stage(spark, make_table, out):
     table, context = make_table(ROWS), spark.sparkContext
     assert table.schema.names == RECORD.names
     context.setJobGroup(str(out), "ranged export")
-    export_by_ranges(table, Export(spark, out), "id", bounds=(0, 19))
+    with file_writes(spark) as writes:
+        export_by_ranges(table, Export(spark, out), "id", bounds=(0, 19))
     context.setLocalProperty("spark.jobGroup.id", None)
-    (job,) = context.statusTracker().getJobIdsForGroup(str(out))
-    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(out)))
+    assert {len(job.stageIds) for job in jobs} == {1}
+    assert len(writes) == (8 if table.seeks_ranges else 1)
 
 
-def test_ranges_scattered_over_very_many_tasks_are_gathered(spark, tmp_path, out, monkeypatch):
-    monkeypatch.setattr("rowferry.jobs.ranged._MAX_SCATTERED_FILES", 0)
-    spark.range(0, 400, 1, 4).selectExpr("id % 81 AS id").write.parquet(str(tmp_path / "t.parquet"))
-    export_by_ranges(FileTable(spark, tmp_path, "t"), Export(spark, out), "id")
-    assert (len(published(out)), published_records(out).total()) == (8, 400)
+def test_a_failure_in_one_range_of_a_database_leaves_the_others_published(spark, database, out):
+    spark.createDataFrame(DENSE, RECORD).coalesce(1).write.jdbc(database.url, "records")
+    table = DatabaseTable(spark, database, "records")
+    jobs = {
+        "ranged": partial(export_by_ranges, key="id"),
+        "configured": partial(run_export, options=ExportOptions(bounds=None)),
+    }
+    for name, job in jobs.items():
+        with pytest.raises(RowError):
+            job(table, Export(spark, out / name), bad=F.col("id") == 75)
+        assert published_records(out / name) == lines(DENSE[:70])
+        # This run would fail if it read any row of the finished ranges.
+        job(table, Export(spark, out / name), bad=F.col("id") < 70)
+        assert published_records(out / name) == lines(DENSE)
+
+
+def test_a_stepwise_export_resumes_inside_a_range(spark, make_table, out):
+    table, export = make_table([*DENSE, DENSE[5], (None, "no", "key")]), Export(spark, out)
+    with pytest.raises(RowError):
+        export_in_steps(table, export, "id", splits=2, bad=F.col("id") == 80)
+    finished, done = fingerprints(out), [int(line.split(",")[0]) for line in published_records(out)]
+    assert 40 in done and 80 not in done
+    second = export_in_steps(table, export, "id", splits=2, bad=F.col("id").isin(done))
+    assert second.records_processed == len(DENSE) - len(done)
+    assert finished.items() <= fingerprints(out).items()
+    assert export_in_steps(table, export, "id", splits=2).splits == []
+    assert published_records(out) == lines([*DENSE, DENSE[5]])
+
+
+def test_a_table_above_the_bounds_is_read_in_ranges_into_bounded_files(spark, make_table, out):
+    rows = [(1000 + n, "same", "width") for n in range(800)]
+    table = make_table(rows)
+    commit = export_with_remainders(table, Export(spark, out), "id", KeyRanges(1, 9), max_bytes=640)
+    assert published_records(out / "above") == lines(rows)
+    assert max(map(len, published(out).values())) == 640
+    readers = {staged.rpartition("/part-")[2][:5] for staged in commit.moves}
+    assert len(readers) == 8 or not table.seeks_ranges
 
 
 def test_remainder_splits_keep_and_count_what_the_bounds_miss(spark, make_table, out):
@@ -166,26 +222,46 @@ def test_balanced_ranges_keep_every_row_and_divide_no_key(spark, make_table, out
     assert splits_of_keys.count() == len({key for key, _, _ in ROWS})
 
 
-def test_a_configured_export_resumes_by_waves_and_counts_over_all_runs(spark, make_table, out):
+def test_a_configured_export_resumes_by_portions_and_counts_over_all_runs(spark, make_table, out):
     rows = [(n, f"name {n}", "a,b") for n in range(8001)]
     table = make_table(rows)
-    options = ExportOptions(
-        bounds=(1, 8000), writers=2, ranges_per_commit=3, rolling=RollingPolicy(max_bytes=6000)
-    )
+    options = ExportOptions(bounds=(1, 8000), writers=2, rolling=RollingPolicy(max_bytes=6000))
     with pytest.raises(PlannedStop):
         run_export(table, stopping(spark, out, 1), options, run_time=EVENING)
-    finished = fingerprints(out)
-    report = run_export(table, Export(spark, out), options, run_time=MORNING)
-    assert finished and finished.items() <= fingerprints(out).items()
+    finished, export = fingerprints(out), Export(spark, out)
+    with file_writes(spark) as writes:
+        report = run_export(table, export, options, run_time=MORNING)
+    assert len(writes) == 1 < len(export.commits())
+    assert finished.items() <= fingerprints(out).items()
     assert published_records(out / "2024-04-01/23") == lines(rows[1:])
     assert (report.records_processed, report.errors) == (8000, 0)
     assert (report.min_key, report.max_key) == (1, 8000)
     assert report.n_files == len(published(out))
-    assert {name.split("/")[-1].split("-")[2] for name in published(out)} == {"0", "1"}
+    in_files = Counter(int(row[FILE].series) for row in export.read(RECORD).collect())
+    assert report.records_by_writer == in_files and in_files.keys() == {0, 1}
     for content in published(out).values():
         assert len(content) - len(records_in(content)[-1]) - 1 <= 6000
 
 
+def test_a_configured_export_does_not_resume_over_other_table_files(spark, tmp_path, out):
+    writer = spark.range(5).write.mode("append")
+    writer.parquet(str(tmp_path / "t.parquet"))
+    run_export(FileTable(spark, tmp_path, "t"), Export(spark, out), ExportOptions(splits=2))
+    writer.parquet(str(tmp_path / "t.parquet"))
+    with pytest.raises(ResumeError, match="other table files"):
+        run_export(FileTable(spark, tmp_path, "t"), Export(spark, out), ExportOptions(splits=2))
+
+
+def test_rows_that_fail_the_check_or_the_mapping_are_each_counted_once(spark, make_table, out):
+    def picky(batch):
+        return pa.array([str(1 / (key % 20)) for key in batch["id"].to_pylist()])
+
+    steps = {"bad": F.col("id").isin(7, 40), "mapping": worker_mapping(lambda: nullcontext(picky))}
+    with pytest.raises(RowError) as failure:
+        run_export(make_table(DENSE), Export(spark, out), ExportOptions(splits=1), **steps)
+    assert (failure.value.errors, failure.value.first_bad) == (5, 7)
+
+
 def test_a_failing_row_fails_a_configured_export(spark, make_table, out):
     declared = spark.sql("SELECT 1L AS a, 1L AS b, '' AS c, '' AS d").schema
     options = ExportOptions(key="row_no", bounds=None, schema=declared)
@@ -198,6 +274,7 @@ def test_a_batch_keeps_its_jobs_apart_and_inside_the_root(spark, make_table, out
     jobs = {
         "named": {"path": "a/b", "prefix": "rec", "suffix": ".txt", "writers": "1"},
         "escaping": {"path": "../outside", "writers": "1"},
+        "unusual": {"path": "day=1/my out", "prefix": "Bücher 24" + "." * 200, "writers": "1"},
         "rejected": {"path": "never", "splits": "0"},
     }
     settings = [(job, *item) for job in jobs for item in {"table": "Records", **jobs[job]}.items()]
@@ -205,11 +282,15 @@ def test_a_batch_keeps_its_jobs_apart_and_inside_the_root(spark, make_table, out
     numbered = spark.createDataFrame([(n, *line) for n, line in enumerate(settings)], schema)
     report = run_batch(numbered, {"records": make_table(DENSE)}, str(out / "root"))
     assert bag(report.select("job_name", "bad_setting", "records_processed")) == bag(
-        [("named", None, 80), ("escaping", None, 80), ("rejected", "splits", None)]
+        [("named", None, 80), ("escaping", None, 80), ("unusual", None, 80)]
+        + [("rejected", "splits", None)]
     )
-    escaping, named = published(out)
-    assert escaping.startswith("root/%2E./outside/")
-    assert named.startswith("root/a/b/") and "/rec-" in named and named.endswith(".txt")
+    parts = r"(.*)/[\d-]+/\d\d/(.*)-\d+-0-\d+(.*)"
+    assert {re.fullmatch(parts, path).groups() for path in published(out)} == {
+        ("root/%2E./outside", "data", ".csv"),
+        ("root/a/b", "rec", ".txt"),
+        ("root/day=1/my out", jobs["unusual"]["prefix"], ".csv"),
+    }
     assert not (out / "root" / "never").exists()
 
 
@@ -224,6 +305,11 @@ def test_a_schema_export_redoes_only_unfinished_tables(spark, make_table, out):
     assert published_records(out / "b") == lines(KEYED)
 
 
+def test_a_schema_export_does_not_drop_rows_without_a_key(spark, make_table, out):
+    with pytest.raises(RowError, match=f"{len(ROWS) - len(KEYED)} rows"):
+        export_tables(spark, {"a": make_table(ROWS)}, str(out))
+
+
 def test_all_ranges_and_restarts_of_a_snapshot_see_one_moment(spark, make_table, out):
     schema = "id bigint, name string, change_no bigint, gone boolean"
     before = [(n, "first", None, None) for n in range(16)]
@@ -259,7 +345,7 @@ def test_a_table_that_changes_in_place_is_exported_as_it_was(spark, database, ou
 
     live, changing = CopiedTable(table, copying), Export(spark, out, before_commit=change_table)
     with pytest.raises(PlannedStop):
-        export_snapshot(live, changing, "id", wave_size=2)
+        export_snapshot(live, changing, "id", ranges_at_once=2)
     export_snapshot(live, Export(spark, out), "id")
     assert table.scan().count() < len(DENSE)
     assert published_records(out) == lines(DENSE)
@@ -275,7 +361,7 @@ def test_a_time_travel_clause_is_part_of_every_range_query(spark, database, out)
     table = DatabaseTable(spark, database, "t")
     live = TimeTravelTable(table, "SELECT MAX(SINCE) AS n FROM t", "WHERE SINCE <= {moment}")
     changing = Export(spark, out, before_commit=lambda number: insert(number + 1))
-    export_snapshot(live, changing, "id", splits=3, wave_size=1)
+    export_snapshot(live, changing, "id", splits=3, ranges_at_once=1)
     assert published_records(out) == lines((n, 0) for n in range(8))
 
 
@@ -292,22 +378,34 @@ def test_a_manifest_export_is_the_same_for_any_row_order(spark, tmp_path):
         if name.endswith(".csv")
     ]
     assert bag(manifest.select("file_name", "n_bytes", "sha256")) == bag(expected)
-    middle_size = sorted(size for _, size, _ in expected)[2]
-    assert bag(file_checksums(export, largest_in_memory=middle_size)) == bag(expected)
+    assert bag(file_checksums(export)) == bag(expected)
 
 
 def test_a_receiver_finds_what_went_wrong_in_transit(spark, tmp_path, out):
-    export_with_manifest(spark.createDataFrame(DENSE, RECORD), Export(spark, out), "id", 30)
-    files = published(out)
-    # Made-up transfer faults: one file is changed at equal size, and one arrives misnamed.
+    sent = Export(spark, tmp_path / "sent")
+    export_with_manifest(spark.createDataFrame(DENSE, RECORD), sent, "id", 20)
+    files = published(tmp_path / "sent")
+    # Made-up transfer faults: files are changed, emptied, doubled, misnamed, copied and added.
     files["data-0-1-0.csv"] = files["data-0-1-0.csv"].upper()
-    files["data-0-9-0.csv"] = files.pop("data-0-2-0.csv")
-    (tmp_path / "received").mkdir()
+    files["data-0-2-0.csv.bak"] = files.pop("data-0-2-0.csv")
+    files["data-0-3-0.csv"] *= 2
+    files["data-0-4-0.csv"] = files["extra 100%.csv"] = b""
+    files["old/data-0-0-0.csv"] = files["data-0-0-0.csv"]
+    (out / "old").mkdir(parents=True)
     for name, content in files.items():
-        (tmp_path / "received" / name).write_bytes(content)
-    checked = check_against_manifest(Export(spark, tmp_path / "received"))
-    expected = [(0, "ok"), (1, "altered"), (2, "missing"), (None, "unlisted")]
-    assert bag(checked.select("block_no", "status")) == bag(expected)
+        (out / name).write_bytes(content)
+    checked = {row.file_name: row for row in check_against_manifest(Export(spark, out)).collect()}
+    assert {name: (row.block_no, row.status) for name, row in checked.items()} == {
+        "data-0-0-0.csv": (0, "ok"),
+        "data-0-1-0.csv": (1, "altered"),
+        "data-0-2-0.csv": (2, "missing"),
+        "data-0-3-0.csv": (3, "altered"),
+        "data-0-4-0.csv": (4, "altered"),
+        "data-0-2-0.csv.bak": (None, "unlisted"),
+        "extra 100%.csv": (None, "unlisted"),
+        "old/data-0-0-0.csv": (None, "unlisted"),
+    }
+    assert all(row.n_bytes == len(files[name]) for name, row in checked.items() if name in files)
 
 
 def test_no_manifest_appears_before_its_files(spark, out):

@@ -4,14 +4,23 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 from rowferry.operators.counters import record_counter
-from rowferry.operators.layout import deal_to_writers
+from rowferry.operators.encoding import encode_csv
+from rowferry.operators.layout import send_to_writers
+from rowferry.operators.policy import RollingPolicy, roll_in_slots
 from rowferry.sinks.export import Export
 from tests.support import published_records
 
 
+def roll_for_writers(rows, writers):
+    return roll_in_slots(encode_csv(rows), RollingPolicy(max_bytes=500), writers)
+
+
+@pytest.mark.parametrize("route", [send_to_writers, roll_for_writers])
 def test_a_source_that_is_read_again_in_another_order_lands_once(
-    spark, session_setting, tmp_path, out
+    spark, session_setting, tmp_path, out, route
 ):
     tasks = 3 * spark.sparkContext.defaultParallelism
     session_setting("spark.sql.shuffle.partitions", str(tasks))
@@ -41,7 +50,7 @@ def test_a_source_that_is_read_again_in_another_order_lands_once(
         lost.touch()
 
     source = spark.range(0, 5000, 1, 1).mapInArrow(read_in_any_order, "id bigint")
-    dealt = deal_to_writers(source, writers=tasks)
+    dealt = route(source, writers=tasks)
     with ThreadPoolExecutor() as pool:
         loss = pool.submit(lose_shuffle_output)
         paused = dealt.mapInArrow(pause_until_the_loss, dealt.schema)

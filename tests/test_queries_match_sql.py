@@ -5,6 +5,8 @@ import pytest
 from rowferry.queries import encoding, exports, formats, landed, layout, ranges, streams, updates
 from tests.support import assert_matches_sql
 
+RUN_AND_FILE = ("file_name", "commit_no", "run_no")
+
 # A query, its SQL, and the columns that may vary from run to run.
 CASES = [
     (exports.export_query, exports.QUERY_RECORDS_SQL, "file_name"),
@@ -12,6 +14,7 @@ CASES = [
     (exports.export_configured, exports.LEDGER_RECORDS_SQL, "file_name"),
     (exports.export_settings_batch, exports.JOB_OUTCOMES_SQL),
     (exports.resumable_range_export, exports.ENTRIES_BY_RUN_SQL),
+    (exports.export_while_reading, exports.RECORDS_BY_SPLIT_SQL, *RUN_AND_FILE),
     (exports.records_processed, exports.ORDER_LINE_COUNT_SQL),
     (exports.export_whole_schema, exports.TABLE_SUMMARIES_SQL),
     (exports.export_manifest, exports.MANIFEST_SQL, "file_name"),
@@ -52,6 +55,8 @@ CASES = [
     (landed.verify_block_checksums, landed.BLOCK_CHECKSUMS_SQL),
     (landed.repair_export_blocks, landed.REPAIRED_BLOCKS_SQL),
     (landed.export_delta, landed.CHANGES_SQL),
+    (landed.purge_deleted_records, landed.PURGED_FILES_SQL),
+    (updates.snapshot_then_changes, updates.NET_CHANGES_SQL),
     (updates.incremental_export, updates.INCREMENTS_SQL),
     (updates.backfill_late_buckets, updates.BACKFILLED_HOURS_SQL),
     (updates.merge_feed_into_export, updates.MERGED_RECORDS_SQL),

@@ -1,12 +1,12 @@
 """The shared folder, workspaces and jobs that run side by side."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from rowferry.session import is_small, shared_folder, side_by_side, workspace
-from rowferry.sources.jdbc import read_query
+from rowferry.session import session_settings, shared_folder, side_by_side, workspace
 
 
 def session_without_shared_folder(master):
@@ -40,10 +40,13 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert set(shared.iterdir()) == before
 
 
-def test_only_rows_of_a_known_small_size_are_small(spark, database):
-    assert is_small(spark.range(1000))
-    assert not is_small(spark.range(10**9).where("id < 5"))
-    assert not is_small(read_query(spark, database, "SELECT * FROM SYSIBM.SYSDUMMY1"))
+def test_settings_are_restored_by_the_last_block_that_changed_them(spark):
+    first, second = (session_settings(spark, {"some.setting": "changed"}) for _ in range(2))
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("some.setting") == "changed"
+    assert spark.conf.get("some.setting", None) is None
 
 
 def test_a_failing_job_stops_no_other_job(spark):

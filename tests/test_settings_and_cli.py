@@ -93,14 +93,25 @@ def test_a_settings_file_follows_the_properties_format(spark, tmp_path):
 
 def test_the_default_job_runs_from_the_default_file_and_is_not_repeated(run, out):
     counters = {"records_processed": 2, "errors": 0, "n_files": 1, "min_key": 1, "max_key": 2}
-    assert run()[:2] == run()[:2] == (0, counters)
+    counters["records_by_writer"] = {"0": 2}
+    assert run(writers=1)[:2] == run(writers=1)[:2] == (0, counters)
     assert len(published(out)) == counters["n_files"]
     assert published_records(out) == {'1,a,"b,c"': 1, "2,x,y": 1}
 
 
-def test_the_ranges_job(run, out):
-    status, counters, _ = run("--job", "ranges", bounds="measured")
+@pytest.mark.parametrize("job", ["ranges", "steps"])
+def test_the_ranged_jobs(run, out, job):
+    status, counters, _ = run("--job", job, bounds="measured", roll_bytes=1)
     assert (status, counters["records_processed"], len(published_records(out))) == (0, 3, 3)
+    assert len(published(out)) == 3
+
+
+def test_a_setting_that_the_job_would_ignore_is_refused(run, out):
+    unused = {"ranges": "writers", "steps": "clock", "query": "splits", "stream": "roll_bytes"}
+    for job, setting in unused.items():
+        status, _, errors = run("--job", job, **{setting: 2})
+        assert status == REFUSED and f"'{setting}' does not apply" in errors
+    assert not out.exists()
 
 
 def test_the_query_job(run, out):
@@ -111,8 +122,9 @@ def test_the_query_job(run, out):
 
 def test_the_stream_job(run, tmp_path, out):
     settings = {"table_folder": tmp_path, "checkpoint": tmp_path / "progress", "bounded": "true"}
+    settings["schema"] = "id decimal(3,1), name string, value string"
     assert run("--job", "stream", **settings)[:2] == (0, {"commits": 1, "records_processed": 3})
-    assert len(published_records(out)) == 3
+    assert sorted(published_records(out)) == ["0.0,below,", '1.0,a,"b,c"', "2.0,x,y"]
 
 
 def test_bad_settings_end_the_run_before_anything_is_read(run, out):

@@ -15,7 +15,6 @@ from rowferry.sinks.drills import PlannedStop
 from rowferry.sinks.export import Export, ResumeError
 from rowferry.sinks.formats import AVRO, CSV, JSON, PARQUET
 from rowferry.sinks.latest_table import LatestTable
-from rowferry.sinks.versions import VersionedExport
 from rowferry.storage import Folder
 from tests.awkward_tables import dirty_records
 from tests.support import bag, csv_line, published, published_records, records_in, stopping
@@ -86,26 +85,12 @@ def test_a_rename_that_was_cut_off_after_copying_is_not_repeated(spark, out, mon
     assert published_records(out) == {str(n): 1 for n in range(6)}
 
 
-def test_very_many_files_are_renamed_by_tasks(spark, out, monkeypatch):
-    monkeypatch.setattr("rowferry.sinks.publishing._MAX_RENAMES_IN_ONE_PROCESS", 5)
-    monkeypatch.delattr(Folder, "move")
-    commit = Export(spark, out).write(numbers(spark))
-    assert commit.files == list(published(out)) and len(commit.files) == 6
+def test_a_commit_of_many_files_is_published_whole(spark, out):
+    commit = Export(spark, out).write(spark.range(600), max_records=1)
+    assert commit.files == list(published(out)) and len(commit.files) == 600
 
 
-def test_files_are_published_even_if_tasks_cannot_rename_them(spark, out, monkeypatch):
-    def without_access(root, moves):
-        raise OSError("no credentials")
-
-    monkeypatch.setattr("rowferry.sinks.publishing._MAX_RENAMES_IN_ONE_PROCESS", 5)
-    monkeypatch.setattr("rowferry.sinks.publishing.rename_files", without_access)
-    Export(spark, out).write(numbers(spark))
-    assert published_records(out) == {str(n): 1 for n in range(6)}
-
-
-@pytest.mark.parametrize("in_one_process", [0, 100])
-def test_a_file_in_the_way_is_never_overwritten(spark, out, monkeypatch, in_one_process):
-    monkeypatch.setattr("rowferry.sinks.publishing._MAX_RENAMES_IN_ONE_PROCESS", in_one_process)
+def test_a_file_in_the_way_is_never_overwritten(spark, out):
     out.mkdir()
     (out / "data-0-part-0.csv").write_text("from another job\n")
     for _ in range(2):
@@ -221,16 +206,28 @@ def test_avro_files_mark_their_logical_types(spark, sample_dir, out):
             assert f'"logicalType":"{kind}"'.encode() in content
 
 
-def test_replacing_a_folder_touches_no_published_file(spark, out):
-    folders = VersionedExport(Export(spark, out))
-    folders.replace(numbers(spark))
-    before = published(out)
-    folders.replace(spark.range(10, 11).withColumn(FOLDER, F.lit("day/0")))
-    assert before.items() <= published(out).items()
-    assert folders.current() == {"day/0": "day/0/v000002", "day/1": "day/1/v000001"}
-    assert folders.superseded() == ["day/0/v000001"]
-    current = folders.read("id bigint").select("id", f"{FILE}.folder")
-    assert bag(current) == bag([(10, "day/0"), (1, "day/1"), (3, "day/1"), (5, "day/1")])
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 3])
+def test_a_replaced_folder_holds_only_its_new_rows(spark, out, monkeypatch, moves_before_the_stop):
+    export, rename, moved = Export(spark, out), Folder._rename, []
+    export.replace(numbers(spark))
+    (out / "day/0/data-9-foreign-0.csv").write_text("99\n")
+    untouched = published(out / "day/1")
+
+    def rename_or_stop(folder, source, target):
+        if not target.startswith("_commits"):
+            if len(moved) == moves_before_the_stop:
+                raise PlannedStop
+            moved.append(source)
+        rename(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(Folder, "_rename", rename_or_stop)
+        export.replace(spark.range(0, 1, 1, 1).withColumn(FOLDER, F.lit("day/0")))
+    assert set(published_records(out).values()) == {1}
+    assert export.latest().number == 2
+    assert published_records(out / "day/0") == {"0": 1, "99": 1}
+    assert published(out / "day/1") == untouched
+    assert published_records(out / "_superseded") == {"0": 1, "2": 1, "4": 1}
 
 
 def test_a_latest_table_is_current_after_every_portion_with_few_layers(spark, out):

@@ -6,11 +6,14 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowferry.columns import FILE
+from rowferry.operators.encoding import encode_json
 from rowferry.sinks.drills import PlannedStop
 from rowferry.sinks.export import Export
-from rowferry.sinks.formats import PARQUET
+from rowferry.sinks.formats import LINES, PARQUET
 from rowferry.sinks.latest_table import LatestTable
 from rowferry.sources.landed import read_folder
 from rowferry.sources.tables import FileTable
@@ -223,3 +226,48 @@ def test_a_followed_folder_loads_each_file_once_however_old(spark, inbox, tmp_pa
         exports.load_arriving_files(files, table, quarantine, inbox.run).awaitTermination()
     assert bag(table.read().select("file_path", "id")) == bag([("a.csv", 1), ("hour/b.csv", 1)])
     assert bag(quarantine.read().select("file_path", "raw_text")) == bag([("hour/b.csv", "2,cut")])
+
+
+@pytest.mark.parametrize("job", ["routes", "counters", "groups"])
+def test_a_table_file_with_an_old_date_is_not_skipped(spark, inbox, tmp_path, out, job):
+    folder, times = tmp_path / "feed.parquet", {"sent_at": "sent_at", "changed_at": "changed_at"}
+
+    def deliver(rows, days_ago):
+        before = set(folder.glob("*.parquet"))
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(folder), mode="append")
+        (new,) = set(folder.glob("*.parquet")) - before
+        os.utime(new, (0, new.stat().st_mtime - days_ago * 86_400))
+
+    def rows_seen():
+        stream, export = FileTable(spark, tmp_path, "feed").stream(), Export(spark, out)
+        if job == "routes":
+            exports.export_by_lateness(stream, export, inbox.run, **times).awaitTermination()
+            return published_records(out).total()
+        if job == "counters":
+            monitor = BucketCounters(stream, out, sender="origin", key="id", record=["n"], **times)
+        else:
+            monitor = IdleGroups(stream, out, sender="origin", sent_at="sent_at")
+        monitor.start(inbox.run).awaitTermination()
+        return monitor.read().groupBy().sum("n_rows").first()[0]
+
+    deliver(FIRST, days_ago=0)
+    assert rows_seen() == len(FIRST)
+    deliver(SECOND, days_ago=30)
+    assert rows_seen() == len(FIRST + SECOND)
+
+
+def test_a_stream_is_bound_mapped_and_dealt_to_its_writers(spark, inbox, out):
+    def run(declared, **options):
+        options |= {"schema": StructType.fromDDL(declared), "mapping": encode_json, "writers": 3}
+        arguments = inbox.stream, Export(spark, out, LINES), inbox.run, "sent_at", ["n", "name"]
+        exports.export_stream(*arguments, **options).awaitTermination()
+
+    inbox.add([(n, "a", minute(0), None, None, None) for n in range(130)])
+    with pytest.raises(ValueError, match="1 columns are declared"):
+        run("a int")
+    with pytest.raises(StreamingQueryException, match="3 rows cannot be exported.* n = 5"):
+        run("a tinyint, b string", bad=F.col("n") == 5)
+    assert published(out) == {}
+    run("a string, b string")
+    assert published_records(out) == {f'{{"a":"{n}","b":null}}': 1 for n in range(130)}
+    assert {name.split("-")[-2] for name in published(out)} == {"0", "1", "2"}
