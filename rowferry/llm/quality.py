@@ -25,14 +25,17 @@ from rowferry.session import workspace
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Each statistic that is judged as a share, and what it is a share of.
-_SHARES = {
-    "n_symbols": "word_chars",
-    "n_non_letters": "word_chars",
-    "n_capitals": "word_chars",
-    "n_repeat_words": "n_words",
-    "n_dup_lines": "n_lines",
-}
+# Each statistic that is judged as a share, what it is a share of, and the least spread that its
+# transformed value is taken to have. Most texts have no symbol and no repetition at all, so without
+# that the first would make an outlier. One repeated line already moves the last two far.
+_SHARES = (
+    ("n_symbols", "word_chars", 0.04),
+    ("n_non_letters", "word_chars", 0.06),
+    ("n_capitals", "word_chars", 0.06),
+    ("n_repeat_words", "n_words", 0.15),
+    ("n_dup_lines", "n_lines", 0.15),
+)
+_WORD_LENGTH_SPREAD = 0.08
 # The columns that a document's peers share with it, from the closest peers to the widest.
 _PEERS = (("lang", "source"), ("lang",), ())
 
@@ -67,14 +70,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         return F.struct(*(figure.cast("long").alias(name) for name, figure in figures.items()))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    return with_fields(docs, let(F.struct(words(text).alias("words"), lines.alias("lines")), counts))
+    split = F.struct(words(text).alias("words"), lines.alias("lines"))
+    return with_fields(docs, let(split, counts))
 
 
 def judge_quality(
     measured: DataFrame,
     confidence: float = 0.999999,
     support: float = 0.7,
-    floor: float = 0.08,
     min_peers: int = 100,
     max_steps: int = 10,
 ) -> DataFrame:
@@ -84,25 +87,26 @@ def judge_quality(
     them repeated. Any other has a vector: the logarithm of its mean word length and the arcsine
     roots of five shares, which makes them nearly normal. `distance` is its Mahalanobis distance
     from the minimum-covariance-determinant estimate of its peers (see `robust_estimates` for
-    `support`, `floor` and `max_steps`), and it is kept within the `confidence` quantile of that.
+    `support` and `max_steps`), and it is kept within the `confidence` quantile of that.
 
     Peers are all such texts of the same language and source; null is a value like any other. If
     they are fewer than `min_peers`, the language's serve, and then the corpus's. If those are too
     few as well, or the base rules failed, `distance` is null and the base rules decide alone.
     """
-    if not (0.5 <= support <= 1 and floor > 0 and max_steps >= 2):
-        raise ValueError("support must be from 0.5 to 1, floor positive and max_steps at least 2")
+    if not (0.5 <= support <= 1 and max_steps >= 2):
+        raise ValueError("support must be from 0.5 to 1 and max_steps at least 2")
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    shares = (F.asin(F.sqrt(F.try_divide(part, whole))) for part, whole in _SHARES.items())
-    vector = F.when(~failed, F.array(F.log(F.try_divide("word_chars", n_words)), *shares))
+    shares = (F.asin(F.sqrt(F.try_divide(part, whole))) / unit for part, whole, unit in _SHARES)
+    word_length = F.log(F.try_divide("word_chars", n_words)) / _WORD_LENGTH_SPREAD
+    vector = F.when(~failed, F.array(word_length, *shares))
     size = 1 + len(_SHARES)
     groups = [F.xxhash64(F.to_json(F.struct(F.lit(len(names)), *names))) for names in _PEERS]
 
     with workspace(measured.sparkSession) as work:
         points = measured.where(~failed).select(F.array(*groups).alias("groups"), vector.alias("x"))
         points = store(points, work).select(F.explode("groups").alias("group"), "x")
-        estimates = robust_estimates(points, size, support, floor, max_steps, work)
+        estimates = robust_estimates(points, size, support, 1.0, max_steps, work)
         estimates = store(estimates.where(F.col("estimate.n_rows") >= min_peers))
 
     judged, x, *found = measured, *(private_name() for _ in range(1 + len(groups)))
@@ -116,10 +120,11 @@ def judge_quality(
 
 
 def _repeat_words(found: Column) -> Column:
-    """Sorting puts equal three-word windows side by side; their words are then counted once each."""
+    """Sorting puts equal three-word windows side by side; their words then count once each."""
 
     def window(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(found[at + i] for i in range(3))).alias("text"), at.alias("at"))
+        three = F.concat_ws(" ", found[at], found[at + 1], found[at + 2])
+        return F.struct(three.alias("text"), at.alias("at"))
 
     def repeated(windows: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:

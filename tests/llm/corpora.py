@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from rowferry.session import small_frame
 
@@ -41,10 +42,13 @@ def edited(text: str, seed: int, n_edits: int) -> str:
     return " ".join(found)
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows of (doc_id, text), or with `lang` and `source` as well, as a table of documents."""
-    full = [(*row, "xx", "web")[:4] if len(row) == 2 else row for row in rows]
-    return small_frame(spark, [(*row, len(row[1] or "")) for row in full], DOCUMENTS)
+def documents(
+    spark: SparkSession, rows: Iterable[tuple], clashing: Iterable[str] = ()
+) -> DataFrame:
+    """Rows of (doc_id, text), or with `lang` and `source` too, and `clashing` columns of sevens."""
+    full = [(*row, "xx", "web")[:4] for row in rows]
+    docs = small_frame(spark, [(*row, len(row[1] or "")) for row in full], DOCUMENTS)
+    return docs.select("*", *(F.lit(7).alias(name) for name in clashing))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -38,7 +38,7 @@ def test_statistics_of_odd_and_repetitive_texts(spark):
     chance, parts = random.Random(0), ["a ", "a ", "B ", "#\n", "\n", "\r\n", "🙂|", " "]
     texts = [*ODD_TEXTS, "a a a", "a a a a", prose(1, 30_000)]
     texts += ["".join(chance.choices(parts, k=size)) for size in range(80)]
-    measured = text_statistics(documents(spark, enumerate(texts)).repartition(2).withColumn("n_words", F.lit("")))
+    measured = text_statistics(documents(spark, enumerate(texts), ["n_words"]).repartition(2))
     assert not runs_python(measured)
     for row in measured.collect():
         expected = brute_force(row.text)
@@ -74,7 +74,8 @@ def test_texts_are_judged_against_their_own_peers(spark):
     rows += [(100 + i, prose(i, 150).upper(), None, "signs") for i in range(40)]
     loud, plain = prose(50, 150).upper(), prose(51, 150)
     rows += [(200, loud, "xx", None), (201, plain, None, "signs"), (202, loud, "xx", "rare source")]
-    rows += [(203, plain, "xx", "rare source"), (204, None, "xx", None), (205, "la " * 99, "xx", None)]
+    rows += [(203, plain, "xx", "rare source")]
+    rows += [(204, None, "xx", None), (205, "la " * 99, "xx", None)]
     docs = documents(spark, rows + rows[:1]).withColumns({"x": F.lit(1), "kept": F.lit("clash")})
     judged = judge_quality(store(text_statistics(docs)), min_peers=30, max_steps=2).collect()
     assert len(judged) == len(rows) + 1
@@ -93,6 +94,7 @@ def test_the_query_matches_its_sql_and_agrees_with_the_labels(spark, sample_dir)
     result = queries.quality_outliers(spark, sample_dir)
     assert not runs_python(result)
     assert_matches_sql(result, queries.TEXT_COUNTS_SQL, sample_dir, ["kept", "distance"])
-    labels, judged = by_id(read_table(spark, sample_dir, "labels")), by_id(result.where("NOT base_failed"))
+    labels = by_id(read_table(spark, sample_dir, "labels"))
+    judged = by_id(result.where("NOT base_failed"))
     seen = Counter((labels[i].quality, judged[i].kept) for i in labels.keys() & judged.keys())
     assert seen[1, False] <= 0.02 * seen[1, True] and seen[0, True] <= 0.1 * seen[0, False]
