@@ -28,8 +28,10 @@ from rowferry.llm.merges import Merges, merge_tables
 _WORK_BYTES = 2 * 1024**2
 _REMEMBERED_PIECES = 2**18
 # A text is cut into pieces at spaces, except after these bytes, with which white space can end.
-_ENDS_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_ENDS_WHITE_SPACE = np.isin(
+    np.arange(256), [*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
+)
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 _PROBE = "It's  a\ttest,\n of 12 words."
 
 
@@ -44,39 +46,49 @@ class BytePairCodec:
         description = json.loads(Path(path).read_text(encoding="utf-8"))
         model, added = description["model"], description["added_tokens"]
         problems = [name for name in _UNSUPPORTED if model.get(name)]
-        flags = ["single_word", "lstrip", "rstrip"] + ["normalized"] * bool(description["normalizer"])
+        flags = ["single_word", "lstrip", "rstrip"]
+        flags += ["normalized"] if description["normalizer"] else []
         problems += [flag for flag in flags if any(token[flag] for token in added)]
         if model.get("type", "BPE") != "BPE" or problems:
             raise ValueError(f"not a plain BPE tokenizer: {', '.join(problems) or model['type']}")
         specials = {token["content"]: token["id"] for token in added}
         names = {number: token for token, number in (model["vocab"] | specials).items()}
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        word_end = model.get("end_of_word_suffix")
         self._parts = {
             "steps": json.dumps(description | no_model),
             "specials": specials,
             "tokens": pa.array(names.get(number) for number in range(max(names) + 1)),
-            "tables": merge_tables(model["vocab"], model["merges"], model.get("end_of_word_suffix")),
+            "tables": merge_tables(model["vocab"], model["merges"], word_end),
         }
         split = _Coder(**self._parts).split
-        if split(_PROBE) != [word for piece in re.split(r"(?<=\S)(?= )", _PROBE) for word in split(piece)]:
+        pieces = re.split(r"(?<=\S)(?= )", _PROBE)
+        if split(_PROBE) != [word for piece in pieces for word in split(piece)]:
             raise ValueError("this tokenizer's words reach across spaces")
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add `ids`, the tokens of the whole `text`. A null or empty text has none."""
-        return self._apply(docs, _text(), "ids array<int>", lambda coder, texts: ({"ids": ids} for ids in coder.encode(texts)))
+
+        def step(coder: _Coder, texts: pa.Array) -> Iterator[dict]:
+            return ({"ids": ids} for ids in coder.encode(texts))
+
+        return self._apply(docs, _text(), "ids array<int>", step)
 
     def decode(self, docs: DataFrame) -> DataFrame:
         """Add `decoded`, the text of `ids`. Null and unknown ids are skipped; no ids give ''."""
-        ids = F.coalesce(F.col("ids"), F.array())
-        return self._apply(docs, ids, "decoded string", lambda coder, ids: [{"decoded": coder.decode(ids)}])
+
+        def step(coder: _Coder, ids: pa.Array) -> Iterator[dict]:
+            yield {"decoded": coder.decode(ids)}
+
+        return self._apply(docs, F.coalesce(F.col("ids"), F.array()), "decoded string", step)
 
     def encode_and_decode(self, docs: DataFrame) -> DataFrame:
         """`decode(encode(docs))` in one pass."""
 
-        def both(coder: _Coder, texts: pa.Array) -> Iterator[dict]:
+        def step(coder: _Coder, texts: pa.Array) -> Iterator[dict]:
             return ({"ids": ids, "decoded": coder.decode(ids)} for ids in coder.encode(texts))
 
-        return self._apply(docs, _text(), "ids array<int>, decoded string", both)
+        return self._apply(docs, _text(), "ids array<int>, decoded string", step)
 
     def _apply(self, docs: DataFrame, value: Column, schema: str, step: Callable) -> DataFrame:
         parts = docs.sparkSession.sparkContext.broadcast(self._parts)
@@ -111,7 +123,8 @@ class _Coder:
             if place % 2:
                 found.append(self._specials[part])
             elif self._pre_tokenizer:
-                found += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(self._normalize(part))]
+                spans = self._pre_tokenizer.pre_tokenize_str(self._normalize(part))
+                found += [word for word, _ in spans]
             else:
                 found.append(self._normalize(part))
         return found
@@ -131,7 +144,8 @@ class _Coder:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         numbers, row = ids.flatten().fill_null(-1).to_numpy(), ids.value_parent_indices().to_numpy()
-        tokens = self._tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self._tokens))))
+        unknown = (numbers < 0) | (numbers >= len(self._tokens))
+        tokens = self._tokens.take(pa.array(numbers, mask=unknown))
         known = tokens.is_valid().to_numpy(zero_copy_only=False)
         lists = as_lists(tokens.drop_null(), np.bincount(row[known], minlength=len(ids)))
         if self._decoder is None:
@@ -146,5 +160,5 @@ class _Coder:
         ids, lengths = self._merges.encode(words)
         packed = dict(zip(words, pack(ids, offsets_of(lengths)).to_pylist()))
         packed |= {number: np.int32(number).tobytes() for number in self._specials.values()}
-        self._known.update((piece, b"".join(map(packed.get, parts))) for piece, parts in new.items())
+        self._known |= {piece: b"".join(map(packed.get, parts)) for piece, parts in new.items()}
         return pa.array([self._known[piece] for piece in pieces], pa.binary())

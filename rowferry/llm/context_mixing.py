@@ -47,10 +47,11 @@ _MIXER_RATE = 0.004
 _MAP_RATE = 0.002
 # The mixer's first weights, where the longest context is unknown and where it is known.
 _FIRST_WEIGHTS = ((0.15, 0.25, 0.5, 0.0), (0.03, 0.07, 0.3, 0.65))
-# The gate tells these kinds of preceding byte apart: white space, signs and digits, letters, others.
+# The kinds of preceding byte that the gate knows: white space, signs and digits, letters, others.
 _BYTE_KINDS = np.searchsorted([0x21, 0x41, 0x80], np.arange(256), "right")
 _N_KINDS = 4
 
+_FIGURES = ["bits", "bits_per_byte", "score"]
 _PAGE_BITS = 16
 _TEXTS_AT_ONCE = 64
 _WORK_BYTES = 16 * 1024
@@ -70,9 +71,10 @@ class ContextMixer:
         """Count every byte of every `text`, null as empty, in 2^slot_bits slots of 64 bytes."""
         if not _PAGE_BITS - 4 <= slot_bits <= 24:
             raise ValueError(f"slot_bits must be from {_PAGE_BITS - 4} to 24")
+        count = partial(_count, slot_bits=slot_bits)
         pages = (
             docs.select(text_or_empty())
-            .mapInArrow(partial(_count, slot_bits=slot_bits), "page int, cells binary, counts binary")
+            .mapInArrow(count, "page int, cells binary, counts binary")
             .groupBy("page")
             .applyInArrow(_page_logits, "page int, logits binary")
             .toArrow()
@@ -97,10 +99,10 @@ class ContextMixer:
                 for start in range(0, len(texts), _TEXTS_AT_ONCE):
                     rows = longest_first[start : start + _TEXTS_AT_ONCE]
                     bits[rows] = _code_lengths(texts.take(rows), table.value)
-                figures = {"bits": bits, "bits_per_byte": bits / sizes, "score": -bits * math.log10(2)}
-                yield pa.record_batch(figures)
+                scores = -bits * math.log10(2)
+                yield pa.record_batch([bits, bits / sizes, scores], _FIGURES)
 
-        schema = "bits double, bits_per_byte double, score double"
+        schema = ", ".join(f"{name} double" for name in _FIGURES)
         return with_computed(docs, text_or_empty(), compute, schema)
 
 

@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.session import Workspace, scratch_path
+from rowferry.session import Workspace, scratch_path, session_settings
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 _LAST_ID = 2**63 - 1
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def text_or_empty() -> Column:
@@ -93,9 +93,5 @@ def store(rows: DataFrame, work: Workspace | None = None) -> DataFrame:
     The table lasts as long as `work`. Without one it stays, so that a result can be read from it.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_settings(spark, _SHUFFLE_CLEANUP):
         return (work or Workspace(scratch_path(spark, "corpus"))).keep(rows)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -69,11 +69,11 @@ def drop_near_duplicates(
     docs: DataFrame, n: int = N_WORDS, threshold: float = THRESHOLD, tile: int = TILE
 ) -> DataFrame:
     """One row of each of `link_components`' groups: that with the smallest `doc_id`, then text."""
-    group, place = private_name(), private_name()
+    group = private_name()
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     firsts = _with_groups(rows, group, n, threshold, tile).where("doc_id <=> component_id")
     ties = Window.partitionBy(group, "doc_id").orderBy("row.text")
-    return firsts.withColumn(place, F.row_number().over(ties)).where(F.col(place) == 1).select("row.*")
+    return firsts.withColumn("place", F.row_number().over(ties)).where("place = 1").select("row.*")
 
 
 def similar_pairs(
@@ -105,7 +105,8 @@ def _with_groups(docs: DataFrame, group: str, n: int, threshold: float, tile: in
         names = texts.groupBy(group).agg(F.min("doc_id").alias("component_id"))
         groups = store(attach(texts.drop("doc_id"), names, {group: F.col(group)}))
     named = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return attach(docs, groups, {"digest": digest(text_or_empty())}).withColumn("component_id", named)
+    grouped = attach(docs, groups, {"digest": digest(text_or_empty())})
+    return grouped.withColumn("component_id", named)
 
 
 class _PrefixJoin:
@@ -170,7 +171,8 @@ class _PrefixJoin:
     def unsettled(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
         """The postings of n-grams that several components hold, told from their largest one's."""
         postings = postings.select("gram", "node", "size", "position", "previous")
-        postings = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        root = F.coalesce("root", "node")
+        postings = postings.join(roots, "node", "left").withColumn("root", root)
         shares = postings.groupBy("gram", "root").count()
         grams = shares.groupBy("gram").agg(
             F.max(F.struct("count", "root"))["root"].alias("largest"),
@@ -201,7 +203,8 @@ class _PrefixJoin:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """(node, other, similarity) of the candidate pairs that are links."""
         sets = self.texts.where(F.size("grams") > 0).select("node", "size", "grams")
-        both = pairs.join(sets, "node").join(sets.toDF("other", "other_size", "other_grams"), "other")
+        others = sets.toDF("other", "other_size", "other_grams")
+        both = pairs.join(sets, "node").join(others, "other")
         check = partial(_verify, threshold=self._threshold)
         return both.mapInArrow(check, "node long, other long, similarity double")
 
@@ -250,7 +253,7 @@ def _gram_census(rows: pa.RecordBatch, _block: int, n: int, threshold: Fraction)
         shared = np.bincount(row[counts > 1], minlength=len(rows))
         shared[shared * threshold.denominator < sizes * threshold.numerator] = 0
         kept = (counts > 1) & (shared > 0)[row]
-        # The count, on a logarithmic scale, goes into the top bits, so that numbers sort rare first.
+        # The count's logarithm goes into the top bits, so that the numbers sort rare first.
         levels = np.minimum(3 * np.log2(counts[kept]), 127).astype(np.int64)
         ranked = (levels << _HASH_BITS) | (grams[kept] >> np.uint64(64 - _HASH_BITS)).view(np.int64)
         _sort_each(ranked, shared)

@@ -156,9 +156,11 @@ def _identify(
     ranking = np.argsort(-shares.T, axis=1, kind="stable")
     ranked, labels = np.take_along_axis(shares.T, ranking, axis=1), pa.array([UNDETERMINED, *names])
     chosen = ranked > 0
-    found = pa.StructArray.from_arrays([labels.take(ranking[chosen]), ranked[chosen]], ["lang", "share"])
+    fields = [labels.take(ranking[chosen]), ranked[chosen]]
+    found = pa.StructArray.from_arrays(fields, ["lang", "share"])
     languages = as_lists(found, chosen.sum(axis=1))
-    return pa.record_batch({"lang_pred": labels.take(ranking[:, 0]), "score": scores, "languages": languages})
+    largest = labels.take(ranking[:, 0])
+    return pa.record_batch({"lang_pred": largest, "score": scores, "languages": languages})
 
 
 class _Mixtures:

@@ -81,7 +81,7 @@ def _concentrate(points: DataFrame, size: int, support: float, floor: float) ->
     )
     group = Window.partitionBy("group", "start").orderBy("ring")
     inside = F.sum("n").over(group) - F.col("n")
-    n_rows = F.sum("n").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    n_rows = F.sum("n").over(Window.partitionBy("group", "start"))
     rings = rings.select("*", inside.alias("inside"), n_rows.alias("n_rows"))
     part = F.least((F.ceil(support * F.col("n_rows")) - F.col("inside")) / F.col("n"), F.lit(1.0))
     sums = [F.expr(f"sum(part * {name}) AS {name}") for name in _moment_terms(size)]
@@ -123,7 +123,8 @@ def _estimate(size: int, floor: float) -> Column:
                     WHEN {row} = k AND {column} = k THEN 1 / {pivot}
                     WHEN {row} = k THEN entry / {pivot}
                     WHEN {column} = k THEN -entry / {pivot}
-                    ELSE entry - m.a[{row} * {size} + k] * m.a[k * {size} + {column}] / {pivot} END),
+                    ELSE entry - m.a[{row} * {size} + k] * m.a[k * {size} + {column}] / {pivot}
+                    END),
                 'log_det', m.log_det + ln({pivot})),
             m -> named_struct('center', array({center}), 'precision', m.a, 'log_det', m.log_det))
     """)

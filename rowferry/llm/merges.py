@@ -18,7 +18,7 @@ def merge_tables(vocabulary: Mapping[str, int], merges: Sequence, word_end: str
     """The arguments of `Merges`, as plain arrays that can be sent to tasks."""
     size, word_end = max(vocabulary.values()) + 1, word_end or ""
     pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in merges]
-    rows = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+    rows = [[vocabulary[token] for token in (*pair, "".join(pair))] for pair in pairs]
     lefts, rights, made = np.array(rows, np.int64).reshape(-1, 3).T
     born, ranks = np.full(size, -1), np.arange(len(made))
     born[made] = ranks
@@ -43,7 +43,8 @@ def merge_tables(vocabulary: Mapping[str, int], merges: Sequence, word_end: str
         ends[node] = token
     token_at = np.array([ends.get(node, -1) for node in range(len(edges))])
     steps = np.array([lefts, rights, made])
-    return {"steps": steps, "born": born, "symbols": symbols, "edges": np.array(list(edges)), "token_at": token_at}
+    trie = {"edges": np.array(list(edges)), "token_at": token_at}
+    return {"steps": steps, "born": born, "symbols": symbols} | trie
 
 
 class Merges:
@@ -71,7 +72,7 @@ class Merges:
         self._token_at = np.where(sound[token_at], token_at, -1)
 
     def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all words in order, and how many each has. Unknown characters are dropped."""
+        """The tokens of all words in order, and how many each has. Unknown characters drop out."""
         symbols, offsets = self.spell(words)
         proposed = self.propose(symbols, offsets)
         starts = np.flatnonzero(proposed >= 0)

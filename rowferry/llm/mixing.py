@@ -121,14 +121,16 @@ def keyword_topic(n_topics: int) -> Column:
     Texts with the same frequent keywords get the same topic. Ties, and texts without a long word,
     go to the lowest number.
     """
-    keywords = F.filter(words(text_or_empty()), lambda word: F.octet_length(word) >= _KEYWORD_LENGTH)
+    found = words(text_or_empty())
+    keywords = F.filter(found, lambda word: F.octet_length(word) >= _KEYWORD_LENGTH)
     votes = F.transform(keywords, lambda word: F.pmod(F.hash(word), F.lit(n_topics)))
 
     def against_each(cast: Column) -> Column:
         return F.array(*(F.size(F.array_remove(cast, topic)) for topic in range(n_topics)))
 
     against = let(votes, against_each)
-    return (let(against, lambda counts: F.array_position(counts, F.array_min(counts))) - 1).cast("int")
+    winner = let(against, lambda counts: F.array_position(counts, F.array_min(counts)))
+    return (winner - 1).cast("int")
 
 
 def _cell_name(values: Column) -> Column:

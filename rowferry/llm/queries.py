@@ -172,7 +172,8 @@ FROM documents LEFT JOIN runs USING (doc_id) GROUP BY doc_id
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each text repeats earlier documents, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    none = F.lit(0).cast("long")
+    n_removed = F.aggregate("removed", none, lambda total, run: total + run["end"] - run["start"])
     return cut.select(
         "doc_id",
         (F.length("kept_bytes") + n_removed).alias("n_bytes"),

@@ -5,8 +5,9 @@ in such a way that equal windows of `min_length` bytes always fall into the same
 
 1. A window's anchor is the least hash of its inner substrings, so equal windows have equal anchors.
    A window whose anchor is in no other text cannot be a repeat and goes nowhere.
-2. The other windows go to the group that their anchor names. Rare anchors name one of the stretches
-   of text that hold them, so that a long repeat travels as one segment; common ones name themselves.
+2. The other windows go to the group that their anchor names. A rare anchor names one of the
+   stretches of text that hold it, so that a long repeat travels as one segment. A common anchor
+   names a group of its own.
 3. Equal segments are merged. A group that is still too large is broken into its single windows.
 
 Tasks then build the Burrows-Wheeler transform of a few groups at a time and find the suffixes that
@@ -63,6 +64,7 @@ _STRETCH = 2048
 _WORK_BYTES = 64 * 1024
 
 _SPANS = "array<struct<start: long, end: long>>"
+_FINDINGS = f"owner binary, first long, spans {_SPANS}"
 _SEGMENTS = "owner binary, segments array<struct<start: long, group: long, bytes: binary>>"
 
 
@@ -121,7 +123,7 @@ def _repeated_spans(
         .repartition(task_count(segments.sparkSession), "group")
         .sortWithinPartitions("group")
         .select("*", owner)
-        .mapInArrow(partial(_search, min_length=min_length), f"owner binary, first long, spans {_SPANS}")
+        .mapInArrow(partial(_search, min_length=min_length), _FINDINGS)
     )
     if not crowded.isEmpty():
         starts = F.sequence(F.lit(0), F.length("bytes") - min_length)
@@ -177,9 +179,9 @@ def _anchor_census(rows: pa.RecordBatch, _block: int, min_length: int) -> Census
         heads = run_starts(groups, row[runs], runs - np.arange(len(runs)))
         first, text = starts[runs[heads]], row[runs[heads]]
         sizes = np.maximum.reduceat(ends[runs], heads) - first + min_length - 1
+        contents = pack(data[spread(first, sizes)], offsets_of(sizes))
         segments = pa.StructArray.from_arrays(
-            [first - offsets[text], groups[heads], pack(data[spread(first, sizes)], offsets_of(sizes))],
-            ["start", "group", "bytes"],
+            [first - offsets[text], groups[heads], contents], ["start", "group", "bytes"]
         )
         per_text = np.bincount(text, minlength=len(owners))
         texts = {"owner": owners, "segments": as_lists(segments, per_text)}
@@ -243,7 +245,7 @@ def _search(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.R
 
         starts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         row = np.searchsorted(bounds, starts, "right") - 1
-        spans = _span_lists(starts - bounds[row], ends - bounds[row] + min_length - 1, row, len(sizes))
+        spans = _span_lists(starts, ends + min_length - 1, row, bounds)
         yield shard.select(["owner", "first"]).append_column("spans", spans)
 
 
@@ -279,13 +281,17 @@ def _cut(batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
             readable = ["".join(run.decode(errors="ignore") for run in text) for text in kept]
             yield pa.record_batch(
                 {
-                    "removed": _span_lists(starts - offsets[row], ends - offsets[row], row, len(texts)),
+                    "removed": _span_lists(starts, ends, row, offsets),
                     "kept_bytes": pa.array(map(b"".join, kept), pa.binary()),
                     "kept_text": pa.array(readable, pa.string()),
                 }
             )
 
 
-def _span_lists(starts: np.ndarray, ends: np.ndarray, row: np.ndarray, n_rows: int) -> pa.Array:
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    return as_lists(spans, np.bincount(row, minlength=n_rows))
+def _span_lists(
+    starts: np.ndarray, ends: np.ndarray, row: np.ndarray, offsets: np.ndarray
+) -> pa.Array:
+    """Spans of rows that lie end to end, as a list for each row that counts from its start."""
+    within = [starts - offsets[row], ends - offsets[row]]
+    spans = pa.StructArray.from_arrays(within, ["start", "end"])
+    return as_lists(spans, np.bincount(row, minlength=len(offsets) - 1))

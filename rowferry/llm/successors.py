@@ -30,11 +30,11 @@ def with_successors(docs: DataFrame, derived: Mapping[str, Column]) -> DataFrame
 
     head_ids = _constants(heads, "long")
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(heads).bit_length()))))
-    own = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(head_ids, at + step) <= F.col("order"), at + step).otherwise(at),
-    )
+
+    def step_if_reached(at: Column, step: Column) -> Column:
+        return F.when(F.get(head_ids, at + step) <= F.col("order"), at + step).otherwise(at)
+
+    own = F.aggregate(steps, F.lit(0), step_if_reached)
     is_head = head_ids[F.col("own")] == F.col("order")
     placed = (
         rows.withColumn("own", own)

@@ -39,8 +39,11 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
         def starts(length: int) -> Column:
             return F.sequence(F.lit(0), F.length(data) - length)
 
+        def closed(hashes: Column) -> Column:
+            return F.filter(starts(k), lambda at: _is_closed(hashes, at, k - s))
+
         inner = F.transform(starts(s), lambda at: hash_at(at, s))
-        chosen = let(inner, lambda hashes: F.filter(starts(k), lambda at: _is_closed(hashes, at, k - s)))
+        chosen = let(inner, closed)
         found = F.when(F.length(data) >= k, F.transform(chosen, lambda at: anchor(at, k)))
         whole = F.filter(F.array(anchor(F.lit(0), F.length(data))), lambda _: F.length(data) > 0)
         return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))

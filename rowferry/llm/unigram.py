@@ -34,7 +34,7 @@ class UnigramScores:
         learns = F.coalesce(training, F.lit(False)).alias("training")
         rows = docs.select("doc_id", text_or_empty().alias("text"), learns)
         sums = store(map_with_census(rows, _word_census, _SUMS, exact=True, distinct=False))
-        totals = sums.selectExpr("count_if(training)", "sum(if(training, n_words, 0))", "sum(n_new)")
+        totals = sums.selectExpr("count_if(training)", "sum(n_words * int(training))", "sum(n_new)")
         n_texts, n_words, n_distinct = (total or 0 for total in totals.first())
         end_is_known = int(n_texts > 0)
 

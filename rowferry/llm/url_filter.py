@@ -93,18 +93,21 @@ class AssociationRules:
         spark = labelled.sparkSession
         url, label = F.col("url"), F.concat(F.lit(_LABEL), "verdict").alias("label")
         examples = labelled.select(url, label).dropna().distinct()
+        examples = examples.select(digest(url), "label", url_tokens(url))
+        examples = examples.toDF("id", "label", "tokens")
         with workspace(spark) as work:
-            examples = store(examples.select(digest(url).alias("id"), "label", url_tokens(url).alias("tokens")), work)
+            examples = store(examples, work)
             n_examples = examples.count()
             tokens = _frequent_tokens(examples, n_examples, min_support, work)
             baskets = store(_baskets(examples, tokens, max_tokens), work)
-            growth = FPGrowth(itemsCol="items", minSupport=min_support, numPartitions=task_count(spark))
+            growth = FPGrowth(minSupport=min_support, numPartitions=task_count(spark))
             itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_length + 1)
             rules = store(_confident(store(itemsets, work), min_confidence), work)
             rules = _irredundant(rules).withColumn("support", F.col("freq") / n_examples)
             keyed = rules.withColumn("token", F.explode("tokens")).join(tokens, "token")
             rarest = F.min(F.struct("n_urls", "token"))["token"].alias("key")
-            return cls(store(keyed.groupBy("tokens", "verdict", "confidence", "support").agg(rarest)))
+            indexed = keyed.groupBy("tokens", "verdict", "confidence", "support").agg(rarest)
+            return cls(store(indexed))
 
     def match(self, pages: DataFrame) -> DataFrame:
         """Add `mined`: the (tokens, verdict, confidence) of the best rule that each `url` meets.
@@ -136,9 +139,10 @@ def _frequent_tokens(
 ) -> DataFrame:
     """(token, n_urls, surprise): by how many standard deviations it favours some label."""
     labels = store(examples.groupBy("label").agg(F.count("*").alias("n_labelled")), work)
-    counts = examples.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
+    counts = examples.withColumn("token", F.explode("tokens")).groupBy("token", "label").count()
     by_label = F.collect_list(F.struct("count", "n_labelled")).alias("by_label")
-    tokens = counts.join(labels, "label").groupBy("token").agg(F.sum("count").alias("n_urls"), by_label)
+    n_urls = F.sum("count").alias("n_urls")
+    tokens = counts.join(labels, "label").groupBy("token").agg(n_urls, by_label)
 
     def surprise(seen: Column) -> Column:
         expected = F.col("n_urls") * (seen["n_labelled"] / n_examples)
@@ -153,7 +157,8 @@ def _baskets(examples: DataFrame, tokens: DataFrame, max_tokens: int) -> DataFra
     held = examples.withColumn("token", F.explode_outer("tokens")).join(tokens, "token", "left")
     frequent = F.when(F.col("surprise").isNotNull(), F.struct("surprise", "token"))
     telling = F.slice(F.sort_array(F.collect_list(frequent), asc=False)["token"], 1, max_tokens)
-    return held.groupBy("id", "label").agg(F.array_append(telling, F.col("label")).alias("items")).select("items")
+    items = F.array_append(telling, F.col("label")).alias("items")
+    return held.groupBy("id", "label").agg(items).select("items")
 
 
 def _confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
@@ -169,9 +174,13 @@ def _confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
 
 def _irredundant(rules: DataFrame) -> DataFrame:
     """The rules that are more confident than every rule made of some of their tokens."""
+
+    def part(mask: Column) -> Column:
+        return F.filter("tokens", lambda _, at: F.getbit(mask, at) == 1)
+
     masks = F.sequence(F.lit(0), F.expr("shiftleft(1, size(tokens)) - 2"))
-    parts = F.transform(masks, lambda mask: F.filter("tokens", lambda _, at: F.getbit(mask, at) == 1))
-    simpler = rules.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("rival"))
+    parts = F.transform(masks, part)
+    simpler = rules.select("tokens", "verdict", "confidence").toDF("part", "verdict", "rival")
     rivalled = rules.withColumn("part", F.explode(parts)).join(simpler, ["part", "verdict"])
     redundant = rivalled.where("rival >= confidence").select("tokens", "verdict")
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")

@@ -29,6 +29,8 @@ _PROTECTED_HEADERS = (
     "transfer-encoding",
     "upgrade",
 )
+_VALIDATORS = ("etag", "last-modified")
+_NOT_MODIFIED = "/server-not-modified"
 _TRACKING_PARAMETER = r"^(utm_[^=]*|gclid|fbclid)(=|$)"
 _URL_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)([^?#]*)\??([^#]*)"
 _BLANK_LINE = "\r\n\r\n"
@@ -115,24 +117,25 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     A repeated revisit stays repeated; a repeated response counts once.
     """
     url, moment = canonical_url(F.col("url")), F.unix_micros("fetched_at")
-    is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").endswith("/server-not-modified")
+    is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").endswith(_NOT_MODIFIED)
     is_full = F.expr("warc_type = 'response' AND status = 200 AND truncated IS NOT TRUE")
-    visits = captures.where(is_revisit | is_full).select(
-        digest(url).alias("place"), moment.alias("at"), F.when(is_full, moment).alias("latest")
-    )
-    moments = store(visits.dropna(subset=["place", "at"]).groupBy("place", "at").agg(F.max("latest").alias("latest")))
+    visit = digest(url).alias("place"), moment.alias("at")
+    latest = F.when(is_full, moment).alias("latest")
+    visits = captures.where(is_revisit | is_full).select(*visit, latest)
+    moments = visits.dropna(subset=["place", "at"]).groupBy("place", "at")
+    moments = store(moments.agg(F.max("latest").alias("latest")))
 
     earlier, response = private_name(), private_name()
-    timeline = _latest_before(moments, _PERIODS).select("place", "at", F.col("before").alias(earlier))
+    timeline = _latest_before(moments, _PERIODS).toDF("place", "at", earlier)
     content = F.max(F.struct("record_id", "fetched_at", "headers", "payload")).alias(response)
-    responses = captures.where(is_full).groupBy(digest(url).alias("place"), moment.alias("at")).agg(content)
+    responses = captures.where(is_full).groupBy(*visit).agg(content)
     revisits = captures.where(is_revisit).withColumn("canonical_url", url)
     place = digest(F.col("canonical_url"))
     revisits = attach(revisits, timeline, {"place": place, "at": moment})
     revisits = attach(revisits, responses, {"place": place, "at": F.col(earlier)})
 
     fresh, stored = (F.coalesce(name, F.array()) for name in ("headers", f"{response}.headers"))
-    agree = F.coalesce(*(_validator(fresh, name) == _validator(stored, name) for name in ("etag", "last-modified")))
+    agree = F.coalesce(*(_validator(fresh, by) == _validator(stored, by) for by in _VALIDATORS))
     resolution = (
         F.when(F.col(response).isNull(), "no_earlier_response")
         .when(agree.isNull(), "unvalidated")
@@ -146,7 +149,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         F.when(usable, _updated(stored, fresh)).otherwise(F.col("headers")).alias("headers"),
         F.when(usable, F.col(response)["payload"]).alias("payload"),
     )
-    return with_fields(revisits.withColumn("resolution", resolution), outcome).drop(earlier, response)
+    revisits = revisits.withColumn("resolution", resolution)
+    return with_fields(revisits, outcome).drop(earlier, response)
 
 
 def _latest_before(moments: DataFrame, periods: tuple[int, ...]) -> DataFrame:
@@ -156,13 +160,15 @@ def _latest_before(moments: DataFrame, periods: tuple[int, ...]) -> DataFrame:
     search over one row for each period, so no task holds the whole history of a hot URL.
     """
     start = F.col("at") - F.pmod("at", F.lit(periods[0])) if periods else F.lit(0)
-    back = Window.partitionBy("place", "start").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("place", "start").orderBy("at")
+    back = in_order.rowsBetween(Window.unboundedPreceding, -1)
     rows = moments.withColumn("start", start)
     found = rows.withColumn("before", F.max("latest").over(back))
     if periods:
-        coarse = rows.groupBy("place", F.col("start").alias("at")).agg(F.max("latest").alias("latest"))
+        coarse = rows.groupBy("place", "start").agg(F.max("latest")).toDF("place", "at", "latest")
         carried = _latest_before(coarse, periods[1:]).toDF("place", "start", "carried")
-        found = found.join(carried, ["place", "start"]).withColumn("before", F.coalesce("before", "carried"))
+        found = found.join(carried, ["place", "start"])
+        found = found.withColumn("before", F.coalesce("before", "carried"))
     return found.select("place", "at", "before")
 
 
@@ -174,7 +180,8 @@ def _headers(head: Column) -> Column:
         name, value = (F.btrim(F.split(line, ":", 2)[part], F.lit(" \t")) for part in (0, 1))
         return F.struct(F.lower(name).alias("name"), value.alias("value"))
 
-    return F.transform(F.filter(lines, lambda line, at: (at > 0) & line.contains(":")), name_and_value)
+    fields = F.filter(lines, lambda line, at: (at > 0) & line.contains(":"))
+    return F.transform(fields, name_and_value)
 
 
 def _header(headers: Column, name: str) -> Column:
@@ -187,10 +194,14 @@ def _validator(headers: Column, name: str) -> Column:
 
 
 def _updated(stored: Column, fresh: Column) -> Column:
-    options = F.array_join(F.filter(fresh, lambda header: header["name"] == "connection")["value"], ",")
+    connection = F.filter(fresh, lambda header: header["name"] == "connection")
+    options = F.array_join(connection["value"], ",")
     barred = F.concat(F.lit(list(_PROTECTED_HEADERS)), F.split(F.lower(options), r"\s*,\s*"))
 
     def without(headers: Column, names: Column) -> Column:
-        return let(names, lambda gone: F.filter(headers, lambda header: ~F.array_contains(gone, header["name"])))
+        def others(gone: Column) -> Column:
+            return F.filter(headers, lambda header: ~F.array_contains(gone, header["name"]))
+
+        return let(names, others)
 
     return let(without(fresh, barred), lambda new: F.concat(without(stored, new["name"]), new))

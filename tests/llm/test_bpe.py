@@ -27,7 +27,8 @@ def tokenizer_path(name=TOKENIZER_FILE):
 
 def hard_texts():
     chance = random.Random(0)
-    parts = [*" \n\t\x1c\x85\u00a0\u2028\u3000'sdAΣé\u0301٣7.-😀", "  ", "'ll", "</w>", "<|endoftext|>", "<|"]
+    parts = [*" \n\t\x1c\x85  　'sdAΣé́٣7.-😀"]
+    parts += ["  ", "'ll", "</w>", "<|endoftext|>", "<|"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(300)]
     points = [point for point in range(0x20, 0x1FFFF, 23) if not 0xD800 <= point < 0xE000]
     texts += [" a".join(map(chr, points)), "".join(chance.choices("abcdefgh", k=30_000))]
@@ -36,7 +37,8 @@ def hard_texts():
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_and_decoded_texts_are_the_librarys(spark, name):
-    library, codec = Tokenizer.from_file(str(tokenizer_path(name))), BytePairCodec(tokenizer_path(name))
+    path = tokenizer_path(name)
+    library, codec = Tokenizer.from_file(str(path)), BytePairCodec(path)
     docs = documents(spark, enumerate(hard_texts())).withColumn("ids", F.lit("clash")).coalesce(2)
     for row in codec.decode(codec.encode(docs)).collect():
         assert row.ids == library.encode(row.text or "", add_special_tokens=False).ids
@@ -69,7 +71,8 @@ def test_only_words_whose_proposal_fails_are_merged():
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     rows = spark.createDataFrame([(None,), ([],), ([0, None, -4, 10**6, 1],)], "ids array<int>")
-    assert [row.decoded for row in default_codec().decode(rows.coalesce(1)).collect()] == ["", "", '! "']
+    decoded = default_codec().decode(rows.coalesce(1))
+    assert [row.decoded for row in decoded.collect()] == ["", "", '! "']
 
 
 def test_a_tokenizer_with_other_features_is_refused(tmp_path):

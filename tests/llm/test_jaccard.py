@@ -56,15 +56,17 @@ def mixed_rows():
 
 
 def test_components_of_near_copies_chains_and_odd_rows(spark):
-    docs = documents(spark, mixed_rows()).withColumns({c: F.lit(7) for c in ("digest", "component_id")})
+    docs = documents(spark, mixed_rows(), clashing=["digest", "component_id"])
     linked = link_components(docs)
-    assert bag(linked.select("doc_id", "n_shingles", "component_id")) == bag(brute_force(mixed_rows()))
+    expected = brute_force(mixed_rows())
+    assert bag(linked.select("doc_id", "n_shingles", "component_id")) == bag(expected)
     assert linked.select("digest").distinct().collect() == [(7,)]
 
 
 def test_crowded_grams_in_small_tiles_lose_no_link(spark):
     chance = random.Random(1)
-    rows = [(i, " ".join(chance.sample("abcdefghijklmnopqr", chance.randint(3, 9)))) for i in range(250)]
+    sets = (chance.sample("abcdefghijklmnopqr", chance.randint(3, 9)) for _ in range(250))
+    rows = list(enumerate(map(" ".join, sets)))
     linked = link_components(documents(spark, rows), n=1, threshold=0.7, tile=8)
     expected = brute_force(rows, 1, Fraction(7, 10))
     assert bag(linked.select("doc_id", "n_shingles", "component_id")) == bag(expected)

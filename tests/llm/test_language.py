@@ -18,7 +18,7 @@ def written_in(lang, n_words, seed=99):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(i, written_in(lang, 300, i), lang, None) for lang in SYLLABLES for i in range(5)]
-    untaught = [(7, "words without a label", None, None), (8, None, "dd", None), (9, "42", "ee", None)]
+    untaught = [(7, "no label", None, None), (8, None, "dd", None), (9, "42", "ee", None)]
     return LanguageModel.fit(documents(spark, rows + untaught))
 
 
@@ -33,7 +33,7 @@ def test_proportions_of_mixed_texts(spark, model):
     for doc_id, mix in enumerate(mixes):
         shares = [n / sum(mix.values()) for n in mix.values()]
         assert [language.lang for language in found[doc_id].languages] == list(mix)
-        assert [language.share for language in found[doc_id].languages] == pytest.approx(shares, abs=0.03)
+        assert [share for _, share in found[doc_id].languages] == pytest.approx(shares, abs=0.03)
         assert found[doc_id].lang_pred == next(iter(mix))
         assert found[doc_id].score == pytest.approx(shares[0], abs=0.03)
 

@@ -40,7 +40,8 @@ def shares(rows, name, weight, size="size"):
 
 def test_all_marginals_are_met_at_once(docs):
     rows = Mixture.fit(docs, F.col("size"), TARGETS, budget=0.3).draw(docs).collect()
-    wanted = TARGETS | {"source": {"web": 0.5, "books": 0.3, None: 0.2}, "topic": dict.fromkeys(range(3), 1 / 3)}
+    sources, topics = {"web": 0.5, "books": 0.3, None: 0.2}, dict.fromkeys(range(3), 1 / 3)
+    wanted = TARGETS | {"source": sources, "topic": topics}
     for name, target in wanted.items():
         assert shares(rows, name, "rate") == pytest.approx(target, abs=1e-6)
         assert shares(rows, name, "n_copies") == pytest.approx(target, abs=0.025)

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rowferry.llm import queries
 from rowferry.llm.bwt import common_prefixes, sort_suffixes
@@ -55,7 +54,7 @@ def test_copies_passages_and_odd_rows(spark):
     texts += ["x" * 49 + "y", "x" * 49 + "z", "x" * 50, "é" + passage[:70], "©" + passage[:70]]
     rows = list(zip(random.Random(0).sample(range(-99, 99), len(texts)), texts))
     rows += [rows[20], (rows[22][0], passage + "twin id"), (None, passage), (None, prose(77, 40))]
-    docs = documents(spark, rows).withColumns({name: F.lit(7) for name in ("owner", "spans", "removed")})
+    docs = documents(spark, rows, clashing=["owner", "spans", "removed"])
     cut = remove_repeats(docs)
     assert outcomes(cut) == Counter(brute_force(rows, 50))
     assert cut.select("owner", "spans").distinct().collect() == [(7, 7)]

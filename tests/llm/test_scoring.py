@@ -61,7 +61,8 @@ def test_an_untrained_model_gives_eight_bits_a_byte(spark):
 
 @pytest.mark.parametrize("training", ["doc_id % 3 > 0", "false"])
 def test_word_scores_follow_the_training_counts(spark, training):
-    rows = [*enumerate([*ODD_TEXTS, *(prose(n, 40 * n) for n in range(20))]), (4, "x"), (4, "x"), (None, "X y")]
+    texts = [*ODD_TEXTS, *(prose(n, 40 * n) for n in range(20))]
+    rows = [*enumerate(texts), (4, "x"), (4, "x"), (None, "X y")]
     docs = documents(spark, rows).withColumn("learns", F.expr(training))
     found = UnigramScores.of(docs, F.col("learns")).add_to(docs).collect()
     tokens = [[*words_of(ascii_lower(row.text)), None] for row in found]
@@ -71,7 +72,8 @@ def test_word_scores_follow_the_training_counts(spark, training):
     for row, own in zip(found, tokens):
         known = sum(token in counts for token in own)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), known, counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / total) for t in own))
+        logs = (math.log10((counts[token] + 1) / total) for token in own)
+        assert row.base_score == pytest.approx(sum(logs))
 
 
 def test_the_query_matches_its_sql_and_compresses_held_out_texts(spark, sample_dir):

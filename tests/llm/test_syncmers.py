@@ -29,7 +29,8 @@ def expected_report(rows):
     for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
         half = len(text) // 2
         edit = text[: len(text) - half] + following[:half]
-        own, *others = ({h % 2**64 >> 32 for _, h in brute_force(t)} for t in (text, edit, following))
+        found = map(brute_force, (text, edit, following))
+        own, *others = ({full % 2**64 >> 32 for _, full in chosen} for chosen in found)
         written = (" ".join(f"{h:X}" for h in sorted(prints)) for prints in (own, others[0]))
         near = (len(own & other) / len(own | other) if own | other else 1.0 for other in others)
         yield doc_id, len(text), hashlib.sha256(edit.encode()).hexdigest(), *written, *near
@@ -45,8 +46,8 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
 
 def test_a_moved_passage_is_found_at_its_shift(spark):
     passage, lead = prose(1, 80), prose(2, 33)
-    docs = documents(spark, [(1, passage), (2, lead + passage + "end"), (3, prose(3, 80)), (4, None)])
-    pairs = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (1, 4), (1, None)], "doc_id long, other_id long")
+    docs = documents(spark, enumerate([passage, lead + passage + "end", prose(3, 80), None], 1))
+    pairs = spark.createDataFrame([(1, n) for n in (2, 2, 3, 4, None)], ["doc_id", "other_id"])
     (match,) = align(docs, pairs).collect()
     assert (match.other_id, match.shift) == (2, len(lead.encode()))
     assert match.n_anchors == len(brute_force(passage))
@@ -54,7 +55,7 @@ def test_a_moved_passage_is_found_at_its_shift(spark):
 
 ID_CASES = {
     "odd": [(7**i - 50, text) for i, text in enumerate([*ODD_TEXTS, prose(1, 9000), prose(2, 50)])],
-    "ties": [(None, prose(1, 30)), (2, "b" * 60), (2, prose(2, 30)), (2, prose(2, 30)), (-(2**63), "z")],
+    "ties": [(None, prose(1, 30)), (2, "b" * 60), *[(2, prose(2, 30))] * 2, (-(2**63), "z")],
     "single": [(5, prose(1, 40))],
     "empty": [],
 }

@@ -24,7 +24,8 @@ def labelled_urls():
         first, second = chance.choice(["free", "news", "shop"]), chance.choice(["bets", "books"])
         path = chance.choice(["ads", "en", "de", "fr", "es"])
         is_bad = (first, second) == ("free", "bets") or path == "ads" or chance.random() < 0.02
-        rows.append((f"http://{first}-{second}.test/{path}/{number}", "block" if is_bad else "allow"))
+        url = f"http://{first}-{second}.test/{path}/{number}"
+        rows.append((url, "block" if is_bad else "allow"))
     return rows
 
 
@@ -51,8 +52,9 @@ def mined(spark):
 
 
 def test_the_longest_fitting_rule_wins(spark):
+    www = "www.example.com"
     cases = [
-        ("https://WWW.Example.COM/en/1?x#y", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        ("https://WWW.Example.COM/en/1?x#y", www, "/en/1", f"{www}/en/", "allow"),
         ("http://a.b.example.com/en/", "a.b.example.com", "/en/", "example.com/en/", "block"),
         ("http://notexample.com/en/x", "notexample.com", "/en/x", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -63,7 +65,7 @@ def test_the_longest_fitting_rule_wins(spark):
         ("", "", "", None, None),
         (None, "", "", None, None),
     ] * 2
-    pages = small_frame(spark, [(case[0], 1, 2) for case in cases], "url string, host int, best int")
+    pages = small_frame(spark, [(url, 1, 2) for url, *_ in cases], "url string, host int, best int")
     listed = apply_list(pages, small_frame(spark, [*queries.URL_LIST, (None, None, None)], RULES))
     assert bag(listed.select("url", "host", "path", "rule", "verdict")) == bag(cases)
 
@@ -82,24 +84,28 @@ def test_mined_rules_judge_what_the_list_leaves_open(spark, mined):
         (None, None, "allow"),
     ]
     listed = small_frame(spark, cases, f"{LABELLED}, expected string")
-    assert [row.verdict == row.expected for row in filter_urls(listed, mined).collect()] == [True] * 5
+    judged = filter_urls(listed, mined).collect()
+    assert [row.verdict == row.expected for row in judged] == [True] * len(cases)
 
 
 def test_many_tokens_that_always_come_together_stay_cheap(spark):
     tail = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
-    rows = [(f"http://x.test/{tail}/{n}", "block") for n in range(20)] + [("http://y.test/", "allow")]
+    rows = [(f"http://x.test/{tail}/{n}", "block") for n in range(20)]
+    rows += [("http://y.test/", "allow")]
     labelled = small_frame(spark, rows, LABELLED)
     matched = AssociationRules.mine(labelled).match(labelled)
     assert all(row.mined.verdict == row.verdict for row in matched.collect())
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
-    small_frame(spark, [], "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    pages = small_frame(spark, [], "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.url_verdicts(spark, str(tmp_path)).isEmpty()
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     result = queries.url_verdicts(spark, sample_dir)
     listed = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("verdict")
-    assert_matches_sql(result.select("page_id", "host", "path", "rule", listed), queries.LISTED_URLS_SQL, sample_dir)
+    fixed = result.select("page_id", "host", "path", "rule", listed)
+    assert_matches_sql(fixed, queries.LISTED_URLS_SQL, sample_dir)
     assert {row.verdict for row in result.where("rule IS NULL").collect()} == {"allow", "block"}

@@ -29,7 +29,8 @@ def record(name, url, seconds, status, headers=(), payload=b"", **fields):
 
 
 def parsed(spark, records):
-    return parse_records(small_frame(spark, [(r, 1, 2) for r in records], "record binary, at int, url int"))
+    rows = [(raw, 1, 2) for raw in records]
+    return parse_records(small_frame(spark, rows, "record binary, at int, url int"))
 
 
 def resolved(spark, records):
@@ -61,7 +62,8 @@ def test_spellings_of_a_url_become_one(spark):
 def test_revisits_get_the_latest_full_response_if_validators_agree(spark):
     url, monday = "http://host.test/page", "Last-Modified: Mon"
     stored = ['ETag: "2"', monday, "Content-Length: 3", "Set-Cookie: old", "Vary: Accept"]
-    fresh = ['ETag: W/"2"', "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: 1", "Set-Cookie: a", "Set-Cookie: b"]
+    fresh = ['ETag: W/"2"', "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: 1"]
+    fresh += ["Set-Cookie: a", "Set-Cookie: b"]
     records = [
         record("old", url, 10, 200, ['ETag: "1"'], b"one"),
         record("new 0", url, 20, 200, ['ETag: "0"'], b"tie"),
@@ -86,7 +88,9 @@ def test_revisits_get_the_latest_full_response_if_validators_agree(spark):
             *[("by date", "resolved", "new 1", b"two", 1)] * 2,
             ("stale tag", "validator_mismatch", "new 1", None, 1),
             ("bare", "unvalidated", "new 1", b"two", 1),
-            *((name, "no_earlier_response", None, None, 1) for name in ("too early", "no url", "no date")),
+            ("too early", "no_earlier_response", None, None, 1),
+            ("no url", "no_earlier_response", None, None, 1),
+            ("no date", "no_earlier_response", None, None, 1),
         ]
     )
     (merged,) = (row.headers for row in rows if row.record_id == "by tag")
@@ -102,7 +106,7 @@ def test_a_long_history_is_searched_across_its_periods(spark):
         visits.append((f"{number:04}", url, seconds, chance.choices([200, 304], [1, 6])[0]))
     expected = []
     for name, url, seconds, _ in (visit for visit in visits if visit[3] == 304):
-        earlier = [(t, n) for n, u, t, status in visits if (u, status) == (url, 200) and t < seconds]
+        earlier = [(t, n) for n, u, t, code in visits if (u, code) == (url, 200) and t < seconds]
         expected.append((name, max(earlier, default=(0, None))[1]))
     rows = resolved(spark, [record(*visit) for visit in visits])
     assert bag((row.record_id, row.response_id) for row in rows) == bag(expected)
