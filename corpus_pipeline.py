@@ -45,8 +45,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to the target shares of sources, languages and topics. Null counts as one of them."""
-    rows = _packed(docs, "doc_id", "text", "source", "lang").withColumn("topic", keyword_topic(N_TOPICS))
-    return _unpacked(Mixture.fit(rows, word_count(), MIX_TARGETS, MIX_BUDGET).sample(rows.drop("text")))
+    rows = _packed(docs, "doc_id", "text", "source", "lang")
+    rows = rows.withColumn("topic", keyword_topic(N_TOPICS))
+    mixture = Mixture.fit(rows, word_count(), MIX_TARGETS, MIX_BUDGET)
+    return _unpacked(mixture.sample(rows.drop("text")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
