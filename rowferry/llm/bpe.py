@@ -3,15 +3,14 @@
 A sequence of tokens is the byte-pair encoding of its text exactly when every adjacent pair is the
 encoding of its own text (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). So the
 longest matching tokens are proposed for all words at once, all adjacent pairs are tested at once,
-and only the words with a failing pair are merged step by step. The `tokenizers` library only
-normalises and splits the text, which keeps its Unicode tables in force.
+and only the words with a failing pair are merged step by step.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,18 +20,14 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.arrays import as_lists, flat_bytes, offsets_of, pack, portions, unpack
+from rowferry.llm.arrays import as_lists, offsets_of, pack, portions, unpack
 from rowferry.llm.frames import text_or_empty, with_computed
 from rowferry.llm.merges import Merges, merge_tables
+from rowferry.llm.splitting import WordSplitter
 
-_WORK_BYTES = 2 * 1024**2
-_REMEMBERED_PIECES = 2**18
-# A text is cut into pieces at spaces, except after these bytes, with which white space can end.
-_ENDS_WHITE_SPACE = np.isin(
-    np.arange(256), [*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
-)
+_WORK_BYTES = 4 * 1024**2
+_WORDS_AT_ONCE = 16_384
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
-_PROBE = "It's  a\ttest,\n of 12 words."
 
 
 class BytePairCodec:
@@ -54,17 +49,20 @@ class BytePairCodec:
         specials = {token["content"]: token["id"] for token in added}
         names = {number: token for token, number in (model["vocab"] | specials).items()}
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        word_end = model.get("end_of_word_suffix")
+        steps, word_end = json.dumps(description | no_model), model.get("end_of_word_suffix") or ""
+        splitter = WordSplitter(steps, list(specials))
+        splitter.check()
+        vocabulary = model["vocab"] | {
+            stand_in + end: specials[token]
+            for token, stand_in in splitter.stand_ins.items()
+            for end in ("", word_end)
+        }
         self._parts = {
-            "steps": json.dumps(description | no_model),
-            "specials": specials,
+            "steps": steps,
+            "specials": list(specials),
             "tokens": pa.array(names.get(number) for number in range(max(names) + 1)),
-            "tables": merge_tables(model["vocab"], model["merges"], word_end),
+            "tables": merge_tables(vocabulary, model["merges"], word_end),
         }
-        split = _Coder(**self._parts).split
-        pieces = re.split(r"(?<=\S)(?= )", _PROBE)
-        if split(_PROBE) != [word for piece in pieces for word in split(piece)]:
-            raise ValueError("this tokenizer's words reach across spaces")
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add `ids`, the tokens of the whole `text`. A null or empty text has none."""
@@ -105,42 +103,21 @@ def _text() -> Column:
 
 
 class _Coder:
-    """One task's tokenizer, which remembers the ids of a bounded number of pieces of text."""
-
-    def __init__(self, steps: str, specials: dict[str, int], tokens: pa.Array, tables: dict):
-        steps = tokenizers.Tokenizer.from_str(steps)
-        self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
-        self._pre_tokenizer, self._decoder = steps.pre_tokenizer, steps.decoder
-        self._specials, self._tokens, self._merges = specials, tokens, Merges(**tables)
-        longest_first = sorted(specials, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._known: dict[str, bytes] = {}
-
-    def split(self, text: str) -> list[str | int]:
-        """The text's normalised words, and the ids of the special tokens between them."""
-        found = []
-        for place, part in enumerate(self._special.split(text)):
-            if place % 2:
-                found.append(self._specials[part])
-            elif self._pre_tokenizer:
-                spans = self._pre_tokenizer.pre_tokenize_str(self._normalize(part))
-                found += [word for word, _ in spans]
-            else:
-                found.append(self._normalize(part))
-        return found
+    """One task's tokenizer."""
+
+    def __init__(self, steps: str, specials: list[str], tokens: pa.Array, tables: dict):
+        self._splitter, self._merges = WordSplitter(steps, specials), Merges(**tables)
+        self._tokens, self._decoder = tokens, tokenizers.Tokenizer.from_str(steps).decoder
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """The lists of ids of consecutive portions of the texts."""
+        """The lists of ids of consecutive portions of the texts. Equal pieces are encoded once."""
         for rows in portions(texts, _WORK_BYTES):
-            data, offsets = flat_bytes(texts[rows])
-            is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[1:-1] = (data[1:] == 0x20) & ~_ENDS_WHITE_SPACE[data[:-1]]
-            is_cut[offsets] = True
-            cuts = np.flatnonzero(is_cut)
-            pieces = pack(data, cuts).dictionary_encode()
-            packed = self._packed_ids(pieces.dictionary.cast(pa.string()).to_pylist())
-            ids, bounds = unpack(packed.take(pieces.indices), np.int32)
-            yield as_lists(ids, np.diff(bounds[np.searchsorted(cuts, offsets)]))
+            pieces, firsts = self._splitter.pieces(texts[rows])
+            coded = pieces.dictionary_encode()
+            starts = range(0, len(coded.dictionary) or 1, _WORDS_AT_ONCE)
+            packed = [self._ids(coded.dictionary.slice(at, _WORDS_AT_ONCE)) for at in starts]
+            ids, bounds = unpack(pa.concat_arrays(packed).take(coded.indices), np.int32)
+            yield as_lists(ids, np.diff(bounds[firsts]))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         numbers, row = ids.flatten().fill_null(-1).to_numpy(), ids.value_parent_indices().to_numpy()
@@ -152,13 +129,7 @@ class _Coder:
             return pc.binary_join(lists, " ")
         return pa.array((self._decoder.decode(text.as_py()) for text in lists), pa.string())
 
-    def _packed_ids(self, pieces: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known = {piece: self._known[piece] for piece in pieces if piece in self._known}
-        new = {piece: self.split(piece) for piece in pieces if piece not in self._known}
-        words = list({word for parts in new.values() for word in parts if isinstance(word, str)})
-        ids, lengths = self._merges.encode(words)
-        packed = dict(zip(words, pack(ids, offsets_of(lengths)).to_pylist()))
-        packed |= {number: np.int32(number).tobytes() for number in self._specials.values()}
-        self._known |= {piece: b"".join(map(packed.get, parts)) for piece, parts in new.items()}
-        return pa.array([self._known[piece] for piece in pieces], pa.binary())
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        found = self._splitter.words(pieces)
+        ids, n_ids = self._merges.encode(list(chain.from_iterable(found)))
+        return pack(ids, offsets_of(n_ids)[offsets_of(np.fromiter(map(len, found), int))])

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 
-from rowferry.llm.arrays import offsets_of, spread
+from rowferry.llm.arrays import offsets_of, run_starts, spread
 
 _NEVER = np.iinfo(np.int32).max
 
@@ -62,7 +60,7 @@ class Merges:
         self._born, self._symbols, self._size = born, symbols, len(born)
         pairs = self._lefts * self._size + self._rights
         self._pairs, self._edges = pd.Index(pairs), pd.Index(edges)
-        self._rank_of, self._made = dict(zip(pairs.tolist(), range(len(pairs)))), made.tolist()
+        self._made = made
         # A token that is not the encoding of its own text is never proposed.
         sound = np.ones(self._size + 1, bool)
         holds = self.are_compatible(self._lefts, self._rights, born[made])
@@ -80,16 +78,15 @@ class Merges:
         inner = np.flatnonzero(word[:-1] == word[1:])
         failing = np.unique(word[inner[~self.are_compatible(tokens[inner], tokens[inner + 1])]])
 
-        lows, highs, listed = offsets[failing], offsets[failing + 1], symbols.tolist()
-        exact = [self.merge(listed[low:high]) for low, high in zip(lows.tolist(), highs.tolist())]
-        proposed[spread(lows, highs - lows)] = -1
-        proposed[spread(lows, np.fromiter(map(len, exact), int))] = list(chain.from_iterable(exact))
+        lengths = np.diff(offsets)[failing]
+        places = spread(offsets[failing], lengths)
+        proposed[places] = self.merge(symbols[places], lengths)
         starts = np.flatnonzero(proposed >= 0)
         return proposed[starts], np.diff(np.searchsorted(starts, offsets))
 
     def spell(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The one-character tokens of all words, and the offsets that delimit each word."""
-        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         offsets = offsets_of(np.fromiter(map(len, words), int))
         is_last = np.zeros(len(points) + 1, np.intp)
         is_last[offsets] = 1
@@ -124,8 +121,7 @@ class Merges:
         """
         compatible, open_pairs = np.ones(len(lefts), bool), np.arange(len(lefts))
         while open_pairs.size:
-            ranks = self._pairs.get_indexer(lefts.astype(np.int64) * self._size + rights)
-            crossed = (ranks >= 0) & (ranks < until)
+            crossed = self._ranks(lefts, rights) < until
             compatible[open_pairs[crossed]] = False
             going = ~crossed & (np.maximum(self._born[lefts], self._born[rights]) >= 0)
             open_pairs, lefts, rights = open_pairs[going], lefts[going], rights[going]
@@ -137,22 +133,31 @@ class Merges:
             rights = np.where(undo_left, rights, self._lefts[right_born])
         return compatible
 
-    def merge(self, symbols: list[int]) -> list[int]:
-        """One word's exact encoding: always the merge of lowest rank, leftmost first."""
-        rank_of, size, end = self._rank_of.get, self._size, len(symbols)
-        after, before = list(range(1, end + 1)), list(range(-1, end))
-        ranks = [rank_of(left * size + right) for left, right in zip(symbols, symbols[1:])] + [None]
-        queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank is not None)
-        while queue:
-            rank, at = heapq.heappop(queue)
-            if ranks[at] != rank:
-                continue
-            gone = after[at]
-            symbols[at], symbols[gone], ranks[at], ranks[gone] = self._made[rank], -1, None, None
-            after[at], before[after[gone]] = after[gone], at
-            for left in before[at], at:
-                if left >= 0 and after[left] < end:
-                    ranks[left] = rank_of(symbols[left] * size + symbols[after[left]])
-                    if ranks[left] is not None:
-                        heapq.heappush(queue, (ranks[left], left))
-        return [token for token in symbols if token >= 0]
+    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The exact encoding of consecutive words, in the form that `propose` returns.
+
+        In each step, every word makes its merge of lowest rank wherever it can, from the left.
+        """
+        merged, tokens, at = np.full(len(symbols), -1), symbols.copy(), np.arange(len(symbols))
+        word = np.repeat(np.arange(len(lengths)), lengths)
+        ranks, is_new = np.empty(len(tokens), np.int64), np.ones(len(tokens), bool)
+        while tokens.size:
+            stale, heads = np.flatnonzero(is_new[:-1] | is_new[1:]), run_starts(word)
+            ranks[stale] = self._ranks(tokens[stale], tokens[stale + 1])
+            ranks[heads - 1] = _NEVER
+            lowest = np.repeat(np.minimum.reduceat(ranks, heads), np.diff(heads, append=len(word)))
+            stays = lowest < _NEVER
+            merged[at[~stays]] = tokens[~stays]
+
+            due = np.flatnonzero(stays & (ranks == lowest))
+            overlapping = np.diff(run_starts(due - np.arange(len(due))), append=len(due))
+            due = due[spread(0, overlapping) % 2 == 0]
+            is_new = np.zeros(len(tokens), bool)
+            tokens[due], is_new[due], stays[due + 1] = self._made[ranks[due]], True, False
+            left = np.flatnonzero(stays)
+            tokens, at, word, ranks, is_new = (x[left] for x in (tokens, at, word, ranks, is_new))
+        return merged
+
+    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        ranks = self._pairs.get_indexer(lefts.astype(np.int64) * self._size + rights)
+        return np.where(ranks < 0, _NEVER, ranks)

@@ -28,10 +28,11 @@ def tokenizer_path(name=TOKENIZER_FILE):
 def hard_texts():
     chance = random.Random(0)
     parts = [*" \n\t\x1c\x85  　'sdAΣé́٣7.-😀"]
-    parts += ["  ", "'ll", "</w>", "<|endoftext|>", "<|"]
+    parts += ["  ", "'ll", "</w>", "<|endoftext|>", "<|", "\n", "ж", "×", "\u0338", "="]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(300)]
     points = [point for point in range(0x20, 0x1FFFF, 23) if not 0xD800 <= point < 0xE000]
     texts += [" a".join(map(chr, points)), "".join(chance.choices("abcdefgh", k=30_000))]
+    texts += [" ".join(f"a{chr(point)}B {chr(point)}" for point in range(0x600))]
     return [*ODD_TEXTS, *texts, "<|ENDOFTEXT|><|startoftext|>x", prose(1, 20_000)]
 
 
@@ -64,7 +65,7 @@ def test_random_merges_give_the_librarys_tokens(seed):
 def test_only_words_whose_proposal_fails_are_merged():
     vocabulary = {"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4}
     merges, merged = Merges(**merge_tables(vocabulary, ["b c", "a b"], None)), []
-    merges.merge = lambda symbols: merged.append(list(symbols)) or Merges.merge(merges, symbols)
+    merges.merge = lambda *words: merged.append(words[0].tolist()) or Merges.merge(merges, *words)
     assert merges.encode(["abab", "abc", "cbc"])[0].tolist() == [4, 4, 0, 3, 2, 3]
     assert merged == [[0, 1, 2]]
 
