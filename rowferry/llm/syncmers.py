@@ -9,8 +9,6 @@ k-mers are chosen, and texts that share 2k - s - 1 bytes always share an anchor.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +34,8 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
         def anchor(position: Column, length: Column | int) -> Column:
             return F.struct(position.alias("position"), hash_at(position, length).alias("hash"))
 
-        def starts(length: int) -> Column:
-            return F.sequence(F.lit(0), F.length(data) - length)
-
-        def closed(hashes: Column) -> Column:
-            return F.filter(starts(k), lambda at: _is_closed(hashes, at, k - s))
-
-        inner = F.transform(starts(s), lambda at: hash_at(at, s))
-        chosen = let(inner, closed)
+        inner = F.transform(F.sequence(F.lit(0), F.length(data) - s), lambda at: hash_at(at, s))
+        chosen = let(inner, lambda hashes: _closed_windows(hashes, k - s))
         found = F.when(F.length(data) >= k, F.transform(chosen, lambda at: anchor(at, k)))
         whole = F.filter(F.array(anchor(F.lit(0), F.length(data))), lambda _: F.length(data) > 0)
         return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
@@ -96,13 +88,27 @@ def align(docs: DataFrame, pairs: DataFrame, k: int = K, s: int = S) -> DataFram
     )
 
 
-def _is_closed(hashes: Column, start: Column, last: int) -> Column:
-    """Whether the first or the last of the hashes from `start` to `start + last` is the least."""
-    window = [hashes[start], *(hashes[start + step] for step in range(1, last + 1))]
+def _closed_windows(hashes: Column, last: int) -> Column:
+    """The starts of the runs of `last` + 1 hashes whose least is their first or their last.
+
+    Every run holds a whole one of some fixed blocks. Most runs are ruled out by that block's least
+    hash, so that few have all their hashes compared.
+    """
+    bits = ((last + 1) // 2).bit_length() - 1
+    final = F.size(hashes) - 1 - last
+
+    def least(start: Column, steps: range) -> Column:
+        found = [hashes[start + step] for step in steps]
+        return F.least(*found) if len(found) > 1 else found[0]
+
+    def closed(lows: Column) -> Column:
+        def is_closed(start: Column) -> Column:
+            edge = F.least(hashes[start], hashes[start + last])
+            may_be = edge <= lows[F.shiftright(start, bits)]
+            return may_be & (edge <= least(start, range(1, last + 1)))
 
-    def is_least(edge: Column, others: list[Column]) -> Column:
-        # Nested to the right, the test ends at the first smaller hash, mostly after one or two.
-        tests = [edge <= other for other in reversed(others)]
-        return reduce(lambda later, test: test & later, tests)
+        return F.filter(F.sequence(F.lit(0), final), is_closed)
 
-    return is_least(window[0], window[1:]) | is_least(window[-1], window[:-1])
+    next_block = range(1 << bits, 2 << bits)
+    block_starts = F.sequence(F.lit(0), final, F.lit(1 << bits))
+    return let(F.transform(block_starts, lambda start: least(start, next_block)), closed)

@@ -36,7 +36,7 @@ def expected_report(rows):
         yield doc_id, len(text), hashlib.sha256(edit.encode()).hexdigest(), *written, *near
 
 
-@pytest.mark.parametrize("k, s", [(K, S), (5, 2)])
+@pytest.mark.parametrize("k, s", [(K, S), (5, 2), (2, 1)])
 def test_anchors_are_the_closed_syncmers(spark, k, s):
     texts = [*ODD_TEXTS, prose(1, 400), *(prose(2, 9)[:size] for size in range(20, 44))]
     found = documents(spark, enumerate(texts)).select("text", anchors(F.col("text"), k, s))
