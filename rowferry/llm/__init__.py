@@ -1,6 +1,6 @@
 """Prepares text corpora for training language models.
 
-warc            resolves the not-modified revisits of a web crawl
+warc            resolves the not-modified revisits of a web crawl, which `warc_files` reads
 url_filter      judges URLs by a list and by association rules mined from labels
 language        finds each document's languages and their proportions
 quality         rejects documents whose statistics are robust outliers

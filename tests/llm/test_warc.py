@@ -1,5 +1,6 @@
 """Parsing WARC records and resolving revisits. All records are made up, some of them broken."""
 
+import gzip
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.frames import store
 from rowferry.llm.warc import canonical_url, parse_records, resolve_revisits
+from rowferry.llm.warc_files import read_records
 from rowferry.session import small_frame
 from tests.support import bag
 
@@ -37,6 +39,17 @@ def resolved(spark, records):
     return resolve_revisits(store(parsed(spark, records))).collect()
 
 
+def test_files_are_split_by_declared_lengths(spark, tmp_path):
+    inner = record("inner", "http://a.test/", 0, 200)
+    records = [record("a", "http://a.test/", 0, 200, payload=inner), record("b", None, 1, 304)]
+    packed = b"".join(map(gzip.compress, records))
+    (tmp_path / "plain.warc").write_bytes(b"junk\n".join(records))
+    (tmp_path / "whole.warc.gz").write_bytes(packed)
+    (tmp_path / "cut.warc.gz").write_bytes(packed[:-60])
+    found = parse_records(read_records(spark, str(tmp_path))).select("record_id", "payload")
+    assert bag(found) == {("a", inner): 3, ("b", b""): 2, (None, b""): 1}
+
+
 def test_records_are_parsed_bytewise(spark):
     payload = b"\xff\x00\r\n\r\nWARC/1.1" * 20_000
     whole = record("a", "<http://é.test/>", 0, 200, ["ETag:  é ", "X: 1,", "\t2", "junk"], payload)
