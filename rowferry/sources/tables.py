@@ -56,11 +56,11 @@ class Table(ABC):
 
     def portions(self, ranges: KeyRanges) -> Portions:
         """How the table divides into parts that can be read apart at no extra cost."""
-        return Portions(ranges.count if self.seeks_ranges else 1, "ranges")
+        return Portions(ranges.count if self.seeks_ranges and ranges.width else 1, "ranges")
 
     def scan_portion(self, key: str, ranges: KeyRanges, number: int) -> DataFrame:
         """The rows of one of the `portions` that lie within the bounds."""
-        splits = range(number, number + 1) if self.seeks_ranges else None
+        splits = range(number, number + 1) if self.portions(ranges).count > 1 else None
         return self.scan_ranges(key, ranges, splits)
 
     def scan_keyed(self, key: str, readers: int) -> DataFrame:
@@ -137,8 +137,7 @@ class FileTable(Table):
 
     def portions(self, ranges: KeyRanges) -> Portions:
         """Groups of files, no more of them than there are ranges."""
-        names = hashlib.sha256("/".join(self._file_names).encode()).hexdigest()
-        return Portions(max(1, min(ranges.count, len(self._file_names))), names)
+        return self._files._replace(count=max(1, min(ranges.count, self._files.count)))
 
     def scan_portion(self, key: str, ranges: KeyRanges, number: int) -> DataFrame:
         group = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(self.portions(ranges).count))
@@ -159,8 +158,9 @@ class FileTable(Table):
         return self.spark.read.parquet(literal_path(self.identity))
 
     @cached_property
-    def _file_names(self) -> list[str]:
-        return sorted(self._rows.inputFiles())
+    def _files(self) -> Portions:
+        names = sorted(self._rows.inputFiles())
+        return Portions(len(names), hashlib.sha256("/".join(names).encode()).hexdigest())
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

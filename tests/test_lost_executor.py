@@ -49,13 +49,13 @@ def test_a_source_that_is_read_again_in_another_order_lands_once(
         process.mapOutputTracker().removeOutputsOnExecutor(process.executorId())
         lost.touch()
 
-    source = spark.range(0, 5000, 1, 1).mapInArrow(read_in_any_order, "id bigint")
+    source = spark.range(0, 5000, 1, 2).mapInArrow(read_in_any_order, "id bigint")
     dealt = route(source, writers=tasks)
     with ThreadPoolExecutor() as pool:
         loss = pool.submit(lose_shuffle_output)
         paused = dealt.mapInArrow(pause_until_the_loss, dealt.schema)
         commit = Export(spark, out).write(paused, metrics=record_counter())
     loss.result()
-    assert readings.read_text().count("read") > 1
+    assert readings.read_text().count("read") > 2
     assert commit.facts == {"records_processed": 5000}
     assert published_records(out) == {str(n): 1 for n in range(5000)}

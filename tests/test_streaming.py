@@ -248,7 +248,8 @@ def test_a_table_file_with_an_old_date_is_not_skipped(spark, inbox, tmp_path, ou
         else:
             monitor = IdleGroups(stream, out, sender="origin", sent_at="sent_at")
         monitor.start(inbox.run).awaitTermination()
-        return monitor.read().groupBy().sum("n_rows").first()[0]
+        counter = "records_processed" if job == "counters" else "n_rows"
+        return monitor.read().groupBy().sum(counter).first()[0]
 
     deliver(FIRST, days_ago=0)
     assert rows_seen() == len(FIRST)
