@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 from itertools import groupby
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +59,13 @@ class RangeRun:
     records_processed: int
 
 
+class _Reading(NamedTuple):
+    """What one Spark job reads: consecutive splits of one group of files, or of a database."""
+
+    group: int
+    splits: range
+
+
 def pin_plan(
     table: Table,
     export: Export,
@@ -114,19 +121,18 @@ def export_by_ranges(
 ) -> RangeRun:
     """Export a table in equal-width key ranges into the folder of the first run's hour.
 
-    Each range has files of its own and is committed under its split number. A database's ranges
-    run side by side, by default as many as the cluster takes, and each is committed as it ends,
-    whatever becomes of the others. A file table is scanned once for all. Running this again does
-    only the ranges that have no commit.
+    Each range has files and commits of its own. A database's ranges run side by side, by default
+    as many as the cluster takes, and each is committed as it ends, whatever becomes of the others.
+    A file table is scanned once, in groups of files, and each group commits its share of every
+    range as it ends. Running this again does only what has no commit.
 
     `columns`, `schema`, `bad` and `mapping` are those of `Conversion`. Rows whose key is null or
     outside the bounds belong to no range; `export_with_remainders` keeps those too.
     """
     job = {"commits": "by range", "columns": list(columns), "schema": schema and schema.toDDL()}
     plan = pin_plan(table, export, key, splits=splits, bounds=bounds, job=job, run_time=run_time)
-    run_no, finished = export.begin_run(), {commit.number for commit in export.commits()}
-    unfinished = [split for split in plan.ranges.splits if split not in finished]
-    if not unfinished:
+    run_no, readings = export.begin_run(), _unfinished_readings(table, export, plan.ranges)
+    if not readings:
         return RangeRun(run_no, plan, [], 0)
     conversion = Conversion(plan.key, columns, schema, bad, mapping)
     staging = partial(
@@ -136,20 +142,25 @@ def export_by_ranges(
         max_records=records_per_file(table, max_bytes, columns),
     )
 
-    def export_together(together: range) -> int:
-        rows = table.scan_ranges(plan.key, plan.ranges, together)
-        labelled = rows.withColumn(SERIES, plan.ranges.split_id(column(plan.key)))
+    def export_reading(reading: _Reading) -> int:
+        (group, together), value = reading, column(plan.key)
+        if table.seeks_ranges:
+            rows = table.scan_ranges(plan.key, plan.ranges, together)
+        else:
+            rows = table.scan_portion(plan.key, plan.ranges, group)
+            rows = rows.where(plan.ranges.covers(value, together))
+        labelled = rows.withColumn(SERIES, plan.ranges.split_id(value))
         with staging(conversion.apply(labelled)) as staged:
             files = defaultdict(list)
             for file in staged.files:
                 files[int(file.series)].append(file)
             for split in together:
-                export.commit(split, files[split], {"run_no": run_no})
+                export.commit(group * splits + split, files[split], {"run_no": run_no})
         return staged.metrics[RECORDS_PROCESSED]
 
-    jobs = [range(n, n + 1) for n in unfinished] if table.seeks_ranges else _runs(unfinished)
     with conversion.counting_errors(partial(table.scan_ranges, plan.key, plan.ranges)):
-        counts = side_by_side(table.spark, export_together, jobs, ranges_at_once)
+        counts = side_by_side(table.spark, export_reading, readings, ranges_at_once)
+    unfinished = sorted({split for reading in readings for split in reading.splits})
     return RangeRun(run_no, plan, unfinished, sum(counts))
 
 
@@ -249,8 +260,17 @@ def _outside(table: Table, key: str, ranges: KeyRanges) -> Iterator[KeyRanges]:
         yield KeyRanges(lowest, found.key_max, ranges.count, measured=True)
 
 
-def _runs(splits: Sequence[int]) -> Iterator[range]:
-    """Ascending splits as runs of consecutive ones."""
-    for _, run in groupby(enumerate(splits), lambda pair: pair[1] - pair[0]):
-        members = [split for _, split in run]
-        yield range(members[0], members[-1] + 1)
+def _unfinished_readings(table: Table, export: Export, ranges: KeyRanges) -> list[_Reading]:
+    finished = {divmod(commit.number, ranges.count) for commit in export.commits()}
+    if table.seeks_ranges:
+        return [_Reading(0, range(n, n + 1)) for n in ranges.splits if (0, n) not in finished]
+    portions, readings = table.portions(ranges), []
+    pinned = export.pin("portions", {}, portions._asdict)
+    for group in range(pinned["count"]):
+        undone = [split for split in ranges.splits if (group, split) not in finished]
+        for _, run in groupby(enumerate(undone), lambda pair: pair[1] - pair[0]):
+            members = [split for _, split in run]
+            readings.append(_Reading(group, range(members[0], members[-1] + 1)))
+    if readings and pinned != portions._asdict():
+        raise ResumeError(f"{export.root.uri} was started with other table files")
+    return readings

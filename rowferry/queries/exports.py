@@ -16,6 +16,7 @@ from rowferry.jobs.stepwise import export_in_steps
 from rowferry.jobs.unsplit import QUERY_PREFIX, export_result
 from rowferry.operators.binding import RECORD
 from rowferry.operators.counters import RECORDS_PROCESSED, RowError
+from rowferry.plans.ranges import DEFAULT_SPLITS
 from rowferry.queries import sql
 from rowferry.queries.common import (
     bucket,
@@ -175,16 +176,14 @@ def resumable_range_export(spark: SparkSession, data_dir: str) -> DataFrame:
         export_by_ranges(ledger, export, "account_id", columns=columns, run_time=run_time)
 
     with suppress(PlannedStop):
-        run(Export(spark, path, before_commit=stop_before(3)), hours_later=0)
+        run(Export(spark, path, before_commit=stop_before(3, of=DEFAULT_SPLITS)), hours_later=0)
     export = Export(spark, path)
     run(export, hours_later=1)
     run(export, hours_later=2)
-    run_of_split = F.lit([commit.facts["run_no"] for commit in export.commits()])
-    return (
-        export.read(ledger.scan().select(*columns).schema)
-        .select(*columns, series("split_id"), bucket())
-        .withColumn("run_no", F.get(run_of_split, "split_id"))
-    )
+    run_of_commit = F.lit([commit.facts["run_no"] for commit in export.commits()])
+    run_no = F.get(run_of_commit, commit_no().cast("int")).alias("run_no")
+    entries = export.read(ledger.scan().select(*columns).schema)
+    return entries.select(*columns, series("split_id"), bucket(), run_no)
 
 
 ENTRIES_BY_RUN_SQL = f"""

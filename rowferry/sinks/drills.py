@@ -9,11 +9,14 @@ class PlannedStop(RuntimeError):
     """A run was ended between writing files and committing them."""
 
 
-def stop_before(number: int) -> Callable[[int], None]:
-    """A `before_commit` hook that ends the run when commit `number` is written but not made."""
+def stop_before(number: int, of: int | None = None) -> Callable[[int], None]:
+    """A `before_commit` hook that ends the run when commit `number` is written but not made.
+
+    With `of`, the range count of a ranged export, it stops before every commit of that range.
+    """
 
     def hook(next_number: int) -> None:
-        if next_number == number:
-            raise PlannedStop(f"planned stop before commit {number}")
+        if (next_number % of if of else next_number) == number:
+            raise PlannedStop(f"planned stop before commit {next_number}")
 
     return hook

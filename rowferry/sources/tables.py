@@ -137,7 +137,8 @@ class FileTable(Table):
 
     def portions(self, ranges: KeyRanges) -> Portions:
         """Groups of files, no more of them than there are ranges."""
-        return self._files._replace(count=max(1, min(ranges.count, self._files.count)))
+        count = min(ranges.count, self._files.count)
+        return self._files._replace(count=count) if count > 1 else super().portions(ranges)
 
     def scan_portion(self, key: str, ranges: KeyRanges, number: int) -> DataFrame:
         group = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(self.portions(ranges).count))

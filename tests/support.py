@@ -41,9 +41,9 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def stopping(spark: SparkSession, root: Path, number: int) -> Export:
+def stopping(spark: SparkSession, root: Path, number: int, of: int | None = None) -> Export:
     """An export that stops when commit `number` is written but not yet made."""
-    return Export(spark, root, before_commit=stop_before(number))
+    return Export(spark, root, before_commit=stop_before(number, of))
 
 
 def published(root: Path) -> dict[str, bytes]:

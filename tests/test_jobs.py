@@ -117,7 +117,7 @@ def test_quarantine_keeps_original_values_under_their_reason(spark, out):
 def test_a_resumed_export_redoes_only_unfinished_ranges(spark, make_table, out):
     table = make_table(DENSE)
     with pytest.raises(PlannedStop):
-        export_by_ranges(table, stopping(spark, out, 3), "id", run_time=EVENING)
+        export_by_ranges(table, stopping(spark, out, 3, of=8), "id", run_time=EVENING)
     # A database's other ranges go on when one stops; a file table's share one scan.
     undone = [3] if table.seeks_ranges else [3, 4, 5, 6, 7]
     missing = [row for row in DENSE if min(row[0] // 10, 7) in undone]
@@ -161,7 +161,7 @@ def test_a_ranged_export_is_one_stage(spark, make_table, out):
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(out)))
     assert {len(job.stageIds) for job in jobs} == {1}
-    assert len(writes) == (8 if table.seeks_ranges else 1)
+    assert len(writes) == (8 if table.seeks_ranges else len(table.scan().inputFiles()))
 
 
 def test_a_failure_in_one_range_of_a_database_leaves_the_others_published(spark, database, out):
@@ -180,6 +180,17 @@ def test_a_failure_in_one_range_of_a_database_leaves_the_others_published(spark,
         assert published_records(out / name) == lines(DENSE)
 
 
+def test_a_failure_in_one_file_of_a_table_leaves_the_other_groups_published(spark, tmp_path, out):
+    spark.range(0, 400, 1, 20).write.parquet(str(tmp_path / "t.parquet"))
+    table, export = FileTable(spark, tmp_path, "t"), Export(spark, out)
+    with pytest.raises(RowError):
+        export_by_ranges(table, export, "id", splits=3, bad=F.col("id") == 399)
+    done = [int(line) for line in published_records(out)]
+    second = export_by_ranges(table, export, "id", splits=3, bad=F.col("id").isin(done))
+    assert done and second.records_processed == 400 - len(done)
+    assert published_records(out) == lines(zip(range(400)))
+
+
 def test_a_stepwise_export_resumes_inside_a_range(spark, make_table, out):
     table, export = make_table([*DENSE, DENSE[5], (None, "no", "key")]), Export(spark, out)
     with pytest.raises(RowError):
