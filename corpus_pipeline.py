@@ -1,7 +1,8 @@
 """Turn raw documents into a deduplicated, balanced and tokenized training corpus.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return their input's columns. A table without rows passes through every stage as such.
+last return their input's columns, further ones unchanged whatever their names. Texts of any length
+are read whole, and a table without rows passes through every stage as such.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents that are mostly in one language, and set `lang` to it.
 
     The model learns from the documents' own non-null labels. Null and letterless texts go, and so
-    does everything if no document has a label.
+    does everything if no document has a label. Equal texts fare alike, and a tie between two
+    languages goes to the first in the alphabet.
     """
     identified = LanguageModel.fit(docs).identify(_packed(docs, "text"))
     is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -33,18 +35,27 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Wordless ones are no duplicates."""
+    """Keep the row with the smallest `doc_id`, null last, of each group of near duplicates.
+
+    Repeated rows become one. Null and wordless texts under different ids are no duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what earlier documents hold and update `n_chars`. A document without text left goes."""
+    """Cut what documents with a smaller `doc_id`, null last, hold too, and update `n_chars`.
+
+    A document goes if no text is left, or if it had none. Rows with one id do not cut each other.
+    """
     cut = remove_repeats(_packed(docs, "doc_id", "text", replaced="text")).where("kept_text != ''")
     return _unpacked(cut, text="kept_text", n_chars="bigint(length(kept_text))")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of sources, languages and topics. Null counts as one of them."""
+    """Sample to the target shares of sources, languages and topics, where null is one of them.
+
+    The draw follows from `doc_id`, so repeated rows stay or go together. A null text is empty.
+    """
     rows = _packed(docs, "doc_id", "text", "source", "lang")
     rows = rows.withColumn("topic", keyword_topic(N_TOPICS))
     mixture = Mixture.fit(rows, word_count(), MIX_TARGETS, MIX_BUDGET)
@@ -52,7 +63,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace `text` by its token `ids`, `n_tokens` and a digest of what they decode to."""
+    """Replace each row's `text` by its token `ids`, `n_tokens` and `decoded_sha256`.
+
+    A null text has no tokens. Input columns of those names are replaced, and `decoded` is dropped.
+    """
     coded = default_codec().encode_and_decode(docs)
     figures = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     return coded.withColumns(figures).drop("text", "decoded")
