@@ -12,8 +12,9 @@ mixing          samples documents to target shares of several attributes at once
 bpe             encodes texts to token ids and back
 queries         ready-made runs on a folder of Parquet tables
 
-Operators read the columns `doc_id` and `text` unless they say otherwise. They return every row
-with all its columns; a result column replaces an input column of the same name.
+Operators read the columns `doc_id` and `text` unless they say otherwise, and always whole texts.
+They return every row, repeated ones too, with all its columns; a result column replaces an input
+column of the same name, and no other name is reserved. A table without rows gives none.
 """
 
 import sys

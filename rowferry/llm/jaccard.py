@@ -62,7 +62,8 @@ def link_components(
     Every row is judged by its own text, whatever its id. A null `doc_id` names no component, so
     `component_id` is null where all members have one.
     """
-    return _with_groups(docs, name := private_name(), n, threshold, tile).drop(name)
+    group = private_name()
+    return _with_groups(docs, group, n, threshold, tile).drop(group)
 
 
 def drop_near_duplicates(
@@ -86,13 +87,29 @@ def similar_pairs(
     """
     with workspace(docs.sparkSession) as work:
         join = _PrefixJoin(docs, n, threshold, tile, work)
-        links = join.verify(join.pairs_apart(join.unsettled(join.postings(), join.no_pairs)))
         ids = join.texts.select("node", "doc_id")
-        named = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
+        named = join.links().join(ids, "node").join(ids.toDF("other", "other_id"), "other")
         ends = F.array_sort(F.array("doc_id", "other_id"))
         return store(named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "similarity"))
 
 
+def count_links(
+    docs: DataFrame, n: int = N_WORDS, threshold: float = THRESHOLD, tile: int = TILE
+) -> DataFrame:
+    """Add `n_links`, the number of other rows that a row links with, its copies included.
+
+    Like `similar_pairs`, this verifies every link between different texts.
+    """
+    with workspace(docs.sparkSession) as work:
+        join = _PrefixJoin(docs, n, threshold, tile, work)
+        both_ways = join.links().selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        partners = both_ways.join(join.texts.selectExpr("node AS other", "n_copies"), "other")
+        others = partners.groupBy("node").agg(F.sum("n_copies").alias("n_others"))
+        n_links = "if(size > 0, n_copies - 1, 0) + coalesce(n_others, 0) AS n_links"
+        counts = store(join.texts.join(others, "node", "left").selectExpr("digest", n_links))
+    return attach(docs, counts, {"digest": digest(text_or_empty())})
+
+
 def _with_groups(docs: DataFrame, group: str, n: int, threshold: float, tile: int) -> DataFrame:
     with workspace(docs.sparkSession) as work:
         join = _PrefixJoin(docs, n, threshold, tile, work)
@@ -120,39 +137,45 @@ class _PrefixJoin:
             raise ValueError("n and tile must be positive, and threshold above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._tile, self._work = tile, work
-        self.no_pairs = small_frame(docs.sparkSession, [], "node long, root long")
+        self._no_pairs = small_frame(docs.sparkSession, [], "node long, root long")
 
         text = text_or_empty()
         take = partial(_gram_census, n=n, threshold=self._threshold)
         schema = "digest binary, size long, grams array<long>"
         sets = map_with_census(docs.select(text.alias("text")), take, schema, exact=False)
-        firsts = docs.groupBy(digest(text).alias("digest")).agg(F.min("doc_id").alias("doc_id"))
+        firsts = docs.groupBy(digest(text).alias("digest")).agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
+        )
         numbered = sets.join(firsts, "digest").withColumn("node", F.monotonically_increasing_id())
         self.texts = store(numbered, work)
 
+    def links(self) -> DataFrame:
+        """(node, other, similarity) for every link."""
+        return self._verify(self._pairs_apart(self._unsettled(self._postings(), self._no_pairs)))
+
     def components(self) -> DataFrame:
         """(node, root) for the nodes that are linked to a smaller one.
 
         Each text is first compared with one leader, which connects most of a group. The last pass
         takes every candidate pair that is still apart, so the result is exact.
         """
-        roots, tried, crowd = self.no_pairs, self.no_pairs.toDF("node", "other"), math.inf
-        postings, is_last = self.unsettled(self.postings(), roots), False
+        roots, tried, crowd = self._no_pairs, self._no_pairs.toDF("node", "other"), math.inf
+        postings, is_last = self._unsettled(self._postings(), roots), False
         while not postings.isEmpty():
-            pairs = self.pairs_apart(postings) if is_last else self._pairs_with_leaders(postings)
+            pairs = self._pairs_apart(postings) if is_last else self._pairs_with_leaders(postings)
             pairs = store(pairs.join(tried, ["node", "other"], "left_anti"), self._work)
-            links = store(self.verify(pairs), self._work)
+            links = store(self._verify(pairs), self._work)
             roots = connected_components(links.select("node", "other").union(roots), self._work)
             if is_last:
                 break
             tried = tried.union(pairs.select("node", "other"))
-            postings = self.unsettled(postings, roots)
+            postings = self._unsettled(postings, roots)
             crowded = postings.where(F.col("outside") & (F.col("n_outside") > self._tile))
             before, crowd = crowd, crowded.count()
             is_last = not 0 < crowd <= _PROGRESS * before
         return roots
 
-    def postings(self) -> DataFrame:
+    def _postings(self) -> DataFrame:
         """The n-grams of every prefix that other texts hold too, each with the one before it."""
         size, unshared = F.col("size"), F.col("size") - F.size("grams")
         top, bottom = self._threshold.as_integer_ratio()
@@ -168,7 +191,7 @@ class _PrefixJoin:
             F.get("prefix", F.col("at") - 1).alias("previous"),
         )
 
-    def unsettled(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
+    def _unsettled(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
         """The postings of n-grams that several components hold, told from their largest one's."""
         postings = postings.select("gram", "node", "size", "position", "previous")
         root = F.coalesce("root", "node")
@@ -183,7 +206,7 @@ class _PrefixJoin:
         marked = postings.join(grams, "gram").withColumn("outside", F.expr("root != largest"))
         return store(marked.drop("largest"), self._work)
 
-    def pairs_apart(self, postings: DataFrame) -> DataFrame:
+    def _pairs_apart(self, postings: DataFrame) -> DataFrame:
         """All candidate pairs from different components.
 
         One of the two is outside its n-gram's largest component, so that one is not paired within.
@@ -200,7 +223,7 @@ class _PrefixJoin:
         met = outsiders.join(everyone, ["gram", "tile"]).where(once & meet_first & self._may_link())
         return _distinct_pairs(met)
 
-    def verify(self, pairs: DataFrame) -> DataFrame:
+    def _verify(self, pairs: DataFrame) -> DataFrame:
         """(node, other, similarity) of the candidate pairs that are links."""
         sets = self.texts.where(F.size("grams") > 0).select("node", "size", "grams")
         others = sets.toDF("other", "other_size", "other_grams")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm import queries
 from rowferry.llm.components import connected_components
-from rowferry.llm.jaccard import drop_near_duplicates, link_components, similar_pairs
+from rowferry.llm.jaccard import count_links, drop_near_duplicates, link_components, similar_pairs
 from rowferry.session import small_frame, workspace
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
 from tests.support import assert_matches_sql, bag
@@ -79,6 +79,13 @@ def test_every_link_is_found_once(spark):
     assert bag(pairs) == bag(all_links(rows, 3, Fraction(3, 5)))
 
 
+def test_links_are_counted_with_all_copies(spark):
+    rows = mixed_rows()
+    ends = Counter(end for link in all_links(rows) for end in link[:2])
+    counted = count_links(documents(spark, rows)).select("doc_id", "n_links")
+    assert bag(counted) == bag((doc_id, ends[place]) for place, (doc_id, _) in enumerate(rows))
+
+
 def test_one_document_of_each_group_stays(spark):
     base = prose(1, 200)
     rows = [(3, base), (3, base), (4, edited(base, 1, 1)), (5, prose(2, 9)), (6, None), (7, None)]
