@@ -6,6 +6,8 @@ it to `judge_quality`, which reads it twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,19 +122,36 @@ def judge_quality(
 
 
 def _repeat_words(found: Column) -> Column:
-    """Sorting puts equal three-word windows side by side; their words then count once each."""
+    """Sorting puts equal three-word windows side by side; their words then count once each.
+
+    Numbers sort far faster than texts, so only windows with a twin by hash are compared as texts.
+    """
+
+    def three(at: Column) -> list[Column]:
+        return [found[at], found[at + 1], found[at + 2]]
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*three(at)), 32).bitwiseOR(at)
 
-    def window(at: Column) -> Column:
-        three = F.concat_ws(" ", found[at], found[at + 1], found[at + 2])
-        return F.struct(three.alias("text"), at.alias("at"))
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *three(at)).alias("text"), at.alias("at"))
 
-    def repeated(windows: Column) -> Column:
+    windows = F.transform(F.sequence(F.lit(0), F.size(found) - 3), hashed)
+    suspects = _with_twins(windows, lambda packed: F.shiftright(packed, 32))
+    starts = _with_twins(F.transform(suspects, spelled), lambda window: window["text"])["at"]
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(found) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of some values, which sort by their `key` first, that share it with another."""
+
+    def twins(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            before, after = (F.get(windows, at + step)["text"] == own["text"] for step in (-1, 1))
+            before, after = (key(F.get(ordered, at + step)) == key(own) for step in (-1, 1))
             return before | after
 
-        return F.filter(windows, has_twin)["at"]
+        return F.filter(ordered, has_twin)
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(found) - 3), window))
-    covered = F.flatten(F.transform(let(ordered, repeated), lambda at: F.array(at, at + 1, at + 2)))
-    return F.when(F.size(found) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+    return let(F.sort_array(values), twins)
