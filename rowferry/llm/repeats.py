@@ -197,10 +197,11 @@ def _anchor_runs(
     n_windows = len(data) - min_length + 1
     # Windows start within a text from each even border to the next.
     borders = np.column_stack([offsets[:-1], offsets[1:] - min_length + 1]).ravel()
-    starts, anchors = [], []
+    starts, anchors, previous = [], [], np.uint64(0)
     for low in range(0, n_windows, _WORK_BYTES):
         least = _least_hashes(data[low : low + _WORK_BYTES + min_length - 1], min_length)
-        changed = np.append(True, least[1:] != least[:-1])
+        # A run goes on from one chunk into the next, or it would depend on where its text lies.
+        changed, previous = np.append(least[0] != previous, least[1:] != least[:-1]), least[-1]
         changed[borders[slice(*np.searchsorted(borders, [low, low + len(least)]))] - low] = True
         positions = np.flatnonzero(changed)
         starts.append(low + positions)

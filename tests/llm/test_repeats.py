@@ -6,11 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowferry.llm import queries
+from rowferry.llm import queries, repeats
 from rowferry.llm.bwt import common_prefixes, sort_suffixes
 from rowferry.llm.repeats import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
@@ -67,6 +68,14 @@ def test_a_passage_in_most_documents_is_divided_without_loss(spark):
     assert outcomes(cut) == Counter(brute_force(rows, 12))
 
 
+def test_a_block_counts_the_same_anchors_in_any_order_of_its_rows(monkeypatch):
+    monkeypatch.setattr(repeats, "_WORK_BYTES", 97)
+    texts = [prose(1, 900), "a" * 300, prose(2, 30), "b" * 50]
+    blocks = (pa.record_batch({"text": rows}) for rows in (texts, texts[::-1]))
+    first, second = (repeats._anchor_census(block, 0, 50) for block in blocks)
+    assert sorted(zip(first.keys, first.marks)) == sorted(zip(second.keys, second.marks))
+
+
 def test_a_character_that_is_cut_in_two_leaves_the_text(spark):
     # The UTF-8 forms of © and é end alike, and those of é and è begin alike.
     cut = remove_repeats(documents(spark, [(1, "©abcé"), (2, "<éabcè>")]), min_length=3)
