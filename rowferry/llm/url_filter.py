@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.frames import ascii_lower, attach, digest, let, store
-from rowferry.session import Workspace, task_count, workspace
+from rowferry.session import task_count, workspace
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -79,7 +80,7 @@ class AssociationRules:
         min_support: float = 0.01,
         min_confidence: float = 0.95,
         max_length: int = 3,
-        max_tokens: int = 10,
+        long_url: int = 12,
     ) -> AssociationRules:
         """Find, by FP-growth, the combinations of a `url`'s tokens that foretell its `verdict`.
 
@@ -87,21 +88,23 @@ class AssociationRules:
         with its verdict, and so do `min_confidence` of those that have them. It is dropped if a
         part of it is as confident. Rows with a null teach nothing, and repeats count once.
 
-        FP-growth lists every subset of tokens that often occur together, so a URL teaches by its
-        `max_tokens` frequent tokens that tell most about a verdict. Matching uses all its tokens.
+        FP-growth lists combinations of every length, which is too many for a URL with more than
+        `long_url` frequent tokens. Those URLs' short combinations are listed directly and added
+        to its counts, so the setting does not affect the result.
         """
-        spark = labelled.sparkSession
         url, label = F.col("url"), F.concat(F.lit(_LABEL), "verdict").alias("label")
         examples = labelled.select(url, label).dropna().distinct()
         examples = examples.select(digest(url), "label", url_tokens(url))
-        examples = examples.toDF("id", "label", "tokens")
-        with workspace(spark) as work:
-            examples = store(examples, work)
+        with workspace(labelled.sparkSession) as work:
+            examples = store(examples.toDF("id", "label", "tokens"), work)
             n_examples = examples.count()
-            tokens = _frequent_tokens(examples, n_examples, min_support, work)
-            baskets = store(_baskets(examples, tokens, max_tokens), work)
-            growth = FPGrowth(minSupport=min_support, numPartitions=task_count(spark))
-            itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_length + 1)
+            min_count = max(1, math.ceil(min_support * n_examples))
+            held = examples.withColumn("token", F.explode("tokens"))
+            tokens = held.groupBy("token").agg(F.count("*").alias("n_urls"))
+            tokens = store(tokens.where(F.col("n_urls") >= min_count), work)
+            frequent = F.sort_array(F.collect_list("token")).alias("tokens")
+            baskets = held.join(tokens, "token").groupBy("id", "label").agg(frequent).drop("id")
+            itemsets = _itemsets(store(baskets, work), min_count, max_length, long_url)
             rules = store(_confident(store(itemsets, work), min_confidence), work)
             rules = _irredundant(rules).withColumn("support", F.col("freq") / n_examples)
             keyed = rules.withColumn("token", F.explode("tokens")).join(tokens, "token")
@@ -134,41 +137,40 @@ def filter_urls(listed: DataFrame, mined: AssociationRules, default: str = ALLOW
     return mined.match(listed).withColumn("verdict", verdict)
 
 
-def _frequent_tokens(
-    examples: DataFrame, n_examples: int, min_support: float, work: Workspace
-) -> DataFrame:
-    """(token, n_urls, surprise): by how many standard deviations it favours some label."""
-    labels = store(examples.groupBy("label").agg(F.count("*").alias("n_labelled")), work)
-    counts = examples.withColumn("token", F.explode("tokens")).groupBy("token", "label").count()
-    by_label = F.collect_list(F.struct("count", "n_labelled")).alias("by_label")
-    n_urls = F.sum("count").alias("n_urls")
-    tokens = counts.join(labels, "label").groupBy("token").agg(n_urls, by_label)
-
-    def surprise(seen: Column) -> Column:
-        expected = F.col("n_urls") * (seen["n_labelled"] / n_examples)
-        return (seen["count"] - expected) / F.sqrt(expected)
-
-    frequent = tokens.where(F.col("n_urls") >= min_support * n_examples)
-    most = F.array_max(F.transform("by_label", surprise))
-    return store(frequent.select("token", "n_urls", most.alias("surprise")), work)
+def _itemsets(baskets: DataFrame, min_count: int, max_length: int, long_url: int) -> DataFrame:
+    """(tokens, label, freq) of the frequent combinations, with a label and without one."""
+    is_long = F.size("tokens") > long_url
+    n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    # A combination may reach `min_count` with the help of every long basket.
+    share = (max(min_count - n_long, 1) - 0.5) / max(n_short, 1)
+    growth = FPGrowth(minSupport=min(share, 1), numPartitions=task_count(baskets.sparkSession))
+    short = baskets.where(~is_long).select(F.array_append("tokens", F.col("label")).alias("items"))
+    grown = growth.fit(short).freqItemsets.select(
+        F.sort_array(F.filter("items", lambda item: ~item.startswith(_LABEL))).alias("tokens"),
+        F.get(F.filter("items", lambda item: item.startswith(_LABEL)), 0).alias("label"),
+        "freq",
+    )
 
+    weighted = baskets.where(is_long).groupBy("tokens", "label").agg(F.count("*").alias("freq"))
+    listed = weighted.selectExpr("tokens AS rest", "slice(tokens, 1, 0) AS tokens", "label", "freq")
+    for _ in range(max_length):
+        # Each combination goes on with one of the later tokens, or ends with null.
+        chosen = listed.select("*", F.expr("posexplode(array_append(rest, NULL)) AS (at, token)"))
+        rest = F.slice("rest", F.col("at") + 2, F.size("rest"))
+        tokens = F.array_compact(F.array_append("tokens", F.col("token")))
+        listed = chosen.select(rest.alias("rest"), tokens.alias("tokens"), "label", "freq")
+    listed = listed.selectExpr("tokens", "explode(array(label, NULL)) AS label", "freq")
 
-def _baskets(examples: DataFrame, tokens: DataFrame, max_tokens: int) -> DataFrame:
-    held = examples.withColumn("token", F.explode_outer("tokens")).join(tokens, "token", "left")
-    frequent = F.when(F.col("surprise").isNotNull(), F.struct("surprise", "token"))
-    telling = F.slice(F.sort_array(F.collect_list(frequent), asc=False)["token"], 1, max_tokens)
-    items = F.array_append(telling, F.col("label")).alias("items")
-    return held.groupBy("id", "label").agg(items).select("items")
+    both = grown.union(listed).where(F.size("tokens").between(1, max_length))
+    totals = both.groupBy("tokens", "label").agg(F.sum("freq").alias("freq"))
+    return totals.where(F.col("freq") >= min_count)
 
 
 def _confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    items = F.sort_array("items")
-    label = F.get(F.filter(items, lambda item: item.startswith(_LABEL)), 0)
-    tokens = F.filter(items, lambda item: ~item.startswith(_LABEL))
-    verdict = F.substr(label, F.lit(len(_LABEL) + 1))
-    split = itemsets.select(tokens.alias("tokens"), verdict.alias("verdict"), "freq")
-    totals = split.where("verdict IS NULL").select("tokens", F.col("freq").alias("total"))
-    rules = split.dropna().join(totals, "tokens").withColumn("confidence", F.expr("freq / total"))
+    totals = itemsets.where("label IS NULL").select("tokens", F.col("freq").alias("total"))
+    verdict = F.substr("label", F.lit(len(_LABEL) + 1))
+    rules = itemsets.dropna().join(totals, "tokens")
+    rules = rules.withColumns({"verdict": verdict, "confidence": F.expr("freq / total")})
     return rules.where(F.col("confidence") >= min_confidence)
 
 

@@ -24,7 +24,7 @@ def labelled_urls():
         first, second = chance.choice(["free", "news", "shop"]), chance.choice(["bets", "books"])
         path = chance.choice(["ads", "en", "de", "fr", "es"])
         is_bad = (first, second) == ("free", "bets") or path == "ads" or chance.random() < 0.02
-        url = f"http://{first}-{second}.test/{path}/{number}"
+        url = f"http://{'www.' * (number % 7 == 0)}{first}-{second}.test/{path}/{number}"
         rows.append((url, "block" if is_bad else "allow"))
     return rows
 
@@ -48,7 +48,7 @@ def brute_force(rows, min_support, min_confidence):
 def mined(spark):
     rows = labelled_urls()
     odd = [(None, "block"), ("http://unlabelled.test/", None), *[rows[0]] * 300]
-    return AssociationRules.mine(small_frame(spark, rows + odd, LABELLED), 0.04, 0.9)
+    return AssociationRules.mine(small_frame(spark, rows + odd, LABELLED), 0.04, 0.9, long_url=4)
 
 
 def test_the_longest_fitting_rule_wins(spark):
