@@ -7,6 +7,8 @@ URL, provided that the validators agree, with the headers updated as RFC 9111 pr
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,43 +49,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     `truncated` says that the record is marked so or is shorter than it declares.
     """
 
-    def head_and_rest(data: Column) -> Column:
-        head = F.substring_index(F.decode(data, "ISO-8859-1"), _BLANK_LINE, 1)
-        return let(
-            F.length(head),
-            lambda size: F.struct(
-                F.make_valid_utf8(F.substring(data, 1, size).cast("string")).alias("head"),
-                F.substr(data, size + len(_BLANK_LINE) + 1).alias("rest"),
-            ),
-        )
+    def with_warc_head(outer: Column) -> Column:
+        head = F.when(outer["head"].startswith("WARC/"), outer["head"])
+        return let(_headers(head), lambda fields: _record_fields(fields, outer["rest"]))
 
-    outer, fields, inner = (private_name() for _ in range(3))
-
-    def field(name: str) -> Column:
-        return _header(F.col(fields), name)
-
-    declared = field("content-length").try_cast("int")
-    status = F.regexp_extract(F.col(inner)["head"], r"^HTTP/\S+ (\d{3})", 1).try_cast("int")
-    is_warc = F.col(outer)["head"].startswith("WARC/")
-    parsed = (
-        records.withColumn(outer, head_and_rest(F.col("record")))
-        .withColumn(fields, _headers(F.when(is_warc, F.col(outer)["head"])))
-        .withColumn(inner, head_and_rest(F.substring(F.col(outer)["rest"], 1, declared)))
-    )
-    is_whole = F.length(F.col(outer)["rest"]) >= declared
-    return parsed.withColumns(
-        {
-            "warc_type": F.lower(field("warc-type")),
-            "record_id": field("warc-record-id"),
-            "url": F.btrim(field("warc-target-uri"), F.lit("<>")),
-            "fetched_at": field("warc-date").try_cast("timestamp"),
-            "profile": field("warc-profile"),
-            "truncated": field("warc-truncated").isNotNull() | ~F.coalesce(is_whole, F.lit(False)),
-            "status": status,
-            "headers": _headers(F.when(status.isNotNull(), F.col(inner)["head"])),
-            "payload": F.when(status.isNotNull(), F.col(inner)["rest"]).otherwise(F.lit(b"")),
-        }
-    ).drop(outer, fields, inner)
+    # A filter on the fields cannot be pushed below a generator, where it would parse once more.
+    name, parsed = private_name(), let(_head_and_rest(F.col("record")), with_warc_head)
+    return with_fields(records.withColumn(name, F.explode(F.array(parsed))), F.col(name)).drop(name)
 
 
 def canonical_url(url: Column) -> Column:
@@ -172,6 +144,43 @@ def _latest_before(moments: DataFrame, periods: tuple[int, ...]) -> DataFrame:
     return found.select("place", "at", "before")
 
 
+def _head_and_rest(message: Column) -> Column:
+    """The text before a message's first blank line, and the bytes after it."""
+
+    def divide(data: Column, head: Column) -> Column:
+        rest = F.substr(data, F.octet_length(head) + len(_BLANK_LINE) + 1)
+        return F.struct(F.make_valid_utf8(head).alias("head"), rest.alias("rest"))
+
+    def find_head(data: Column) -> Column:
+        head = F.substring_index(data.cast("string"), _BLANK_LINE, 1)
+        return let(head, lambda found: divide(data, found))
+
+    return let(message, find_head)
+
+
+def _record_fields(fields: Column, block: Column) -> Column:
+    field = partial(_header, fields)
+    declared = field("content-length").try_cast("int")
+    is_whole = F.coalesce(F.length(block) >= declared, F.lit(False))
+
+    def with_http(message: Column) -> Column:
+        status = F.regexp_extract(message["head"], r"^HTTP/\S+ (\d{3})", 1).try_cast("int")
+        found = {
+            "warc_type": F.lower(field("warc-type")),
+            "record_id": field("warc-record-id"),
+            "url": F.btrim(field("warc-target-uri"), F.lit("<>")),
+            "fetched_at": field("warc-date").try_cast("timestamp"),
+            "profile": field("warc-profile"),
+            "truncated": field("warc-truncated").isNotNull() | ~is_whole,
+            "status": status,
+            "headers": _headers(F.when(status.isNotNull(), message["head"])),
+            "payload": F.when(status.isNotNull(), message["rest"]).otherwise(F.lit(b"")),
+        }
+        return F.struct(*(value.alias(name) for name, value in found.items()))
+
+    return let(_head_and_rest(F.substring(block, 1, declared)), with_http)
+
+
 def _headers(head: Column) -> Column:
     """The fields after a head's first line, with folded lines joined."""
     lines = F.split(F.regexp_replace(F.coalesce(head, F.lit("")), r"\r\n[ \t]+", " "), r"\r\n")
