@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.llm.frames import ascii_lower, attach, digest, let, private_name, store, with_fields
+from rowferry.session import session_settings
 
 # Headers that a 304 must not change: they describe one connection or the stored payload's bytes.
 _PROTECTED_HEADERS = (
@@ -35,6 +36,7 @@ _VALIDATORS = ("etag", "last-modified")
 _NOT_MODIFIED = "/server-not-modified"
 _TRACKING_PARAMETER = r"^(utm_[^=]*|gclid|fbclid)(=|$)"
 _URL_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)([^?#]*)\??([^#]*)"
+_DENSE_STORAGE = {"spark.sql.parquet.compression.codec": "zstd"}
 _BLANK_LINE = "\r\n\r\n"
 # A URL's history is searched in periods of these lengths in microseconds: a second, then 3 days.
 _PERIODS = (2**20, 2**38)
@@ -86,25 +88,31 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     In the first two cases `payload` is the response's, and `headers` are the response's updated by
     the permitted ones of the revisit. In the others `payload` is null and `headers` are unchanged.
-    A repeated revisit stays repeated; a repeated response counts once.
+    A repeated revisit stays repeated; a repeated response counts once. The search itself sees no
+    payload; each is shuffled once, to its revisits.
     """
     url, moment = canonical_url(F.col("url")), F.unix_micros("fetched_at")
     is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").endswith(_NOT_MODIFIED)
     is_full = F.expr("warc_type = 'response' AND status = 200 AND truncated IS NOT TRUE")
-    visit = digest(url).alias("place"), moment.alias("at")
-    latest = F.when(is_full, moment).alias("latest")
-    visits = captures.where(is_revisit | is_full).select(*visit, latest)
+    # Responses rank by this, and are known by its number. The hash settles ties between equal ids.
+    rank = [moment.alias("at"), "record_id", F.xxhash64("headers", "payload").alias("content")]
+    visits = captures.where(is_revisit | is_full).select(
+        digest(url),
+        moment,
+        F.when(is_full, F.struct(*rank, F.monotonically_increasing_id().alias("number"))),
+        F.when(is_full, F.struct("record_id", "fetched_at", "headers", "payload")),
+    )
+    with session_settings(captures.sparkSession, _DENSE_STORAGE):
+        visits = store(visits.toDF("place", "at", "latest", "response"))
     moments = visits.dropna(subset=["place", "at"]).groupBy("place", "at")
-    moments = store(moments.agg(F.max("latest").alias("latest")))
+    timeline = _latest_before(moments.agg(F.max("latest").alias("latest")), _PERIODS)
 
     earlier, response = private_name(), private_name()
-    timeline = _latest_before(moments, _PERIODS).toDF("place", "at", earlier)
-    content = F.max(F.struct("record_id", "fetched_at", "headers", "payload")).alias(response)
-    responses = captures.where(is_full).groupBy(*visit).agg(content)
+    timeline = store(timeline.select("place", "at", F.col("before.number").alias(earlier)))
+    responses = visits.select("latest.number", F.col("response").alias(response))
     revisits = captures.where(is_revisit).withColumn("canonical_url", url)
-    place = digest(F.col("canonical_url"))
-    revisits = attach(revisits, timeline, {"place": place, "at": moment})
-    revisits = attach(revisits, responses, {"place": place, "at": F.col(earlier)})
+    revisits = attach(revisits, timeline, {"place": digest(F.col("canonical_url")), "at": moment})
+    revisits = attach(revisits, responses, {"number": F.col(earlier)})
 
     fresh, stored = (F.coalesce(name, F.array()) for name in ("headers", f"{response}.headers"))
     agree = F.coalesce(*(_validator(fresh, by) == _validator(stored, by) for by in _VALIDATORS))
