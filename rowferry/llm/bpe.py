@@ -1,9 +1,8 @@
 """Encode texts to byte-pair token ids and back, exactly as a `tokenizers` file prescribes.
 
 A sequence of tokens is the byte-pair encoding of its text exactly when every adjacent pair is the
-encoding of its own text (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). So the
-longest matching tokens are proposed for all words at once, all adjacent pairs are tested at once,
-and only the words with a failing pair are merged step by step.
+encoding of its own text. So the longest matching tokens are proposed for all words at once, all
+adjacent pairs are tested at once, and only the words with a failing pair are merged step by step.
 """
 
 from __future__ import annotations
