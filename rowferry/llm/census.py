@@ -3,7 +3,11 @@
 A row for each occurrence would make the shuffle many times larger than the corpus, and a frequent
 key would flood one task. So the texts are dealt into blocks of a few megabytes. Each block adds up
 its own keys and sends them, packed into one row for each bucket of keys; each bucket adds up the
-blocks' counts and answers in the same order. A key costs one entry per block however hot it is.
+blocks' counts and answers in the same order.
+
+There are as many buckets as blocks. If millions of blocks all wrote to every bucket, a row would
+hold a single key and a hot key's bucket would hear from them all. So counts travel through as many
+levels of relays as keep everyone's partners within `FAN_OUT`, and each relay adds up what it hears.
 """
 
 from __future__ import annotations
@@ -21,12 +25,14 @@ from rowferry.llm.arrays import pack, run_starts, unpack
 from rowferry.session import task_count
 
 BLOCK_BYTES = 4 * 1024**2
+# One hop serves 64 GiB of text, and two serve 1 PiB.
+FAN_OUT = 2**14
 NO_MARK = np.uint32(2**32 - 1)
 
 _ROW_BYTES = 32
 _HALF = np.uint64(32)
-_QUESTIONS = "bucket int, block int, keys binary, counts binary, marks binary"
-_ANSWERS = "bucket int, block int, counts binary, marks binary"
+_QUESTIONS = "place int, asker int, keys binary, counts binary, marks binary"
+_ANSWERS = "place int, asker int, counts binary, marks binary"
 
 
 class Census(NamedTuple):
@@ -49,6 +55,8 @@ def map_with_census(
     *,
     exact: bool,
     distinct: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """What `take(rows of a block, block number).finish` returns for every block.
 
@@ -58,62 +66,33 @@ def map_with_census(
 
     Unless `exact`, only 32 bits of a key are sent to its bucket. About one key in 5,000 is then
     counted together with another, at any corpus size, so a count may be too high but never too low.
+
+    A task holds about `block_bytes` of text, or the keys of as much in at most `fan_out` rows.
+    Neither setting affects an exact count.
     """
+    if block_bytes < 1 or fan_out < 2:
+        raise ValueError("block_bytes must be positive and fan_out at least 2")
     n_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    n_blocks = max(task_count(rows.sparkSession), math.ceil(n_bytes / BLOCK_BYTES))
-    key_type = np.uint64 if exact else np.uint32
-
-    def bucket_of(keys: np.ndarray) -> np.ndarray:
-        return ((keys >> _HALF) * np.uint64(n_blocks)) >> _HALF
+    n_blocks = max(task_count(rows.sparkSession), math.ceil(n_bytes / block_bytes))
+    routes = _Routes.among(n_blocks, fan_out, exact)
 
     def tally(block: pa.Table) -> tuple[Census, _Tally]:
         members = block["rows"].combine_chunks().flatten()
         census = take(pa.RecordBatch.from_struct_array(members), block["block"][0].as_py())
-        keys = census.keys
-        if not exact:
-            keys = (bucket_of(keys) << _HALF) | keys.astype(np.uint32)
-        return census, _add_up(keys, census.counts, census.marks)
+        return census, _add_up(routes.as_counted(census.keys), census.counts, census.marks)
 
     def ask(block: pa.Table) -> pa.Table:
-        _, own = tally(block)
-        buckets = bucket_of(own.keys) if exact else own.keys >> _HALF
-        starts = run_starts(buckets)
-        offsets = np.append(starts, len(buckets))
-        return pa.table(
-            {
-                "bucket": buckets[starts].astype(np.int32),
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "keys": pack(own.keys.astype(key_type), offsets),
-                "counts": pack(own.counts.astype(np.uint32), offsets),
-                "marks": pack(own.marks, offsets),
-            }
-        )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys, offsets = unpack(asked["keys"], key_type)
-        counts, marks = (unpack(asked[name], np.uint32)[0] for name in ("counts", "marks"))
-        total = _add_up(keys, counts, marks)
-        # A mark travels as its difference from the block's own, which is mostly zero.
-        differences = total.marks[total.index] ^ marks
-        return (
-            asked.select(["bucket", "block"])
-            .append_column("counts", pack(total.counts[total.index], offsets))
-            .append_column("marks", pack(differences, offsets))
-        )
+        return routes.questions(tally(block)[1], block["block"][0].as_py())
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         census, own = tally(block)
-        answers = answers.sort_by("bucket")
-        counts = unpack(answers["counts"], np.int64)[0]
-        marks = unpack(answers["marks"], np.uint32)[0] ^ own.marks
-        return census.finish(counts[own.index], marks[own.index])
+        return census.finish(*own.answered(answers).by_occurrence())
 
-    number = F.pmod(F.xxhash64(*rows.columns), F.lit(n_blocks)).cast("int").alias("block")
+    number = F.pmod(F.xxhash64(*rows.columns), F.lit(routes.n_places)).cast("int").alias("block")
     collect = F.collect_set if distinct else F.collect_list
     blocks = rows.groupBy(number).agg(collect(F.struct(*rows.columns)).alias("rows"))
-    questions = blocks.groupBy("block").applyInArrow(ask, _QUESTIONS)
-    answers = questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    answers = routes.answers(blocks.groupBy("block").applyInArrow(ask, _QUESTIONS))
+    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)
 
 
 class _Tally(NamedTuple):
@@ -124,6 +103,102 @@ class _Tally(NamedTuple):
     marks: np.ndarray
     index: np.ndarray
 
+    def answered(self, answers: pa.Table) -> _Tally:
+        """The same keys with the figures of the whole corpus."""
+        answers = answers.sort_by("place")
+        marks = unpack(answers["marks"], np.uint32)[0] ^ self.marks
+        return self._replace(counts=unpack(answers["counts"], np.int64)[0], marks=marks)
+
+    def by_occurrence(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.counts[self.index], self.marks[self.index]
+
+
+class _Routes(NamedTuple):
+    """The way from every block to every bucket.
+
+    Blocks, the relays of each level and buckets are places with numbers of `n_hops` digits. Each
+    hop replaces one digit of a key's place by that of its bucket, the highest first.
+    """
+
+    radix: int
+    n_hops: int
+    exact: bool
+
+    @classmethod
+    def among(cls, n_blocks: int, fan_out: int, exact: bool) -> _Routes:
+        n_hops = 1
+        while fan_out**n_hops < n_blocks:
+            n_hops += 1
+        return cls(min(fan_out, math.ceil(n_blocks ** (1 / n_hops))), n_hops, exact)
+
+    @property
+    def n_places(self) -> int:
+        return self.radix**self.n_hops
+
+    def as_counted(self, keys: np.ndarray) -> np.ndarray:
+        """The keys themselves or, unless exact, their buckets above their lower halves."""
+        return keys if self.exact else (self._buckets(keys) << _HALF) | keys.astype(np.uint32)
+
+    def questions(self, own: _Tally, asker: int, hop: int = 0) -> pa.Table:
+        """A place's tally, in one row for each place that its keys go to next."""
+        unit = self.radix ** (self.n_hops - 1 - hop)
+        leading = (self._buckets(own.keys) if self.exact else own.keys >> _HALF) // np.uint64(unit)
+        starts = run_starts(leading)
+        offsets = np.append(starts, len(leading))
+        change = leading[starts].astype(np.int32) % self.radix - asker // unit % self.radix
+        key_type, count_type = self._sent_as(hop)
+        return pa.table(
+            {
+                "place": (asker + change * unit).astype(np.int32),
+                "asker": np.full(len(starts), asker, np.int32),
+                "keys": pack(own.keys.astype(key_type), offsets),
+                "counts": pack(own.counts.astype(count_type), offsets),
+                "marks": pack(own.marks, offsets),
+            }
+        )
+
+    def answers(self, questions: DataFrame, hop: int = 0) -> DataFrame:
+        """One row for each question, with the corpus's figures in the order of its keys."""
+        key_type, count_type = self._sent_as(hop)
+
+        def heard(asked: pa.Table) -> _Tally:
+            kinds = {"keys": key_type, "counts": count_type, "marks": np.uint32}
+            return _add_up(*(unpack(asked[name], kind)[0] for name, kind in kinds.items()))
+
+        def answer(asked: pa.Table) -> pa.Table:
+            return _replies(asked, heard(asked))
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            return self.questions(heard(asked), asked["place"][0].as_py(), hop + 1)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _replies(asked, heard(asked).answered(answers))
+
+        places = questions.groupBy("place")
+        if hop == self.n_hops - 1:
+            return places.applyInArrow(answer, _ANSWERS)
+        further = self.answers(places.applyInArrow(pass_on, _QUESTIONS), hop + 1)
+        return places.cogroup(further.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> _HALF) * np.uint64(self.n_places)) >> _HALF
+
+    def _sent_as(self, hop: int) -> tuple[type, type]:
+        """A relay needs each key's bucket, and its sums may exceed 32 bits."""
+        is_whole = self.exact or hop < self.n_hops - 1
+        return np.uint64 if is_whole else np.uint32, np.int64 if hop else np.uint32
+
+
+def _replies(asked: pa.Table, total: _Tally) -> pa.Table:
+    counts, marks = total.by_occurrence()
+    own, offsets = unpack(asked["marks"], np.uint32)
+    # A mark travels as its difference from the asker's own, which is mostly zero.
+    return (
+        asked.select(["place", "asker"])
+        .append_column("counts", pack(counts, offsets))
+        .append_column("marks", pack(marks ^ own, offsets))
+    )
+
 
 def _add_up(keys: np.ndarray, counts: np.ndarray | int, marks: np.ndarray | int) -> _Tally:
     distinct, index = np.unique(keys, return_inverse=True)
