@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.frames import ascii_lower, attach, digest, let, store
-from rowferry.session import task_count, workspace
+from rowferry.session import Workspace, task_count, workspace
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -104,7 +104,7 @@ class AssociationRules:
             tokens = store(tokens.where(F.col("n_urls") >= min_count), work)
             frequent = F.sort_array(F.collect_list("token")).alias("tokens")
             baskets = held.join(tokens, "token").groupBy("id", "label").agg(frequent).drop("id")
-            itemsets = _itemsets(store(baskets, work), min_count, max_length, long_url)
+            itemsets = _itemsets(store(baskets, work), min_count, max_length, long_url, work)
             rules = store(_confident(store(itemsets, work), min_confidence), work)
             rules = _irredundant(rules).withColumn("support", F.col("freq") / n_examples)
             keyed = rules.withColumn("token", F.explode("tokens")).join(tokens, "token")
@@ -137,21 +137,43 @@ def filter_urls(listed: DataFrame, mined: AssociationRules, default: str = ALLOW
     return mined.match(listed).withColumn("verdict", verdict)
 
 
-def _itemsets(baskets: DataFrame, min_count: int, max_length: int, long_url: int) -> DataFrame:
-    """(tokens, label, freq) of the frequent combinations, with a label and without one."""
+def _itemsets(
+    baskets: DataFrame, min_count: int, max_length: int, long_url: int, work: Workspace
+) -> DataFrame:
+    """(tokens, label, freq) of the frequent combinations, with a label and without one.
+
+    A combination that is frequent in all baskets is as frequent in the short ones or in the long
+    ones. So FP-growth keeps its support however many are long, and only what is frequent in the
+    long ones alone is counted in the short ones afterwards.
+    """
     is_long = F.size("tokens") > long_url
+    short, long = baskets.where(~is_long), baskets.where(is_long)
     n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
-    # A combination may reach `min_count` with the help of every long basket.
-    share = (max(min_count - n_long, 1) - 0.5) / max(n_short, 1)
-    growth = FPGrowth(minSupport=min(share, 1), numPartitions=task_count(baskets.sparkSession))
-    short = baskets.where(~is_long).select(F.array_append("tokens", F.col("label")).alias("items"))
-    grown = growth.fit(short).freqItemsets.select(
+    in_short = max(1, min_count * n_short // max(n_short + n_long, 1))
+    counts = _grown(short, min((in_short - 0.5) / max(n_short, 1), 1), max_length)
+    if n_long:
+        grown, listed = store(counts, work), store(_summed(_listed(long, max_length)), work)
+        missed = listed.where(F.col("freq") > min_count - in_short).join(grown, "set", "left_anti")
+        recounted = _listed(short, max_length).join(store(missed, work), "set", "left_semi")
+        counts = _summed(grown.union(listed).union(recounted))
+    return counts.where(F.col("freq") >= min_count).select("set.*", "freq")
+
+
+def _grown(baskets: DataFrame, min_support: float, max_length: int) -> DataFrame:
+    """(set, freq) of the combinations that FP-growth finds."""
+    growth = FPGrowth(minSupport=min_support, numPartitions=task_count(baskets.sparkSession))
+    items = baskets.select(F.array_append("tokens", F.col("label")).alias("items"))
+    found = growth.fit(items).freqItemsets.select(
         F.sort_array(F.filter("items", lambda item: ~item.startswith(_LABEL))).alias("tokens"),
         F.get(F.filter("items", lambda item: item.startswith(_LABEL)), 0).alias("label"),
         "freq",
     )
+    return _as_sets(found, max_length)
+
 
-    weighted = baskets.where(is_long).groupBy("tokens", "label").agg(F.count("*").alias("freq"))
+def _listed(baskets: DataFrame, max_length: int) -> DataFrame:
+    """(set, freq) for every combination of every distinct basket."""
+    weighted = baskets.groupBy("tokens", "label").agg(F.count("*").alias("freq"))
     listed = weighted.selectExpr("tokens AS rest", "slice(tokens, 1, 0) AS tokens", "label", "freq")
     for _ in range(max_length):
         # Each combination goes on with one of the later tokens, or ends with null.
@@ -160,10 +182,16 @@ def _itemsets(baskets: DataFrame, min_count: int, max_length: int, long_url: int
         tokens = F.array_compact(F.array_append("tokens", F.col("token")))
         listed = chosen.select(rest.alias("rest"), tokens.alias("tokens"), "label", "freq")
     listed = listed.selectExpr("tokens", "explode(array(label, NULL)) AS label", "freq")
+    return _as_sets(listed, max_length)
+
+
+def _as_sets(combinations: DataFrame, max_length: int) -> DataFrame:
+    wanted = combinations.where(F.size("tokens").between(1, max_length))
+    return wanted.select(F.struct("tokens", "label").alias("set"), "freq")
+
 
-    both = grown.union(listed).where(F.size("tokens").between(1, max_length))
-    totals = both.groupBy("tokens", "label").agg(F.sum("freq").alias("freq"))
-    return totals.where(F.col("freq") >= min_count)
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("set").agg(F.sum("freq").alias("freq"))
 
 
 def _confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from rowferry.llm import queries
@@ -97,6 +98,26 @@ def test_many_tokens_that_always_come_together_stay_cheap(spark):
     assert all(row.mined.verdict == row.verdict for row in matched.collect())
 
 
+def test_long_urls_neither_lower_the_support_nor_hide_a_rule(spark, monkeypatch):
+    # Made-up URLs: `bets` is frequent enough only if its few short URLs are counted too.
+    kinds = [("www.x.bets", "block", 18), ("bets", "block", 3), ("bets", "allow", 1)]
+    kinds += [("www.x.news", "allow", 82), ("news", "allow", 96)]
+    hosts = [(host, verdict) for host, verdict, count in kinds for _ in range(count)]
+    rows = [(f"http://{host}.test/en/{n}", verdict) for n, (host, verdict) in enumerate(hosts)]
+    supports = []
+
+    def growth(**options):
+        supports.append(options["minSupport"])
+        return FPGrowth(**options)
+
+    monkeypatch.setattr("rowferry.llm.url_filter.FPGrowth", growth)
+    rules = AssociationRules.mine(small_frame(spark, rows, LABELLED), 0.1, 0.9, long_url=3).rules
+    found = [(tuple(r.tokens), r.verdict, r.confidence, r.support) for r in rules.collect()]
+    assert (("host:bets",), "block", 21 / 22, 21 / 200) in found
+    assert bag(found) == bag(brute_force(rows, 0.1, 0.9))
+    assert supports == [pytest.approx(0.1, abs=0.01)]
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     pages = small_frame(spark, [], "page_id long, url string")
     pages.write.parquet(str(tmp_path / "pages.parquet"))
