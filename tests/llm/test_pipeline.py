@@ -1,11 +1,16 @@
 """The stages from raw documents to token ids."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rowferry.llm.frames import store
 from tests.llm.corpora import by_id, documents, edited, prose
+from tests.support import bag
 
 PASSAGE = prose(1000, 70)
 OTHER_LANGUAGE = "sch ung ei der ö"
@@ -70,6 +75,41 @@ def test_the_sample_is_drawn_from_what_is_left_and_then_encoded(results):
     assert all(row.n_tokens == len(row.ids) > 0 for row in encoded.values())
 
 
+@contextmanager
+def losing_shuffle_output(spark, every_jobs):
+    """Forget all shuffle output again and again, as when executors die. Lends the jobs it saw."""
+    process = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, jobs, ended = spark.sparkContext.statusTracker(), set(), Event()
+
+    def lose():
+        due = every_jobs
+        while not ended.wait(0.01):
+            jobs.update(tracker.getActiveJobsIds())
+            if len(jobs) >= due:
+                process.mapOutputTracker().removeOutputsOnExecutor(process.executorId())
+                due = len(jobs) + every_jobs
+
+    with ThreadPoolExecutor() as pool:
+        losses = pool.submit(lose)
+        try:
+            yield jobs
+        finally:
+            ended.set()
+    losses.result()
+
+
+def test_deduplication_gives_the_same_rows_when_shuffle_output_is_lost(spark, results):
+    with losing_shuffle_output(spark, every_jobs=5) as jobs:
+        distinct = store(corpus_pipeline.drop_near_copies(spark, results[1], "unused"))
+        cut = store(corpus_pipeline.cut_repeated_passages(spark, distinct, "unused"))
+    assert (bag(distinct), bag(cut)) == (bag(results[2]), bag(results[3]))
+
+    # An adaptive query runs one stage in each job, unless earlier ones have to be made up for.
+    tracker = spark.sparkContext.statusTracker()
+    stages = (map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds) for job in jobs)
+    assert any(sum(bool(stage and stage.numCompletedTasks) for stage in ran) > 1 for ran in stages)
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
