@@ -4,7 +4,7 @@ Spark can neither name its output files nor tell a restarted job which of them c
 
 1. Spark writes the rows into a hidden staging folder.
 2. One small record, `_commits/<number>.json`, lists the staged files and their final names.
-   Creating it is the commit.
+   Creating it is the commit. A long list goes on in further pages, which are written before it.
 3. The files are renamed to `<folder>/<prefix>-<number>-<series>-<part><suffix>`.
 
 A stop before step 2 leaves nothing visible, and a stop after it is completed by the next run.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -55,6 +56,7 @@ DEFAULT_COMMIT_INTERVAL = timedelta(seconds=60)
 _COMMITS = "_commits"
 _STAGING = "_staging"
 _SUPERSEDED = "_superseded"
+_FILES_PER_PAGE = 5000
 # What Spark calls the directory of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Opening files costs time that adaptive execution does not see, so it must leave small tasks apart.
@@ -230,7 +232,7 @@ class Export:
             parts[stem] += 1
         retired = {file: f"{_SUPERSEDED}/{number}/{file}" for file in superseded}
         commit = Commit(number, moves, dict(facts or {}), retired)
-        self.root.create_text(f"{_COMMITS}/{number}.json", json.dumps(vars(commit)))
+        self._save(commit)
         if retired:
             self.root.finish_moving(retired)
         self.root.move(moves)
@@ -242,7 +244,7 @@ class Export:
         record = f"{_COMMITS}/{number}.json"
         if not self.root.exists(record):
             return None
-        commit = Commit(**json.loads(self.root.read_text(record)))
+        commit = self._recall(record)
         attempts = {"/".join(path.split("/")[:2]) for path in commit.moves}
         if any(map(self.root.exists, attempts)):
             self.root.finish_moving(commit.retired)
@@ -308,6 +310,27 @@ class Export:
         fields = [StructField(f"field_{position}", StringType()) for position in range(width)]
         return self.read(StructType(fields)).select(csv_record(fields).alias(LINE), FILE)
 
+    def _save(self, commit: Commit) -> None:
+        """The record is written last, so the pages of a stopped attempt count for nothing."""
+        lists = {"moves": list(commit.moves.items()), "retired": list(commit.retired.items())}
+
+        def page(start: int) -> dict[str, dict[str, str]]:
+            return {kind: dict(lists[kind][start : start + _FILES_PER_PAGE]) for kind in lists}
+
+        starts = range(_FILES_PER_PAGE, max(map(len, lists.values())), _FILES_PER_PAGE)
+        further = [f"{_COMMITS}/pages/{commit.number}-{uuid.uuid4().hex}.json" for _ in starts]
+        for name, start in zip(further, starts):
+            self.root.create_text(name, json.dumps(page(start)))
+        record = vars(commit) | page(0) | {"pages": further}
+        self.root.create_text(f"{_COMMITS}/{commit.number}.json", json.dumps(record))
+
+    def _recall(self, record: str) -> Commit:
+        saved = json.loads(self.root.read_text(record))
+        for name in saved.pop("pages", ()):
+            for kind, files in json.loads(self.root.read_text(name)).items():
+                saved[kind] |= files
+        return Commit(**saved)
+
     def _load(self, reader: DataFrameReader, folders: Iterable[str] | None) -> DataFrame:
         if folders is None:
             folders = [""] if self.root.exists() else []

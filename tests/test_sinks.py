@@ -90,6 +90,27 @@ def test_a_commit_of_many_files_is_published_whole(spark, out):
     assert commit.files == list(published(out)) and len(commit.files) == 600
 
 
+@pytest.mark.parametrize("stop_at", ["_commits/2.json", "_superseded/", "day/1/"])
+def test_a_commit_in_several_pages_counts_whole_or_not_at_all(spark, out, monkeypatch, stop_at):
+    monkeypatch.setattr("rowferry.sinks.export._FILES_PER_PAGE", 2)
+    export, rename = Export(spark, out), Folder._rename
+    first = export.replace(numbers(spark))
+
+    def rename_or_stop(folder, source, target):
+        if target.startswith(stop_at):
+            raise PlannedStop
+        rename(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(Folder, "_rename", rename_or_stop)
+        export.replace(numbers(spark, 3))
+    earlier, *later = export.commits()
+    assert earlier == first and bool(later) == (stop_at != "_commits/2.json")
+    assert published_records(out) == {str(n): 1 for n in range(3 if later else 6)}
+    pages = [json.loads(path.read_text()) for path in (out / "_commits").rglob("*.json")]
+    assert max(len(page[kind]) for page in pages for kind in ("moves", "retired")) == 2
+
+
 def test_a_file_in_the_way_is_never_overwritten(spark, out):
     out.mkdir()
     (out / "data-0-part-0.csv").write_text("from another job\n")
