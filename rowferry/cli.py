@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from rowferry.functions.clock import Layout
 from rowferry.jobs.configured import run_export
 from rowferry.jobs.ranged import RangeRun, export_by_ranges
-from rowferry.jobs.stepwise import export_in_steps
+from rowferry.jobs.stepwise import DEFAULT_MAX_SCANS, export_in_steps
 from rowferry.jobs.unsplit import QUERY_PREFIX, export_result
 from rowferry.operators.counters import RECORDS_PROCESSED, RowError
 from rowferry.operators.layout import DEFAULT_WRITERS
@@ -32,6 +32,7 @@ ROWS_FAILED, REFUSED = 1, 2
 # Settings that only some of the jobs have a use for.
 _OF_RANGES = ("splits", "key_min", "key_max", "bounds", "ranges_at_once", "subkey", "subsplits")
 _OF_CLOCKS = ("clock", "layout", "roll_age", "roll_idle")
+_OF_STEPS = ("commit_interval", "max_scans")
 _OF_STREAMS = ("checkpoint", "bounded")
 
 
@@ -66,26 +67,30 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _configured(spark: SparkSession, settings: Settings) -> dict:
     """Key ranges dealt to writers that roll their files (the default)."""
-    settings.refuse("query", "commit_interval", *_OF_STREAMS)
+    settings.refuse("query", *_OF_STEPS, *_OF_STREAMS)
     table, output = settings.table(spark), Output.parse(settings)
     return asdict(run_export(table, output.open(spark), ExportOptions.parse(settings)))
 
 
 def _ranges(spark: SparkSession, settings: Settings) -> dict:
     """Key ranges, each written by its reader and published when it ends."""
-    settings.refuse("commit_interval")
+    settings.refuse(*_OF_STEPS)
     return _run_ranged(spark, settings, export_by_ranges)
 
 
 def _steps(spark: SparkSession, settings: Settings) -> dict:
     """Key ranges that are published in steps while they are read."""
     interval = settings.duration("commit_interval", DEFAULT_COMMIT_INTERVAL)
-    return _run_ranged(spark, settings, partial(export_in_steps, commit_interval=interval))
+    if settings.get("url") is not None:
+        settings.refuse("max_scans")
+    max_scans = settings.integer("max_scans", DEFAULT_MAX_SCANS, lowest=2)
+    job = partial(export_in_steps, commit_interval=interval, max_scans=max_scans)
+    return _run_ranged(spark, settings, job)
 
 
 def _query(spark: SparkSession, settings: Settings) -> dict:
     """The result of one SQL query."""
-    settings.refuse("commit_interval", "roll_bytes", *_OF_RANGES, *_OF_CLOCKS, *_OF_STREAMS)
+    settings.refuse("roll_bytes", *_OF_STEPS, *_OF_RANGES, *_OF_CLOCKS, *_OF_STREAMS)
     database, query = settings.database(), settings.required("query")
     export = Output.parse(settings, QUERY_PREFIX).open(spark)
     schema, writers = settings.schema(), settings.integer("writers", DEFAULT_WRITERS)
@@ -97,7 +102,7 @@ def _query(spark: SparkSession, settings: Settings) -> dict:
 
 def _stream(spark: SparkSession, settings: Settings) -> dict:
     """A Parquet table that keeps growing, published at every commit."""
-    settings.refuse("query", "roll_bytes", "roll_age", "roll_idle", *_OF_RANGES)
+    settings.refuse("query", "roll_bytes", "roll_age", "roll_idle", "max_scans", *_OF_RANGES)
     table = FileTable(spark, settings.required("table_folder"), settings.required("table"))
     export = Output.parse(settings).open(spark)
     run = StreamRun(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import time
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -24,11 +25,11 @@ from rowferry.session import side_by_side
 from rowferry.sinks.export import DEFAULT_COMMIT_INTERVAL, Export
 from rowferry.sources.tables import Table
 
+DEFAULT_MAX_SCANS = 4
+
 # Progress is counted in this many parts of the span from a range's smallest key to its largest.
 _PARTS = 4096
 _MAX_GROWTH = 16
-# A table that cannot seek is scanned for each step, so it takes no more steps than this.
-_MAX_SCANS = 4
 
 
 def export_in_steps(
@@ -37,6 +38,7 @@ def export_in_steps(
     key: str,
     *,
     commit_interval: timedelta = DEFAULT_COMMIT_INTERVAL,
+    max_scans: int = DEFAULT_MAX_SCANS,
     splits: int = DEFAULT_SPLITS,
     bounds: tuple[int, int] | None = None,
     columns: Sequence[str] = (),
@@ -52,8 +54,11 @@ def export_in_steps(
     The first step is short, and each further one is sized by the last to take `commit_interval`.
     A commit saves how far its ranges have come together with their files, so a restart reads only
     what lies beyond. One key is never divided; a range with several takes at least two commits.
-    A database's ranges advance each at its own pace, and those of a file table together.
+    A database's ranges advance each at its own pace, and those of a file table together. That
+    table is scanned for each step, so it takes at most `max_scans`, even if they last longer.
     """
+    if max_scans < 2:
+        raise ValueError(f"steps need at least two scans, not {max_scans}")
     job = {"commits": "in steps", "columns": list(columns), "schema": schema and schema.toDDL()}
     plan = pin_plan(table, export, key, splits=splits, bounds=bounds, job=job, run_time=run_time)
     measured = export.pin("extremes", {}, partial(table.extremes_by_range, plan.key, plan.ranges))
@@ -83,7 +88,7 @@ def export_in_steps(
         return staged.metrics[RECORDS_PROCESSED]
 
     def advance(together: list[int]) -> int:
-        shortest = 1 if table.seeks_ranges else _PARTS // _MAX_SCANS
+        shortest = 1 if table.seeks_ranges else math.ceil(_PARTS / max_scans)
         position, length, records = reached.get(together[0], 0), shortest, 0
         while position < _PARTS:
             began, end = time.perf_counter(), min(position + length, _PARTS)

@@ -136,6 +136,7 @@ class Settings:
             return jdbc.DatabaseTable(spark, self.database(), name, subkey or None, subsplits)
         if self.get("url") is not None:
             raise SettingError("table_folder", "cannot be given together with url")
+        self.refuse("subkey", "subsplits")
         return FileTable(spark, self.required("table_folder"), name)
 
 

@@ -114,6 +114,22 @@ def test_a_setting_that_the_job_would_ignore_is_refused(run, out):
     assert not out.exists()
 
 
+def test_a_setting_that_the_source_would_ignore_is_refused(run, tmp_path, out):
+    on_files = run(url=None, table_folder=tmp_path, subkey="id")
+    on_database = run("--job", "steps", max_scans=2)
+    for (status, _, errors), setting in [(on_files, "subkey"), (on_database, "max_scans")]:
+        assert status == REFUSED and f"'{setting}' does not apply" in errors
+    assert not out.exists()
+
+
+@pytest.mark.parametrize("max_scans", [3, 6])
+def test_a_file_table_is_published_in_as_many_steps_as_it_may_take(run, tmp_path, out, max_scans):
+    settings = {"url": None, "table_folder": tmp_path, "bounds": "measured", "splits": 1}
+    status, counters, _ = run("--job", "steps", commit_interval=1, max_scans=max_scans, **settings)
+    assert (status, counters["records_processed"], len(published_records(out))) == (0, 3, 3)
+    assert len(list(out.glob("_commits/[0-9]*.json"))) == max_scans
+
+
 def test_the_query_job(run, out):
     status, counters, _ = run("--job", "query", query='SELECT "id" FROM records', writers=1)
     assert (status, counters) == (0, {"records_processed": 3, "errors": 0})
