@@ -15,7 +15,7 @@ from rowferry.llm import queries, repeats
 from rowferry.llm.bwt import common_prefixes, sort_suffixes
 from rowferry.llm.repeats import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, joined_rows
 
 
 def brute_force(rows, length):
@@ -68,6 +68,37 @@ def test_a_passage_in_most_documents_is_divided_without_loss(spark):
     assert outcomes(cut) == Counter(brute_force(rows, 12))
 
 
+def test_long_runs_of_a_short_pattern_are_not_joined_byte_by_byte(spark):
+    patterns = ["-", "ab ", "é🙂", "a line of a table |\n"]
+    rows = [
+        (seed, prose(seed, 5) + patterns[seed % 4] * (1500 + seed) + prose(seed + 900, 5))
+        for seed in range(80)
+    ]
+    rows += [(None, rows[5][1]), (7, rows[3][1] + "!"), (99, "-" * 70_000), (-1, "xy" * 9000)]
+    with joined_rows(spark) as counts:
+        cut = remove_repeats(documents(spark, rows), group_bytes=4000)
+    assert outcomes(cut) == Counter(brute_force(rows, 50))
+    assert max(counts) < sum(len(text) for _, text in rows) / 100
+
+
+def test_a_phrase_in_many_contexts_is_not_joined_window_by_window(spark):
+    phrase = "the same few words, over and over again"
+    rows = [(seed, prose(seed, 9) + phrase + prose(seed + 900, 9)) for seed in range(400)]
+    with joined_rows(spark) as counts:
+        cut = remove_repeats(documents(spark, rows), group_bytes=2000)
+    assert outcomes(cut) == Counter(brute_force(rows, 50))
+    assert max(counts) < 8 * len(rows)
+
+
+@pytest.mark.parametrize("length", [1, 2, 9])
+def test_the_smallest_groups_give_the_same_result(spark, length):
+    chance = random.Random(length)
+    texts = ["".join(chance.choices("abé", [8, 2, 1], k=chance.randrange(60))) for _ in range(150)]
+    rows = [(chance.choice([None, *range(60)]), text) for text in texts]
+    cut = remove_repeats(documents(spark, rows), min_length=length, group_bytes=2 * length)
+    assert outcomes(cut) == Counter(brute_force(rows, length))
+
+
 def test_a_block_counts_the_same_anchors_in_any_order_of_its_rows(monkeypatch):
     monkeypatch.setattr(repeats, "_WORK_BYTES", 97)
     texts = [prose(1, 900), "a" * 300, prose(2, 30), "b" * 50]

@@ -91,6 +91,27 @@ def file_writes(spark: SparkSession) -> Iterator[list[Counter]]:
             writes.append(Counter(re.findall(r"(\w+) \(\d+\)", tree)))
 
 
+@contextmanager
+def joined_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, how many rows each join in the block made."""
+    history, counts = spark._jsparkSession.sharedState().statusStore(), []
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> list[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return [run.executionId() for run in listed(history.executionsList().takeRight(100))]
+
+    before = max(executions(), default=-1)
+    yield counts
+    for run in (run for run in executions() if run > before):
+        values = {pair._1(): pair._2() for pair in listed(history.executionMetrics(run).toSeq())}
+        nodes = listed(history.planGraph(run).allNodes())
+        joins = [node for node in nodes if "Join" in node.name()]
+        for metric in (metric for join in joins for metric in listed(join.metrics())):
+            if metric.name() == "number of output rows" and metric.accumulatorId() in values:
+                counts.append(int(values[metric.accumulatorId()].replace(",", "")))
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return list(zip(table.schema.names, table.schema.types))
 
