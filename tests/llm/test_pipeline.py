@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rowferry.llm.frames import store
 from tests.llm.corpora import by_id, documents, edited, prose
-from tests.support import bag
+from tests.llm.test_repeats import brute_force
+from tests.support import bag, joined_rows
 
 PASSAGE = prose(1000, 70)
 OTHER_LANGUAGE = "sch ung ei der ö"
@@ -68,6 +69,16 @@ def test_a_passage_stays_only_in_its_first_document(results):
     assert 207 not in cut
 
 
+def test_megabytes_of_a_repeated_line_are_cut_without_a_joined_row_for_each_byte(spark):
+    # The pages are made up for the test: each has its number and one line many times over.
+    rows = [(i, f"<{i}" + "|- an empty row -|\n" * (150 + i)) for i in range(400)]
+    with joined_rows(spark) as counts:
+        cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), "unused")
+    expected = [(i, kept.decode(), len(kept)) for i, _, kept in brute_force(rows, 50)]
+    assert bag(cut.select("doc_id", "text", "n_chars")) == bag(expected)
+    assert max(counts) < sum(len(text) for _, text in rows) / 100
+
+
 def test_the_sample_is_drawn_from_what_is_left_and_then_encoded(results):
     cut, sampled, encoded = map(by_id, results[3:])
     assert 0 < len(sampled) < len(cut) and all(cut[i] == row for i, row in sampled.items())
